@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tradelake.functions.amounts import exact_sum
 from tradelake.functions.products import chapter, product_code

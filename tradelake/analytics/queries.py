@@ -102,7 +102,9 @@ def origin_allocation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where the origin allocation conserves, loses or multiplies exported tonnes."""
     inputs = Inputs(spark, folder)
     history, crosswalk = inputs.history(), inputs.table("crosswalk")
-    return audits.allocation_audit(facts.port_fact(history), facts.origin_fact(history, crosswalk), history.crop, crosswalk)
+    return audits.allocation_audit(
+        facts.port_fact(history), facts.origin_fact(history, crosswalk), history.crop, crosswalk
+    )
 
 
 def port_customs_reconciliation(spark: SparkSession, folder: str) -> DataFrame:

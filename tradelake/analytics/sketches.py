@@ -54,5 +54,7 @@ def heavy_lanes(trade: DataFrame, min_share: float = 0.002, max_error: float = 0
     """The lanes worth at least `min_share` of their flow, estimated to within `max_error` of that flow."""
     valued = with_product_code(trade).where("fob_usd > 0 AND product_code IS NOT NULL")
     return heavy_hitters(valued, "flow", ["country", "product_code"], "fob_usd", min_share, max_error).select(
-        "flow", "country", "product_code", round_scaled("estimate", 2).alias("est_usd"), F.col("total").alias("flow_usd")
+        "flow", "country", "product_code", round_scaled(
+            "estimate", 2
+        ).alias("est_usd"), F.col("total").alias("flow_usd")
     )

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -43,14 +42,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` at hand for several writes. Lineage stays, so lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
+def stage(rows: DataFrame) -> DataFrame:
+    """`materialize` for large or wide rows: as Parquet, so that each consumer reads only its own columns."""
+    path = scratch_folder(rows.sparkSession, "stage")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def spread(scan: DataFrame) -> DataFrame:
+    """Scanned rows in at least as many partitions as there are cores.
+
+    Spark sizes splits by stored bytes, which is too coarse ahead of parsing or a fan-out. A table with
+    enough splits of its own is not shuffled.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
 
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

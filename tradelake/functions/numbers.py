@@ -8,10 +8,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tradelake.functions.text import strip
+from tradelake.functions.text import reads_as
 
-# A bare cast would also accept '1d', 'NaN', 'Infinity' and hexadecimal floats.
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+# With no other characters than these, a cast accepts decimal numbers only: not '1d', 'NaN' or hexadecimals.
+_NUMERAL = r"(?U)\A\s*+([0-9.,eE+-]++)\s*+\z"
 
 
 def finite(number: Column) -> Column:
@@ -20,13 +20,13 @@ def finite(number: Column) -> Column:
     return F.nanvl(number % math.inf, F.lit(None))
 
 
-def _decimal(text: Column) -> Column:
-    return finite(F.regexp_extract(text, _DECIMAL, 0).try_cast("double"))
+def _numeral(text: Column) -> Column:
+    return F.get(F.regexp_extract_all(text, F.lit(_NUMERAL)), 0)
 
 
 def parse_point_number(text: Column) -> Column:
     """A number written with a decimal point and no grouping, such as ' 5.1234 '."""
-    return _decimal(strip(text))
+    return finite(_numeral(text).try_cast("double"))
 
 
 def parse_brazilian_number(text: Column, zero_tokens: Sequence[str] = ()) -> Column:
@@ -34,6 +34,8 @@ def parse_brazilian_number(text: Column, zero_tokens: Sequence[str] = ()) -> Col
 
     `zero_tokens` are the placeholders that the source prints in place of zero.
     """
-    text = strip(text)
-    number = _decimal(F.translate(text, ",.", "."))
-    return F.when(text.isin(*zero_tokens), 0.0).otherwise(number) if zero_tokens else number
+    ungrouped = F.replace(_numeral(text), F.lit("."))
+    number = finite(F.replace(ungrouped, F.lit(","), F.lit(".")).try_cast("double"))
+    if not zero_tokens:
+        return number
+    return F.coalesce(number, F.when(reads_as(text, *zero_tokens, ignore_case=False), 0.0))

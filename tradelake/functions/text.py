@@ -3,30 +3,29 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
-)
-
-
-def strip(text: Column) -> Column:
-    """`text` without white space at either end."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
-
 
 def squeeze(text: Column) -> Column:
     """`text` on one line: every run of white space becomes one space, and the ends are trimmed."""
     return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
 
 
-def reads_as(text: Column, *labels: str) -> Column:
-    """Whether `text` is one of `labels`, ignoring case and white space at the ends."""
-    return text.rlike(rf"(?iU)\A\s*(?:{'|'.join(map(re.escape, labels))})\s*\z")
+def _padded(labels: Sequence[str], ignore_case: bool) -> str:
+    return rf"(?{'iU' if ignore_case else 'U'})\A\s*+({'|'.join(map(re.escape, labels))})\s*+\z"
+
+
+def reads_as(text: Column, *labels: str, ignore_case: bool = True) -> Column:
+    """Whether `text` is one of `labels`, but for white space at its ends."""
+    return text.rlike(_padded(labels, ignore_case))
+
+
+def which_of(text: Column, labels: Sequence[str]) -> Column:
+    """`text` without white space at its ends if it is one of `labels` in any case; otherwise null."""
+    return F.get(F.regexp_extract_all(text, F.lit(_padded(labels, ignore_case=True))), 0)
 
 
 def mentions(text: Column, phrase: str) -> Column:

@@ -25,8 +25,11 @@ def with_month_labels(rows: DataFrame) -> DataFrame:
     )
 
 
-def calendar(trade: DataFrame, first: date = HISTORY_FLOOR) -> DataFrame:
-    """Every month from `first` to that of the latest customs load, with its number of customs records."""
-    months = month_spine(trade, F.lit(first), F.max("loaded_at").cast("date"))
+def calendar(trade: DataFrame, first: date = HISTORY_FLOOR, today: date | None = None) -> DataFrame:
+    """Every month from `first` to that of `today`, with its number of customs records.
+
+    Without `today`, the calendar ends at the latest `loaded_at` of the customs rows.
+    """
+    months = month_spine(trade, F.lit(first), F.lit(today) if today else F.max("loaded_at").cast("date"))
     counts = trade.groupBy("period").agg(F.count("*").alias("trade_records"))
     return join_by_month(with_month_labels(months), counts, "left").fillna(0, ["trade_records"])

@@ -59,7 +59,7 @@ def _declare(table: Table, name: str) -> None:
         f"CREATE TABLE {name} ({table.schema}) USING parquet OPTIONS (compression 'snappy') "
         f"PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {_literal(table.path)}"
     )
-    if table.stored() is not None:
+    if table.exists():
         spark.catalog.recoverPartitions(name)
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradelake.execution import materialize
 from tradelake.functions.amounts import exact_sum
 from tradelake.operators.components import connected_components
-from tradelake.operators.spelling import fold, near_join, one_edit_links
+from tradelake.operators.spelling import near_join, one_edit_links, with_folded
 
 # Port commodities that are known not to be farm products, and so need no crop.
 NON_FARM_COMMODITIES = (
@@ -64,10 +64,10 @@ def orphans(crosswalk: DataFrame, survey: DataFrame) -> DataFrame:
 
 def suggestions(moves: DataFrame, crosswalk: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each unmapped commodity, the crosswalk entry that it is most likely a misspelling of, if any."""
-    labels = unmapped(moves, crosswalk).select("commodity", fold(F.col("commodity")).alias("folded"))
-    entries = crosswalk.dropna().select(
-        F.col("commodity").alias("like_commodity"), "crop", fold(F.col("commodity")).alias("like_folded")
-    )
+    labels = with_folded(unmapped(moves, crosswalk).select("commodity"), "commodity", "folded")
+    entries = with_folded(
+        crosswalk.dropna(), "commodity", "like_folded"
+    ).withColumnRenamed("commodity", "like_commodity")
     return (
         near_join(labels, "folded", entries, "like_folded", max_distance)
         .groupBy("commodity")
@@ -83,7 +83,7 @@ def label_groups(moves: DataFrame, min_length: int = 6) -> DataFrame:
     single-character edits. Labels shorter than `min_length` are too alike by chance to be joined that way.
     """
     counts = moves.groupBy("commodity").agg(F.count("*").alias("row_count"))
-    labels = materialize(counts.withColumn("node", fold(F.col("commodity"))))
+    labels = materialize(with_folded(counts, "commodity", "node"))
     long_enough = labels.select("node").where(F.length("node") >= min_length).distinct()
     roots = connected_components(one_edit_links(long_enough, "node"))
     members = labels.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))

@@ -44,7 +44,7 @@ def rates_shared_with(quotes: DataFrame, *tables: DataFrame) -> DataFrame:
 
 def readiness(silver: Silver) -> DataFrame:
     """Which sources each month has, and the `status` that follows: only the crop survey may be missing."""
-    sources = vars(silver)
+    sources = silver.by_source()
     present = stack({name: rows.select("period") for name, rows in sources.items()})
     status = (
         F.when(~(F.col("has_port") & F.col("has_fx") & F.col("has_trade")), "aborted")

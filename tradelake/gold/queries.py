@@ -5,6 +5,7 @@ Those that write do so into a new lake in the shared folder. Views are computed
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,23 +14,24 @@ from pyspark.sql import functions as F
 from tradelake.gold import crosswalk, facts, views
 from tradelake.gold.calendar import calendar
 from tradelake.gold.star import TradeStar
+from tradelake.gold.store import store_facts
 from tradelake.sources.inputs import Inputs
 from tradelake.sources.lake import Lake
 
 
 def gold_trade_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Write the customs fact by month and read it back."""
-    return _stored("fact_trade", facts.trade_fact(Inputs(spark, folder).history()))
+    return _stored("fact_trade", Inputs(spark, folder))
 
 
 def gold_port_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Write the port fact by month and read it back."""
-    return _stored("fact_port", facts.port_fact(Inputs(spark, folder).history()))
+    return _stored("fact_port", Inputs(spark, folder))
 
 
 def gold_origin_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Write the origin fact by month and read it back."""
-    return _stored("fact_origin", origin_fact_of(Inputs(spark, folder)))
+    return _stored("fact_origin", Inputs(spark, folder))
 
 
 def monthly_fx_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,10 +113,11 @@ def commodity_label_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def origin_fact_of(inputs: Inputs) -> DataFrame:
     """The origin fact of a folder's history, not stored."""
-    return facts.origin_fact(inputs.history(), inputs.table("crosswalk"))
+    history = replace(inputs.history(), port=inputs.spread_table("port_moves"))
+    return facts.origin_fact(history, inputs.table("crosswalk"))
 
 
-def _stored(name: str, rows: DataFrame) -> DataFrame:
-    table = Lake.scratch(rows.sparkSession).fact(name)
-    table.replace_partitions(rows)
-    return table.read()
+def _stored(name: str, inputs: Inputs) -> DataFrame:
+    lake = Lake.scratch(inputs.spark)
+    store_facts(inputs.history(), inputs.table("crosswalk"), lake, names=[name])
+    return lake.fact(name).read()

@@ -40,7 +40,7 @@ class TradeStar:
         for name in DIMENSIONS:
             keys = self.dimension(name).read().select("member", F.col("member_key").alias(f"{name}_key"))
             rows = rows.join(keys, F.col(name).eqNullSafe(F.col("member"))).drop("member")
-        self.fact.replace_partitions(rows)
+        self.fact.replace_partitions(rows.withColumn("load_no", F.lit(load_no)))
 
     def usage(self) -> DataFrame:
         """Every member of both dimensions, with the number and value of the fact rows that carry its key."""
@@ -63,4 +63,6 @@ class TradeStar:
         new = materialize(arrived.join(known, F.col(name).eqNullSafe(F.col("member")), "left_anti"))
         last_key = known.agg(F.max("member_key")).first()[0] or 0
         key = F.monotonically_increasing_id() + last_key + 1
-        table.append(new.select(F.col(name).alias("member"), key.alias("member_key"), F.lit(load_no).alias("first_load")))
+        table.append(
+            new.select(F.col(name).alias("member"), key.alias("member_key"), F.lit(load_no).alias("first_load"))
+        )

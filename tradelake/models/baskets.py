@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.analytics.lanes import valued_products
 from tradelake.execution import materialize
-from tradelake.functions.amounts import exact_sum
+from tradelake.functions.amounts import exact_sum, round_scaled
 from tradelake.functions.products import chapter
 from tradelake.vocabulary import EXPORT
 
@@ -30,10 +30,12 @@ def baskets(trade: DataFrame) -> DataFrame:
     buyers = by_chapter.groupBy("country", "year").agg(
         exact_sum("usd").alias("total_usd"), F.map_from_entries(F.collect_list(F.struct("chapter", "usd"))).alias("mix")
     )
-    basket = F.transform(
-        F.sequence(F.lit(0), F.lit(CHAPTERS - 1)),
-        lambda number: F.sqrt(F.coalesce(F.try_element_at("mix", number), F.lit(0.0)) / F.col("total_usd")),
-    )
+
+    def coordinate(number: Column) -> Column:
+        # Rounding makes equal mixes of different sizes the very same point.
+        return round_scaled(F.sqrt(F.coalesce(F.try_element_at("mix", number) / F.col("total_usd"), F.lit(0.0))), 12)
+
+    basket = F.transform(F.sequence(F.lit(0), F.lit(CHAPTERS - 1)), coordinate)
     return buyers.withColumn("basket", basket).drop("mix")
 
 
@@ -44,11 +46,13 @@ def cluster_baskets(trade: DataFrame, groups: int = 6, seed: int = 1) -> DataFra
     groups however they are partitioned.
     """
     points = materialize(baskets(trade).withColumn("features", array_to_vector("basket")))
-    count = points.count()
-    if count > 1:
-        # K-means draws its first centres by position, so positions must follow from the data alone.
+    count, distinct = points.agg(F.count("*"), F.count_distinct(F.xxhash64("basket"))).first()
+    groups = min(groups, distinct)
+    if groups > 1:
+        # K-means draws its first centres by position, so positions must follow from the data alone. Each
+        # of its initial steps finds a new centre, and it cannot go on with too few.
         ordered = points.repartition(count // BASKETS_PER_TASK + 1, "country", "year")
-        model = KMeans(k=groups, seed=seed, maxIter=100, tol=0.0, predictionCol="cluster")
+        model = KMeans(k=groups, seed=seed, initSteps=groups, maxIter=100, tol=0.0, predictionCol="cluster")
         assigned = model.fit(ordered.sortWithinPartitions("country", "year")).transform(points)
     else:
         assigned = points.withColumn("cluster", F.lit(0))
@@ -71,8 +75,6 @@ def _fill_empty_groups(assigned: DataFrame, groups: int) -> DataFrame:
         mixed = assigned.groupBy("cluster").agg((F.min("basket") != F.max("basket")).alias("mixed")).where("mixed")
         candidates = _with_distance(assigned).join(F.broadcast(mixed), "cluster", "left_semi")
         misfit = candidates.orderBy(F.desc(F.round("distance", 9)), "country", "year").select("basket").first()
-        if misfit is None:
-            break
         moved = F.when(F.col("basket") == F.lit(misfit.basket), empty).otherwise(F.col("cluster"))
         assigned = assigned.withColumn("cluster", moved)
     return assigned

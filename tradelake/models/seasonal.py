@@ -34,7 +34,9 @@ def seasonal_split(moves: DataFrame, min_months: int = MIN_MONTHS) -> DataFrame:
     """Each positive month's tonnes as the product of a yearly `level`, a `season` and an `irregular` rest."""
     months = monthly_tonnes(moves).withColumn("tonnes", round_scaled("tonnes", 2)).where("tonnes > 0")
     series = months.groupBy(*SERIES).agg(F.sort_array(F.collect_list(F.struct("period", "tonnes"))).alias("months"))
-    split = F.arrow_udf(_split, "array<struct<period date, tonnes double, level double, season double, irregular double>>")
+    split = F.arrow_udf(
+        _split, "array<struct<period date, tonnes double, level double, season double, irregular double>>"
+    )
     return (
         series.where(F.size("months") >= min_months)
         .select(*SERIES, F.inline_outer(split("months")))

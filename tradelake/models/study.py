@@ -89,7 +89,9 @@ def _findings(
     subjects: DataFrame, hypothesis: str, subject: str, statistics: dict[str, tuple[Column, ...]], supported: Column
 ) -> DataFrame:
     rows = [
-        F.struct(F.lit(name).alias("statistic"), n.cast("int").alias("months"), value.alias("value"), p.alias("p_value"))
+        F.struct(
+            F.lit(name).alias("statistic"), n.cast("int").alias("months"), value.alias("value"), p.alias("p_value")
+        )
         for name, (n, value, p) in statistics.items()
     ]
     return subjects.select(

@@ -2,25 +2,26 @@
 
 from __future__ import annotations
 
-import unicodedata
-
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.execution import with_computed
 from tradelake.functions.text import squeeze
 
 
-def _decompose_lower(label: str | None) -> str | None:
-    return label and unicodedata.normalize("NFD", label).lower()
+def _decompose_lower(labels: pa.Array) -> pa.Array:
+    return pc.utf8_lower(pc.utf8_normalize(labels, "NFD"))
 
 
-def fold(label: Column) -> Column:
-    """A label without case, accents or irregular white space.
+def with_folded(labels: DataFrame, column: str, name: str) -> DataFrame:
+    """Add `name`: the label in `column` without case, accents or irregular white space.
 
-    Spark has no Unicode decomposition, so that step runs in Python: apply this to distinct labels.
+    Spark has no Unicode decomposition, so that step runs in Arrow: apply this to distinct labels.
     """
-    decomposed = F.udf(_decompose_lower, "string", useArrow=True)(label)
-    return squeeze(F.regexp_replace(decomposed, r"\p{M}", ""))
+    decomposed = F.arrow_udf(_decompose_lower, "string")(column)
+    return with_computed(labels, {name: squeeze(F.regexp_replace(decomposed, r"\p{M}", ""))})
 
 
 def one_edit_links(labels: DataFrame, column: str) -> DataFrame:

@@ -37,10 +37,8 @@ def join_by_month(rows: DataFrame, monthly: DataFrame, how: str = "inner") -> Da
     return rows.join(F.broadcast(monthly), "period", how)
 
 
-def month_spine(rows: DataFrame, first: Column | None = None, last: Column | None = None) -> DataFrame:
-    """Every month between two aggregates of `rows`, by default its earliest and its latest period."""
-    first = F.min("period") if first is None else first
-    last = F.max("period") if last is None else last
+def month_spine(rows: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Every month from `first` to `last`, which are constants or aggregates of `rows`."""
     return rows.agg(months_through(first, last).alias("months")).select(F.explode("months").alias("period"))
 
 

@@ -16,8 +16,8 @@ from tradelake.functions.periods import month_range
 from tradelake.operators.timeline import join_by_month
 from tradelake.plans.build import build_facts, with_fact_totals
 from tradelake.plans.publish import publish
-from tradelake.silver.breakers import Limits
-from tradelake.silver.feeds import FEEDS
+from tradelake.silver.breakers import PASSED, Limits, validate
+from tradelake.silver.feeds import FEEDS, Feed
 from tradelake.sources.inputs import Landed, stack
 from tradelake.sources.lake import Lake, Run
 from tradelake.vocabulary import HISTORY_FLOOR
@@ -84,14 +84,20 @@ class Backfill:
     def publish_sources(self, months: Sequence[date]) -> DataFrame:
         """The first half of a step: write the months' rejects and silver rows, and return all verdicts."""
         landed, run = self.landed.in_months(months), self._run()
-        jobs = {feed.name: partial(publish, landed, feed, self.lake, run, self.limits) for feed in FEEDS}
-        return stack(dict(zip(jobs, concurrently(self.lake.spark, jobs.values()))))
+
+        def publish_source(feed: Feed) -> tuple[str, DataFrame]:
+            judgement = validate(landed, feed, self.limits)
+            publish(judgement, self.lake, run)
+            return feed.name, judgement.batches
+
+        return stack(dict(concurrently(self.lake.spark, [partial(publish_source, feed) for feed in FEEDS])))
 
     def finish(self, months: Sequence[date], verdicts: DataFrame, attempt: int) -> None:
         """The second half: write the facts and only then, as the last write, record the months as finished."""
         status = build_facts(self.lake.read_silver(months), self.crosswalk, self.lake, self._run())
-        # Null without documents, false if none of them was published.
-        published = [F.bool_or(F.when(F.col("source") == feed.name, F.col("published"))).alias(feed.name) for feed in FEEDS]
+        # Per source: null without documents, false if none of its batches passed.
+        passed = F.col("verdict") == PASSED
+        published = [F.bool_or(F.when(F.col("source") == feed.name, passed)).alias(feed.name) for feed in FEEDS]
         spine = small_frame(self.lake.spark, ({"period": month} for month in months), "period date")
         outcomes = join_by_month(spine, verdicts.groupBy("period").agg(*published), "left")
         failures = join_by_month(outcomes, status, "left").select("period", _failed_stages().alias("failed_stages"))
@@ -103,7 +109,9 @@ class Backfill:
         return Run(self.run_id)
 
     def _own(self, report: str, schema: str) -> DataFrame:
-        return self.lake.read_report(report, schema).where(F.col("run_id") == self.run_id).drop("run_id", "processed_at")
+        return self.lake.read_report(report, schema).where(
+            F.col("run_id") == self.run_id
+        ).drop("run_id", "processed_at")
 
 
 def landed_range(landed: Landed) -> tuple[date, date]:

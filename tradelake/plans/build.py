@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from tradelake.execution import concurrently, materialize
 from tradelake.functions.amounts import exact_sum
 from tradelake.gold import facts
 from tradelake.gold.crosswalk import orphans, unmapped
+from tradelake.gold.store import store_facts
 from tradelake.operators.timeline import join_by_month
 from tradelake.sources.inputs import Silver, stack
 from tradelake.sources.lake import Lake, Run
@@ -21,7 +21,9 @@ from tradelake.sources.lake import Lake, Run
 FACT_COUNTS = {"fact_port": "port_facts", "fact_trade": "trade_facts", "fact_origin": "origin_facts"}
 
 
-def build_facts(silver: Silver, crosswalk: DataFrame, lake: Lake, run: Run, withdraw: Collection[date] = ()) -> DataFrame:
+def build_facts(
+    silver: Silver, crosswalk: DataFrame, lake: Lake, run: Run, withdraw: Collection[date] = ()
+) -> DataFrame:
     """Replace the facts of every month that is ready, log gaps in the crosswalk, and return each month's status.
 
     A month that is not ready keeps whatever facts it has, unless it is among those to `withdraw`.
@@ -30,15 +32,14 @@ def build_facts(silver: Silver, crosswalk: DataFrame, lake: Lake, run: Run, with
     months = materialize(join_by_month(status, facts.rates_shared_with(silver.fx), "left"))
     rates = months.where(F.col("status") != "aborted").select("period", "mean_buy", "mean_sell")
     covering = {*withdraw, *(month.period for month in rates.collect())}
-    writes = [
-        partial(lake.fact(name).replace_partitions, rows, covering)
-        for name, rows in facts.all_facts(silver, crosswalk, rates).items()
-    ]
-    reports = [
-        lambda: lake.report("unmapped_commodities", unmapped(silver.port, crosswalk), run),
-        lambda: lake.report("crosswalk_orphans", orphans(crosswalk, silver.crop), run),
-    ]
-    concurrently(lake.spark, writes + reports)
+    concurrently(
+        lake.spark,
+        [
+            lambda: store_facts(silver, crosswalk, lake, rates, covering),
+            lambda: lake.report("unmapped_commodities", unmapped(silver.port, crosswalk), run),
+            lambda: lake.report("crosswalk_orphans", orphans(crosswalk, silver.crop), run),
+        ],
+    )
     return months.select(status.columns)
 
 
@@ -55,7 +56,7 @@ def with_fact_totals(monthly: DataFrame, lake: Lake, months: Collection[date] |
 
 def with_lake_totals(monthly: DataFrame, lake: Lake) -> DataFrame:
     """`with_fact_totals`, and each month's rows per silver table, in quarantine and per layer."""
-    silver = {f"{source}_count": rows for source, rows in vars(lake.read_silver()).items()}
+    silver = {f"{source}_count": rows for source, rows in lake.read_silver().by_source().items()}
     tables = silver | {"quarantined": lake.read_quarantine()}
     stored = stack({name: rows.select("period") for name, rows in tables.items()}, "counter")
     counts = stored.groupBy("period").agg(*(F.count_if(F.col("counter") == name).alias(name) for name in tables))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +14,8 @@ from tradelake.execution import concurrently, small_frame
 from tradelake.functions.periods import target_month
 from tradelake.plans.build import FACT_COUNTS, build_facts
 from tradelake.plans.publish import publish
-from tradelake.silver.breakers import Limits
-from tradelake.silver.feeds import FEEDS, Feed
+from tradelake.silver.breakers import Judgement, Limits, validate
+from tradelake.silver.feeds import FEEDS
 from tradelake.sources.bronze import land
 from tradelake.sources.inputs import Landed, stack
 from tradelake.sources.lake import Lake, Run
@@ -60,18 +61,21 @@ def run_month(
 ) -> MonthlyOutcome:
     """Process the newest month that the sources have published by `run_date`, and log the outcome in the lake.
 
-    The sources are landed and published one after another. An essential one that publishes nothing fails
-    the run, and the stages after it write nothing. Check the outcome's `ok`.
+    The sources are validated one after another. An essential one with nothing to publish fails the run:
+    it is still landed and quarantined, but the stages after it do not start. Check the outcome's `ok`.
     """
     run, period = run or Run(), target_month(run_date)
-    month = landed.in_months([period])
-    stages = []
+    month = landed.in_months([period]).without_other_grids()
+    stages, writes = [], []
     for feed in FEEDS:
-        stages.append(_source_stage(month, feed, lake, run, limits))
+        judgement = validate(month, feed, limits)
+        writes += [partial(land, month, feed.name, lake), partial(publish, judgement, lake, run)]
+        stages.append(_source_stage(judgement))
         if stages[-1].status == "failed":
-            log.error("%s: %s published nothing; see the verdicts of run %s", period, feed.name, run.id)
+            log.error("%s: %s has nothing to publish; see the verdicts of run %s", period, feed.name, run.id)
             break
-    else:
+    concurrently(lake.spark, writes)
+    if stages[-1].status != "failed":
         stages.append(_gold_stage(period, crosswalk, lake, run))
     stages += [StageOutcome(stage, "not_run") for stage in STAGES[len(stages) :]]
 
@@ -81,11 +85,9 @@ def run_month(
     return outcome
 
 
-def _source_stage(month: Landed, feed: Feed, lake: Lake, run: Run, limits: Limits) -> StageOutcome:
-    verdicts, _ = concurrently(
-        lake.spark, [lambda: publish(month, feed, lake, run, limits), lambda: land(month, feed.name, lake)]
-    )
-    rows = verdicts.where("published").agg(F.sum(F.col("attempts") - F.col("rejects"))).first()[0]
+def _source_stage(judgement: Judgement) -> StageOutcome:
+    feed = judgement.feed
+    rows = judgement.in_force().agg(F.sum("valid_rows")).first()[0]
     if rows:
         return StageOutcome(feed.name, "ok", rows)
     return StageOutcome(feed.name, "skipped" if feed.optional else "failed")

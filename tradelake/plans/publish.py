@@ -6,32 +6,32 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from tradelake.execution import cached, concurrently
-from tradelake.silver.breakers import Limits, judge, published_rows
+from tradelake.execution import concurrently
+from tradelake.silver.breakers import Judgement
 from tradelake.silver.feeds import Feed
 from tradelake.silver.quarantine import quarantine
-from tradelake.sources.inputs import Landed
 from tradelake.sources.lake import Lake, Run
 
 
-def publish(landed: Landed, feed: Feed, lake: Lake, run: Run, limits: Limits = Limits()) -> DataFrame:
-    """Validate the documents, quarantine the rejects, publish the batches that pass, and return the verdicts.
+def publish(judgement: Judgement, lake: Lake, run: Run) -> None:
+    """Write the batches in force to silver, all rejects to quarantine, and the verdicts and warnings to the logs.
 
     A published batch replaces its month, or for ports its port's month, and nothing else. A blocked one
-    leaves only its rejects and its verdict behind. Give all editions of a month together, so that the
-    newest passing one can be told.
+    leaves only its rejects and its verdict behind.
     """
-    with cached(feed.check(landed)) as lines:
-        verdicts = judge(lines, feed, limits)
-        concurrently(
-            lake.spark,
-            [
-                lambda: lake.silver(feed.name).upsert(published_rows(lines, verdicts, feed), feed.slot),
-                lambda: lake.report(f"verdicts/source={feed.name}", verdicts, run),
-                lambda: keep_evidence(lines, feed, lake, run),
-            ],
-        )
-    return verdicts
+    feed = judgement.feed
+    concurrently(
+        lake.spark,
+        [
+            lambda: lake.silver(feed.name).upsert(judgement.published_rows(), feed.slot),
+            lambda: log_verdicts(judgement, lake, run),
+            lambda: keep_evidence(judgement.lines, feed, lake, run),
+        ],
+    )
+
+
+def log_verdicts(judgement: Judgement, lake: Lake, run: Run) -> None:
+    lake.report(f"verdicts/source={judgement.feed.name}", judgement.verdicts(), run)
 
 
 def keep_evidence(lines: DataFrame, feed: Feed, lake: Lake, run: Run) -> None:

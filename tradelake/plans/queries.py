@@ -4,20 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.execution import cached, concurrently, materialize
+from tradelake.execution import concurrently, materialize, stage
 from tradelake.gold import catalog, facts
 from tradelake.gold.calendar import calendar
+from tradelake.gold.store import store_facts
 from tradelake.plans import corrections, dashboard, monthly
 from tradelake.plans.backfill import Backfill, landed_range
 from tradelake.plans.build import build_facts, with_fact_totals
 from tradelake.plans.publish import publish
+from tradelake.silver.breakers import validate
 from tradelake.silver.feeds import CROP, FX, PORT, TRADE, Feed
 from tradelake.sources import files, port_reports, workbooks
-from tradelake.sources.inputs import Inputs, Landed
+from tradelake.sources.inputs import Inputs, Landed, Silver
 from tradelake.sources.lake import Lake, Run
 
 RUN_DATES = (date(2026, 4, 15), date(2026, 6, 15), date(2026, 6, 20))
@@ -25,12 +26,12 @@ RUN_DATES = (date(2026, 4, 15), date(2026, 6, 15), date(2026, 6, 20))
 
 def silver_port(spark: SparkSession, folder: str) -> DataFrame:
     """The tonnages of each port's newest monthly report that passes the row and the volume breaker."""
-    return _published(Inputs(spark, folder).landed(for_decoding=False), PORT, Lake.scratch(spark))
+    return _published(Inputs(spark, folder).landed(), PORT, Lake.scratch(spark))
 
 
 def silver_fx(spark: SparkSession, folder: str) -> DataFrame:
     """The quotes of each month's newest rate response that passes the row breaker."""
-    return _published(Inputs(spark, folder).landed(for_decoding=False), FX, Lake.scratch(spark))
+    return _published(Inputs(spark, folder).landed(), FX, Lake.scratch(spark))
 
 
 def silver_trade(spark: SparkSession, folder: str) -> DataFrame:
@@ -40,19 +41,21 @@ def silver_trade(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_crop(spark: SparkSession, folder: str) -> DataFrame:
     """The state rows of each month's newest crop workbook that passes the row breaker."""
-    return _published(Inputs(spark, folder).landed(for_decoding=False), CROP, Lake.scratch(spark))
+    return _published(Inputs(spark, folder).landed(), CROP, Lake.scratch(spark))
 
 
 def silver_port_from_pdfs(spark: SparkSession, folder: str) -> DataFrame:
     """Published tonnages straight from the downloaded PDFs, each download folder being one port."""
-    with cached(port_reports.decode_reports(Inputs(spark, folder).for_decoding("binary_files"))) as decoded:
-        reports, grid = port_reports.as_landed_reports(decoded)
-        return _published(Landed({PORT.name: reports}, grid), PORT, Lake.scratch(spark))
+    decoded = stage(port_reports.decode_reports(Inputs(spark, folder).spread_table("binary_files")))
+    reports, grid = port_reports.as_landed_reports(decoded)
+    return _published(Landed({PORT.name: reports}, grid), PORT, Lake.scratch(spark))
 
 
 def silver_crop_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Published production figures straight from the downloaded workbooks."""
-    surveys = workbooks.as_landed_surveys(workbooks.convert_workbooks(Inputs(spark, folder).for_decoding("binary_files")))
+    surveys = workbooks.as_landed_surveys(
+        workbooks.convert_workbooks(Inputs(spark, folder).spread_table("binary_files"))
+    )
     return _published(Landed({CROP.name: surveys}), CROP, Lake.scratch(spark))
 
 
@@ -66,9 +69,9 @@ def build_gold(spark: SparkSession, folder: str) -> DataFrame:
 
 def register_gold_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Write the facts, register them and their views in a database named after the lake, and total all seven."""
-    lake = Lake.scratch(spark)
-    rows = _facts_of(Inputs(spark, folder))
-    concurrently(spark, [partial(lake.fact(name).replace_partitions, rows[name]) for name in rows])
+    inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
+    history = inputs.history()
+    store_facts(history, inputs.table("crosswalk"), lake, _ready_rates(history))
     database = lake.root.rpartition("/")[2].replace("-", "_")
     catalog.register(lake, database)
     return catalog.yearly_totals(spark, database)
@@ -77,8 +80,9 @@ def register_gold_catalog(spark: SparkSession, folder: str) -> DataFrame:
 def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the dashboard's extracts, and show a headline figure of each for every calendar month."""
     inputs = Inputs(spark, folder)
-    months = calendar(inputs.table("trade_rows"))
-    return dashboard.overview(dashboard.refresh(_facts_of(inputs), months, Lake.scratch(spark)))
+    history = inputs.history()
+    rows = facts.all_facts(history, inputs.table("crosswalk"), _ready_rates(history))
+    return dashboard.overview(dashboard.refresh(rows, calendar(history.trade), Lake.scratch(spark)))
 
 
 def monthly_run(spark: SparkSession, folder: str, run_dates: Sequence[date] = RUN_DATES) -> DataFrame:
@@ -108,7 +112,7 @@ def upsert_port_months(spark: SparkSession, folder: str) -> DataFrame:
     """Every port's month in the port history, once the newly published reports are merged in."""
     inputs = Inputs(spark, folder)
     moves = inputs.table("port_moves")
-    return corrections.port_month_actions(_merged(moves, inputs.landed(for_decoding=False), PORT), moves)
+    return corrections.port_month_actions(_merged(moves, inputs.landed(), PORT), moves)
 
 
 def restate_after_fx_correction(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +122,7 @@ def restate_after_fx_correction(spark: SparkSession, folder: str) -> DataFrame:
     corrected, _ = concurrently(
         spark,
         [
-            lambda: _published(inputs.landed(for_decoding=False), FX, lake),
+            lambda: _published(inputs.landed(), FX, lake),
             lambda: lake.fact("fact_trade").replace_partitions(facts.trade_fact(history)),
         ],
     )
@@ -126,14 +130,12 @@ def restate_after_fx_correction(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _published(landed: Landed, feed: Feed, lake: Lake) -> DataFrame:
-    publish(landed, feed, lake, Run())
+    publish(validate(landed, feed), lake, Run())
     return lake.silver(feed.name).read()
 
 
-def _facts_of(inputs: Inputs) -> dict[str, DataFrame]:
-    history = inputs.history()
-    rates = materialize(facts.rates_shared_with(history.fx, history.port, history.trade))
-    return facts.all_facts(history, inputs.table("crosswalk"), rates)
+def _ready_rates(history: Silver) -> DataFrame:
+    return materialize(facts.rates_shared_with(history.fx, history.port, history.trade))
 
 
 def _merged(seed: DataFrame, landed: Landed, feed: Feed) -> DataFrame:

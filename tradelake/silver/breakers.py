@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.execution import materialize
+from tradelake.execution import materialize, stage
 from tradelake.silver.feeds import Feed
 from tradelake.silver.lines import valid_attempts
+from tradelake.sources.inputs import Landed
 
 PASSED = "passed"
 
@@ -47,29 +48,49 @@ def batches_of(lines: DataFrame, feed: Feed, limits: Limits = Limits()) -> DataF
     return batches.agg(*(column.alias(name) for name, column in measures.items())).withColumn("verdict", verdict)
 
 
-def judge(lines: DataFrame, feed: Feed, limits: Limits = Limits()) -> DataFrame:
-    """`batches_of`, and whether each is the one `published` in its slot.
-
-    That is the newest batch that passed, by fetch time and then by id.
-    """
-    batches = materialize(batches_of(lines, feed, limits))
-    newest = batches.where(F.col("verdict") == PASSED).groupBy(*feed.slot).agg(newest_of("batch_id").alias("in_force"))
-    ranked = batches.join(_hinted(newest, feed), list(feed.slot), "left")
-    return ranked.withColumn("published", F.col("batch_id").eqNullSafe(F.col("in_force"))).drop("in_force")
-
-
 def newest_of(value: Column | str, where: Column | None = None) -> Column:
-    """An aggregate over batches: `value` of the newest one, among those `where` holds."""
+    """An aggregate over batches: `value` of the newest one, by fetch time and then id, among those `where` holds."""
     edition = F.struct("fetched_at", "batch_id")
     return F.max_by(value, edition if where is None else F.when(where, edition))
 
 
-def published_rows(lines: DataFrame, verdicts: DataFrame, feed: Feed) -> DataFrame:
-    """The valid attempts of the published batches."""
-    published = verdicts.where("published").select(*feed.batch)
-    return valid_attempts(lines).join(_hinted(published, feed), list(feed.batch), "left_semi")
+@dataclass(frozen=True)
+class Judgement:
+    """The `lines` of one source, with the verdicts on the `batches` that they form."""
+
+    feed: Feed
+    lines: DataFrame
+    batches: DataFrame
+
+    def in_force(self) -> DataFrame:
+        """The newest batch that passed in each slot: its `batch_id`, `fetched_at` and number of `valid_rows`."""
+        batch = F.struct("batch_id", "fetched_at", (F.col("attempts") - F.col("rejects")).alias("valid_rows"))
+        passed = self.batches.where(F.col("verdict") == PASSED)
+        return passed.groupBy(*self.feed.slot).agg(newest_of(batch).alias("batch")).select(*self.feed.slot, "batch.*")
 
+    def verdicts(self) -> DataFrame:
+        """Every batch, and whether it is the one `published` in its slot."""
+        chosen = self.in_force().select("batch_id", F.lit(True).alias("published"))
+        return self.batches.join(self._hinted(chosen), "batch_id", "left").fillna(False, ["published"])
 
-def _hinted(one_per_slot: DataFrame, feed: Feed) -> DataFrame:
-    """Slots that are months are bounded by the calendar. Those of ports grow, so Spark goes by their size."""
-    return F.broadcast(one_per_slot) if feed.slot == ("period",) else one_per_slot
+    def published_rows(self) -> DataFrame:
+        """The valid attempts of the batches in force."""
+        chosen = self.in_force().withColumnRenamed("batch_id", "doc_id").select(*self.feed.batch)
+        return valid_attempts(self.lines).join(self._hinted(chosen), list(self.feed.batch), "left_semi")
+
+    def _hinted(self, one_per_slot: DataFrame) -> DataFrame:
+        # Slots that are months are bounded by the calendar. Those of ports grow, so Spark goes by their size.
+        return F.broadcast(one_per_slot) if self.feed.slot == ("period",) else one_per_slot
+
+
+def judge(lines: DataFrame, feed: Feed, limits: Limits = Limits()) -> Judgement:
+    """Apply the breakers to `lines`, reading them once."""
+    return Judgement(feed, lines, materialize(batches_of(lines, feed, limits)))
+
+
+def validate(landed: Landed, feed: Feed, limits: Limits = Limits()) -> Judgement:
+    """Check and judge one source's documents. They are parsed once, however often the result is used.
+
+    Give all editions of a month together, so that the newest passing one can be told.
+    """
+    return judge(stage(feed.check(landed)), feed, limits)

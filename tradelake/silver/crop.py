@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelake.functions.numbers import parse_brazilian_number
 from tradelake.functions.payloads import as_number, is_missing, items_at, record_json, value_text
 from tradelake.functions.periods import crop_year
-from tradelake.functions.text import reads_as, strip
+from tradelake.functions.text import reads_as, which_of
 from tradelake.silver.lines import LINEAGE, fault
 from tradelake.sources.responses import parse_responses, sheets_of
 from tradelake.vocabulary import STATE_CODES
@@ -74,7 +74,7 @@ def check(documents: DataFrame) -> DataFrame:
             "crops_without_sheet",
             (F.col("index") + 1).alias("row_no"),
             "row.crop",
-            F.upper(strip(record[STATE_KEY].cast("string"))).alias("state"),
+            F.upper(which_of(record[STATE_KEY].cast("string"), STATE_CODES)).alias("state"),
             "production_kt",
             F.when(F.col("production_kt").isNull(), evidence).alias("fault"),
         )

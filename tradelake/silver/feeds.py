@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 
+from tradelake.execution import spread
 from tradelake.silver import crop, fx, port, trade
 from tradelake.sources.inputs import Landed
 
@@ -38,7 +39,7 @@ PORT = Feed(
 FX = Feed("fx", lambda landed: fx.check(landed.documents["fx"]))
 TRADE = Feed(
     "trade",
-    lambda landed: trade.check(landed.documents["trade"]),
+    lambda landed: trade.check(spread(landed.documents["trade"])),
     batch=("period", "fetched_at"),
     warnings={"product_code_drift": trade.code_drift},
 )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tradelake.functions.amounts import divide_by_positive, exact_sum, round_scaled
 from tradelake.functions.numbers import parse_brazilian_number
-from tradelake.functions.text import is_all_capitals, mentions, reads_as, squeeze, strip
+from tradelake.functions.text import is_all_capitals, mentions, reads_as, squeeze
 from tradelake.silver.lines import NUMERIC_FAULT, fault
 from tradelake.vocabulary import PORT_EXPORT, PORT_IMPORT
 
@@ -41,7 +41,7 @@ def main_tables(reports: DataFrame, grid: DataFrame) -> DataFrame:
     """
     cells = F.col("cells")
     headings = F.array_compact(F.transform(cells, lambda cell, index: F.when(reads_as(cell, TOTAL_HEADING), index)))
-    marked = grid.select(
+    marked = grid.where(mentions(F.array_join(cells, " "), TOTAL_HEADING)).select(
         *_TABLE,
         "row_no",
         headings.alias("headings"),
@@ -76,8 +76,9 @@ def check(reports: DataFrame, grid: DataFrame) -> DataFrame:
     """
     cells = F.col("cells")
     label = F.coalesce(F.nullif(squeeze(F.get(cells, 1)), F.lit("")), squeeze(F.get(cells, 0)))
+    # Both sides grow with the ports. Left to itself Spark would broadcast a grid that compresses well.
     rows = (
-        grid.join(main_tables(reports, grid), list(_TABLE))
+        grid.join(main_tables(reports, grid).hint("merge"), list(_TABLE))
         .where(F.array_size(cells) > F.col("export_col"))
         .withColumns(
             {"commodity": label, "imported": F.get(cells, "import_col"), "exported": F.get(cells, "export_col")}
@@ -102,7 +103,7 @@ def check(reports: DataFrame, grid: DataFrame) -> DataFrame:
     lines = (
         rows.withColumn("declared", declared)
         .select("*", F.explode_outer(F.when(is_commodity, by_direction)).alias("direction", "cell"))
-        .where(_is_empty(cell) | ~strip(cell).isin(*NO_MOVEMENT))
+        .where(_is_empty(cell) | ~reads_as(cell, *NO_MOVEMENT, ignore_case=False))
         .withColumn("tonnes", F.when(is_attempt, _tonnes(cell)))
         .select(
             *_REPORT,

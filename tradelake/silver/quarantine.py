@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tradelake import schemas
 from tradelake.execution import materialize, with_computed
 from tradelake.functions.amounts import exact_sum
-from tradelake.functions.payloads import RECORD
+from tradelake.functions.payloads import RECORD, json_type, value_text
 from tradelake.silver import trade
 from tradelake.silver.breakers import Limits
 from tradelake.silver.lines import valid_attempts
@@ -58,11 +58,13 @@ def repair_trade_record(record: Column) -> Column:
     """A customs record with its known faults undone: renamed keys, and codes that became numbers."""
 
     def as_code(value: Column) -> Column:
-        digits = F.to_json(value)
+        digits = F.when(json_type(value) == "number", value_text(value))
         padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(CODE_LENGTH)), "0")
         return F.when(digits.rlike(r"\A[0-9]+\z"), padded.cast("variant")).otherwise(value)
 
-    values = {key: F.coalesce(*(record[name] for name in (key, *RENAMED_KEYS.get(key, ())))) for key in trade.REQUIRED_KEYS}
+    values = {
+        key: F.coalesce(*(record[name] for name in (key, *RENAMED_KEYS.get(key, ())))) for key in trade.REQUIRED_KEYS
+    }
     values |= {key: as_code(record[key]) for key in trade.CODE_KEYS}
     return F.map_from_arrays(F.lit(list(values)), F.array(*values.values()))
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.execution import cached, concurrently
+from tradelake.execution import concurrently
 from tradelake.silver import breakers, changes, crop, fx, port, quarantine, trade
 from tradelake.silver.feeds import FEEDS, TRADE, Feed
 from tradelake.silver.lines import attempts
@@ -17,7 +17,7 @@ from tradelake.sources.lake import Lake, Run
 
 def validate_trade_records(spark: SparkSession, folder: str) -> DataFrame:
     """Every customs record with its values, or with its first failing key."""
-    checked = attempts(trade.check(Inputs(spark, folder).for_decoding("trade_docs")))
+    checked = attempts(trade.check(Inputs(spark, folder).spread_table("trade_docs")))
     values = _unless_failing("country", "fob_usd", "weight_kg")
     return checked.select("doc_id", "row_no", "period", "flow", *values, "error_field")
 
@@ -65,7 +65,7 @@ def batch_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     landed = Inputs(spark, folder).landed()
 
     def judge(feed: Feed) -> tuple[str, DataFrame]:
-        return feed.name, breakers.judge(feed.check(landed), feed)
+        return feed.name, breakers.judge(feed.check(landed), feed).verdicts()
 
     verdicts = stack(dict(concurrently(spark, [partial(judge, feed) for feed in FEEDS])))
     return verdicts.select("source", "batch_id", "period", "attempts", "rejects", "verdict", "published")
@@ -91,25 +91,24 @@ def quarantine_triage(spark: SparkSession, folder: str) -> DataFrame:
 def replay_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine the customs rejects, repair and replay them, and tell which fetches would pass now."""
     inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
-    with cached(trade.check(inputs.for_decoding("trade_docs"))) as lines:
-        verdicts = breakers.judge(lines, TRADE)
-        quarantine.quarantine(lines, TRADE.name, lake, Run())
-    return quarantine.replay_outcome(verdicts, quarantine.replay_trade(lake), inputs.table("trade_docs"))
+    judgement = breakers.validate(inputs.landed(), TRADE)
+    quarantine.quarantine(judgement.lines, TRADE.name, lake, Run())
+    return quarantine.replay_outcome(judgement.batches, quarantine.replay_trade(lake), inputs.table("trade_docs"))
 
 
 def product_code_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The share of each customs fetch that came without a product code."""
-    return trade.code_drift(trade.check(Inputs(spark, folder).for_decoding("trade_docs")))
+    return trade.code_drift(trade.check(Inputs(spark, folder).spread_table("trade_docs")))
 
 
 def payload_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The keys and value types of the raw customs records, month by month."""
-    return changes.schema_drift(trade.records(Inputs(spark, folder).for_decoding("trade_docs")))
+    return changes.schema_drift(trade.records(Inputs(spark, folder).spread_table("trade_docs")))
 
 
 def trade_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """What changed between successive customs fetches of the same month."""
-    return changes.revisions(trade.check(Inputs(spark, folder).for_decoding("trade_docs")))
+    return changes.revisions(trade.check(Inputs(spark, folder).spread_table("trade_docs")))
 
 
 def _port_lines(spark: SparkSession, folder: str) -> DataFrame:

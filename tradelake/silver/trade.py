@@ -50,32 +50,42 @@ def check_records(rows: DataFrame) -> DataFrame:
 
     `uncoded` marks records with neither coNcm nor co_ncm. That is a warning sign, not a fault.
     """
-    record = F.col("record")
+    # Small steps keep every generated method short enough for the JVM to compile, which halves the cost.
+    raw = {key: f"raw_{name}" for key, name in (REQUIRED_KEYS | CODE_KEYS).items()}
+    looked_up = with_computed(rows, {name: F.col("record")[key] for key, name in raw.items()})
+    value = {key: F.col(name) for key, name in raw.items()}
     typed = with_computed(
-        rows,
+        looked_up,
         {
-            "country": as_string(record["country"]),
-            "fob_usd": _metric(record["metricFOB"]),
-            "weight_kg": _metric(record["metricKG"]),
-            **{name: as_string(record[key]) for key, name in CODE_KEYS.items()},
+            "country": as_string(value["country"]),
+            "fob_usd": _metric(value["metricFOB"]),
+            "weight_kg": _metric(value["metricKG"]),
+            **{name: as_string(value[key]) for key, name in CODE_KEYS.items()},
         },
     )
     failures = {key: F.col(name).isNull() for key, name in REQUIRED_KEYS.items()}
-    failures |= {key: F.col(name).isNull() & ~is_missing(record[key]) for key, name in CODE_KEYS.items()}
-    field = F.col("error_field")
-    expected = F.when(field.startswith("metric"), " must be a number").otherwise(" must be a string")
+    failures |= {key: F.col(name).isNull() & ~is_missing(value[key]) for key, name in CODE_KEYS.items()}
+    uncoded = [is_missing(value[key]) | F.col(CODE_KEYS[key]).eqNullSafe("") for key in ("coNcm", "co_ncm")]
+    judged = with_computed(
+        typed,
+        {
+            "error_field": F.when(F.col("row_no").isNotNull(), first_failing(failures)),
+            "uncoded": uncoded[0] & uncoded[1],
+        },
+    )
+    field, rejected = F.col("error_field"), F.col("record")
     evidence = fault(
         field=field,
-        raw_value=value_text(F.try_element_at(record, field)),
-        raw_json=record_json(record),
-        message=F.concat(field, expected),
+        raw_value=value_text(F.try_element_at(rejected, field)),
+        raw_json=record_json(rejected),
+        message=F.concat(field, F.when(field.startswith("metric"), " must be a number").otherwise(" must be a string")),
         operation=F.col("flow"),
         subject=F.lit(SUBJECT),
     )
     return (
-        typed.withColumn("error_field", F.when(record.isNotNull(), first_failing(failures)))
-        .withColumns({"fault": F.when(field.isNotNull(), evidence), "uncoded": _lacks("coNcm") & _lacks("co_ncm")})
-        .drop("record")
+        judged.withColumn("record", F.when(field.isNotNull(), F.col("record")))
+        .withColumn("fault", F.when(field.isNotNull(), evidence))
+        .drop("record", *raw.values())
     )
 
 
@@ -98,7 +108,3 @@ def _metric(value: Column) -> Column:
     """Null in the response means zero, while an absent key stays null and fails."""
     number = as_number(value, partial(parse_brazilian_number, zero_tokens=ZERO_TOKENS))
     return F.when(F.is_variant_null(value), 0.0).otherwise(number)
-
-
-def _lacks(key: str) -> Column:
-    return is_missing(F.col("record")[key]) | F.col(CODE_KEYS[key]).eqNullSafe("")

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake import schemas
-from tradelake.execution import cached, concurrently
+from tradelake.execution import concurrently, spread, stage, with_computed
 from tradelake.operators.timeline import join_by_month
 from tradelake.sources.inputs import Landed
 from tradelake.sources.lake import Lake
@@ -28,11 +28,11 @@ def land_responses(documents: DataFrame, source: str, lake: Lake) -> None:
     empty or corrupt response replaces nothing, and neither does a fetch older than the stored one.
     """
     table = lake.bronze(source)
-    usable = has_items(F.col("document"), source).alias("usable")
-    with cached(parse_responses(documents, source).select(*documents.columns, usable)) as inspected:
-        candidates = inspected.where("usable").drop("usable")
-        newest = candidates.unionByName(table.read()).groupBy("period").agg(F.max(_edition(source)).alias("newest"))
-        table.replace_partitions(join_by_month(candidates, newest).where(_edition(source) == F.col("newest")))
+    parsed = parse_responses(spread(documents) if source == "trade" else documents, source)
+    inspected = with_computed(parsed, {"usable": has_items(F.col("document"), source)})
+    candidates = stage(inspected.where("usable").select(documents.columns))
+    newest = candidates.unionByName(table.read()).groupBy("period").agg(F.max(_edition(source)).alias("newest"))
+    table.replace_partitions(join_by_month(candidates, newest).where(_edition(source) == F.col("newest")))
 
 
 def land_reports(reports: DataFrame, grid: DataFrame, lake: Lake) -> None:

@@ -5,7 +5,6 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
-from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -17,6 +16,7 @@ from pyspark.sql.types import DataType
 from tradelake import schemas
 from tradelake.functions.payloads import nan_to_null, parse_documents
 from tradelake.functions.periods import MONTH_PATTERN, period_from_file_name
+from tradelake.sources.paths import arrow_uri
 
 _DOCUMENT_PATH = r"/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/doc(-?[0-9]+)\.json$"
 
@@ -74,7 +74,7 @@ def write_files(files: DataFrame, folder: str) -> int:
     Spark's own writers choose the file names and add a line end, so the executors write through Arrow.
     A file appears under its name only when it is complete, and a retried task writes the same bytes again.
     """
-    uri = _arrow_uri(files.sparkSession, folder)
+    uri = arrow_uri(files.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(uri)
@@ -140,13 +140,3 @@ def newest_reports(files: DataFrame) -> DataFrame:
         .agg(F.max(edition).alias("newest"), F.count("*").alias("editions"))
         .select("folder", "period", "newest.path", "newest.report_id", "newest.size_bytes", "editions")
     )
-
-
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    """A Hadoop path as Arrow spells it."""
-    if not urlsplit(folder).scheme:
-        default = urlsplit(spark.sql("SET fs.defaultFS").first().value)
-        folder = f"{default.scheme}://{default.netloc}{posixpath.abspath(folder)}"
-    parts = urlsplit(folder)
-    scheme = "s3" if parts.scheme == "s3a" else parts.scheme
-    return f"{scheme}://{parts.netloc}{quote(parts.path.rstrip('/'))}"

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake import schemas
+from tradelake.execution import spread
 
 # The input table that holds each source's documents.
 DOCUMENT_TABLES = {"port": "port_reports", "fx": "fx_docs", "trade": "trade_docs", "crop": "crop_docs"}
@@ -21,12 +22,19 @@ JSON_SOURCES = ("fx", "trade", "crop")
 
 @dataclass(frozen=True)
 class Silver:
-    """Validated rows of the four sources, whether kept as history or freshly published."""
+    """Validated rows of the four sources, whether kept as history or freshly published.
+
+    `stored_by_month` says that each file holds one month, so that writing by month takes no shuffle.
+    """
 
     port: DataFrame
     fx: DataFrame
     trade: DataFrame
     crop: DataFrame
+    stored_by_month: bool = False
+
+    def by_source(self) -> dict[str, DataFrame]:
+        return {"port": self.port, "fx": self.fx, "trade": self.trade, "crop": self.crop}
 
 
 @dataclass(frozen=True)
@@ -41,6 +49,10 @@ class Landed:
         wanted = F.col("period").isin(list(months))
         return Landed({source: rows.where(wanted) for source, rows in self.documents.items()}, self.port_grid)
 
+    def without_other_grids(self) -> Landed:
+        """The same documents, with the grid cut down to theirs. That pays when they are a small part of all."""
+        return Landed(self.documents, grid_of(self.documents["port"], self.port_grid))
+
     def fetches(self) -> DataFrame:
         """`source`, `period` and `fetched_at` of every document, without reading any content."""
         return stack({source: rows.select("period", "fetched_at") for source, rows in self.documents.items()})
@@ -63,29 +75,21 @@ class Inputs:
         """The table as a stream of the files that are added to it."""
         return self.spark.readStream.schema(schemas.INPUTS[name]).parquet(self.path(name))
 
-    def for_decoding(self, name: str) -> DataFrame:
-        """A table of documents, in at least as many partitions as there are cores.
-
-        Decoding costs far more per stored byte than Spark assumes when it sizes splits. A table with
-        enough splits of its own is not shuffled.
-        """
-        documents = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        if documents.rdd.getNumPartitions() >= cores:
-            return documents
-        return documents.repartition(cores, documents.columns[0])
+    def spread_table(self, name: str) -> DataFrame:
+        """A table that is costly to process, spread over all cores."""
+        return spread(self.table(name))
 
     def history(self) -> Silver:
         """The validated history that came with the folder."""
         return Silver(*map(self.table, ("port_moves", "fx_quotes", "trade_rows", "crop_output")))
 
-    def landed(self, *, for_decoding: bool = True) -> Landed:
-        """The raw documents. Of these only the customs pages are many and heavy enough to need spreading."""
-        documents = {
-            source: self.for_decoding(name) if for_decoding and source == "trade" else self.table(name)
-            for source, name in DOCUMENT_TABLES.items()
-        }
-        return Landed(documents, self.table("port_grid"))
+    def landed(self) -> Landed:
+        return Landed({source: self.table(name) for source, name in DOCUMENT_TABLES.items()}, self.table("port_grid"))
+
+
+def grid_of(reports: DataFrame, grid: DataFrame) -> DataFrame:
+    """The table rows of these reports. While the reports are few, the grid is filtered as it is scanned."""
+    return grid.join(reports.select("doc_id"), "doc_id", "left_semi")
 
 
 def stack(frames: dict[str, DataFrame], tag: str = "source") -> DataFrame:

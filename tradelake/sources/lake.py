@@ -68,7 +68,7 @@ class Lake:
         return self.table(f"gold/{name}", schemas.FACTS[name])
 
     def read_silver(self, months: Collection[date] | None = None) -> Silver:
-        return Silver(**{source: self.silver(source).read(months) for source in schemas.SILVER})
+        return Silver(**{source: self.silver(source).read(months) for source in schemas.SILVER}, stored_by_month=True)
 
     def read_quarantine(self, months: Collection[date] | None = None) -> DataFrame:
         """The rejects of all sources."""

@@ -1,4 +1,4 @@
-"""Read lakes from before the move to year folders."""
+"""Read older lakes: those halfway through the move to year folders, and those with one file per month."""
 
 from __future__ import annotations
 
@@ -10,10 +10,41 @@ from pyspark.sql import functions as F
 
 from tradelake.execution import small_frame
 from tradelake.functions.amounts import exact_sum
+from tradelake.functions.periods import period_from_file_name
 from tradelake.operators.timeline import join_by_month, months_of
 from tradelake.sources.inputs import stack
 from tradelake.sources.tables import Table
 
+# Monthly silver files by source: their columns, and what those are called here.
+MONTHLY_FILE_SCHEMAS = {
+    "port": "mercadoria string, tipo_operacao string, sentido string, volume_toneladas double",
+    "fx": "data_cotacao bigint, cotacao_compra double, cotacao_venda double",
+    "trade": "fluxo string, pais string, valor_fob_usd double, peso_kg double, coNcm string, co_ncm string, ncm string",
+    "crop": "cultura string, estado string, producao_mil_t double",
+}
+MONTHLY_FILE_COLUMNS = {
+    "port": {
+        "commodity": "mercadoria",
+        "direction": "coalesce(tipo_operacao, sentido, 'Não Informado')",
+        "tonnes": "volume_toneladas",
+    },
+    "fx": {
+        "quote_date": "date_from_unix_date(int(data_cotacao div 86400000000000))",
+        "buy": "cotacao_compra",
+        "sell": "cotacao_venda",
+    },
+    "trade": {
+        "flow": "fluxo",
+        "country": "pais",
+        "fob_usd": "valor_fob_usd",
+        "weight_kg": "peso_kg",
+        "concm": "coNcm",
+        "co_ncm": "co_ncm",
+        "ncm": "ncm",
+    },
+    "crop": {"crop": "cultura", "state": "estado", "production_kt": "producao_mil_t"},
+}
+
 
 def flat_table(spark: SparkSession, path: str, schema: str) -> Table:
     """The legacy layout: all months in one folder."""
@@ -43,3 +74,24 @@ def migration_status(yearly: Table, flat: Table, months: Collection[date], amoun
     )
     wanted = small_frame(yearly.spark, ({"period": month} for month in months), "period date")
     return join_by_month(wanted, totals, "left").fillna({"layout": "none", "row_count": 0})
+
+
+def read_monthly_files(spark: SparkSession, folder: str, source: str) -> DataFrame:
+    """One source's validated rows from files named like 'x_2025_mai.parquet', with Portuguese column names.
+
+    The month comes from the name, and a copy in a year folder wins over one directly in `folder`. Such
+    files describe a single port, so add its `port_id` to port rows.
+    """
+    # pandas writes dates as nanoseconds and gives a column of nulls no type. Spark needs two settings to
+    # read those, which a session of its own keeps away from other queries.
+    lenient = spark.newSession()
+    lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
+    lenient.conf.set("spark.sql.parquet.enableVectorizedReader", "false")
+    files = lenient.read.schema(MONTHLY_FILE_SCHEMAS[source]).parquet(folder, recursiveFileLookup=True)
+    path = F.col("_metadata.file_path")
+    rows = files.select(
+        period_from_file_name(F.substring_index(path, "/", -2), followed_by=r"\.parquet").alias("period"),
+        *(F.expr(expression).alias(name) for name, expression in MONTHLY_FILE_COLUMNS[source].items()),
+        path.rlike(r"[/=]([0-9]{4})/[^/]*_\1_[a-z]{3}\.parquet").alias("in_year_folder"),
+    ).where(F.col("period").isNotNull())
+    return prefer_current(rows.where("in_year_folder"), rows.where("NOT in_year_folder")).drop("in_year_folder")

@@ -8,8 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.periods import MONTH_PATTERN, named_period
-from tradelake.functions.text import strip
+from tradelake.functions.text import which_of
 from tradelake.functions.urls import absolute_url, document_id
+from tradelake.vocabulary import MONTH_ABBREVIATIONS
 
 # What the address of a port report contains, and what the name of a crop workbook starts with.
 REPORT_MARKER = "doc_codesp_pdf_site.asp?id="
@@ -49,7 +50,7 @@ def report_links(pages: DataFrame, marker: str = REPORT_MARKER) -> DataFrame:
     )
     year = F.when(~F.col("is_anchor") & F.col("text").rlike(r"\A20[0-9]{2}\z"), F.col("text"))
     latest_year = F.last(year, ignorenulls=True).over(Window.partitionBy("page_id").orderBy("position"))
-    month = F.lower(F.regexp_extract(strip(F.col("text")), rf"(?i)\A(?:{MONTH_PATTERN})\z", 0))
+    month = F.lower(which_of(F.col("text"), MONTH_ABBREVIATIONS))
     dated = read.withColumn("period", named_period(latest_year, month)).where(F.col("href").contains(marker))
     links = _first_per_month(dated, F.col("href"), "report_url")
     return links.withColumn("report_id", document_id(F.col("report_url")))

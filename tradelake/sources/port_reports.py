@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.execution import cached, concurrently
+from tradelake.execution import concurrently, stage
 from tradelake.sources import pdf
 from tradelake.sources.files import decode_files, report_files
 from tradelake.sources.lake import Lake
@@ -44,14 +44,14 @@ def table_rows(decoded: DataFrame) -> DataFrame:
 
 def store_decoded_reports(files: DataFrame, lake: Lake) -> DataFrame:
     """Decode each report once, write its page texts and table rows to bronze, and return the stored rows."""
-    with cached(decode_reports(files.select("path", "content"))) as decoded:
-        rows, _ = concurrently(
-            lake.spark,
-            [
-                lambda: save(table_rows(decoded), lake.path("bronze/report_rows")),
-                lambda: save(page_texts(decoded), lake.path("bronze/report_pages")),
-            ],
-        )
+    decoded = stage(decode_reports(files.select("path", "content")))
+    rows, _ = concurrently(
+        lake.spark,
+        [
+            lambda: save(table_rows(decoded), lake.path("bronze/report_rows")),
+            lambda: save(page_texts(decoded), lake.path("bronze/report_pages")),
+        ],
+    )
     return rows
 
 

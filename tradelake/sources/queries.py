@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelake.execution import concurrently
+from tradelake.execution import concurrently, spread
 from tradelake.sources import availability, bronze, files, listings, port_reports, workbooks
 from tradelake.sources.inputs import JSON_SOURCES, Inputs, stack
 from tradelake.sources.lake import Lake
@@ -23,28 +23,28 @@ def land_json_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def port_report_links(spark: SparkSession, folder: str) -> DataFrame:
     """The address and document id of each month's port report in every saved listing page."""
-    return listings.report_links(Inputs(spark, folder).for_decoding("listing_pages"))
+    return listings.report_links(Inputs(spark, folder).spread_table("listing_pages"))
 
 
 def crop_workbook_links(spark: SparkSession, folder: str) -> DataFrame:
     """The address of each month's crop workbook in every saved listing page."""
-    return listings.workbook_links(Inputs(spark, folder).for_decoding("listing_pages"))
+    return listings.workbook_links(Inputs(spark, folder).spread_table("listing_pages"))
 
 
 def convert_crop_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Land every downloaded workbook as JSON, and list its cells."""
-    return workbooks.store_converted_workbooks(Inputs(spark, folder).for_decoding("binary_files"), Lake.scratch(spark))
+    return workbooks.store_converted_workbooks(Inputs(spark, folder).spread_table("binary_files"), Lake.scratch(spark))
 
 
 def decode_port_pdfs(spark: SparkSession, folder: str) -> DataFrame:
     """Store the page texts and ruled tables of every downloaded PDF, and list the table rows."""
-    return port_reports.store_decoded_reports(Inputs(spark, folder).for_decoding("binary_files"), Lake.scratch(spark))
+    return port_reports.store_decoded_reports(Inputs(spark, folder).spread_table("binary_files"), Lake.scratch(spark))
 
 
 def scan_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """Export every response as a file of its own, then scan the export and tell which files are readable."""
     landed, export = Inputs(spark, folder).landed(), Lake.scratch(spark).path("export")
-    files.write_json_files(stack({source: landed.documents[source] for source in JSON_SOURCES}), export)
+    files.write_json_files(spread(stack({source: landed.documents[source] for source in JSON_SOURCES})), export)
     return files.read_json_files(spark, export).drop("body")
 
 
@@ -55,9 +55,9 @@ def latest_report_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def discover_history_start(spark: SparkSession, folder: str) -> DataFrame:
     """The first month from which all four sources have history."""
-    return availability.history_start(vars(Inputs(spark, folder).history()))
+    return availability.history_start(Inputs(spark, folder).history().by_source())
 
 
 def fetch_timeliness(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents of each source came on time, late or early under the publication lag."""
-    return availability.timeliness(Inputs(spark, folder).landed(for_decoding=False).fetches())
+    return availability.timeliness(Inputs(spark, folder).landed().fetches())

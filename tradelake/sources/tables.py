@@ -6,12 +6,12 @@ from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelake.execution import materialize
+from tradelake.sources.paths import folder_exists
 
 
 @dataclass(frozen=True)
@@ -26,21 +26,14 @@ class Table:
     schema: str
     partition_by: tuple[str, ...] = ("period",)
 
-    def stored(self) -> DataFrame | None:
-        """The table's rows, or None if it has never been written."""
-        try:
-            rows = self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            return None
-        return self._conform(rows)
+    def exists(self) -> bool:
+        return folder_exists(self.spark, self.path)
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """All rows, or those of `months`. A missing month or table is no data, not an error."""
-        rows = self.stored()
-        if rows is None:
+        if not self.exists():
             return self._no_rows()
+        rows = self._conform(self.spark.read.schema(self.schema).parquet(self.path))
         return rows if months is None else rows.where(F.col("period").isin(list(months)))
 
     def append(self, rows: DataFrame) -> None:
@@ -50,14 +43,16 @@ class Table:
         """Replace the whole table."""
         self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
-    def replace_partitions(self, rows: DataFrame, covering: Collection[date | int] = ()) -> None:
+    def replace_partitions(
+        self, rows: DataFrame, covering: Collection[date | int] = (), *, clustered: bool = False
+    ) -> None:
         """Replace the partitions that `rows` has, and leave the files of all others alone.
 
         `rows` is also taken to be the whole truth about the partitions in `covering`, which are emptied
-        if it has nothing for them.
+        if it has nothing for them. Rows that are already `clustered` by partition are not shuffled again.
         """
         vacated = self._vacated(rows, covering)
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
         for value in vacated:
             (column,) = self.partition_by
             self._no_rows().drop(column).write.mode("overwrite").parquet(f"{self.path}/{column}={value}")
@@ -68,13 +63,12 @@ class Table:
         Only the partitions that gain or lose a row are rewritten. Their old files stay until the new
         ones are complete, so a retried task still finds its input.
         """
-        stored = self.stored()
-        if stored is None or set(keys) == set(self.partition_by):
+        if set(keys) == set(self.partition_by) or not self.exists():
             self.replace_partitions(rows)
             return
         (column,) = self.partition_by
         keys_can_move = column not in keys
-        incoming = materialize(self._conform(rows))
+        stored, incoming = self.read(), materialize(self._conform(rows))
         arriving = incoming.select(*keys).distinct()
         touched = incoming.select(column)
         if keys_can_move:
@@ -84,24 +78,27 @@ class Table:
         self.replace_partitions(kept.unionByName(incoming), partitions if keys_can_move else ())
 
     def _vacated(self, rows: DataFrame, covering: Collection[date | int]) -> list[date | int]:
-        stored = self.stored() if covering else None
-        if stored is None:
+        if not covering or not self.exists():
             return []
         (column,) = self.partition_by
-        held = stored.where(F.col(column).isin(list(covering))).select(column).distinct()
+        held = self.read().where(F.col(column).isin(list(covering))).select(column).distinct()
         return _values(held.join(rows.select(column).distinct(), column, "left_anti"))
 
     def _conform(self, rows: DataFrame) -> DataFrame:
-        return rows.to(StructType.fromDDL(self.schema))
+        # Selecting first makes a missing column an error, where `to` alone would fill it with nulls.
+        declared = StructType.fromDDL(self.schema)
+        return rows.select(declared.names).to(declared)
 
     def _no_rows(self) -> DataFrame:
         # The limit tells the optimizer that there are no rows, so nothing is run to find that out.
         return self.spark.createDataFrame([], self.schema).limit(0)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing gathers each partition into full-sized files, and splits a huge one over many tasks.
-        sized = self._conform(rows).hint("rebalance", *self.partition_by)
-        return sized.write.format("parquet").option("compression", "snappy").partitionBy(*self.partition_by)
+    def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
+        rows = self._conform(rows)
+        if not clustered:
+            # Rebalancing gathers each partition into full-sized files, and splits a huge one over many tasks.
+            rows = rows.hint("rebalance", *self.partition_by)
+        return rows.write.format("parquet").option("compression", "snappy").partitionBy(*self.partition_by)
 
 
 def save(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:

@@ -7,7 +7,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.execution import cached, concurrently
+from tradelake.execution import concurrently, stage
 from tradelake.functions.periods import period_from_file_name
 from tradelake.sources import xlsx
 from tradelake.sources.files import decode_files, write_files
@@ -39,15 +39,15 @@ def store_converted_workbooks(files: DataFrame, lake: Lake) -> DataFrame:
     """Convert each workbook once, land a JSON file for each that has cells, and return the stored cells."""
     # Folders hold workbooks of the same name, so a digest of the whole path keeps them apart.
     name = F.format_string("%s_%s.json", F.regexp_extract("path", r"([^/]*)\.xlsx\z", 1), F.md5("path"))
-    with cached(convert_workbooks(files.select("path", "content"))) as converted:
-        documents = converted.where(F.col("body").isNotNull()).select(name.alias("name"), "body")
-        cells, _ = concurrently(
-            lake.spark,
-            [
-                lambda: save(workbook_cells(converted), lake.path("bronze/workbook_cells")),
-                lambda: write_files(documents, lake.path("bronze/workbooks")),
-            ],
-        )
+    converted = stage(convert_workbooks(files.select("path", "content")))
+    documents = converted.where(F.col("body").isNotNull()).select(name.alias("name"), "body")
+    cells, _ = concurrently(
+        lake.spark,
+        [
+            lambda: save(workbook_cells(converted), lake.path("bronze/workbook_cells")),
+            lambda: write_files(documents, lake.path("bronze/workbooks")),
+        ],
+    )
     return cells
 
 

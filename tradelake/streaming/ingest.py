@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -12,13 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradelake.execution import concurrently
 from tradelake.plans.build import build_facts
-from tradelake.plans.publish import keep_evidence
-from tradelake.silver.breakers import Limits, judge, published_rows
-from tradelake.silver.feeds import FEEDS, Feed
-from tradelake.sources.inputs import Landed, stack
+from tradelake.plans.publish import keep_evidence, log_verdicts
+from tradelake.silver.breakers import Limits, judge
+from tradelake.silver.feeds import FEEDS, PORT, Feed
+from tradelake.sources.inputs import Landed, grid_of, stack
 from tradelake.sources.lake import Lake, Run
-from tradelake.sources.tables import schema_of
-from tradelake.streaming.sinks import for_each_batch
+from tradelake.streaming.sinks import for_each_batch, keep_batch
 
 
 @dataclass(frozen=True)
@@ -28,10 +28,12 @@ class LakeIngest:
     A document is parsed once, on arrival, and its checked lines are kept under `staging/`. The months
     that a micro-batch touches are then judged again from all their lines so far. A late page can thus
     turn a fetch that had passed into one that fails, and its rows and facts are withdrawn.
+
+    The port grid is read anew for each micro-batch, so a report's tables need only land before it does.
     """
 
     lake: Lake
-    port_grid: DataFrame
+    read_port_grid: Callable[[], DataFrame]
     crosswalk: DataFrame
     limits: Limits = Limits()
 
@@ -40,7 +42,7 @@ class LakeIngest:
         return for_each_batch(documents, self.lake, "lake_ingest", self.ingest)
 
     def ingest(self, documents: DataFrame, micro_batch: int) -> None:
-        """Take in one micro-batch of documents tagged with their `source`. Doing so twice changes no table."""
+        """Take in one micro-batch of documents tagged with their `source`. Doing so twice only adds to the logs."""
         touched = dict(documents.groupBy("source").agg(F.collect_set("period")).collect())
         if not touched:
             return
@@ -55,15 +57,16 @@ class LakeIngest:
         build_facts(self.lake.read_silver(months), self.crosswalk, self.lake, run, withdraw=months)
 
     def _update_source(self, documents: DataFrame, feed: Feed, months: list[date], micro_batch: int, run: Run) -> None:
-        arrived = Landed({feed.name: documents.where(F.col("source") == feed.name)}, self.port_grid)
-        checked = feed.check(arrived).withColumn("micro_batch", F.lit(micro_batch))
-        staging = self.lake.table(f"staging/{feed.name}", schema_of(checked), ("period", "micro_batch"))
-        staging.replace_partitions(checked)
-        lines = staging.read(months)
-
-        def republish() -> None:
-            rows = published_rows(lines, judge(lines, feed, self.limits), feed)
-            self.lake.silver(feed.name).replace_partitions(rows, covering=months)
-
-        new_lines = lines.where(F.col("micro_batch") == micro_batch)
-        concurrently(self.lake.spark, [republish, partial(keep_evidence, new_lines, feed, self.lake, run)])
+        own = documents.where(F.col("source") == feed.name)
+        arrived = Landed({feed.name: own}, grid_of(own, self.read_port_grid()) if feed is PORT else None)
+        staging = keep_batch(feed.check(arrived), self.lake, feed.name, micro_batch)
+        judgement = judge(staging.read(months), feed, self.limits)
+        new_lines = judgement.lines.where(F.col("micro_batch") == micro_batch)
+        concurrently(
+            self.lake.spark,
+            [
+                lambda: self.lake.silver(feed.name).replace_partitions(judgement.published_rows(), covering=months),
+                lambda: log_verdicts(judgement, self.lake, run),
+                lambda: keep_evidence(new_lines, feed, self.lake, run),
+            ],
+        )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,22 +14,22 @@ from tradelake.operators.timeline import join_by_month, months_in, months_of
 from tradelake.silver import port
 from tradelake.silver.breakers import PASSED, Limits, batches_of, newest_of
 from tradelake.silver.feeds import PORT
-from tradelake.sources.inputs import stack
+from tradelake.sources.inputs import grid_of, stack
 from tradelake.sources.lake import Lake
-from tradelake.sources.tables import Table, schema_of
-from tradelake.streaming.sinks import for_each_batch
+from tradelake.sources.tables import Table
+from tradelake.streaming.sinks import LiveTable, for_each_batch, keep_batch
 
 
 @dataclass(frozen=True)
 class PortEditions:
     """Which edition of each port's monthly report is in force. It is `stale` if a newer one was blocked.
 
-    Each report is judged once, as it arrives, and its verdict goes into a ledger. The ports and months
-    that a batch touches are then settled from that ledger.
+    Each report is judged once, as it arrives, and its verdict goes into a ledger. The months that a
+    batch touches are then settled from that ledger.
     """
 
     lake: Lake
-    grid: DataFrame
+    read_grid: Callable[[], DataFrame]
     limits: Limits = Limits()
 
     @property
@@ -39,27 +40,23 @@ class PortEditions:
         )
         return self.lake.table("live/port_editions", schema)
 
-    def read(self) -> DataFrame:
-        return self.table.read()
-
     def writer(self, reports: DataFrame) -> DataStreamWriter:
         return for_each_batch(reports, self.lake, "port_editions", self._settle)
 
     def _settle(self, reports: DataFrame, micro_batch: int) -> None:
-        judged = batches_of(port.check(reports, self.grid), PORT, self.limits).withColumn("micro_batch", F.lit(micro_batch))
-        ledger = self.lake.table("live/port_verdicts", schema_of(judged), ("period", "micro_batch"))
-        ledger.replace_partitions(judged)
-
+        judged = batches_of(port.check(reports, grid_of(reports, self.read_grid())), PORT, self.limits)
+        ledger = keep_batch(judged, self.lake, "port_verdicts", micro_batch)
         passed = F.col("verdict") == PASSED
         current = newest_of("batch_id", where=passed)
-        editions = ledger.read(months_in(reports)).groupBy(*PORT.slot).agg(
+        touched = ledger.read(months_in(reports))
+        editions = touched.groupBy(*PORT.slot).agg(
             F.count("*").alias("editions"),
             F.count_if(~passed).alias("blocked"),
             current.alias("current_doc_id"),
             newest_of("valid_tonnes", where=passed).alias("tonnes"),
             (current != newest_of("batch_id")).eqNullSafe(True).alias("stale"),
         )
-        self.table.upsert(editions, ["period"])
+        self.table.replace_partitions(editions)
 
 
 @dataclass(frozen=True)
@@ -74,32 +71,28 @@ class MonthReadiness:
     quotes: DataFrame
 
     @property
-    def table(self) -> Table:
+    def table(self) -> LiveTable:
         schema = (
             "port_id bigint, period date, port_loaded_at timestamp_ntz, trade_loaded_at timestamp_ntz, "
             "status string, ready_at timestamp_ntz"
         )
-        return self.lake.table("live/month_readiness", schema)
-
-    def read(self) -> DataFrame:
-        return self.table.read()
+        return LiveTable(self.lake, "month_readiness", schema, ("port_id", "period"))
 
     def writer(self, moves: DataFrame, trade: DataFrame) -> DataStreamWriter:
-        loads = stack({"port": moves.select("period", "port_id", "loaded_at"), "trade": trade.select("period", "loaded_at")})
+        loads = stack({"port": moves, "trade": trade})
         first_loads = loads.groupBy("source", "period", "port_id").agg(F.min("loaded_at").alias("loaded_at"))
-        return for_each_batch(first_loads, self.lake, "month_readiness", self._signal)
+        return for_each_batch(first_loads, self.lake, self.table.name, self._signal)
 
     def _signal(self, first_loads: DataFrame, _: int) -> None:
         first_loads = materialize(first_loads)
-        months = months_in(first_loads)
-        trade_loads = self.lake.table("live/trade_loads", "period date, loaded_at timestamp_ntz, year int", ("year",))
-        trade_loads.upsert(first_loads.where("source = 'trade'").withColumn("year", F.year("period")), ["year", "period"])
-
-        key = ["port_id", "period"]
-        arrived = first_loads.where("source = 'port'").select(*key, F.col("loaded_at").alias("port_loaded_at"))
-        known = self.table.read(months).select(arrived.columns)
-        ports = arrived.union(known).groupBy(key).agg(F.min("port_loaded_at").alias("port_loaded_at"))
-        trade = trade_loads.read().select("period", F.col("loaded_at").alias("trade_loaded_at"))
+        # One row per month and micro-batch. Only their minimum is read, so a repeated append does no harm.
+        trade_loads = self.lake.table("staging/trade_loads", "period date, loaded_at timestamp_ntz", ())
+        trade_loads.append(first_loads.where("source = 'trade'"))
+        trade = trade_loads.read().groupBy("period").agg(F.min("loaded_at").alias("trade_loaded_at"))
+
+        arrived = first_loads.where("source = 'port'").selectExpr("port_id", "period", "loaded_at AS port_loaded_at")
+        known = self.table.read().where(F.col("period").isin(months_in(first_loads))).select(arrived.columns)
+        ports = arrived.union(known).groupBy("port_id", "period").agg(F.min("port_loaded_at").alias("port_loaded_at"))
         quoted = months_of(self.quotes).withColumn("has_fx", F.lit(True))
         status = (
             F.when(F.col("trade_loaded_at").isNull(), "waiting_trade")
@@ -108,4 +101,4 @@ class MonthReadiness:
         )
         ready_at = F.when(status == "ready", F.greatest("port_loaded_at", "trade_loaded_at"))
         matched = join_by_month(join_by_month(ports, trade, "left"), quoted, "left")
-        self.table.replace_partitions(matched.withColumns({"status": status, "ready_at": ready_at}))
+        self.table.upsert(matched.withColumns({"status": status, "ready_at": ready_at}))

@@ -17,9 +17,9 @@ from tradelake.streaming.trade import BreakerAlerts, LaneRegister, TradeSummary
 def stream_lake_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream all documents into a new lake, and count what each month holds in the end."""
     inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
-    job = LakeIngest(lake, inputs.table("port_grid"), inputs.table("crosswalk"))
+    job = LakeIngest(lake, lambda: inputs.table("port_grid"), inputs.table("crosswalk"))
     replay(inputs, list(DOCUMENT_TABLES.values()), job.writer)
-    totals = with_lake_totals(months_of(inputs.landed(for_decoding=False).fetches()), lake)
+    totals = with_lake_totals(months_of(inputs.landed().fetches()), lake)
     counts = [f"{source}_count" for source in DOCUMENT_TABLES]
     return totals.select("period", *counts, "quarantined", "gold_rows", "fob_brl", "est_tonnes")
 
@@ -27,16 +27,16 @@ def stream_lake_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def stream_port_editions(spark: SparkSession, folder: str) -> DataFrame:
     """The edition in force for each port and month, once all reports have arrived."""
     inputs = Inputs(spark, folder)
-    job = PortEditions(Lake.scratch(spark), inputs.table("port_grid"))
+    job = PortEditions(Lake.scratch(spark), lambda: inputs.table("port_grid"))
     replay(inputs, ["port_reports"], job.writer)
-    return job.read()
+    return job.table.read()
 
 
 def stream_breaker_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The reject rate and alert of each customs fetch, once all pages have arrived."""
     job = BreakerAlerts(Lake.scratch(spark))
     replay(Inputs(spark, folder), ["trade_docs"], job.writer)
-    return job.read()
+    return job.table.read()
 
 
 def stream_trade_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,7 +44,7 @@ def stream_trade_summary(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     job = TradeSummary(Lake.scratch(spark), inputs.table("fx_quotes"))
     replay(inputs, ["trade_rows"], job.writer)
-    return job.read()
+    return job.table.read()
 
 
 def stream_month_readiness(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,11 +52,11 @@ def stream_month_readiness(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     job = MonthReadiness(Lake.scratch(spark), inputs.table("fx_quotes"))
     replay(inputs, ["port_moves", "trade_rows"], job.writer)
-    return job.read()
+    return job.table.read()
 
 
 def stream_new_lanes(spark: SparkSession, folder: str) -> DataFrame:
     """The register of all product and partner combinations, with when each first showed up."""
     job = LaneRegister(Lake.scratch(spark))
     replay(Inputs(spark, folder), ["trade_rows"], job.writer)
-    return job.read()
+    return job.table.read()

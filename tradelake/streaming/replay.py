@@ -14,7 +14,9 @@ from tradelake.sources.inputs import Inputs
 DELIVERIES = 3
 
 
-def replay(inputs: Inputs, tables: Sequence[str], writer: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES) -> None:
+def replay(
+    inputs: Inputs, tables: Sequence[str], writer: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES
+) -> None:
     """Pass every row of `tables` through the job that `writer` makes of one stream per table.
 
     Rows are dealt to the deliveries by hash, so they arrive out of order and the pages of a fetch arrive
@@ -23,7 +25,8 @@ def replay(inputs: Inputs, tables: Sequence[str], writer: Callable[..., DataStre
     inbox = Inputs(inputs.spark, scratch_folder(inputs.spark, "inbox"))
 
     def deliver(name: str, delivery: int) -> None:
-        rows = inputs.table(name)
+        # A stream reads one file per task at best, so customs pages arrive in enough files for all cores.
+        rows = inputs.spread_table(name) if name == "trade_docs" else inputs.table(name)
         identity = ["doc_id"] if "doc_id" in rows.columns else rows.columns
         rows.where(F.pmod(F.xxhash64(*identity), deliveries) == delivery).write.parquet(inbox.path(name), "append")
 

@@ -2,15 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradelake.sources.lake import Lake
+from tradelake.sources.tables import Table, schema_of
 
 
-def for_each_batch(stream: DataFrame, lake: Lake, job: str, write: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+@dataclass(frozen=True)
+class LiveTable:
+    """A summary under `live/` with one row per `key`, stored by the year of its column `dated_by`.
+
+    Most of a micro-batch concerns the recent past, so an upsert seldom rewrites more than one year.
+    """
+
+    lake: Lake
+    name: str
+    schema: str
+    key: Sequence[str]
+    dated_by: str = "period"
+
+    def read(self) -> DataFrame:
+        return self._table().read().drop("year")
+
+    def upsert(self, rows: DataFrame) -> None:
+        key = (*self.key, "year") if self.dated_by in self.key else self.key
+        self._table().upsert(rows.withColumn("year", F.year(self.dated_by)), key)
+
+    def fed_by(self, aggregation: DataFrame) -> DataStreamWriter:
+        """Keep the table equal to a streaming aggregation by its key."""
+        return for_each_batch(aggregation, self.lake, self.name, lambda changed, _: self.upsert(changed))
+
+    def _table(self) -> Table:
+        return self.lake.table(f"live/{self.name}", f"{self.schema}, year int", ("year",))
+
+
+def for_each_batch(
+    stream: DataFrame, lake: Lake, job: str, write: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
     """Hand the new or changed rows of each micro-batch to `write`, with the job's checkpoint in the lake."""
     checkpoint = lake.path(f"checkpoints/{job}")
     return stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
+
+
+def keep_batch(rows: DataFrame, lake: Lake, name: str, micro_batch: int) -> Table:
+    """Add a micro-batch's rows to the table `staging/<name>`. A batch that is run again replaces itself."""
+    tagged = rows.withColumn("micro_batch", F.lit(micro_batch))
+    table = lake.table(f"staging/{name}", schema_of(tagged), ("period", "micro_batch"))
+    table.replace_partitions(tagged)
+    return table

@@ -15,8 +15,7 @@ from tradelake.operators.timeline import join_by_month
 from tradelake.silver import trade
 from tradelake.silver.breakers import Limits
 from tradelake.sources.lake import Lake
-from tradelake.sources.tables import Table
-from tradelake.streaming.sinks import for_each_batch
+from tradelake.streaming.sinks import LiveTable, for_each_batch
 
 # A row is late once this many months have passed since its month began.
 LATE_AFTER_MONTHS = 3
@@ -30,28 +29,20 @@ class TradeSummary:
     quotes: DataFrame
 
     @property
-    def table(self) -> Table:
-        schema = "period date, flow string, row_count bigint, late_rows bigint, fob_usd double, fob_brl double, year int"
-        return self.lake.table("live/trade_summary", schema, ("year",))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("year")
+    def table(self) -> LiveTable:
+        schema = "period date, flow string, row_count bigint, late_rows bigint, fob_usd double, fob_brl double"
+        return LiveTable(self.lake, "trade_summary", schema, ("period", "flow"))
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        key = ("year", "period", "flow")
         is_late = F.col("loaded_at").cast("date") >= F.add_months("period", LATE_AFTER_MONTHS)
-        totals = (
-            join_by_month(rows, monthly_rates(self.quotes), "left")
-            .withColumn("year", F.year("period"))
-            .groupBy(*key)
-            .agg(
-                F.count("*").alias("row_count"),
-                F.count_if(is_late).alias("late_rows"),
-                exact_sum("fob_usd").alias("fob_usd"),
-                exact_sum(value_in_reais()).alias("fob_brl"),
-            )
+        with_rate = join_by_month(rows, monthly_rates(self.quotes), "left")
+        totals = with_rate.groupBy("period", "flow").agg(
+            F.count("*").alias("row_count"),
+            F.count_if(is_late).alias("late_rows"),
+            exact_sum("fob_usd").alias("fob_usd"),
+            exact_sum(value_in_reais()).alias("fob_brl"),
         )
-        return for_each_batch(totals, self.lake, "trade_summary", lambda changed, _: self.table.upsert(changed, key))
+        return self.table.fed_by(totals)
 
 
 @dataclass(frozen=True)
@@ -62,33 +53,25 @@ class BreakerAlerts:
     limits: Limits = Limits()
 
     @property
-    def table(self) -> Table:
+    def table(self) -> LiveTable:
         schema = (
             "period date, fetched_at timestamp_ntz, pages bigint, unreadable_pages bigint, attempts bigint, "
-            "rejects bigint, reject_pct double, alert boolean, year int"
+            "rejects bigint, reject_pct double, alert boolean"
         )
-        return self.lake.table("live/breaker_alerts", schema, ("year",))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("year")
+        return LiveTable(self.lake, "breaker_alerts", schema, ("period", "fetched_at"))
 
     def writer(self, pages: DataFrame) -> DataStreamWriter:
-        key = ("year", "period", "fetched_at")
         attempts, rejects, unreadable = F.count("row_no"), F.count("error_field"), F.count_if(~F.col("readable"))
-        fetches = (
-            trade.check(pages)
-            .withColumn("year", F.year("period"))
-            .groupBy(*key)
-            .agg(
-                F.count_if(F.coalesce("row_no", F.lit(1)) == 1).alias("pages"),
-                unreadable.alias("unreadable_pages"),
-                attempts.alias("attempts"),
-                rejects.alias("rejects"),
-                F.try_divide(rejects * 100, attempts).alias("reject_pct"),
-                ((unreadable > 0) | self.limits.too_many(rejects, attempts)).alias("alert"),
-            )
+        lines = trade.check(pages)
+        fetches = lines.groupBy("period", "fetched_at").agg(
+            F.count_if(F.coalesce("row_no", F.lit(1)) == 1).alias("pages"),
+            unreadable.alias("unreadable_pages"),
+            attempts.alias("attempts"),
+            rejects.alias("rejects"),
+            F.try_divide(rejects * 100, attempts).alias("reject_pct"),
+            ((unreadable > 0) | self.limits.too_many(rejects, attempts)).alias("alert"),
         )
-        return for_each_batch(fetches, self.lake, "breaker_alerts", lambda changed, _: self.table.upsert(changed, key))
+        return self.table.fed_by(fetches)
 
 
 @dataclass(frozen=True)
@@ -101,15 +84,12 @@ class LaneRegister:
     lake: Lake
 
     @property
-    def table(self) -> Table:
+    def table(self) -> LiveTable:
         schema = (
             "flow string, country string, product_code string, first_loaded_at timestamp_ntz, "
-            "announced_period date, first_period date, backdated boolean, first_seen_year int"
+            "announced_period date, first_period date, backdated boolean"
         )
-        return self.lake.table("live/lane_register", schema, ("first_seen_year",))
-
-    def read(self) -> DataFrame:
-        return self.table.read().drop("first_seen_year")
+        return LiveTable(self.lake, "lane_register", schema, LANE, dated_by="first_loaded_at")
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         lanes = (
@@ -123,11 +103,10 @@ class LaneRegister:
                 "first.period AS announced_period",
                 "first_period",
                 "first_period < first.period AS backdated",
-                "year(first.loaded_at) AS first_seen_year",
             )
         )
-        return for_each_batch(lanes, self.lake, "lane_register", self._register)
+        return for_each_batch(lanes, self.lake, self.table.name, self._register)
 
     def _register(self, seen: DataFrame, _: int) -> None:
         # Most lanes of a batch are known and unchanged. Without them, only the latest year is rewritten.
-        self.table.upsert(seen.join(self.table.read(), seen.columns, "left_anti"), LANE)
+        self.table.upsert(seen.join(self.table.read(), seen.columns, "left_anti"))
