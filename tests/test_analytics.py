@@ -137,6 +137,19 @@ def test_the_audit_explains_lost_and_multiplied_tonnes(spark):
     ]
 
 
+def test_stray_and_repeated_quotes_bias_the_rate(spark):
+    saturday = dict(quote_date=date(2025, 1, 4), sell=3.0)
+    quotes = table(spark, "fx_quotes", {}, {}, saturday, dict(quote_date=FEB, sell=7.0), dict(period=FEB))
+    assert rows(audits.quote_coverage(quotes)) == [
+        (JAN, 23, 1, 1, 1, 5.0, 4.0, 0.25), (FEB, 20, 0, 0, 1, 5.0, None, None)
+    ]
+
+
+def test_country_variants_point_to_the_most_used_name(spark):
+    trade = table(spark, "trade_rows", *(dict(country=name) for name in ("Japão", "Japão", "JAPAO ", "Gabão", "", " ")))
+    assert rows(audits.country_variants(trade)) == [(" ", "", 1, 1.0), ("JAPAO ", "Japão", 1, 1.0)]
+
+
 def test_prior_market_share_is_never_bridged(spark):
     tonnes = [(date(2023, 1, 1), 1, 1.0), (LAST_JAN, 2, 1.0), (JAN, 1, 3.0), (JAN, 2, 1.0)]
     moves = table(
@@ -186,7 +199,8 @@ def test_lane_estimates_are_within_five_percent(spark, folder):
     exact = run_sql(
         folder,
         """
-        SELECT DISTINCT period, flow, count(*) OVER this, count(DISTINCT lane) OVER this, count(DISTINCT lane) OVER twelve
+        SELECT DISTINCT period, flow, count(*) OVER this,
+               count(DISTINCT lane) OVER this, count(DISTINCT lane) OVER twelve
         FROM (SELECT *, country || chr(0) || coalesce(concm, co_ncm, ncm) AS lane FROM trade_rows)
         WINDOW this AS (PARTITION BY flow, period),
                twelve AS (PARTITION BY flow ORDER BY period RANGE INTERVAL 11 MONTH PRECEDING)
@@ -221,7 +235,8 @@ def test_all_heavy_lanes_and_no_light_ones_are_reported(spark, folder):
     exact = run_sql(
         folder,
         """
-        SELECT flow, country, coalesce(concm, co_ncm, ncm) AS code, sum(fob_usd), sum(sum(fob_usd)) OVER (PARTITION BY flow)
+        SELECT flow, country, coalesce(concm, co_ncm, ncm) AS code,
+               sum(fob_usd), sum(sum(fob_usd)) OVER (PARTITION BY flow)
         FROM trade_rows WHERE fob_usd > 0 AND code IS NOT NULL GROUP BY flow, country, code
         """,
     )

@@ -79,7 +79,8 @@ def test_a_monthly_run_writes_only_its_month_and_does_without_a_survey(spark, la
         ("ok", 1), ("ok", 1), ("ok", 19), ("skipped", 0), ("ok", 20)
     ]
     assert {folder.name for folder in Path(lake.root).rglob("period=*")} == {f"period={FEB}"}
-    assert values(lake.bronze("trade").read(), "doc_id") == [1]
+    for feed in (PORT, TRADE):
+        assert rows(validate(lake.read_bronze(), feed).in_force(), "period", "batch_id") == [(FEB, 1)]
 
 
 def test_a_monthly_run_stops_at_the_first_failure_but_keeps_its_evidence(spark, lake, quarter):

@@ -30,7 +30,8 @@ def test_seasonal_split_equals_a_plain_median_polish(spark, folder):
     expected = run_sql(
         folder,
         """
-        FROM (SELECT port_id, commodity, direction, period, round(sum(tonnes), 2) AS tonnes FROM port_moves GROUP BY ALL)
+        FROM (SELECT port_id, commodity, direction, period, round(sum(tonnes), 2) AS tonnes
+              FROM port_moves GROUP BY ALL)
         SELECT *, year(period) AS year, month(period) AS month, 0e0 AS level, 0e0 AS season, ln(tonnes) AS irregular
         WHERE tonnes > 0 QUALIFY count(*) OVER (PARTITION BY port_id, commodity, direction) >= 24 ORDER BY ALL
         """,
@@ -120,8 +121,8 @@ def test_study_tells_a_seasonal_crop_from_one_that_follows_the_rate(spark):
         (row.subject, row.statistic): row for row in study.season_outweighs_rate(given, crosswalk(spark)).collect()
     }
     soy, steel = findings["Soja em Grãos", "variance_from_season"], findings[study.OTHER_CARGO, "rate_elasticity"]
-    assert soy.supported and soy.p_value < 1e-6
-    assert not steel.supported and steel.p_value < 1e-6 and steel.value == pytest.approx(2, abs=0.05)
+    assert soy.hypothesis_holds and soy.p_value < 1e-6
+    assert not steel.hypothesis_holds and steel.p_value < 1e-6 and steel.value == pytest.approx(2, abs=0.05)
     assert findings["Soja em Grãos", "harvest_correlation"][3:6] == (0, None, None)
 
 
@@ -143,12 +144,16 @@ def test_study_of_the_whole_history_answers_both_questions(spark, folder):
     findings = queries.hypothesis_study(spark, folder).toPandas()
     assert set(findings.hypothesis) == {"season_outweighs_rate", "ports_track_customs"}
     assert not findings.duplicated(["hypothesis", "subject", "statistic"]).any()
-    assert findings.p_value.dropna().between(0, 1).all() and findings.supported.notna().all()
+    assert findings.p_value.dropna().between(0, 1).all() and findings.hypothesis_holds.notna().all()
 
 
 def test_clusters_are_tight_stable_and_repeatable(spark, folder):
     bought = run_sql(
-        folder, f"SELECT *, year(period) AS year, product_code[:2] AS chapter FROM ({plain_sql('valued_products')}) WHERE flow = 'export'"
+        folder,
+        f"""
+        SELECT *, year(period) AS year, product_code[:2] AS chapter
+        FROM ({plain_sql("valued_products")}) WHERE flow = 'export'
+        """,
     ).to_pandas()
     dollars = bought.pivot_table("fob_usd", ["country", "year"], "chapter", "sum", fill_value=0)
     points = np.sqrt(dollars.div(dollars.sum(axis=1), axis=0)).to_numpy()

@@ -53,6 +53,13 @@ def test_upsert_can_move_the_last_key_out_of_a_partition(spark, stored):
     assert rows(stored.read([FEB, MAR])) == [(MAR, 3, 4.0)]
 
 
+def test_an_append_ignores_what_a_killed_job_left_uncommitted(spark, stored):
+    abandoned = f"{stored.path}/_temporary/0/task_202501010000_0001_m_000000/period={MAR}"
+    frame(spark, "key int, amount double", (8, 8.0)).write.parquet(abandoned)
+    stored.append(frame(spark, SCHEMA, (MAR, 9, 9.0)))
+    assert rows(stored.read([MAR])) == [(MAR, 9, 9.0)]
+
+
 def test_a_missing_column_is_an_error_not_null(spark, stored):
     with pytest.raises(AnalysisException):
         stored.append(frame(spark, "period date, key int", (JAN, 1)))

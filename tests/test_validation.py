@@ -29,10 +29,11 @@ from tests.helpers import (
     trade_page,
     values,
 )
-from tradelake.silver import changes, crop, fx, port, quarantine, trade
+from tradelake.silver import changes, crop, fx, port, quarantine, refetch, trade
 from tradelake.silver.breakers import Limits, validate
 from tradelake.silver.feeds import CROP, FX, PORT, TRADE
 from tradelake.silver.lines import attempts
+from tradelake.sources.inputs import stack
 from tradelake.sources.lake import Run
 
 
@@ -221,6 +222,20 @@ def test_a_customs_fetch_passes_or_fails_as_a_whole(spark):
     assert values(judgement.published_rows(), "doc_id") == [2] * 19
 
 
+def test_months_without_a_batch_in_force_are_fetched_again(spark):
+    given = landed(
+        spark,
+        port=[soy_report(1), soy_report(2, "abc", port_id=2, period=FEB)],
+        fx=[doc(1, fx_page(1)), doc(2, None, JAN, LATE), doc(3, None, FEB), doc(4, fx_page(0), FEB, LATE)],
+    )
+    plan = refetch.plan(stack({feed.name: validate(given, feed).batches for feed in (PORT, FX)}))
+    assert rows(plan, "source", "port_id", "period", "reason", "editions", "request_to") == [
+        ("fx", None, FEB, "empty", 2, "02-28-2025"),
+        ("port", 1, FEB, "never_fetched", 0, "02-28-2025"),
+        ("port", 2, FEB, "too_many_rejects", 1, "02-28-2025"),
+    ]
+
+
 def test_quarantine_only_ever_appends_and_once_per_run(spark, lake):
     quarantine.quarantine(CROP.check(landed(spark, crop=[doc(1, {})])), "crop", lake, Run())
     assert not data_files(lake.root)

@@ -9,8 +9,9 @@ from tradelake.analytics.lanes import with_unit_values
 from tradelake.functions.amounts import divide_by_positive, exact_sum
 from tradelake.functions.periods import month_index
 from tradelake.functions.products import product_code
-from tradelake.gold.facts import national_production
+from tradelake.gold.facts import RATE_PLACES, national_production
 from tradelake.operators.order_statistics import with_median
+from tradelake.operators.spelling import with_folded
 from tradelake.vocabulary import EXPORT, IMPORT, PORT_EXPORT
 
 
@@ -52,6 +53,41 @@ def unit_value_outliers(trade: DataFrame, factor: float = 20, min_peers: int = 5
     )
 
 
+def quote_coverage(quotes: DataFrame) -> DataFrame:
+    """How well each month's quotes cover its weekdays, and what stray and repeated quotes do to its mean.
+
+    The row breaker passes a month however few quotes it has. `daily_sell` is the mean in which each day
+    of the month counts once, and `rate_bias` the fraction by which the facts' rate is above that.
+    """
+    day = F.col("quote_date")
+    is_own = F.trunc(day, "month") == F.col("period")
+    days = quotes.groupBy("period", day).agg(F.count("*").alias("copies"), exact_sum("sell", RATE_PLACES).alias("sum"))
+    weekdays = F.filter(F.sequence("period", F.last_day("period")), lambda each: F.weekday(each) < 5)
+    months = days.groupBy("period").agg(
+        F.size(weekdays).alias("weekdays"),
+        F.count_if(is_own & (F.weekday(day) < 5)).cast("int").alias("quoted_weekdays"),
+        F.sum(F.when(is_own, F.col("copies") - 1).otherwise(0)).alias("repeated_quotes"),
+        F.sum(F.when(is_own, 0).otherwise(F.col("copies"))).alias("stray_quotes"),
+        (exact_sum("sum", RATE_PLACES) / F.sum("copies")).alias("mean_sell"),
+        F.avg(F.when(is_own, F.col("sum") / F.col("copies"))).alias("daily_sell"),
+    )
+    return months.withColumn("rate_bias", F.col("mean_sell") / F.col("daily_sell") - 1)
+
+
+def country_variants(trade: DataFrame) -> DataFrame:
+    """Country names that differ only in case, accents or spacing from a more used, `canonical` one.
+
+    Rankings compare names exactly, so a variant's `fob_usd` is missing from the country that it means.
+    """
+    names = trade.groupBy("country").agg(F.count("*").alias("row_count"), exact_sum("fob_usd").alias("fob_usd"))
+    most_used_first = Window.partitionBy("folded").orderBy(F.desc("row_count"), "country")
+    return (
+        with_folded(names, "country", "folded")
+        .select("country", F.first("country").over(most_used_first).alias("canonical"), "row_count", "fob_usd")
+        .where("country != canonical")
+    )
+
+
 def allocation_audit(
     port_fact: DataFrame, origin_fact: DataFrame, survey: DataFrame, crosswalk: DataFrame
 ) -> DataFrame:

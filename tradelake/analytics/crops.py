@@ -49,9 +49,8 @@ def origin_by_latest_survey(moves: DataFrame, survey: DataFrame, crosswalk: Data
 
     exports = moves.where(F.col("direction") == PORT_EXPORT).join(crosswalk.dropna().distinct(), "commodity")
     key = ("port_id", "year", "crop")
-    monthly = exports.withColumn("year", F.year("period")).groupBy(*key, "period").agg(
-        exact_sum("tonnes").alias("tonnes")
-    )
+    dated = exports.withColumn("year", F.year("period"))
+    monthly = dated.groupBy(*key, "period").agg(exact_sum("tonnes").alias("tonnes"))
     # With a year's twelve rows brought together first, their fan-out over the states is never shuffled.
     by_state = monthly.repartition(*key).join(in_force, ["crop", "period"]).select("*", F.inline("states"))
     allocated = F.col("tonnes") * F.col("share")

@@ -98,6 +98,16 @@ def unit_value_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return audits.unit_value_outliers(Inputs(spark, folder).table("trade_rows"))
 
 
+def fx_quote_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How completely each month is quoted, and how far stray and repeated quotes move its mean rate."""
+    return audits.quote_coverage(Inputs(spark, folder).table("fx_quotes"))
+
+
+def country_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of a partner country that split its trade in the rankings, with the value that each takes away."""
+    return audits.country_variants(Inputs(spark, folder).table("trade_rows"))
+
+
 def origin_allocation_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Where the origin allocation conserves, loses or multiplies exported tonnes."""
     inputs = Inputs(spark, folder)

@@ -53,8 +53,7 @@ def unit_value_bands(trade: DataFrame) -> DataFrame:
 def heavy_lanes(trade: DataFrame, min_share: float = 0.002, max_error: float = 0.0002) -> DataFrame:
     """The lanes worth at least `min_share` of their flow, estimated to within `max_error` of that flow."""
     valued = with_product_code(trade).where("fob_usd > 0 AND product_code IS NOT NULL")
-    return heavy_hitters(valued, "flow", ["country", "product_code"], "fob_usd", min_share, max_error).select(
-        "flow", "country", "product_code", round_scaled(
-            "estimate", 2
-        ).alias("est_usd"), F.col("total").alias("flow_usd")
-    )
+    # Counting in cents keeps the flow's total exact.
+    weighted = valued.withColumn("cents", round_scaled(F.col("fob_usd") * 100, 4))
+    heavy = heavy_hitters(weighted, "flow", ["country", "product_code"], "cents", min_share, max_error)
+    return heavy.selectExpr("flow", "country", "product_code", "estimate / 100 AS est_usd", "total / 100 AS flow_usd")

@@ -1,14 +1,19 @@
-"""The command line: `python -m tradelake --help`. Exits with 1 if a job could not publish what it should."""
+"""The command line: `python -m tradelake --help`.
+
+It exits with 1 if a job could not publish what it should, and with 2 for a wrong argument or path.
+"""
 
 from __future__ import annotations
 
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 from importlib import import_module
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tradelake import schemas
@@ -52,7 +57,13 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tradelake").setLevel(logging.INFO)
-    return options.job(build_session(options.local), options) or 0
+    try:
+        return options.job(build_session(options.local, dict(options.conf)), options) or 0
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
+            raise
+        print(f"tradelake: error: {error.getMessage()}", file=sys.stderr)
+        return 2
 
 
 def _decode(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -153,9 +164,21 @@ def month(text: str) -> date:
     return datetime.strptime(text, "%Y-%m").date()
 
 
+def count(text: str) -> int:
+    if int(text) < 1:
+        raise ValueError(text)
+    return int(text)
+
+
+def setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     session, inputs, lake, mapping, limits = (argparse.ArgumentParser(add_help=False) for _ in range(5))
-    session.add_argument("--local", type=int, metavar="CORES", help="run on this machine rather than a cluster")
+    session.add_argument("--local", type=count, metavar="CORES", help="run on this machine rather than a cluster")
+    session.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
     inputs.add_argument("--inputs", required=True, help="the folder of input tables")
     lake.add_argument("--lake", required=True, help="the lake folder")
     mapping.add_argument("--crosswalk", metavar="CSV", help="read commodity,crop from this file, not the input table")
@@ -186,11 +209,11 @@ def _parser() -> argparse.ArgumentParser:
     option("--start", type=month, help="YYYY-MM; by default the first month with a document")
     option("--end", type=month, help="YYYY-MM; by default the last month with a document")
     option("--floor", type=month, default=HISTORY_FLOOR, help="never start before this month")
-    option("--months-per-step", type=int, default=Backfill.months_per_step)
+    option("--months-per-step", type=count, default=Backfill.months_per_step)
     option("--name", help="a new name starts a finished range over")
 
     option = command("ingest", _ingest, inputs, lake, mapping, limits)
-    option("--every", type=int, metavar="SECONDS", help="keep running, and look for new documents this often")
+    option("--every", type=count, metavar="SECONDS", help="keep running, and look for new documents this often")
 
     command("build", _build, inputs, lake, mapping)
     command("catalog", _catalog, lake)("--database", default="tradelake")

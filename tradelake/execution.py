@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_ROWS = 500_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,9 +38,9 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into the shared folder, where they outlive any executor."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(shared_folder(rows.sparkSession))
+    context, folder = rows.sparkSession.sparkContext, shared_folder(rows.sparkSession)
+    if urlsplit(folder).path not in (context.getCheckpointDir() or ""):
+        context.setCheckpointDir(folder)
     return rows.checkpoint()
 
 
@@ -49,14 +51,29 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Scanned rows in at least as many partitions as there are cores.
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """A narrow join side, counted first and broadcast only if it is small.
+
+    Spark cannot estimate the size of an aggregate. By the time it has measured it, it has shuffled the
+    large side for nothing. Beyond the limit this is a shuffle join, whose hot keys Spark splits.
+    """
+    rows = materialize(rows)
+    return F.broadcast(rows) if rows.count() <= max_rows else rows
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session is set up to cut a large shuffle into."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(scan: DataFrame, *keys: str) -> DataFrame:
+    """Scanned rows in at least as many partitions as there are cores, dealt by `keys` that are close to unique.
 
     Spark sizes splits by stored bytes, which is too coarse ahead of parsing or a fan-out. A table with
     enough splits of its own is not shuffled.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() >= cores else scan.repartition(cores, *keys)
 
 
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake import schemas
 from tradelake.gold.views import VIEWS
 from tradelake.sources.lake import Lake
+from tradelake.sources.paths import qualified
 from tradelake.sources.tables import Table
 
 # The amount that sums up each relation.
@@ -26,7 +27,8 @@ def register(lake: Lake, database: str) -> None:
 
     Run it again after a build to make new months visible.
     """
-    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} LOCATION {_literal(lake.path('catalog'))}")
+    home = _location(lake.spark, lake.path("catalog"))
+    lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {home}")
     for name in schemas.FACTS:
         _declare(lake.fact(name), _identifier(database, name))
     for name, view in VIEWS.items():
@@ -57,7 +59,7 @@ def _declare(table: Table, name: str) -> None:
         spark.sql(f"DROP TABLE {name}")
     spark.sql(
         f"CREATE TABLE {name} ({table.schema}) USING parquet OPTIONS (compression 'snappy') "
-        f"PARTITIONED BY ({', '.join(table.partition_by)}) LOCATION {_literal(table.path)}"
+        f"PARTITIONED BY ({', '.join(table.partition_by)}) {_location(spark, table.path)}"
     )
     if table.exists():
         spark.catalog.recoverPartitions(name)
@@ -67,5 +69,6 @@ def _identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location(spark: SparkSession, path: str) -> str:
+    escaped = qualified(spark, path).replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

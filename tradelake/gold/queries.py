@@ -11,6 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelake.execution import spread
 from tradelake.gold import crosswalk, facts, views
 from tradelake.gold.calendar import calendar
 from tradelake.gold.star import TradeStar
@@ -71,7 +72,9 @@ def soy_export_total(spark: SparkSession, folder: str) -> DataFrame:
 
 def origin_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Every origin allocation in order, largest estimate first."""
-    return views.ranked_allocations(origin_fact_of(Inputs(spark, folder)))
+    inputs = Inputs(spark, folder)
+    history = replace(inputs.history(), port=spread(inputs.table("port_moves"), "port_id", "period", "tonnes"))
+    return views.ranked_allocations(facts.origin_fact(history, inputs.table("crosswalk")))
 
 
 def month_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -113,8 +116,7 @@ def commodity_label_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def origin_fact_of(inputs: Inputs) -> DataFrame:
     """The origin fact of a folder's history, not stored."""
-    history = replace(inputs.history(), port=inputs.spread_table("port_moves"))
-    return facts.origin_fact(history, inputs.table("crosswalk"))
+    return facts.origin_fact(inputs.history(), inputs.table("crosswalk"))
 
 
 def _stored(name: str, inputs: Inputs) -> DataFrame:

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.execution import materialize
+from tradelake.execution import broadcast_if_small, materialize, task_count
 from tradelake.functions.products import chapter, is_well_formed
 
 # Extra sightings of every word that vote for no chapter, so that rare words count for less.
@@ -34,10 +34,12 @@ def learn_votes(examples: DataFrame) -> DataFrame:
 def predict(descriptions: DataFrame, votes: DataFrame, fallback: Column) -> DataFrame:
     """Add `predicted_chapter` to distinct descriptions; `fallback` for those without any known word."""
     # Descriptions run to thousands of characters, so their words travel with a digest instead.
-    keyed = descriptions.withColumn("digest", F.unhex(F.sha1("description")))
+    # While the model can be broadcast, their votes then never leave the description's partition.
+    keyed = descriptions.withColumn("digest", F.sha1("description"))
+    keyed = keyed.repartition(task_count(keyed.sparkSession), "digest")
     winners = (
         keyed.select("digest", F.explode(_words()).alias("word"))
-        .join(votes, "word")
+        .join(broadcast_if_small(votes), "word")
         .groupBy("digest", "chapter")
         .agg(F.sum(F.rint(F.col("vote") * 1e9)).alias("score"))
         .groupBy("digest")

@@ -32,10 +32,8 @@ def season_versus_fx_model(spark: SparkSession, folder: str) -> DataFrame:
 def hypothesis_study(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the harvest season outweighs the exchange rate, and whether port tonnes track customs value."""
     inputs = Inputs(spark, folder)
-    history = inputs.history()
-    return study.season_outweighs_rate(history, inputs.table("crosswalk")).unionByName(
-        study.ports_track_customs(history)
-    )
+    history, crosswalk = inputs.history(), inputs.table("crosswalk")
+    return study.season_outweighs_rate(history, crosswalk).unionByName(study.ports_track_customs(history))
 
 
 def partner_basket_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The two questions that the lake was built to answer, tested on the whole history.
 
 Findings have one row per `hypothesis`, `subject` and `statistic`, with the number of `months` behind it,
-its `value` and, for a test, its `p_value`. `supported` is the verdict on the hypothesis for the subject.
+its `value` and, for a test, its `p_value`. `hypothesis_holds` is the verdict for the whole subject.
 The tests take months to be independent, which flatters trending series: read p-values as a guide.
 """
 
@@ -98,7 +98,7 @@ def _findings(
         F.lit(hypothesis).alias("hypothesis"),
         F.col(subject).alias("subject"),
         F.inline(F.array(*rows)),
-        supported.eqNullSafe(True).alias("supported"),
+        supported.eqNullSafe(True).alias("hypothesis_holds"),
     )
 
 

@@ -7,9 +7,11 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.execution import broadcast_if_small, materialize
+
 
 def heavy_hitters(
     rows: DataFrame, group: str, keys: Sequence[str], weight: str, min_share: float, max_error: float
@@ -40,10 +42,10 @@ def heavy_hitters(
 
     weighted = rows.select(group, *keys, F.col(weight).cast("double"))
     summaries = weighted.mapInArrow(summarize, weighted.schema.toNullable())
-    estimates = summaries.groupBy(group, *keys).agg(F.sum(weight).alias("estimate"))
-    return estimates.withColumn("total", F.sum("estimate").over(Window.partitionBy(group))).where(
-        F.col(keys[0]).isNotNull() & (F.col("estimate") >= (min_share - max_error) * F.col("total"))
-    )
+    estimates = materialize(summaries.groupBy(group, *keys).agg(F.sum(weight).alias("estimate")))
+    totals = broadcast_if_small(estimates.groupBy(group).agg(F.sum("estimate").alias("total")))
+    is_heavy = F.col(keys[0]).isNotNull() & (F.col("estimate") >= (min_share - max_error) * F.col("total"))
+    return estimates.join(totals, group).where(is_heavy)
 
 
 def _shrink(weighted: pa.Table, weight: str, counters: int) -> tuple[pa.Table, float]:

@@ -14,10 +14,12 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.execution import materialize
+from tradelake.execution import broadcast_if_small, materialize, task_count
 
 ROWS_PER_TASK = 250_000
-MAX_BROADCAST_GROUPS = 100_000
+
+# An approximate percentile is off by at most one part in this many of its group.
+BRACKET_ACCURACY = 2_000
 
 
 def with_rank(
@@ -31,8 +33,8 @@ def with_rank(
         return _rank_by_bands(rows, value, name, within)
     order = Window.partitionBy(*within).orderBy(F.desc_nulls_last(value))
     rank = F.rank().over(order).cast("bigint")
-    hot, _ = _hot_groups(rows, within, rows_per_task)
-    if hot is None:
+    hot = _hot_groups(rows, within, rows_per_task)
+    if hot.isEmpty():
         return rows.withColumn(name, rank)
     ordinary = rows.join(hot, list(within), "left_anti").withColumn(name, rank)
     return ordinary.unionByName(_rank_by_bands(rows.join(hot, list(within), "left_semi"), value, name, within))
@@ -40,13 +42,13 @@ def with_rank(
 
 def with_median(rows: DataFrame, value: str, within: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Add the exact `median` of `value` in each row's group, and the `group_size`. No input may be null."""
-    hot, few = _hot_groups(rows, within, rows_per_task)
-    if hot is None:
+    hot = _hot_groups(rows, within, rows_per_task)
+    if hot.isEmpty():
         return _median_by_window(rows, value, within)
     heavy = rows.join(hot, list(within), "left_semi")
-    medians = _medians_by_bands(heavy, value, within)
+    medians = broadcast_if_small(_medians_by_bands(heavy, value, within))
     ordinary = _median_by_window(rows.join(hot, list(within), "left_anti"), value, within)
-    return ordinary.unionByName(heavy.join(F.broadcast(medians) if few else medians, list(within)))
+    return ordinary.unionByName(heavy.join(medians, list(within)))
 
 
 def value_positions(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
@@ -80,24 +82,17 @@ def value_positions(rows: DataFrame, value: str, within: Sequence[str] = ()) ->
 
 
 def _band_count(rows: DataFrame) -> int:
-    spark = rows.sparkSession
-    return 4 * max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return 4 * task_count(rows.sparkSession)
 
 
-def _hot_groups(rows: DataFrame, within: Sequence[str], rows_per_task: int) -> tuple[DataFrame | None, bool]:
-    """The keys of the groups too large for one task, if any, and whether they are few enough to broadcast."""
-    hot = materialize(rows.groupBy(*within).count().where(F.col("count") > rows_per_task).select(*within))
-    count = hot.count()
-    few = count <= MAX_BROADCAST_GROUPS
-    if not count:
-        return None, few
-    return (F.broadcast(hot) if few else hot), few
+def _hot_groups(rows: DataFrame, within: Sequence[str], rows_per_task: int) -> DataFrame:
+    return broadcast_if_small(rows.groupBy(*within).count().where(F.col("count") > rows_per_task).select(*within))
 
 
 def _rank_by_bands(rows: DataFrame, value: str, name: str, within: Sequence[str]) -> DataFrame:
     keys = [*within, "sort_value"]
     keyed = rows.withColumn("sort_value", F.coalesce(F.col(value).cast("double"), F.lit(-math.inf)))
-    positions = value_positions(keyed, "sort_value", within)
+    positions = materialize(value_positions(keyed, "sort_value", within))
 
     # The commonest values, no more than there are bands, are looked up by broadcast. Their rows are then
     # salted so that they pass the shuffle join evenly spread; no other value outweighs an average band.
@@ -115,7 +110,14 @@ def _median_by_window(rows: DataFrame, value: str, within: Sequence[str]) -> Dat
 
 
 def _medians_by_bands(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
+    # Moving all values onto a narrow bracket around the median leaves the median where it is, and leaves
+    # hardly any distinct values to shuffle.
+    margin = 3 / BRACKET_ACCURACY
+    bracket = F.percentile_approx(value, [0.5 - margin, 0.5 + margin], BRACKET_ACCURACY)
+    brackets = broadcast_if_small(rows.groupBy(*within).agg(bracket[0].alias("low"), bracket[1].alias("high")))
+    clamped = rows.join(brackets, list(within)).withColumn(value, F.greatest("low", F.least("high", value)))
+
     above, size = F.col("above"), F.col("group_size")
     touches_middle = (2 * above <= size) & (2 * (above + F.col("copies")) >= size)
-    middle = value_positions(rows, value, within).where(touches_middle)
+    middle = value_positions(clamped, value, within).where(touches_middle)
     return middle.groupBy(*within).agg(F.avg(value).alias("median"), F.max(size).alias("group_size"))

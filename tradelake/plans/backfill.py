@@ -52,6 +52,10 @@ class Backfill:
     limits: Limits = Limits()
     name: str | None = None
 
+    def __post_init__(self) -> None:
+        if self.months_per_step < 1:
+            raise ValueError("months_per_step must be at least 1")
+
     @property
     def run_id(self) -> str:
         """All attempts share it, so a month that is done again does not quarantine its rejects twice."""

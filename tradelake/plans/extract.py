@@ -22,7 +22,7 @@ def decode_downloads(files: DataFrame, inputs: Inputs) -> None:
         for name in ("port_reports", "port_grid", "crop_docs")
     )
     landed_paths = reports.read().select("file_name").union(surveys.read().select("file_name"))
-    new_files = spread(files).join(landed_paths, F.col("path") == F.col("file_name"), "left_anti")
+    new_files = spread(files, "path").join(landed_paths, F.col("path") == F.col("file_name"), "left_anti")
 
     new_reports, new_grid = port_reports.as_landed_reports(stage(port_reports.decode_reports(new_files)))
     # Tables go first, so that no reader meets a report without them. An interrupted run may have left some.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.execution import materialize
+from tradelake.execution import broadcast_if_small, materialize
 from tradelake.functions.amounts import exact_sum, round_scaled
 from tradelake.functions.payloads import json_type
 from tradelake.functions.products import product_code
@@ -59,7 +59,7 @@ def revisions(lines: DataFrame) -> DataFrame:
         .withColumn("old_in", F.lead("fetched_at").over(succession))
     )
     # A fetch is the new side of one comparison and the old side of the next.
-    sides = totals.join(fetches, ["period", "fetched_at"]).unpivot(
+    sides = totals.join(broadcast_if_small(fetches), ["period", "fetched_at"]).unpivot(
         ["period", *item, "usd", "kg"], ["old_in", "new_in"], "side", "compared_at"
     )
     sums = [

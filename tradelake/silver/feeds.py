@@ -39,7 +39,7 @@ PORT = Feed(
 FX = Feed("fx", lambda landed: fx.check(landed.documents["fx"]))
 TRADE = Feed(
     "trade",
-    lambda landed: trade.check(spread(landed.documents["trade"])),
+    lambda landed: trade.check(spread(landed.documents["trade"], "doc_id")),
     batch=("period", "fetched_at"),
     warnings={"product_code_drift": trade.code_drift},
 )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.execution import concurrently
-from tradelake.silver import breakers, changes, crop, fx, port, quarantine, trade
+from tradelake.silver import breakers, changes, crop, fx, port, quarantine, refetch, trade
 from tradelake.silver.feeds import FEEDS, TRADE, Feed
 from tradelake.silver.lines import attempts
 from tradelake.sources.inputs import Inputs, stack
@@ -62,13 +62,13 @@ def port_coverage_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The breakers' verdict on every batch of every source, and which batches are in force."""
-    landed = Inputs(spark, folder).landed()
+    verdicts = stack({judged.feed.name: judged.verdicts() for judged in _judgements(spark, folder)})
+    return verdicts.select("source", "batch_id", "period", "attempts", "rejects", "verdict", "published")
 
-    def judge(feed: Feed) -> tuple[str, DataFrame]:
-        return feed.name, breakers.judge(feed.check(landed), feed).verdicts()
 
-    verdicts = stack(dict(concurrently(spark, [partial(judge, feed) for feed in FEEDS])))
-    return verdicts.select("source", "batch_id", "period", "attempts", "rejects", "verdict", "published")
+def refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The months to download again because nothing is in force for them, with the reason and the request dates."""
+    return refetch.plan(stack({judged.feed.name: judged.batches for judged in _judgements(spark, folder)}))
 
 
 def quarantine_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +111,15 @@ def trade_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return changes.revisions(trade.check(Inputs(spark, folder).spread_table("trade_docs")))
 
 
+def _judgements(spark: SparkSession, folder: str) -> list[breakers.Judgement]:
+    landed = Inputs(spark, folder).landed()
+
+    def judge(feed: Feed) -> breakers.Judgement:
+        return breakers.judge(feed.check(landed), feed)
+
+    return concurrently(spark, [partial(judge, feed) for feed in FEEDS])
+
+
 def _port_lines(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     return port.check(inputs.table("port_reports"), inputs.table("port_grid"))

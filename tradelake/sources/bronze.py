@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake import schemas
 from tradelake.execution import concurrently, spread, stage, with_computed
 from tradelake.operators.timeline import join_by_month
 from tradelake.sources.inputs import Landed
@@ -28,7 +29,7 @@ def land_responses(documents: DataFrame, source: str, lake: Lake) -> None:
     empty or corrupt response replaces nothing, and neither does a fetch older than the stored one.
     """
     table = lake.bronze(source)
-    parsed = parse_responses(spread(documents) if source == "trade" else documents, source)
+    parsed = parse_responses(spread(documents, "doc_id") if source == "trade" else documents, source)
     inspected = with_computed(parsed, {"usable": has_items(F.col("document"), source)})
     candidates = stage(inspected.where("usable").select(documents.columns))
     newest = candidates.unionByName(table.read()).groupBy("period").agg(F.max(_edition(source)).alias("newest"))
@@ -39,13 +40,8 @@ def land_reports(reports: DataFrame, grid: DataFrame, lake: Lake) -> None:
     """Land decoded port reports with their tables. Editions accumulate; the same one replaces itself."""
     keys = ("period", "doc_id")
     dated_grid = grid.join(reports.select(*keys), "doc_id")
-    concurrently(
-        lake.spark,
-        [
-            lambda: lake.table("bronze/port_reports", schemas.PORT_REPORTS).upsert(reports, keys),
-            lambda: lake.table("bronze/port_grid", f"{schemas.PORT_GRID}, period date").upsert(dated_grid, keys),
-        ],
-    )
+    writes = [partial(lake.bronze("port").upsert, reports, keys), partial(lake.bronze_grid().upsert, dated_grid, keys)]
+    concurrently(lake.spark, writes)
 
 
 def _edition(source: str) -> Column:

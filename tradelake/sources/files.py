@@ -18,22 +18,18 @@ from tradelake.functions.payloads import nan_to_null, parse_documents
 from tradelake.functions.periods import MONTH_PATTERN, period_from_file_name
 from tradelake.sources.paths import arrow_uri
 
+_CSV_DIALECT = {"header": True, "escape": '"', "nullValue": "\\N"}
 _DOCUMENT_PATH = r"/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/doc(-?[0-9]+)\.json$"
 
 
 def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
-    """The hand-kept CSV that maps port commodities to crops. A wrong header or a malformed line is an error."""
-    return spark.read.csv(
-        path, schemas.CROSSWALK, header=True, enforceSchema=False, multiLine=True, escape='"', mode="FAILFAST",
-        nullValue="\\N",
-    )
+    """The hand-kept CSV of port commodities and their crops, under a header line. A malformed line is an error."""
+    return spark.read.options(**_CSV_DIALECT).csv(path, schemas.CROSSWALK, multiLine=True, mode="FAILFAST")
 
 
 def write_crosswalk(crosswalk: DataFrame, path: str) -> None:
     """Export a crosswalk for editing. Labels are matched exactly, so their white space is kept."""
-    crosswalk.write.csv(
-        path, header=True, escape='"', nullValue="\\N", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
-    )
+    crosswalk.write.options(**_CSV_DIALECT).csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def scan_binary_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:

@@ -73,11 +73,14 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that are added to it."""
-        return self.spark.readStream.schema(schemas.INPUTS[name]).parquet(self.path(name))
+        # A stream wants a folder or a pattern. As a pattern, the table may also be a single file.
+        pattern = self.path(name).removesuffix("parquet") + "{parquet}"
+        return self.spark.readStream.schema(schemas.INPUTS[name]).parquet(pattern)
 
     def spread_table(self, name: str) -> DataFrame:
-        """A table that is costly to process, spread over all cores."""
-        return spread(self.table(name))
+        """A table of documents that are costly to parse, spread over all cores by their first column, the id."""
+        documents = self.table(name)
+        return spread(documents, documents.columns[0])
 
     def history(self) -> Silver:
         """The validated history that came with the folder."""

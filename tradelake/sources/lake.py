@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tradelake import schemas
 from tradelake.execution import scratch_folder
-from tradelake.sources.inputs import Silver, stack
+from tradelake.sources.inputs import Landed, Silver, stack
 from tradelake.sources.tables import Table, schema_of
 
 RUN_COLUMNS = "run_id string, processed_at timestamp_ntz"
@@ -56,8 +56,13 @@ class Lake:
         return Table(self.spark, self.path(name), schema, partition_by)
 
     def bronze(self, source: str) -> Table:
+        if source == "port":
+            return self.table("bronze/port_reports", schemas.PORT_REPORTS)
         return self.table(f"bronze/documents/source={source}", schemas.DOCUMENTS)
 
+    def bronze_grid(self) -> Table:
+        return self.table("bronze/port_grid", f"{schemas.PORT_GRID}, period date")
+
     def silver(self, source: str) -> Table:
         return self.table(f"silver/{source}", schemas.SILVER[source])
 
@@ -67,6 +72,11 @@ class Lake:
     def fact(self, name: str) -> Table:
         return self.table(f"gold/{name}", schemas.FACTS[name])
 
+    def read_bronze(self, months: Collection[date] | None = None) -> Landed:
+        """The landed documents, from which months can be processed again without the input folder."""
+        documents = {source: self.bronze(source).read(months) for source in schemas.SILVER}
+        return Landed(documents, self.bronze_grid().read(months).drop("period"))
+
     def read_silver(self, months: Collection[date] | None = None) -> Silver:
         return Silver(**{source: self.silver(source).read(months) for source in schemas.SILVER}, stored_by_month=True)
 

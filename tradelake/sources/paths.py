@@ -13,6 +13,12 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, folder: str) -> str:
+    """A path in full, with its scheme, so that it means the same from anywhere."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.makeQualified(path).toString()
+
+
 def arrow_uri(spark: SparkSession, folder: str) -> str:
     """A Hadoop path in full, as Arrow spells it."""
     file_system, path = _resolve(spark, folder)

@@ -44,7 +44,8 @@ def decode_port_pdfs(spark: SparkSession, folder: str) -> DataFrame:
 def scan_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """Export every response as a file of its own, then scan the export and tell which files are readable."""
     landed, export = Inputs(spark, folder).landed(), Lake.scratch(spark).path("export")
-    files.write_json_files(spread(stack({source: landed.documents[source] for source in JSON_SOURCES})), export)
+    responses = stack({source: landed.documents[source] for source in JSON_SOURCES})
+    files.write_json_files(spread(responses, "doc_id"), export)
     return files.read_json_files(spark, export).drop("body")
 
 

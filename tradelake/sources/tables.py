@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -37,7 +38,10 @@ class Table:
         return rows if months is None else rows.where(F.col("period").isin(list(months)))
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(rows).mode("append").save(self.path)
+        """Add rows without touching stored ones."""
+        # All jobs share attempt 0 by default, so a commit would also publish what a killed job left there.
+        own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._writer(rows).mode("append").options(**own_attempt).save(self.path)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -67,22 +71,19 @@ class Table:
             self.replace_partitions(rows)
             return
         (column,) = self.partition_by
-        keys_can_move = column not in keys
         stored, incoming = self.read(), materialize(self._conform(rows))
         arriving = incoming.select(*keys).distinct()
-        touched = incoming.select(column)
-        if keys_can_move:
-            touched = touched.union(stored.join(arriving, list(keys), "left_semi").select(column))
-        partitions = _values(touched)
-        kept = stored.where(F.col(column).isin(partitions)).join(arriving, list(keys), "left_anti")
-        self.replace_partitions(kept.unionByName(incoming), partitions if keys_can_move else ())
-
-    def _vacated(self, rows: DataFrame, covering: Collection[date | int]) -> list[date | int]:
+        gaining = _values(incoming, column)
+        losing = set() if column in keys else _values(stored.join(arriving, list(keys), "left_semi"), column)
+        kept = stored.where(F.col(column).isin(gaining | losing)).join(arriving, list(keys), "left_anti")
+        self.replace_partitions(kept.unionByName(incoming), covering=losing - gaining)
+
+    def _vacated(self, rows: DataFrame, covering: Collection[date | int]) -> set[date | int]:
         if not covering or not self.exists():
-            return []
+            return set()
         (column,) = self.partition_by
-        held = self.read().where(F.col(column).isin(list(covering))).select(column).distinct()
-        return _values(held.join(rows.select(column).distinct(), column, "left_anti"))
+        held = _values(self.read().where(F.col(column).isin(list(covering))), column)
+        return held - _values(rows, column) if held else held
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         # Selecting first makes a missing column an error, where `to` alone would fill it with nulls.
@@ -113,5 +114,5 @@ def schema_of(rows: DataFrame) -> str:
     return rows.schema.toNullable().toDDL()
 
 
-def _values(partitions: DataFrame) -> list[date | int]:
-    return [value for (value,) in partitions.distinct().collect()]
+def _values(rows: DataFrame, partition_column: str) -> set[date | int]:
+    return {value for (value,) in rows.select(partition_column).distinct().collect()}

@@ -30,6 +30,7 @@ class LakeIngest:
     turn a fetch that had passed into one that fails, and its rows and facts are withdrawn.
 
     The port grid is read anew for each micro-batch, so a report's tables need only land before it does.
+    Staged lines are numbered by micro-batch, so they and the checkpoint must be kept or dropped together.
     """
 
     lake: Lake
