@@ -80,8 +80,12 @@ def test_report_links_in_awkward_markup(spark):
         ("see:(//x.example/a_@-fev-2025.xlsx) or /b/@-fev-2025.xlsx", [(FEB, "https://x.example/a_@-fev-2025.xlsx")]),
         ("/a" * 200_000 + " <!-- '/@-mar-2025.xlsx' -->", [(MAR, "https://site.example/@-mar-2025.xlsx")]),
         ("@-jan-2025.xlsx /a\xa0@-jan-2025.xlsx /@-jan-2025.xls /@-xyz-2025.xlsx", []),
+        (
+            "http://x/@-jan-2025.xlsx?next=/@-fev-2025.xlsx",
+            [(JAN, "http://x/@-jan-2025.xlsx"), (FEB, "http://x/@-jan-2025.xlsx?next=/@-fev-2025.xlsx")],
+        ),
     ],
-    ids=["absolute", "first of two", "after a long run", "look-alikes"],
+    ids=["absolute", "first of two", "after a long run", "look-alikes", "two names in one run"],
 )
 def test_workbook_links(spark, html, expected):
     page = table(spark, "listing_pages", dict(page_id=1, html=html.replace("@", WORKBOOK_STEM)))

@@ -5,16 +5,26 @@ from contextlib import contextmanager
 
 import pytest
 
+from tests.helpers import JAN, data_files, landed, soy_report
 from tradelake.analytics import queries as analytics
+from tradelake.execution import broadcast_if_small
 from tradelake.gold import facts
 from tradelake.gold import queries as gold
 from tradelake.models import queries as models
+from tradelake.silver import port, trade
 from tradelake.silver import queries as silver
-from tradelake.silver import trade
 from tradelake.silver.quarantine import rejects
 from tradelake.sources import queries as sources
 from tradelake.sources.inputs import Inputs
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Spark's size limits, scaled down to tables of a few megabytes.
+SMALL_TASKS = NO_BROADCAST | {
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+}
+
 NATIVE_QUERIES = [
     sources.port_report_links,
     sources.discover_history_start,
@@ -38,13 +48,15 @@ NATIVE_QUERIES = [
 
 
 @contextmanager
-def setting(spark, name, value):
-    before = spark.conf.get(name)
-    spark.conf.set(name, value)
+def settings(spark, changes):
+    before = {name: spark.conf.get(name) for name in changes}
     try:
+        for name, value in changes.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
@@ -52,7 +64,7 @@ def plan(spark, capsys):
     """The plan of a result when no table is small enough for Spark to broadcast it of its own accord."""
 
     def explain(result, mode="simple"):
-        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        with settings(spark, NO_BROADCAST):
             result.explain(mode)
         return capsys.readouterr().out
 
@@ -84,10 +96,36 @@ def test_scans_read_only_the_columns_and_rows_they_need(spark, folder, plan):
 def test_a_page_is_parsed_once_in_code_that_the_jvm_compiles(spark, folder, plan):
     pages = Inputs(spark, folder).table("trade_docs")
     assert plan(rejects(trade.check(pages))).count("parseJson") == 1
-    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(trade.check(pages), "codegen"))
     assert max(map(int, sizes)) < 8000
 
 
 def test_labels_reach_python_only_after_they_are_made_distinct(spark, folder, plan):
     assert plan(gold.crosswalk_suggestions(spark, folder)).count("ArrowEvalPython") == 2
+
+
+def test_a_huge_port_table_is_checked_by_many_tasks(spark, plan):
+    given = landed(spark, port=[soy_report(1)])
+    more_rows = spark.range(10, 40_000, numPartitions=8).selectExpr(
+        "1L", "1", "1", "int(id)", "array('', 'Sal', '-', '1')"
+    )
+    with settings(spark, SMALL_TASKS):
+        tonnes = port.check(given.documents["port"], given.port_grid.union(more_rows)).groupBy("doc_id").sum("tonnes")
+        assert tonnes.collect() == [(1, 100 + 39_990)]
+    assert "SortMergeJoin(skew=true)" in plan(tonnes)
+
+
+def test_an_aggregate_too_large_to_broadcast_still_lets_a_hot_key_be_split(spark, plan):
+    skewed = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id < 100, id, 0) AS key", "id")
+    with settings(spark, SMALL_TASKS):
+        joined = skewed.join(broadcast_if_small(skewed.groupBy("key").count(), max_rows=99), "key")
+        assert len(joined.collect()) == 60_000
+    assert "SortMergeJoin(skew=true)" in plan(joined)
+
+
+def test_a_huge_month_is_written_by_many_tasks(spark, lake):
+    stored = lake.table("hot", "period date, id bigint")
+    with settings(spark, SMALL_TASKS):
+        stored.replace_partitions(spark.range(0, 60_000, numPartitions=8).selectExpr(f"DATE '{JAN}' AS period", "id"))
+    assert len(data_files(stored.path)) >= 4

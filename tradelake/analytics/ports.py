@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.execution import materialize
+from tradelake.execution import broadcast_if_small, materialize
 from tradelake.functions.amounts import divide_by_positive, exact_sum, sum_to_cents
 from tradelake.operators.order_statistics import with_rank
 from tradelake.vocabulary import PORT_EXPORT
@@ -34,7 +34,7 @@ def market_shares(moves: DataFrame) -> DataFrame:
     year_before = Window.partitionBy("direction", "commodity", "port_id").orderBy("year").rangeBetween(-1, -1)
     return (
         with_rank(ports, "tonnes", "place", market)
-        .join(totals, market)
+        .join(broadcast_if_small(totals), market)
         .withColumn("share", divide_by_positive("tonnes", "market_tonnes"))
         .select(
             *market,

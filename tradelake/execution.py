@@ -54,8 +54,9 @@ def stage(rows: DataFrame) -> DataFrame:
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """A narrow join side, counted first and broadcast only if it is small.
 
-    Spark cannot estimate the size of an aggregate. By the time it has measured it, it has shuffled the
-    large side for nothing. Beyond the limit this is a shuffle join, whose hot keys Spark splits.
+    Use it for aggregates that are joined back to their rows. Spark learns their size only after it has
+    shuffled the large side, and it splits the hot keys of a shuffle join only if neither side is an
+    aggregate by those keys. Beyond the limit, this is such a join.
     """
     rows = materialize(rows)
     return F.broadcast(rows) if rows.count() <= max_rows else rows

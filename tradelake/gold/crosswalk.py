@@ -7,7 +7,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.execution import materialize
+from tradelake.execution import broadcast_if_small, materialize
 from tradelake.functions.amounts import exact_sum
 from tradelake.operators.components import connected_components
 from tradelake.operators.spelling import near_join, one_edit_links, with_folded
@@ -91,4 +91,4 @@ def label_groups(moves: DataFrame, min_length: int = 6) -> DataFrame:
         F.min_by("commodity", F.struct(-F.col("row_count"), "commodity")).alias("canonical"),
         F.count("*").alias("group_size"),
     )
-    return members.join(groups, "root").select("commodity", "canonical", "group_size", "row_count")
+    return members.join(broadcast_if_small(groups), "root").select("commodity", "canonical", "group_size", "row_count")

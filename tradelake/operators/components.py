@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.execution import materialize
+from tradelake.execution import broadcast_if_small, materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _least_peers(links: DataFrame) -> DataFrame:
-    return links.groupBy(F.col("node").alias("via")).agg(F.min("peer").alias("least"))
+    return broadcast_if_small(links.groupBy(F.col("node").alias("via")).agg(F.min("peer").alias("least")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

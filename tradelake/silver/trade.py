@@ -24,6 +24,9 @@ ZERO_TOKENS = ("", "-", "None")
 # How quarantine names the subject of a customs reject.
 SUBJECT = "Balança Comercial"
 
+# The column that holds each key's JSON value while it is checked.
+_RAW = {key: f"raw_{name}" for key, name in (REQUIRED_KEYS | CODE_KEYS).items()}
+
 
 def records(documents: DataFrame) -> DataFrame:
     """Every `record` with its `flow` and `row_no`, counted from 1 through the exports and then the imports.
@@ -50,42 +53,15 @@ def check_records(rows: DataFrame) -> DataFrame:
 
     `uncoded` marks records with neither coNcm nor co_ncm. That is a warning sign, not a fault.
     """
-    # Small steps keep every generated method short enough for the JVM to compile, which halves the cost.
-    raw = {key: f"raw_{name}" for key, name in (REQUIRED_KEYS | CODE_KEYS).items()}
-    looked_up = with_computed(rows, {name: F.col("record")[key] for key, name in raw.items()})
-    value = {key: F.col(name) for key, name in raw.items()}
-    typed = with_computed(
-        looked_up,
-        {
-            "country": as_string(value["country"]),
-            "fob_usd": _metric(value["metricFOB"]),
-            "weight_kg": _metric(value["metricKG"]),
-            **{name: as_string(value[key]) for key, name in CODE_KEYS.items()},
-        },
-    )
-    failures = {key: F.col(name).isNull() for key, name in REQUIRED_KEYS.items()}
-    failures |= {key: F.col(name).isNull() & ~is_missing(value[key]) for key, name in CODE_KEYS.items()}
-    uncoded = [is_missing(value[key]) | F.col(CODE_KEYS[key]).eqNullSafe("") for key in ("coNcm", "co_ncm")]
-    judged = with_computed(
-        typed,
-        {
-            "error_field": F.when(F.col("row_no").isNotNull(), first_failing(failures)),
-            "uncoded": uncoded[0] & uncoded[1],
-        },
-    )
-    field, rejected = F.col("error_field"), F.col("record")
-    evidence = fault(
-        field=field,
-        raw_value=value_text(F.try_element_at(rejected, field)),
-        raw_json=record_json(rejected),
-        message=F.concat(field, F.when(field.startswith("metric"), " must be a number").otherwise(" must be a string")),
-        operation=F.col("flow"),
-        subject=F.lit(SUBJECT),
-    )
+    # Three steps keep each generated method short enough for the JVM to compile, which halves the cost.
+    looked_up = with_computed(rows, {name: F.col("record")[key] for key, name in _RAW.items()})
+    typed = with_computed(looked_up, _typed_values())
+    judged = with_computed(typed, {"error_field": _failing_key(), "uncoded": _lacks("coNcm") & _lacks("co_ncm")})
+    is_rejected = F.col("error_field").isNotNull()
     return (
-        judged.withColumn("record", F.when(field.isNotNull(), F.col("record")))
-        .withColumn("fault", F.when(field.isNotNull(), evidence))
-        .drop("record", *raw.values())
+        judged.withColumn("record", F.when(is_rejected, F.col("record")))
+        .withColumn("fault", F.when(is_rejected, _evidence()))
+        .drop("record", *_RAW.values())
     )
 
 
@@ -104,7 +80,36 @@ def code_drift(lines: DataFrame) -> DataFrame:
     )
 
 
+def _typed_values() -> dict[str, Column]:
+    return {
+        name: (_metric if key.startswith("metric") else as_string)(F.col(_RAW[key]))
+        for key, name in (REQUIRED_KEYS | CODE_KEYS).items()
+    }
+
+
 def _metric(value: Column) -> Column:
     """Null in the response means zero, while an absent key stays null and fails."""
     number = as_number(value, partial(parse_brazilian_number, zero_tokens=ZERO_TOKENS))
     return F.when(F.is_variant_null(value), 0.0).otherwise(number)
+
+
+def _failing_key() -> Column:
+    failures = {key: F.col(name).isNull() for key, name in REQUIRED_KEYS.items()}
+    failures |= {key: F.col(name).isNull() & ~is_missing(F.col(_RAW[key])) for key, name in CODE_KEYS.items()}
+    return F.when(F.col("row_no").isNotNull(), first_failing(failures))
+
+
+def _lacks(code_key: str) -> Column:
+    return is_missing(F.col(_RAW[code_key])) | F.col(CODE_KEYS[code_key]).eqNullSafe("")
+
+
+def _evidence() -> Column:
+    field, record = F.col("error_field"), F.col("record")
+    return fault(
+        field=field,
+        raw_value=value_text(F.try_element_at(record, field)),
+        raw_json=record_json(record),
+        message=F.concat(field, F.when(field.startswith("metric"), " must be a number").otherwise(" must be a string")),
+        operation=F.col("flow"),
+        subject=F.lit(SUBJECT),
+    )

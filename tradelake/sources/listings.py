@@ -16,18 +16,22 @@ from tradelake.vocabulary import MONTH_ABBREVIATIONS
 REPORT_MARKER = "doc_codesp_pdf_site.asp?id="
 WORKBOOK_STEM = "previsao_de_safra-por_produto"
 
-_ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
+# The pieces of a page. Quantifiers are possessive, so that no page makes the search backtrack.
+_VALUE = r"""(?:"[^"]*+"|'[^']*+'|[^\s>]*+)"""
+_ATTRIBUTES = rf"(?:[^>=]++|=\s*+{_VALUE})*+"
 _COMMENT = r"<!--.*?(?:-->|\z)"
 _SCRIPT = r"<script\b.*?(?:</script\s*>|\z)|<style\b.*?(?:</style\s*>|\z)"
-_TAG = rf"<[a-z/!?]{_ATTRIBUTES}>?"
-_MARKUP = f"{_COMMENT}|{_SCRIPT}|{_TAG}"
-_ANCHOR = rf"<a\s{_ATTRIBUTES}>(?:[^<]++|(?!</a\s*>|<a[\s>])(?:{_MARKUP}|<))*+"
+_MARKUP = rf"{_COMMENT}|{_SCRIPT}|<[a-z/!?]{_ATTRIBUTES}>?"
 _TEXT = r"(?:[^<]++|<(?![a-z/!?]))++"
-# Steps through a page one tag or text node at a time. At each step it looks ahead for a whole anchor or
-# for text that may be a year, so a year inside an anchor is still seen.
-_LANDMARK = rf"(?is)(?=({_ANCHOR}|[0-9&#;xa-f]{{4,}}+(?=<[a-z/!?]|\z))?)(?:{_MARKUP}|{_TEXT})"
-_HREF = rf"""(?is)\A<a(?:[\s/]*+(?!href\s*=)[^\s=>]++(?:\s*=\s*(?:"[^"]*+"|'[^']*+'|[^\s>]*+))?)*+\s*href\s*=\s*"""
-_HREF += r"""("[^"]*+"|'[^']*+'|[^\s>]*+)"""
+
+# An anchor runs to its end tag or the next anchor. A year may be written with numeric entities.
+_ANCHOR = rf"<a\s{_ATTRIBUTES}>(?:(?!</a\s*>|<a[\s>])(?:{_MARKUP}|{_TEXT}))*+"
+_MAYBE_YEAR = r"[0-9&#;xa-f]{4,}+(?=<[a-z/!?]|\z)"
+# Steps through a page one piece at a time and only looks ahead, so a year inside an anchor is still seen.
+_LANDMARK = rf"(?is)(?=({_ANCHOR}|{_MAYBE_YEAR})?)(?:{_MARKUP}|{_TEXT})"
+
+_OTHER_ATTRIBUTE = rf"[\s/]*+(?!href\s*=)[^\s=>]++(?:\s*=\s*{_VALUE})?"
+_HREF = rf"(?is)\A<a(?:{_OTHER_ATTRIBUTE})*+\s*href\s*=\s*({_VALUE})"
 
 
 def report_links(pages: DataFrame, marker: str = REPORT_MARKER) -> DataFrame:
@@ -62,13 +66,18 @@ def workbook_links(pages: DataFrame, stem: str = WORKBOOK_STEM) -> DataFrame:
     name = rf"{re.escape(stem)}-({MONTH_PATTERN})-([0-9]{{4}})\.xlsx"
     # Each run of link characters is tried once, from its earliest possible start, which keeps the search
     # linear on pages with long inline data.
-    link = rf"(?i)(?:\G|(?<![^{outside}]))(?>[^{outside}]*?(?=https?://|/))([^{outside}]+?{name})"
-    found = pages.select(
-        "page_id", "url", F.posexplode(F.regexp_extract_all("html", F.lit(link), 1)).alias("position", "link")
+    run = rf"(?i)(?<![^{outside}])(?>[^{outside}]*?(?=https?://|/))([^{outside}]+{name})"
+    runs = F.posexplode_outer(F.regexp_extract_all("html", F.lit(run), 1)).alias("run_no", "run")
+    names = F.posexplode(
+        F.array_distinct(F.regexp_extract_all("run", F.lit(f"(?i){name}"), 0))
+    ).alias("name_no", "name")
+    month, year = (F.regexp_extract("name", f"(?i){name}", group) for group in (1, 2))
+    dated = (
+        pages.select("page_id", "url", runs)
+        .select("*", names)
+        .withColumns({"period": named_period(year, F.lower(month)), "position": F.struct("run_no", "name_no")})
     )
-    month, year = (F.regexp_extract("link", rf"(?i){name}\z", group) for group in (1, 2))
-    dated = found.withColumn("period", named_period(year, F.lower(month)))
-    return _first_per_month(dated, F.col("link"), "workbook_url")
+    return _first_per_month(dated, F.left("run", F.position("name", "run") + F.length("name") - 1), "workbook_url")
 
 
 def _first_per_month(links: DataFrame, link: Column, name: str) -> DataFrame:

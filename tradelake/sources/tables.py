@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tradelake.execution import materialize
+from tradelake.execution import broadcast_if_small, materialize
 from tradelake.sources.paths import folder_exists
 
 
@@ -72,7 +72,7 @@ class Table:
             return
         (column,) = self.partition_by
         stored, incoming = self.read(), materialize(self._conform(rows))
-        arriving = incoming.select(*keys).distinct()
+        arriving = broadcast_if_small(incoming.select(*keys).distinct())
         gaining = _values(incoming, column)
         losing = set() if column in keys else _values(stored.join(arriving, list(keys), "left_semi"), column)
         kept = stored.where(F.col(column).isin(gaining | losing)).join(arriving, list(keys), "left_anti")
@@ -102,9 +102,9 @@ class Table:
         return rows.write.format("parquet").option("compression", "snappy").partitionBy(*self.partition_by)
 
 
-def save(rows: DataFrame, path: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    """Replace the table at `path` with `rows`, and return them as read back."""
-    table = Table(rows.sparkSession, path, schema_of(rows), partition_by)
+def save(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the unpartitioned table at `path` with `rows`, and return them as read back."""
+    table = Table(rows.sparkSession, path, schema_of(rows), partition_by=())
     table.overwrite(rows)
     return table.read()
 
