@@ -1,5 +1,6 @@
 """Every query that SQL can state, against that statement, over whole tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -13,9 +14,19 @@ BESIDE = {name: import_module(f"tradelake.{path.parts[-3]}.queries") for name, p
 QUERIES = {name: getattr(module, name) for name, module in BESIDE.items() if hasattr(module, name)}
 
 
+@pytest.fixture(scope="module")
+def results(spark, folder, request):
+    """The selected queries, started a few at a time. On small tables one alone leaves most cores idle."""
+    selected = [item for item in request.session.items if item.originalname == "test_query_equals_its_statement"]
+    pool = ThreadPoolExecutor(4)
+    names = [item.callspec.params["name"] for item in selected]
+    yield {name: pool.submit(lambda query: query(spark, folder).toArrow(), QUERIES[name]) for name in names}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_equals_its_statement(spark, folder, name):
-    assert_same_rows(QUERIES[name](spark, folder).toArrow(), run_sql(folder, plain_sql(name)))
+def test_query_equals_its_statement(results, folder, name):
+    assert_same_rows(results[name].result(), run_sql(folder, plain_sql(name)))
 
 
 def test_quarantine_holds_the_rejected_rows(spark, folder):

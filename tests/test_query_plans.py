@@ -119,7 +119,7 @@ def test_a_huge_port_table_is_checked_by_many_tasks(spark, plan):
 def test_an_aggregate_too_large_to_broadcast_still_lets_a_hot_key_be_split(spark, plan):
     skewed = spark.range(0, 60_000, numPartitions=8).selectExpr("if(id < 100, id, 0) AS key", "id")
     with settings(spark, SMALL_TASKS):
-        joined = skewed.join(broadcast_if_small(skewed.groupBy("key").count(), max_rows=99), "key")
+        joined = skewed.join(broadcast_if_small(skewed.groupBy("key").count(), max_bytes=1000), "key")
         assert len(joined.collect()) == 60_000
     assert "SortMergeJoin(skew=true)" in plan(joined)
 
@@ -129,3 +129,9 @@ def test_a_huge_month_is_written_by_many_tasks(spark, lake):
     with settings(spark, SMALL_TASKS):
         stored.replace_partitions(spark.range(0, 60_000, numPartitions=8).selectExpr(f"DATE '{JAN}' AS period", "id"))
     assert len(data_files(stored.path)) >= 4
+
+
+@pytest.mark.parametrize(("length", "join"), [(10, "BroadcastHashJoin"), (1000, "SortMergeJoin")])
+def test_long_text_counts_against_the_broadcast_limit(spark, plan, length, join):
+    labels = spark.range(3).selectExpr("id", f"repeat('x', {length}) AS label")
+    assert join in plan(spark.range(9).join(broadcast_if_small(labels, max_bytes=1000), "id"))

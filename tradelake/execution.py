@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -51,15 +51,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """A narrow join side, counted first and broadcast only if it is small.
+def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """A join side of numbers, dates and text, measured first and broadcast only if it is small.
 
     Use it for aggregates that are joined back to their rows. Spark learns their size only after it has
     shuffled the large side, and it splits the hot keys of a shuffle join only if neither side is an
     aggregate by those keys. Beyond the limit, this is such a join.
     """
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = 8 * (1 + len(rows.columns)) + F.octet_length(F.concat_ws("", *texts))
+    return F.broadcast(rows) if (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= max_bytes else rows
 
 
 def task_count(spark: SparkSession) -> int:

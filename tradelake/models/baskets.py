@@ -62,6 +62,7 @@ def cluster_baskets(trade: DataFrame, groups: int = 6, seed: int = 1) -> DataFra
 
 
 def _with_distance(assigned: DataFrame) -> DataFrame:
+    # One mean per group, so the broadcast does not grow with the data.
     means = assigned.groupBy("cluster").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("mean"))
     squares = F.zip_with("basket", "mean", lambda own, mean: (own - mean) * (own - mean))
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

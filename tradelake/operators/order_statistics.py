@@ -90,18 +90,10 @@ def _hot_groups(rows: DataFrame, within: Sequence[str], rows_per_task: int) -> D
 
 
 def _rank_by_bands(rows: DataFrame, value: str, name: str, within: Sequence[str]) -> DataFrame:
-    keys = [*within, "sort_value"]
     keyed = rows.withColumn("sort_value", F.coalesce(F.col(value).cast("double"), F.lit(-math.inf)))
-    positions = materialize(value_positions(keyed, "sort_value", within))
-
-    # The commonest values, no more than there are bands, are looked up by broadcast. Their rows are then
-    # salted so that they pass the shuffle join evenly spread; no other value outweighs an average band.
-    commonest = positions.orderBy(F.desc("copies"), *keys).limit(_band_count(rows))
-    looked_up = keyed.join(F.broadcast(commonest.select(*keys, F.col("above").alias("known"))), keys, "left")
-    salt = F.when(F.col("known").isNull(), 0).otherwise(F.xxhash64(*rows.columns))
-    others = positions.select(*keys, F.lit(0).cast("bigint").alias("salt"), "above")
-    joined = looked_up.withColumn("salt", salt).join(others, [*keys, "salt"], "left")
-    return joined.select(*rows.columns, (F.coalesce("known", "above") + 1).alias(name))
+    keys = [*within, "sort_value"]
+    ranks = value_positions(keyed, "sort_value", within).select(*keys, (F.col("above") + 1).alias(name))
+    return keyed.join(broadcast_if_small(ranks), keys).select(*rows.columns, name)
 
 
 def _median_by_window(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:

@@ -21,6 +21,7 @@ from tradelake.sources import files, port_reports, workbooks
 from tradelake.sources.inputs import Inputs, Landed, Silver
 from tradelake.sources.lake import Lake, Run
 
+# Two runs on the scheduled day of the month, and one after it that already reaches the next month.
 RUN_DATES = (date(2026, 4, 15), date(2026, 6, 15), date(2026, 6, 20))
 
 
@@ -53,10 +54,8 @@ def silver_port_from_pdfs(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_crop_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Published production figures straight from the downloaded workbooks."""
-    surveys = workbooks.as_landed_surveys(
-        workbooks.convert_workbooks(Inputs(spark, folder).spread_table("binary_files"))
-    )
-    return _published(Landed({CROP.name: surveys}), CROP, Lake.scratch(spark))
+    converted = workbooks.convert_workbooks(Inputs(spark, folder).spread_table("binary_files"))
+    return _published(Landed({CROP.name: workbooks.as_landed_surveys(converted)}), CROP, Lake.scratch(spark))
 
 
 def build_gold(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake import schemas
-from tradelake.execution import materialize, with_computed
+from tradelake.execution import broadcast_if_small, materialize, with_computed
 from tradelake.functions.amounts import exact_sum
 from tradelake.functions.payloads import RECORD, json_type, value_text
 from tradelake.silver import trade
@@ -50,7 +50,7 @@ def triage(rejected: DataFrame) -> DataFrame:
         )
     )
     per_source = groups.groupBy("source").agg(F.sum("rejects").alias("source_rejects"))
-    shares = groups.join(F.broadcast(per_source), "source")
+    shares = groups.join(broadcast_if_small(per_source), "source")
     return shares.withColumn("source_share", F.col("rejects") / F.col("source_rejects")).drop("source_rejects")
 
 

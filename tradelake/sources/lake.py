@@ -73,7 +73,7 @@ class Lake:
         return self.table(f"gold/{name}", schemas.FACTS[name])
 
     def read_bronze(self, months: Collection[date] | None = None) -> Landed:
-        """The landed documents, from which months can be processed again without the input folder."""
+        """The landed documents, to process months again. Of the JSON sources only the newest fetch is there."""
         documents = {source: self.bronze(source).read(months) for source in schemas.SILVER}
         return Landed(documents, self.bronze_grid().read(months).drop("period"))
 

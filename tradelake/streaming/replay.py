@@ -19,13 +19,13 @@ def replay(
 ) -> None:
     """Pass every row of `tables` through the job that `writer` makes of one stream per table.
 
-    Rows are dealt to the deliveries by hash, so they arrive out of order and the pages of a fetch arrive
-    apart. After each delivery the job starts from its checkpoint, catches up and stops.
+    Each row is dealt to exactly one delivery by its hash, so rows arrive out of order and the pages of a
+    fetch arrive apart. After each delivery the job starts from its checkpoint, catches up and stops.
     """
     inbox = Inputs(inputs.spark, scratch_folder(inputs.spark, "inbox"))
 
     def deliver(name: str, delivery: int) -> None:
-        # A stream reads one file per task at best, so customs pages arrive in enough files for all cores.
+        # Customs pages are costly to parse, so they arrive in enough files to occupy all cores.
         rows = inputs.spread_table(name) if name == "trade_docs" else inputs.table(name)
         identity = ["doc_id"] if "doc_id" in rows.columns else rows.columns
         rows.where(F.pmod(F.xxhash64(*identity), deliveries) == delivery).write.parquet(inbox.path(name), "append")
