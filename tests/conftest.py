@@ -17,8 +17,6 @@ def spark(tmp_path_factory):
         # A failed task is tried a second time, as on a cluster.
         "spark.master": "local[8,2]",
         "spark.driver.memory": "6g",
-        # Hundreds of tiny queries are over before the optimizing compiler pays off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

@@ -5,6 +5,8 @@ import zipfile
 import zlib
 from xml.sax.saxutils import escape, quoteattr
 
+from tests.helpers import HEADER, TITLE
+
 
 def text_line(x, y, text):
     escaped = b"".join(
@@ -65,3 +67,7 @@ def workbook(sheets):
         for name, content in parts.items():
             archive.writestr(f"xl/{name}", content)
     return buffer.getvalue()
+
+
+# The page of a made-up report that passes both breakers.
+REPORT = text_line(20, 820, TITLE) + ruled_table([HEADER, ["", "Soja", "-", "1.000"], ["TOTAL GERAL", "", "", "1.000"]])

@@ -1,4 +1,4 @@
-"""Small inputs for tests, and ways to compare results."""
+"""Small inputs, all of them made up for the tests, and ways to compare results."""
 
 import json
 from datetime import date, datetime

@@ -8,15 +8,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.documents import pdf, ruled_table, text_line, workbook
-from tests.helpers import FEB, HEADER, JAN, LATE, OUT, TITLE, crosswalk, doc, documents, rows, run_sql, table, values
+from tests.documents import REPORT, pdf, ruled_table, text_line, workbook
+from tests.helpers import FEB, JAN, LATE, OUT, crosswalk, doc, documents, rows, run_sql, table, values
 from tradelake.plans.queries import silver_crop_from_workbooks, silver_port_from_pdfs
 from tradelake.sources import files, port_reports, queries, workbooks
 from tradelake.sources.pdf import read_pages
 from tradelake.sources.xlsx import read_sheets
 
 TABLE = [["GRUPO", "Soja em\nGrãos", ""], ["Veículos (leves) \\ –", "1 2 3 4 re S", ") Tj endstream"]]
-REPORT = text_line(20, 820, TITLE) + ruled_table([HEADER, ["", "Soja", "-", "1.000"], ["TOTAL GERAL", "", "", "1.000"]])
 
 
 def downloads(spark, contents):

@@ -5,8 +5,8 @@ from itertools import combinations
 
 import pytest
 
+from tests.brute_force import edit_distance, groups_of
 from tests.helpers import FEB, IN, JAN, MAR, OUT, crosswalk, rows, run_sql, silver, table, values
-from tests.test_operators import edit_distance, groups_of
 from tradelake.gold import catalog, facts, queries, views
 from tradelake.gold.calendar import calendar
 from tradelake.gold.crosswalk import label_groups, orphans, suggestions, unmapped

@@ -53,6 +53,7 @@ def test_report_links_of_all_saved_pages(spark, folder):
 
 
 def test_report_links_in_awkward_markup(spark):
+    # The broken and misleading markup is made up for the test.
     snippets = [
         None,
         "",

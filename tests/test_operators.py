@@ -3,12 +3,12 @@
 import random
 import statistics
 from collections import Counter, defaultdict
-from functools import cache
 from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
+from tests.brute_force import edit_distance, groups_of
 from tests.helpers import APR, FEB, JAN, MAR, MAY, frame, rows
 from tradelake.operators import timeline
 from tradelake.operators.components import connected_components
@@ -17,20 +17,6 @@ from tradelake.operators.order_statistics import with_median, with_rank
 from tradelake.operators.spelling import near_join, one_edit_links, with_folded
 
 
-@cache
-def edit_distance(a, b):
-    if not a or not b:
-        return len(a) + len(b)
-    return min(edit_distance(a[1:], b) + 1, edit_distance(a, b[1:]) + 1, edit_distance(a[1:], b[1:]) + (a[0] != b[0]))
-
-
-def groups_of(nodes, edges):
-    group = {node: frozenset([node]) for node in nodes}
-    for a, b in edges:
-        group |= dict.fromkeys(group[a] | group[b], group[a] | group[b])
-    return set(group.values())
-
-
 @pytest.fixture(scope="module")
 def skewed():
     """Rows (id, group, value) in which one group, and one value, each hold about a third."""

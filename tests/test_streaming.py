@@ -26,7 +26,8 @@ from tradelake.plans.build import with_lake_totals
 from tradelake.sources.inputs import DOCUMENT_TABLES, Inputs
 from tradelake.streaming import ingest
 from tradelake.streaming.ports import MonthReadiness, PortEditions
-from tradelake.streaming.sinks import LiveTable
+from tradelake.streaming.replay import replay
+from tradelake.streaming.sinks import LiveTable, for_each_batch
 from tradelake.streaming.trade import BreakerAlerts, LaneRegister, TradeSummary
 
 
@@ -121,3 +122,14 @@ def test_a_lane_keeps_one_row_when_earlier_loads_turn_up(lake, deliver):
     assert data_files(lake.path("live")) == registered
     deliver(job, trade_rows=[dict(concm="1", period=month, loaded_at=long_ago) for month in (MAR, FEB)])
     assert rows(job.table.read()) == [("export", "Chile", "1", long_ago, FEB, JAN, True)]
+
+
+def test_a_replay_delivers_every_row_once_over_several_batches(spark, lake, folder):
+    inputs, batches = Inputs(spark, folder), {}
+
+    def writer(quotes):
+        return for_each_batch(quotes, lake, "recorder", lambda batch, number: batches.update({number: rows(batch)}))
+
+    replay(inputs, ["fx_quotes"], writer)
+    assert list(batches) == [0, 1, 2] and all(batches.values())
+    assert sorted(row for batch in batches.values() for row in batch) == rows(inputs.table("fx_quotes"))

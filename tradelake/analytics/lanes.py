@@ -6,10 +6,10 @@ of all rows therefore reaches its window as a few dozen rows, like any other.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.functions.amounts import exact_sum
+from tradelake.functions.amounts import exact_sum, round_scaled, sum_to_cents
 from tradelake.functions.periods import month_index
 from tradelake.functions.products import is_well_formed, product_code
 from tradelake.operators.timeline import join_by_month, months_of
@@ -34,16 +34,16 @@ def with_unit_values(trade: DataFrame) -> DataFrame:
 
 def rolling_totals(trade: DataFrame) -> DataFrame:
     """Each lane's value in every month it was active, over the trailing twelve months and in the year to date."""
-    lane = Window.partitionBy(*LANE).orderBy("month")
-    trailing = lane.rangeBetween(-11, 0)
+    months = _lane_months(with_product_code(trade)).withColumn("month", month_index("period"))
+    trailing = Window.partitionBy(*LANE).orderBy("month").rangeBetween(-11, 0)
     year_to_date = Window.partitionBy(*LANE, F.year("period")).orderBy("month")
-    return _monthly_cents(with_product_code(trade)).withColumn("month", month_index("period")).select(
+    return months.select(
         *LANE,
         "period",
-        (F.col("cents") / 100).alias("month_usd"),
-        (F.sum("cents").over(trailing) / 100).alias("trailing_usd"),
+        round_scaled("usd", 2).alias("month_usd"),
+        round_scaled(F.sum("usd").over(trailing), 2).alias("trailing_usd"),
         F.count("*").over(trailing).cast("int").alias("active_months"),
-        (F.sum("cents").over(year_to_date) / 100).alias("ytd_usd"),
+        round_scaled(F.sum("usd").over(year_to_date), 2).alias("ytd_usd"),
     )
 
 
@@ -51,7 +51,7 @@ def spells(trade: DataFrame) -> DataFrame:
     """Each lane's unbroken runs of active months. A month missing from the whole table breaks no run."""
     reported = months_of(trade).agg(F.sort_array(F.collect_list("period"), asc=False).alias("months"))
     ages = reported.select(F.posexplode("months").alias("age", "period"))
-    active = _monthly_cents(with_product_code(trade).where(F.col("product_code").isNotNull()))
+    active = _lane_months(with_product_code(trade).where(F.col("product_code").isNotNull()))
     # Along a run the age falls by one with each row, so their sum names the run.
     spell = F.col("age") + F.row_number().over(Window.partitionBy(*LANE).orderBy("period"))
     return (
@@ -62,10 +62,10 @@ def spells(trade: DataFrame) -> DataFrame:
             F.min("period").alias("first_period"),
             F.max("period").alias("last_period"),
             F.count("*").cast("int").alias("months"),
-            _cents("usd").alias("cents"),
+            sum_to_cents("usd").alias("fob_usd"),
             (F.min("age") == 0).alias("ongoing"),
         )
-        .select(*LANE, "first_period", "last_period", "months", (F.col("cents") / 100).alias("fob_usd"), "ongoing")
+        .drop("spell")
     )
 
 
@@ -78,14 +78,14 @@ def partner_concentration(trade: DataFrame) -> DataFrame:
     market = ("year", "flow", "product_code")
     partners = valued_products(trade).withColumn("year", F.year("period")).groupBy(*market, "country")
     largest_first = Window.partitionBy(*market).orderBy(F.desc("cents"), "country")
+    all_partners = largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    # In whole cents, a running total of exactly 80% is seen to be that.
     cents, total = F.col("cents"), F.col("market_cents")
-    ordered = partners.agg(_cents("fob_usd").alias("cents")).withColumns(
+    ordered = partners.agg(F.rint(exact_sum("fob_usd") * 100).alias("cents")).withColumns(
         {
             "place": F.row_number().over(largest_first),
             "cents_ahead": F.sum(cents).over(largest_first) - cents,
-            "market_cents": F.sum(cents).over(
-                largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
+            "market_cents": F.sum(cents).over(all_partners),
         }
     )
     share = F.try_divide(cents, total)
@@ -99,9 +99,5 @@ def partner_concentration(trade: DataFrame) -> DataFrame:
     )
 
 
-def _cents(dollars: str) -> Column:
-    return F.rint(exact_sum(dollars) * 100)
-
-
-def _monthly_cents(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*LANE, "period").agg(exact_sum("fob_usd").alias("usd"), _cents("fob_usd").alias("cents"))
+def _lane_months(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*LANE, "period").agg(exact_sum("fob_usd").alias("usd"))

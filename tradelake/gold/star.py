@@ -24,6 +24,8 @@ FACT = (
 
 @dataclass(frozen=True)
 class TradeStar:
+    """The tables under `star/`. Rows without a product code share one member, whose name is null."""
+
     lake: Lake
 
     def dimension(self, name: str) -> Table:
@@ -44,9 +46,10 @@ class TradeStar:
 
     def usage(self) -> DataFrame:
         """Every member of both dimensions, with the number and value of the fact rows that carry its key."""
+        fact = self.fact.read()
 
         def of(name: str) -> DataFrame:
-            totals = self.fact.read().groupBy(F.col(f"{name}_key").alias("member_key")).agg(
+            totals = fact.groupBy(F.col(f"{name}_key").alias("member_key")).agg(
                 F.count("*").alias("fact_rows"), exact_sum("fob_usd").alias("fob_usd")
             )
             members = self.dimension(name).read().join(totals, "member_key")

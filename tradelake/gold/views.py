@@ -1,6 +1,7 @@
 """The presentation views and quality queries over the facts.
 
-The views are written in SQL so that DataFrame users and the catalog share one definition.
+The views are written in SQL so that DataFrame users and the catalog share one definition. Countries are
+ranked after they are summed, so that window sees a few hundred rows however large the month.
 """
 
 from __future__ import annotations

@@ -30,11 +30,11 @@ def with_rank(
     The columns of `within` must not be null. Without any, the whole table is one group.
     """
     if not within:
-        return _rank_by_bands(rows, value, name, within)
+        return _rank_by_bands(rows.withColumn("everything", F.lit(0)), value, name, ["everything"]).drop("everything")
     order = Window.partitionBy(*within).orderBy(F.desc_nulls_last(value))
     rank = F.rank().over(order).cast("bigint")
     hot = _hot_groups(rows, within, rows_per_task)
-    if hot.isEmpty():
+    if hot is None:
         return rows.withColumn(name, rank)
     ordinary = rows.join(hot, list(within), "left_anti").withColumn(name, rank)
     return ordinary.unionByName(_rank_by_bands(rows.join(hot, list(within), "left_semi"), value, name, within))
@@ -43,7 +43,7 @@ def with_rank(
 def with_median(rows: DataFrame, value: str, within: Sequence[str], rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Add the exact `median` of `value` in each row's group, and the `group_size`. No input may be null."""
     hot = _hot_groups(rows, within, rows_per_task)
-    if hot.isEmpty():
+    if hot is None:
         return _median_by_window(rows, value, within)
     heavy = rows.join(hot, list(within), "left_semi")
     medians = broadcast_if_small(_medians_by_bands(heavy, value, within))
@@ -51,7 +51,7 @@ def with_median(rows: DataFrame, value: str, within: Sequence[str], rows_per_tas
     return ordinary.unionByName(heavy.join(medians, list(within)))
 
 
-def value_positions(rows: DataFrame, value: str, within: Sequence[str] = ()) -> DataFrame:
+def value_positions(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
     """One row per group and distinct value: its `copies`, the rows `above` it and the `group_size`.
 
     Approximate quantiles only choose where the bands are cut; all counts are exact.
@@ -62,6 +62,7 @@ def value_positions(rows: DataFrame, value: str, within: Sequence[str] = ()) ->
     splits = sorted({-math.inf, 0.0, math.inf, *cuts})
     banded = Bucketizer(splits=splits, inputCol=value, outputCol="band").transform(counts)
 
+    # This window sees one row per band, however large the group.
     group = Window.partitionBy(*within)
     offsets = (
         banded.groupBy(*within, "band")
@@ -85,8 +86,10 @@ def _band_count(rows: DataFrame) -> int:
     return 4 * task_count(rows.sparkSession)
 
 
-def _hot_groups(rows: DataFrame, within: Sequence[str], rows_per_task: int) -> DataFrame:
-    return broadcast_if_small(rows.groupBy(*within).count().where(F.col("count") > rows_per_task).select(*within))
+def _hot_groups(rows: DataFrame, within: Sequence[str], rows_per_task: int) -> DataFrame | None:
+    """The keys of the groups that are too large for one task, if there are any."""
+    hot = materialize(rows.groupBy(*within).count().where(F.col("count") > rows_per_task).select(*within))
+    return broadcast_if_small(hot) if hot.count() else None
 
 
 def _rank_by_bands(rows: DataFrame, value: str, name: str, within: Sequence[str]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tradelake import schemas
 from tradelake.execution import spread, stage
 from tradelake.sources import port_reports, workbooks
+from tradelake.sources.files import edition_id
 from tradelake.sources.inputs import Inputs
 from tradelake.sources.tables import Table
 
@@ -15,14 +16,14 @@ from tradelake.sources.tables import Table
 def decode_downloads(files: DataFrame, inputs: Inputs) -> None:
     """Append the PDFs and workbooks among `files` to `port_reports`, `port_grid` and `crop_docs`.
 
-    A path that has been landed before is not decoded again, so this can run after every download.
+    A file that was landed before and has not changed is not decoded again, so this can run after every download.
     """
     reports, grid, surveys = (
         Table(inputs.spark, inputs.path(name), schemas.INPUTS[name], ())
         for name in ("port_reports", "port_grid", "crop_docs")
     )
-    landed_paths = reports.read().select("file_name").union(surveys.read().select("file_name"))
-    new_files = spread(files, "path").join(landed_paths, F.col("path") == F.col("file_name"), "left_anti")
+    landed = reports.read().select("doc_id").union(surveys.read().select("doc_id"))
+    new_files = spread(files, "path").join(landed, edition_id() == F.col("doc_id"), "left_anti")
 
     new_reports, new_grid = port_reports.as_landed_reports(stage(port_reports.decode_reports(new_files)))
     # Tables go first, so that no reader meets a report without them. An interrupted run may have left some.

@@ -38,6 +38,8 @@ class StageOutcome:
 
 @dataclass(frozen=True)
 class MonthlyOutcome:
+    """What a run on `run_date` did for its `period`, stage by stage."""
+
     run_date: date
     period: date
     stages: tuple[StageOutcome, ...]

@@ -12,6 +12,7 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the step after it then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # The JVM's own case mapping is enough for Portuguese, and spares every executor seconds of loading ICU.
     "spark.sql.icu.caseMappings.enabled": "false",
     # A run compiles several hundred stages, and the next month or micro-batch needs the same ones.

@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -39,6 +39,11 @@ def scan_binary_files(spark: SparkSession, folder: str, glob: str = "*") -> Data
     return files.select("path", modified_at.alias("modified_at"), "content")
 
 
+def edition_id() -> Column:
+    """The `doc_id` of a downloaded file. One that is downloaded again under the same name is a new edition."""
+    return F.xxhash64("path", "modified_at")
+
+
 def decode_files(files: DataFrame, decode: Callable[[bytes], object], result_type: str) -> DataFrame:
     """Replace each file's `content` with `decoded`, the value that `decode` makes of it.
 

@@ -41,6 +41,8 @@ class Run:
 
 @dataclass(frozen=True)
 class Lake:
+    """The tables under one root folder. Each comes into being with its first write."""
+
     spark: SparkSession
     root: str
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradelake.execution import concurrently, stage
 from tradelake.sources import pdf
-from tradelake.sources.files import decode_files, report_files
+from tradelake.sources.files import decode_files, edition_id, report_files
 from tradelake.sources.lake import Lake
 from tradelake.sources.tables import save
 
@@ -26,19 +26,19 @@ def page_texts(decoded: DataFrame) -> DataFrame:
     return pages.select("path", (F.col("page_index") + 1).alias("page_no"), "text")
 
 
-def table_rows(decoded: DataFrame) -> DataFrame:
+def table_rows(decoded: DataFrame, key: str = "path") -> DataFrame:
     """The rows of all ruled tables, and one row of nulls for each unreadable file.
 
     Pages and tables count from 1, rows from 0.
     """
-    file = ("path", "readable")
+    file = (key, "readable")
     return (
         decoded.withColumn("readable", F.col("pages").isNotNull())
         .select(*file, F.posexplode_outer("pages.tables").alias("page_index", "tables"))
         .select(*file, "page_index", F.posexplode_outer("tables").alias("table_index", "rows"))
         .select(*file, "page_index", "table_index", F.posexplode_outer("rows").alias("row_no", "cells"))
         .where("row_no IS NOT NULL OR NOT readable")
-        .selectExpr("path", "page_index + 1 AS page_no", "table_index + 1 AS table_no", "row_no", "cells", "readable")
+        .selectExpr(key, "page_index + 1 AS page_no", "table_index + 1 AS table_no", "row_no", "cells", "readable")
     )
 
 
@@ -58,17 +58,16 @@ def store_decoded_reports(files: DataFrame, lake: Lake) -> DataFrame:
 def as_landed_reports(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Decoded files as the tables `port_reports` and `port_grid`.
 
-    The month is the one in the file name, each folder is a port, and ids are hashes of path and folder.
+    The month is the one in the file name, and each folder is a port, whose id is the hash of the folder's name.
     An unreadable file becomes a report without pages, so that it still gets a verdict.
     """
-    named = report_files(decoded)
-    doc_id = F.xxhash64("path").alias("doc_id")
+    named = report_files(decoded).withColumn("doc_id", edition_id())
     reports = named.select(
-        doc_id,
-        F.xxhash64("folder").alias("port_id"),
+        "doc_id",
+        F.xxhash64(F.substring_index("folder", "/", -1)).alias("port_id"),
         "period",
         F.col("modified_at").alias("fetched_at"),
         F.col("path").alias("file_name"),
         F.col("pages.text").alias("page_texts"),
     )
-    return reports, table_rows(named).where("readable").select(doc_id, "page_no", "table_no", "row_no", "cells")
+    return reports, table_rows(named, "doc_id").where("readable").drop("readable")

@@ -96,7 +96,7 @@ class Table:
 
     def _writer(self, rows: DataFrame, clustered: bool = False) -> DataFrameWriter:
         rows = self._conform(rows)
-        if not clustered:
+        if self.partition_by and not clustered:
             # Rebalancing gathers each partition into full-sized files, and splits a huge one over many tasks.
             rows = rows.hint("rebalance", *self.partition_by)
         return rows.write.format("parquet").option("compression", "snappy").partitionBy(*self.partition_by)

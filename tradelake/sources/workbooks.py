@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tradelake.execution import concurrently, stage
 from tradelake.functions.periods import period_from_file_name
 from tradelake.sources import xlsx
-from tradelake.sources.files import decode_files, write_files
+from tradelake.sources.files import decode_files, edition_id, write_files
 from tradelake.sources.lake import Lake
 from tradelake.sources.tables import save
 
@@ -54,7 +54,7 @@ def store_converted_workbooks(files: DataFrame, lake: Lake) -> DataFrame:
 def as_landed_surveys(converted: DataFrame) -> DataFrame:
     """Converted workbooks as the table `crop_docs`. The month is the one in the file name."""
     return converted.select(
-        F.xxhash64("path").alias("doc_id"),
+        edition_id().alias("doc_id"),
         period_from_file_name(F.substring_index("path", "/", -1)).alias("period"),
         F.col("modified_at").alias("fetched_at"),
         F.col("path").alias("file_name"),

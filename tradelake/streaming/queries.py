@@ -35,7 +35,7 @@ def stream_port_editions(spark: SparkSession, folder: str) -> DataFrame:
 def stream_breaker_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The reject rate and alert of each customs fetch, once all pages have arrived."""
     job = BreakerAlerts(Lake.scratch(spark))
-    replay(Inputs(spark, folder), ["trade_docs"], job.writer)
+    replay(Inputs(spark, folder), ["trade_docs"], job.writer, aggregates=True)
     return job.table.read()
 
 
@@ -43,7 +43,7 @@ def stream_trade_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly customs totals in dollars and reais, once all rows have loaded."""
     inputs = Inputs(spark, folder)
     job = TradeSummary(Lake.scratch(spark), inputs.table("fx_quotes"))
-    replay(inputs, ["trade_rows"], job.writer)
+    replay(inputs, ["trade_rows"], job.writer, aggregates=True)
     return job.table.read()
 
 
@@ -51,12 +51,12 @@ def stream_month_readiness(spark: SparkSession, folder: str) -> DataFrame:
     """When each port's month became ready to build, or what it still waits for."""
     inputs = Inputs(spark, folder)
     job = MonthReadiness(Lake.scratch(spark), inputs.table("fx_quotes"))
-    replay(inputs, ["port_moves", "trade_rows"], job.writer)
+    replay(inputs, ["port_moves", "trade_rows"], job.writer, aggregates=True)
     return job.table.read()
 
 
 def stream_new_lanes(spark: SparkSession, folder: str) -> DataFrame:
     """The register of all product and partner combinations, with when each first showed up."""
     job = LaneRegister(Lake.scratch(spark))
-    replay(Inputs(spark, folder), ["trade_rows"], job.writer)
+    replay(Inputs(spark, folder), ["trade_rows"], job.writer, aggregates=True)
     return job.table.read()

@@ -10,12 +10,18 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradelake.execution import concurrently, scratch_folder
 from tradelake.sources.inputs import Inputs
+from tradelake.streaming.sinks import start_aggregating
 
 DELIVERIES = 3
 
 
 def replay(
-    inputs: Inputs, tables: Sequence[str], writer: Callable[..., DataStreamWriter], deliveries: int = DELIVERIES
+    inputs: Inputs,
+    tables: Sequence[str],
+    writer: Callable[..., DataStreamWriter],
+    *,
+    aggregates: bool = False,
+    deliveries: int = DELIVERIES,
 ) -> None:
     """Pass every row of `tables` through the job that `writer` makes of one stream per table.
 
@@ -32,4 +38,6 @@ def replay(
 
     for delivery in range(deliveries):
         concurrently(inputs.spark, [partial(deliver, name, delivery) for name in tables])
-        writer(*map(inbox.stream, tables)).trigger(availableNow=True).start().awaitTermination()
+        catch_up = writer(*map(inbox.stream, tables)).trigger(availableNow=True)
+        query = start_aggregating(catch_up, inputs.spark) if aggregates else catch_up.start()
+        query.awaitTermination()

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tradelake.sources.lake import Lake
 from tradelake.sources.tables import Table, schema_of
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -41,6 +44,22 @@ class LiveTable:
         return self.lake.table(f"live/{self.name}", f"{self.schema}, year int", ("year",))
 
 
+def start_aggregating(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
+    """Start a job that keeps state, with one state store per core.
+
+    A stream takes its number of stores from the shuffle partitions at its first start, and commits every
+    store in every micro-batch. The number that suits batch jobs is far too high for that.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    with _STARTING:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.set(setting, usual)
+
+
 def for_each_batch(
     stream: DataFrame, lake: Lake, job: str, write: Callable[[DataFrame, int], None]
 ) -> DataStreamWriter:
