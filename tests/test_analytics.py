@@ -30,9 +30,11 @@ def test_balance_changes_across_a_gap(spark):
 
 def test_a_year_under_way_is_compared_with_the_same_months(spark):
     months = summary(
-        spark, (LAST_JAN, "export", 30.0, 4.0), (LAST_JAN, "import", 20.0, 4.0), (
-            LAST_DEC, "export", 99.0, 6.0
-        ), (FEB, "export", 15.0, 5.0)
+        spark,
+        (LAST_JAN, "export", 30.0, 4.0),
+        (LAST_JAN, "import", 20.0, 4.0),
+        (LAST_DEC, "export", 99.0, 6.0),
+        (FEB, "export", 15.0, 5.0),
     )
     assert rows(measures.yearly_overview(months), "year", "months", "mean_fx", "prior_balance_usd", "yoy") == [
         (2024, 2, 5.0, None, None),
@@ -184,9 +186,8 @@ def test_the_two_effects_add_up_to_the_change_in_reais(spark):
         spark, "trade_rows", dict(period=LAST_JAN, fob_usd=10.0), dict(period=LAST_JAN, concm="01"), dict(fob_usd=30.0)
     )
     quotes = table(spark, "fx_quotes", dict(period=LAST_JAN, sell=4.0), dict(sell=5.0))
-    assert rows(
-        currency.fx_effect(trade, quotes), "chapter", "usd_effect", "fx_effect"
-    ) == [(None, 80.0, 30.0), ("01", -4.0, 0.0)]
+    found = rows(currency.fx_effect(trade, quotes), "chapter", "usd_effect", "fx_effect")
+    assert found == [(None, 80.0, 30.0), ("01", -4.0, 0.0)]
 
 
 def test_lane_estimates_ignore_repeats_and_uncoded_rows(spark):

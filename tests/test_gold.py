@@ -30,9 +30,8 @@ def test_reais_come_from_the_unrounded_rate(spark):
         fx=[dict(sell=5.0001), dict(sell=5.0002), dict(sell=5.0002, quote_date=MAR)],
         trade=[dict(fob_usd=1e6, concm="", co_ncm="1"), dict(period=FEB)],
     )
-    assert rows(
-        facts.trade_fact(given), "period", "product_code", "fx_sell", "fob_brl"
-    ) == [(JAN, "", 5.0002, 5000166.67)]
+    found = rows(facts.trade_fact(given), "period", "product_code", "fx_sell", "fob_brl")
+    assert found == [(JAN, "", 5.0002, 5000166.67)]
 
 
 @pytest.mark.parametrize("missing", ["port", "fx", "trade"])
@@ -59,9 +58,8 @@ def test_exports_are_spread_over_states_and_imports_are_not(spark):
 def test_countries_that_tie_to_the_cent_share_a_rank(spark):
     amounts = [("A", 0.1), ("A", 0.2), ("a", 0.3), ("", -1.0)]
     given = silver(spark, trade=[dict(country=country, fob_usd=usd) for country, usd in amounts])
-    assert rows(
-        views.COUNTRY_RANK.over(facts.trade_fact(given)), "country", "country_rank"
-    ) == [("", 2), ("A", 1), ("a", 1)]
+    found = rows(views.COUNTRY_RANK.over(facts.trade_fact(given)), "country", "country_rank")
+    assert found == [("", 2), ("A", 1), ("a", 1)]
 
 
 def test_allocations_are_delivered_in_order(spark, folder):
@@ -115,9 +113,8 @@ def test_gaps_in_the_crosswalk(spark):
     entries = crosswalk(
         spark, ("Soja", "Soja em Grãos"), ("Cevada", None), (None, "Sorgo"), ("Trigo", "Trigo"), ("Trigo", "Trigo")
     )
-    assert values(
-        unmapped(moves_of(spark, ["Soja", "Soja ", "Cevada", "Sal"]), entries), "commodity"
-    ) == ["Cevada", "Soja "]
+    found = values(unmapped(moves_of(spark, ["Soja", "Soja ", "Cevada", "Sal"]), entries), "commodity")
+    assert found == ["Cevada", "Soja "]
     survey = table(spark, "crop_output", dict(production_kt=0.0))
     assert rows(orphans(entries, survey)) == [(JAN, "Sorgo", 0), (JAN, "Trigo", 1)]
 

@@ -73,9 +73,8 @@ def test_forecast_does_not_see_the_year_it_predicts(spark):
     ]
     future = series("steady", lambda _: 1e6, [date(2024, 3, 1), JAN]) + series("short", lambda _: 1, [date(2024, 1, 1)])
     result = seasonal.forecast(table(spark, "port_moves", *past, *future), 2024)
-    assert rows(
-        result, "commodity", "forecast_tonnes", "baseline_tonnes"
-    ) == [("negative", 0, -1)] * 12 + [("steady", 7, 7)] * 12
+    found = rows(result, "commodity", "forecast_tonnes", "baseline_tonnes")
+    assert found == [("negative", 0, -1)] * 12 + [("steady", 7, 7)] * 12
     assert rows(result.dropna(), "period", "actual_tonnes") == [(date(2024, 3, 1), 1e6)]
 
 

@@ -77,9 +77,8 @@ def test_a_late_page_withdraws_a_published_fetch_even_across_a_crash(spark, lake
 
 
 def test_the_edition_in_force_goes_by_fetch_time_not_arrival(spark, lake, deliver):
-    blocked, newer, older = soy_report(
-        1, "1", "9", fetched_at=LATER
-    ), soy_report(2, "20", fetched_at=LATE), soy_report(3)
+    blocked = soy_report(1, "1", "9", fetched_at=LATER)
+    newer, older = soy_report(2, "20", fetched_at=LATE), soy_report(3)
     job = PortEditions(lake, lambda: landed(spark, port=[blocked, newer, older]).port_grid)
     for (report, _), expected in [
         (blocked, (1, 1, None, None, False)), (newer, (2, 1, 2, 20.0, True)), (older, (3, 1, 2, 20.0, True))

@@ -146,9 +146,8 @@ def test_port_table_is_the_first_complete_one_on_a_monthly_page(spark):
     ]
     given = landed(spark, port=[(head, grid), report(2, [])])
     located = port.main_tables(given.documents["port"], given.port_grid)
-    assert rows(
-        located, "doc_id", "page_no", "table_no", "import_col", "export_col"
-    ) == [(1, 3, 2, 2, 4), (2, *[None] * 4)]
+    found = rows(located, "doc_id", "page_no", "table_no", "import_col", "export_col")
+    assert found == [(1, 3, 2, 2, 4), (2, *[None] * 4)]
 
 
 def test_port_rows_and_their_coverage(spark):

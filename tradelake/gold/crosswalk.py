@@ -65,9 +65,8 @@ def orphans(crosswalk: DataFrame, survey: DataFrame) -> DataFrame:
 def suggestions(moves: DataFrame, crosswalk: DataFrame, max_distance: int = 2) -> DataFrame:
     """For each unmapped commodity, the crosswalk entry that it is most likely a misspelling of, if any."""
     labels = with_folded(unmapped(moves, crosswalk).select("commodity"), "commodity", "folded")
-    entries = with_folded(
-        crosswalk.dropna(), "commodity", "like_folded"
-    ).withColumnRenamed("commodity", "like_commodity")
+    mapped = crosswalk.dropna().withColumnRenamed("commodity", "like_commodity")
+    entries = with_folded(mapped, "like_commodity", "like_folded")
     return (
         near_join(labels, "folded", entries, "like_folded", max_distance)
         .groupBy("commodity")

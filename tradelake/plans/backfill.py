@@ -113,9 +113,8 @@ class Backfill:
         return Run(self.run_id)
 
     def _own(self, report: str, schema: str) -> DataFrame:
-        return self.lake.read_report(report, schema).where(
-            F.col("run_id") == self.run_id
-        ).drop("run_id", "processed_at")
+        all_runs = self.lake.read_report(report, schema)
+        return all_runs.where(F.col("run_id") == self.run_id).drop("run_id", "processed_at")
 
 
 def landed_range(landed: Landed) -> tuple[date, date]:

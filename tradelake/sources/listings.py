@@ -68,9 +68,8 @@ def workbook_links(pages: DataFrame, stem: str = WORKBOOK_STEM) -> DataFrame:
     # linear on pages with long inline data.
     run = rf"(?i)(?<![^{outside}])(?>[^{outside}]*?(?=https?://|/))([^{outside}]+{name})"
     runs = F.posexplode_outer(F.regexp_extract_all("html", F.lit(run), 1)).alias("run_no", "run")
-    names = F.posexplode(
-        F.array_distinct(F.regexp_extract_all("run", F.lit(f"(?i){name}"), 0))
-    ).alias("name_no", "name")
+    names_in_run = F.array_distinct(F.regexp_extract_all("run", F.lit(f"(?i){name}"), 0))
+    names = F.posexplode(names_in_run).alias("name_no", "name")
     month, year = (F.regexp_extract("name", f"(?i){name}", group) for group in (1, 2))
     dated = (
         pages.select("page_id", "url", runs)
