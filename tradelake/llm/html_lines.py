@@ -30,6 +30,7 @@ _FURNITURE_WORDS = frozenset(
 # A name such as "has-sidebar" describes the layout around the article, and is no mark.
 _LAYOUT_WORDS = frozenset("has layout no with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_ENDLESS_REFERENCE = re.compile(r"&#0*([0-9]{9})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -67,8 +68,8 @@ class Line:
 def page_lines(html: str) -> list[Line]:
     """The visible lines in page order, with references decoded and white space made single spaces."""
     parser = _LineParser()
-    # A marked section that is not CDATA is a comment to browsers, but an error to some versions of the parser.
-    parser.feed(html.replace("<![", "<! ["))
+    # Browsers read a marked section as a comment and a huge number as no character. The parser may fail on either.
+    parser.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
     parser.close()
     return parser.lines
 

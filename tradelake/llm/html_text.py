@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -53,7 +54,7 @@ def article_text(html: str) -> str:
     home = _home(lines, np.array(prose) * dense)
     if home is None:
         return ""
-    region = _region(home, lines, dense)
+    region = _region(home, lines)
     kept = (
         line.text
         for number, line in enumerate(lines)
@@ -82,32 +83,35 @@ def _home(lines: list[Line], weights: np.ndarray) -> Element | None:
     votes = Counter()
     for line, weight in zip(lines, weights):
         votes[line.block.container] += weight * (ARTICLE_BONUS if line.block.article else 1)
-    for line, following in zip(lines, lines[1:]):
-        if line.block.tag == "h1" and not line.block.marks:
-            votes[following.block.container] *= ARTICLE_BONUS
-            break
+    for headed in {after.block.container for line, after in pairwise(lines) if line.block.tag == "h1"}:
+        votes[headed] *= ARTICLE_BONUS
     home = max(votes, key=votes.get)
     # Inside marked elements, only a headline with its text shows that the mark is on a wrapper of the whole page.
     has_headline = any(line.block.tag == "h1" and line.block.marks == home.marks for line in lines)
     return home if not home.marks or (has_headline and home.last - home.first > 1) else None
 
 
-def _region(home: Element, lines: list[Line], dense: np.ndarray) -> set[int]:
-    """The numbers of the unmarked lines of the article around `home`, and of its headline.
-
-    Without an <article>, that is `home` and the dense containers of the same make beside it.
-    """
-    parts = {home.article or home}
-    if not home.article:
-        containers = {line.block.container for line, is_dense in zip(lines, dense) if is_dense}
-        make = (home.parent, home.tag, home.name)
-        parts |= {part for part in containers if (part.parent, part.tag, part.name) == make}
+def _region(home: Element, lines: list[Line]) -> set[int]:
+    """The numbers of the unmarked lines of the article that `home` is or belongs to, and of its headline."""
     unmarked = {number for number, line in enumerate(lines) if line.block.marks <= home.marks}
-    region = unmarked.intersection(number for part in parts for number in range(part.first, part.last))
     headlines = sorted(number for number in unmarked if lines[number].block.tag == "h1")
-    if region and region.isdisjoint(headlines):
-        region.update(headlines[: bisect_left(headlines, min(region))][-1:])
-    return region
+    whole = home.article or home
+    region = set(range(whole.first, whole.last))
+    if region.isdisjoint(headlines):
+        headline = headlines[: bisect_left(headlines, whole.first)][-1:]
+        region.update(headline, () if home.article else _other_parts(home, lines, min(headline, default=0)))
+    return region & unmarked
+
+
+def _other_parts(home: Element, lines: list[Line], start: int) -> list[int]:
+    """If `home` may be one part of an article: the lines, from `start` on, of its like and of the blocks among them."""
+    if not home.parent or home.tag == "td" or not (home.name or home.tag == "section" or home.last - home.first == 1):
+        return []
+    around, make = home.parent.container, (home.parent, home.tag, home.name)
+    containers = {number: lines[number].block.container for number in range(max(start, around.first), around.last)}
+    alike = [number for number, part in containers.items() if (part.parent, part.tag, part.name) == make]
+    end = max(alike) if around.tag in ("body", "") else around.last
+    return alike + [number for number, part in containers.items() if part is around and number < end]
 
 
 def _is_link_list(lines: list[Line], number: int, dense: np.ndarray) -> bool:
