@@ -12,15 +12,21 @@ from typing import NamedTuple
 
 import numpy as np
 
-FEATURE_SLOTS = 2**22
+_SLOT_BITS = 22
+FEATURE_SLOTS = 2**_SLOT_BITS
 
 
 class Chains(NamedTuple):
-    """The feature slots of each token, one row per kind of feature, and whether the token starts a chain."""
+    """The features of each token as 32-bit hashes, one row per kind, and whether the token starts a chain."""
 
     features: np.ndarray
     is_first: np.ndarray
 
+    def slots(self) -> np.ndarray:
+        """A feature's weight is spread over two slots, so a stranger that collides with one gets only half of it."""
+        second = self.features * np.uint32(0x9E3779B1) >> (32 - _SLOT_BITS)
+        return np.concatenate([self.features & (FEATURE_SLOTS - 1), second])
+
 
 @dataclass
 class Crf:
@@ -37,7 +43,7 @@ class Crf:
         """At [i, j, t], the probability that token t has tag j and the token before it in the batch has tag i."""
         steps = np.repeat(np.exp(self.transitions)[:, :, None], len(chains.is_first), axis=2)
         steps[1, :, chains.is_first] = np.exp(self.transitions[0])
-        steps[:, 1] *= np.exp(self.weights[chains.features].sum(axis=0, dtype=np.float64))
+        steps[:, 1] *= np.exp(self.weights.take(chains.slots()).sum(axis=0, dtype=np.float64))
         before, after = np.ones((2, 2, steps.shape[2]))
         before[:, 1:] = _running_products(steps[:, :, :-1])[0]
         after[:, :-1] = _running_products(steps.transpose(1, 0, 2)[:, :, :0:-1]).sum(axis=0)[:, ::-1]
@@ -45,7 +51,7 @@ class Crf:
         return joint / joint.sum(axis=(0, 1))
 
 
-def fit_crf(batches: Sequence[tuple[Chains, np.ndarray]], steps: int = 120, rate: float = 1.0) -> Crf:
+def fit_crf(batches: Sequence[tuple[Chains, np.ndarray]], steps: int = 60, rate: float = 0.7) -> Crf:
     """Maximise the conditional likelihood of each batch's tags by AdaGrad, passing over all batches at least twice."""
     tokens, tagged = sum(len(tags) for _, tags in batches), sum(int(tags.sum()) for _, tags in batches)
     base_odds = np.log((tagged + 1) / (tokens - tagged + 1))
@@ -62,8 +68,8 @@ def fit_crf(batches: Sequence[tuple[Chains, np.ndarray]], steps: int = 120, rate
         transition_squares += gradient**2
         model.transitions += rate / 4 * gradient / np.sqrt(transition_squares)
 
-        slots, uses = np.unique(chains.features.ravel(), return_inverse=True)
-        gradient = np.bincount(uses, np.tile(residuals[:, 1].sum(axis=0), len(chains.features)))
+        slots, uses = np.unique(chains.slots().ravel(), return_inverse=True)
+        gradient = np.bincount(uses, np.tile(residuals[:, 1].sum(axis=0), 2 * len(chains.features)))
         weight_squares[slots] += gradient**2
         model.weights[slots] += rate * gradient / np.sqrt(weight_squares[slots])
     return model

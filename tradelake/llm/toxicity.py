@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm import arrays, minhash
-from tradelake.llm.crf import FEATURE_SLOTS, Chains, Crf, fit_crf
+from tradelake.llm.crf import Chains, Crf, fit_crf
 from tradelake.llm.documents import ids_and_texts
 from tradelake.llm.words import Words
 
@@ -26,7 +26,8 @@ THRESHOLD = 0.7
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
 _PIECE_BYTES = 2**18
-_PEAKS = 4
+# So many uses of a word tell all about a document. Further ones add no evidence.
+_TELLING_USES = 3
 
 
 @dataclass(frozen=True)
@@ -44,23 +45,7 @@ def fit_toxicity(
     Null labels are ignored, an id that is labelled both ways is toxic, and near copies count once. Without
     examples of both classes, every text gets the same score.
     """
-    sample, toxic_share = _sample(docs, labels, max_documents, max_chars)
-    batches = list(arrays.pieces(sample.to_batches(), _PIECE_BYTES))
-    tokens = [_tokens(Words(batch["text"])) for batch in batches]
-    classes = [batch["toxic"].to_numpy() for batch in batches]
-    is_cue = _cues(tokens, classes)
-    tagger = fit_crf(
-        [
-            (chains, is_cue[chains.features].any(axis=0) & (toxic[texts] == 1))
-            for (chains, texts), toxic in zip(tokens, classes)
-        ]
-    )
-    evidence = (
-        _evidence(tagger.marginals(chains), texts, len(toxic)) for (chains, texts), toxic in zip(tokens, classes)
-    )
-    evidence = np.vstack([np.empty((0, _PEAKS + 1)), *evidence])
-    evidence[:, 1:] *= is_cue.any()
-    return ToxicityModel(tagger, _calibrate(evidence, sample["toxic"].to_numpy(), toxic_share))
+    return _fit(*_sample(docs, labels, max_documents, max_chars))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -109,40 +94,66 @@ def _without_near_copies(sample: pa.Table) -> pa.Table:
     return sample.take(reduce(np.intersect1d, firsts))
 
 
+def _fit(sample: pa.Table, toxic_share: float) -> ToxicityModel:
+    batches = list(arrays.pieces(sample.to_batches(), _PIECE_BYTES))
+    tokens = [_tokens(Words(batch["text"])) for batch in batches]
+    classes = [batch["toxic"].to_numpy() for batch in batches]
+    cues = _cues(tokens, classes)
+    tagger = fit_crf(
+        [
+            (chains, np.isin(chains.features, cues).any(axis=0) & (toxic[texts] == 1))
+            for (chains, texts), toxic in zip(tokens, classes)
+        ]
+    )
+    evidence = (
+        _evidence(tagger.marginals(chains), texts, len(toxic)) for (chains, texts), toxic in zip(tokens, classes)
+    )
+    evidence = np.vstack([np.empty((0, 2)), *evidence])
+    evidence[:, 1:] *= len(cues) > 0
+    return ToxicityModel(tagger, _calibrate(evidence, sample["toxic"].to_numpy(), toxic_share))
+
+
 def _tokens(words: Words) -> tuple[Chains, np.ndarray]:
     """Each word's features, which are the word and its stems, and the number of its text."""
     hashes = np.stack([words.hashes(letters) for letters in (None, *STEM_LENGTHS)])
-    slots = (hashes + arrays.odd_constants(len(hashes))[:, None]) % np.uint64(FEATURE_SLOTS)
-    return Chains(slots.astype(np.int32), arrays.run_starts(words.text_numbers)), words.text_numbers.astype(np.int32)
+    features = (hashes + arrays.odd_constants(len(hashes))[:, None]).astype(np.uint32)
+    return Chains(features, arrays.run_starts(words.text_numbers)), words.text_numbers.astype(np.int32)
 
 
 def _cues(tokens: list[tuple[Chains, np.ndarray]], classes: list[np.ndarray]) -> np.ndarray:
-    """Whether each feature marks toxic documents: by a wide margin, and beyond the luck of so many features."""
-    counts, documents = np.zeros((2, FEATURE_SLOTS), np.int32), np.zeros(2, np.int64)
+    """The features that mark toxic documents: by a wide margin, and beyond the luck of so many features."""
+    # One number per use of a feature, with the document's class in its last bit.
+    uses = [np.empty(0, np.int64)]
     for (chains, texts), toxic in zip(tokens, classes):
-        uses = np.sort((texts.astype(np.int64) * FEATURE_SLOTS + chains.features).ravel())
-        text, slot = np.divmod(uses[arrays.run_starts(uses)], FEATURE_SLOTS)
-        np.add.at(counts, (toxic[text], slot), 1)
-        documents += np.bincount(toxic, minlength=2)
-    is_cue = np.zeros(FEATURE_SLOTS, bool)
-    tested = np.flatnonzero(counts.sum(axis=0) >= 3)
-    if documents.all() and len(tested):
-        seen, shares = counts[:, tested], documents[:, None] / documents.sum()
-        log_ratio = (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
-        clean_rate, toxic_rate = seen / documents[:, None]
-        is_cue[tested] = (toxic_rate >= 10 * clean_rate) & (log_ratio >= np.log(len(tested)))
-    return is_cue
+        pairs, counts = np.unique(texts.astype(np.int64) << 32 | chains.features, return_counts=True)
+        uses.append(np.repeat(2 * (pairs & 0xFFFFFFFF) + toxic[pairs >> 32], np.minimum(counts, _TELLING_USES)))
+    uses = np.concatenate(uses)
+    uses.sort()
+    is_toxic = uses.astype(np.uint8) & 1
+    if is_toxic.all() or not is_toxic.any():
+        return np.empty(0, np.uint32)
+    uses >>= 1
+    starts = np.flatnonzero(arrays.run_starts(uses))
+    total, toxic = np.diff(starts, append=len(uses)), np.add.reduceat(is_toxic, starts, dtype=np.int32)
+    tested = total > _TELLING_USES
+    seen = np.array([(total - toxic)[tested], toxic[tested]])
+    shares = np.array([[1 - is_toxic.mean()], [is_toxic.mean()]])
+    log_ratio = (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
+    clean_rate, toxic_rate = seen / shares
+    is_cue = (toxic_rate >= 10 * clean_rate) & (log_ratio >= np.log1p(len(log_ratio)))
+    return uses[starts[tested][is_cue]].astype(np.uint32)
 
 
 def _evidence(marginals: np.ndarray, texts: np.ndarray, count: int) -> np.ndarray:
-    """For each text, a constant and its highest marginals. Unlike their sum, these do not grow with its length."""
-    evidence = np.hstack([np.ones((count, 1)), np.zeros((count, _PEAKS))])
-    left, starts = marginals.copy(), np.flatnonzero(arrays.run_starts(texts))
-    for peak in evidence.T[1:]:
+    """For each text, a constant and the sum of its few highest marginals. The sum of all would grow with its length."""
+    left, starts, total = marginals.copy(), np.flatnonzero(arrays.run_starts(texts)), np.zeros(count)
+    for _ in range(_TELLING_USES):
+        peak = np.zeros(count)
         peak[texts[starts]] = np.maximum.reduceat(left, starts)
         highest = np.flatnonzero(left == peak[texts])
         left[highest[arrays.run_starts(texts[highest])]] = 0
-    return evidence
+        total += peak
+    return np.column_stack([np.ones(count), total])
 
 
 def _calibrate(evidence: np.ndarray, toxic: np.ndarray, toxic_share: float) -> np.ndarray:
