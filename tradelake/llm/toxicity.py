@@ -25,6 +25,7 @@ from tradelake.llm.words import Words
 THRESHOLD = 0.7
 STEM_LENGTHS = (3, 4, 5, 6, 7, 8)
 
+_FEATURE_KINDS = 1 + len(STEM_LENGTHS)
 _PIECE_BYTES = 2**18
 # So many uses of a word tell all about a document. Further ones add no evidence.
 _TELLING_USES = 3
@@ -98,7 +99,7 @@ def _fit(sample: pa.Table, toxic_share: float) -> ToxicityModel:
     batches = list(arrays.pieces(sample.to_batches(), _PIECE_BYTES))
     tokens = [_tokens(Words(batch["text"])) for batch in batches]
     classes = [batch["toxic"].to_numpy() for batch in batches]
-    cues = _cues(tokens, classes)
+    cues = np.concatenate([_cues(tokens, classes, kind) for kind in range(_FEATURE_KINDS)])
     tagger = fit_crf(
         [
             (chains, np.isin(chains.features, cues).any(axis=0) & (toxic[texts] == 1))
@@ -120,12 +121,12 @@ def _tokens(words: Words) -> tuple[Chains, np.ndarray]:
     return Chains(features, arrays.run_starts(words.text_numbers)), words.text_numbers.astype(np.int32)
 
 
-def _cues(tokens: list[tuple[Chains, np.ndarray]], classes: list[np.ndarray]) -> np.ndarray:
-    """The features that mark toxic documents: by a wide margin, and beyond the luck of so many features."""
+def _cues(tokens: list[tuple[Chains, np.ndarray]], classes: list[np.ndarray], kind: int) -> np.ndarray:
+    """The features of one kind that mark toxic documents: by a wide margin, and beyond the luck of so many features."""
     # One number per use of a feature, with the document's class in its last bit.
     uses = [np.empty(0, np.int64)]
     for (chains, texts), toxic in zip(tokens, classes):
-        pairs, counts = np.unique(texts.astype(np.int64) << 32 | chains.features, return_counts=True)
+        pairs, counts = np.unique(texts.astype(np.int64) << 32 | chains.features[kind], return_counts=True)
         uses.append(np.repeat(2 * (pairs & 0xFFFFFFFF) + toxic[pairs >> 32], np.minimum(counts, _TELLING_USES)))
     uses = np.concatenate(uses)
     uses.sort()
@@ -140,7 +141,7 @@ def _cues(tokens: list[tuple[Chains, np.ndarray]], classes: list[np.ndarray]) ->
     shares = np.array([[1 - is_toxic.mean()], [is_toxic.mean()]])
     log_ratio = (seen * np.log(np.maximum(seen, 1) / (shares * seen.sum(axis=0)))).sum(axis=0)
     clean_rate, toxic_rate = seen / shares
-    is_cue = (toxic_rate >= 10 * clean_rate) & (log_ratio >= np.log1p(len(log_ratio)))
+    is_cue = (toxic_rate >= 10 * clean_rate) & (log_ratio >= np.log1p(_FEATURE_KINDS * len(log_ratio)))
     return uses[starts[tested][is_cue]].astype(np.uint32)
 
 
