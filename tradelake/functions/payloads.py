@@ -7,6 +7,8 @@ they are checked, and a record is a map from key to variant: a missing key is SQ
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from tradelake.functions.numbers import finite
 
 RECORD = "map<string,variant>"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END_MARK = "tradelake:end-of-document"
 _TEXT_BEFORE_BARE_NAN = r'(?s)\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
@@ -25,26 +28,38 @@ def nan_to_null(body: Column) -> Column:
 
 
 def parse_documents(documents: DataFrame, body: Column | str = "body") -> DataFrame:
-    """Add `readable`, true if the whole body is one JSON object, and that object as `document`.
+    """Add `readable`, true if the whole body is one JSON object, and that object's text as `document`.
 
     A corrupt body gives a null document and never fails the job. Of a repeated key the last value
     counts, for which the session is set to allow such keys.
     """
     documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows the first value. In an array, only a body with nothing after
-    # that value leaves the end mark in second place.
-    framed = F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END_MARK}"]')))
-    is_object = F.try_variant_get("framed", "$[0]", "struct<>").isNotNull()
-    is_whole = F.try_variant_get("framed", "$[1]", "string").eqNullSafe(_END_MARK)
-    readable = is_object & is_whole
-    document = F.when(readable, F.try_variant_get("framed", "$[0]", "variant"))
-    parsed = documents.withColumn("framed", framed)
-    return parsed.withColumns({"readable": readable, "document": document}).drop("framed")
-
-
-def items_at(document: Column, path: str) -> Column:
-    """The array at `path` as records, with null for items that are not objects; null if it is no array."""
-    return F.try_variant_get(document, path, f"array<{RECORD}>")
+    # The parser checks what it skips, but ignores whatever follows the first value. In an array, only a body
+    # with nothing after that value leaves the end mark in second place.
+    framed = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}": true}}]'))
+    objects = F.from_json(framed, f"array<struct<`{_END_MARK}`: boolean>>", _STRICT)
+    readable = F.to_json(objects).eqNullSafe(f'[{{}},{{"{_END_MARK}":true}}]')
+    text = F.col(body) if isinstance(body, str) else body
+    return documents.withColumn("readable", readable).withColumn("document", F.when(F.col("readable"), text))
+
+
+def value_at(document: Column, kind: str, *keys: str) -> Column:
+    """What a JSON text holds under `keys`, as the Spark type `kind`; null if it is absent or of another type."""
+    schema = "".join(f"struct<`{key}`: " for key in keys) + kind + ">" * len(keys)
+    return reduce(getitem, keys, F.from_json(document, schema, _STRICT))
+
+
+def items_at(document: Column, *keys: str) -> Column:
+    """The array under `keys` with a variant for each item; null if it is no array.
+
+    A variant's size is limited, so a whole document is never made into one.
+    """
+    return value_at(document, "array<variant>", *keys)
+
+
+def records_among(items: Column) -> Column:
+    """The items that are objects, as records."""
+    return F.array_compact(F.transform(items, lambda item: item.try_cast(RECORD)))
 
 
 def json_type(value: Column) -> Column:

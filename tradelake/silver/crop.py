@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.functions.numbers import parse_brazilian_number
-from tradelake.functions.payloads import as_number, is_missing, items_at, record_json, value_text
+from tradelake.functions.payloads import as_number, is_missing, items_at, record_json, records_among, value_text
 from tradelake.functions.periods import crop_year
 from tradelake.functions.text import reads_as, which_of
 from tradelake.silver.lines import LINEAGE, fault
@@ -47,7 +47,8 @@ def check(documents: DataFrame) -> DataFrame:
     """The lines of workbooks. An attempt is a state's row in a chosen sheet; titles and subtotals are not."""
 
     def state_rows(choice: Column) -> Column:
-        rows = F.coalesce(items_at(F.try_element_at("sheets", choice["sheet"]), "$"), F.array())
+        named = F.filter("sheets", lambda sheet: sheet["key"] == choice["sheet"])
+        rows = F.coalesce(records_among(items_at(F.try_element_at(named, F.lit(-1))["value"])), F.array())
         of_states = F.filter(rows, lambda row: reads_as(row[STATE_KEY].cast("string"), *STATE_CODES))
         return F.transform(of_states, lambda row: F.struct(choice["crop"].alias("crop"), row.alias("record")))
 
@@ -89,11 +90,8 @@ def crops_without_sheet(lines: DataFrame) -> DataFrame:
 
 def _with_choices(documents: DataFrame) -> DataFrame:
     """Workbooks with their `sheets` and `choices`, one per crop, whose `sheet` is null without a match."""
-    sheets = sheets_of(F.col("document"))
-    # A variant sorts its keys, so the order of the sheets has to come from the text.
-    names = F.map_keys(F.from_json("body", "sheets map<string,string>")["sheets"])
-    workbooks = parse_responses(documents, "crop").withColumn("sheets", sheets)
-    named = workbooks.withColumn("names", F.when(F.col("sheets").isNotNull(), names))
+    workbooks = parse_responses(documents, "crop").withColumn("sheets", sheets_of(F.col("document")))
+    named = workbooks.withColumn("names", F.col("sheets.key"))
 
     def dated(alias: Column) -> Column:
         harvest = F.replace(alias, F.lit("{crop_year}"), crop_year("period").cast("string"))

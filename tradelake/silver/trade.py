@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradelake.execution import with_computed
 from tradelake.functions.numbers import parse_brazilian_number
-from tradelake.functions.payloads import as_number, as_string, is_missing, record_json, value_text
+from tradelake.functions.payloads import as_number, as_string, is_missing, record_json, records_among, value_text
 from tradelake.silver.lines import LINEAGE, attempts, fault, first_failing
 from tradelake.sources.responses import flow_items, parse_responses
 from tradelake.vocabulary import EXPORT, IMPORT
@@ -33,7 +33,7 @@ def records(documents: DataFrame) -> DataFrame:
 
     Items that are not objects are skipped. A page without records keeps one row, which has no `row_no`.
     """
-    flows = [F.array_compact(flow_items(F.col("document"), flow)).alias(flow) for flow in (EXPORT, IMPORT)]
+    flows = [records_among(flow_items(F.col("document"), flow)).alias(flow) for flow in (EXPORT, IMPORT)]
     pages = parse_responses(documents, "trade").select(*LINEAGE, *flows)
     index = F.col("index")
     return (

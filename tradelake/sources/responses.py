@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.functions.payloads import items_at, nan_to_null, parse_documents
+from tradelake.functions.payloads import items_at, nan_to_null, parse_documents, value_at
 from tradelake.vocabulary import EXPORT, IMPORT
 
 # The customs API has answered in both of these shapes.
-_FLOW_PATHS = ("$.{flow}.data.list", "$.{flow}.data")
+_FLOW_PATHS = (("data", "list"), ("data",))
 
 
 def parse_responses(documents: DataFrame, source: str) -> DataFrame:
@@ -19,28 +19,23 @@ def parse_responses(documents: DataFrame, source: str) -> DataFrame:
 
 def quote_items(document: Column) -> Column:
     """The items of an exchange-rate response, objects or not."""
-    return F.try_variant_get(document, "$.value", "array<variant>")
+    return items_at(document, "value")
 
 
 def flow_items(document: Column, flow: str) -> Column:
-    """One flow's records in a customs response; none if the flow is absent."""
-    return F.coalesce(*(items_at(document, path.format(flow=flow)) for path in _FLOW_PATHS), F.array())
+    """One flow's items in a customs response, objects or not; none if the flow is absent."""
+    return F.coalesce(*(items_at(document, flow, *path) for path in _FLOW_PATHS), F.array())
 
 
 def sheets_of(document: Column) -> Column:
-    """The sheets of a converted workbook by name. The map does not keep their order."""
-    return F.try_variant_get(document, "$.sheets", "map<string,variant>")
+    """The sheets of a converted workbook in their order: each one's name as `key`, and its JSON text as `value`."""
+    return F.map_entries(value_at(document, "map<string, string>", "sheets"))
 
 
 def has_items(document: Column, source: str) -> Column:
     """Whether a response holds anything at all: a quote, an item of either flow or a row of any sheet."""
-
-    def starts(value: Column, path: str) -> Column:
-        return F.try_variant_get(value, f"{path}[0]", "variant")
-
     if source == "fx":
-        return starts(document, "$.value").isNotNull()
+        return F.array_size(quote_items(document)) > 0
     if source == "trade":
-        paths = (path.format(flow=flow) for flow in (EXPORT, IMPORT) for path in _FLOW_PATHS)
-        return F.coalesce(*(starts(document, path) for path in paths)).isNotNull()
-    return F.exists(F.map_values(sheets_of(document)), lambda sheet: starts(sheet, "$").isNotNull())
+        return (F.size(flow_items(document, EXPORT)) > 0) | (F.size(flow_items(document, IMPORT)) > 0)
+    return F.exists(sheets_of(document), lambda sheet: F.array_size(items_at(sheet["value"])) > 0)
