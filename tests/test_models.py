@@ -219,3 +219,10 @@ def test_later_rows_teach_nothing(spark):
     )
     result = chapters.classify_descriptions(trade, date(2024, 1, 1)).where("NOT seen")
     assert rows(result) == [("Aço", False, "72", 0, "09"), ("SOJA, triturada", False, None, 1, "12")]
+
+
+def test_a_pegged_rate_explains_nothing_however_often_it_is_quoted(spark):
+    quotes = [dict(period=month, sell=5.1) for number, month in enumerate(MONTHS) for _ in range(19 + number % 5)]
+    moves = table(spark, "port_moves", *series("Soja", lambda month: harvest(month) + month.year % 3))
+    (fit,) = regression.season_versus_rate(moves, table(spark, "fx_quotes", *quotes)).collect()
+    assert (fit.fx_elasticity, fit.r2_fx, fit.r2_both) == (None, 0.0, fit.r2_season)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.functions.amounts import divide_by_positive, sum_to_cents
-from tradelake.gold.facts import monthly_rates
+from tradelake.gold.facts import RATE_PLACES
 from tradelake.operators.timeline import join_by_month
 from tradelake.vocabulary import PORT_EXPORT
 
@@ -17,7 +17,9 @@ def export_observations(moves: DataFrame, quotes: DataFrame, by: Sequence[str])
     """Per series and month with exports and quotes: `y`, the log of the tonnes, and `x`, the log of the rate."""
     exports = moves.where(F.col("direction") == PORT_EXPORT)
     monthly = exports.groupBy(*by, "period").agg(sum_to_cents("tonnes").alias("tonnes")).where("tonnes > 0")
-    with_rate = join_by_month(monthly, monthly_rates(quotes))
+    # One division of whole units, so that equal means are equal to the last bit and a pegged rate has no variance.
+    mean_sell = F.sum(F.rint(F.col("sell") * 10**RATE_PLACES)) / (F.count("*") * 10**RATE_PLACES)
+    with_rate = join_by_month(monthly, quotes.groupBy("period").agg(mean_sell.alias("mean_sell")))
     return with_rate.select(*by, "period", F.log("tonnes").alias("y"), F.log("mean_sell").alias("x"))
 
 
