@@ -118,3 +118,21 @@ def test_carry_forward_stops_at_the_next_row_and_at_the_end(spark):
     carried = timeline.carry_forward(series, ["key"], F.lit(APR))
     expected = [(1, JAN, JAN), (1, FEB, JAN), (1, MAR, MAR), (1, APR, MAR), (2, APR, APR)]
     assert rows(carried, "key", "period", "as_of") == expected
+
+
+def test_nulls_and_heavy_values_stay_out_of_the_shuffle_join_of_a_ranking(spark):
+    amounts = spark.range(9000).selectExpr("CASE id % 3 WHEN 0 THEN 0.0d WHEN 1 THEN double(id) END AS amount")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        ranked = with_rank(amounts, "amount", "place")
+        assert Counter(place for _, place in ranked.collect()) == Counter([*range(1, 3001), *[3001, 6001] * 3000])
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+    def joined_by_shuffle(plan):
+        children = plan.children()
+        below = [plan.plan()] if "QueryStage" in plan.nodeName() else map(children.apply, range(children.size()))
+        own = plan.metrics().apply("numOutputRows").value() if plan.nodeName() == "SortMergeJoin" else 0
+        return own + sum(map(joined_by_shuffle, below))
+
+    assert 0 < joined_by_shuffle(ranked._jdf.queryExecution().executedPlan().executedPlan()) < 3000

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.execution import stage
 from tradelake.functions.amounts import exact_sum, exact_sum_sql
 from tradelake.operators.order_statistics import with_rank
 from tradelake.vocabulary import PORT_EXPORT
@@ -94,5 +95,6 @@ def ranked_allocations(origin_fact: DataFrame) -> DataFrame:
         "est_tonnes",
         F.hash("port_id", "period", "state", "tonnes").alias("tie_breaker"),
     )
+    ranked = with_rank(stage(allocations), "est_tonnes", "est_rank")
     # Without a tie-breaker the sort would put all imports, which share one rank, into one partition.
-    return with_rank(allocations, "est_tonnes", "est_rank").orderBy("est_rank", "tie_breaker").drop("tie_breaker")
+    return ranked.orderBy("est_rank", "tie_breaker").drop("tie_breaker")

@@ -18,6 +18,9 @@ from tradelake.execution import broadcast_if_small, materialize, task_count
 
 ROWS_PER_TASK = 250_000
 
+# So many of the commonest values get their ranks by broadcast. No other value can then be a hot key.
+HEAVY_VALUES = 1_000
+
 # An approximate percentile is off by at most one part in this many of its group.
 BRACKET_ACCURACY = 2_000
 
@@ -95,8 +98,10 @@ def _hot_groups(rows: DataFrame, within: Sequence[str], rows_per_task: int) -> D
 def _rank_by_bands(rows: DataFrame, value: str, name: str, within: Sequence[str]) -> DataFrame:
     keyed = rows.withColumn("sort_value", F.coalesce(F.col(value).cast("double"), F.lit(-math.inf)))
     keys = [*within, "sort_value"]
-    ranks = value_positions(keyed, "sort_value", within).select(*keys, (F.col("above") + 1).alias(name))
-    return keyed.join(broadcast_if_small(ranks), keys).select(*rows.columns, name)
+    ranks = materialize(value_positions(keyed, "sort_value", within).withColumn(name, F.col("above") + 1))
+    heavy = F.broadcast(ranks.orderBy(F.desc("copies"), *keys).limit(HEAVY_VALUES).select(*keys, name))
+    light = keyed.join(heavy, keys, "left_anti").join(ranks.select(*keys, name), keys)
+    return keyed.join(heavy, keys).unionByName(light).select(*rows.columns, name)
 
 
 def _median_by_window(rows: DataFrame, value: str, within: Sequence[str]) -> DataFrame:
