@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.analytics.lanes import with_product_code, with_unit_values
@@ -35,8 +35,8 @@ def active_lanes(sketches: DataFrame) -> DataFrame:
         "period",
         "flow",
         "row_count",
-        F.hll_sketch_estimate("sketch").alias("month_lanes"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch").over(trailing)).alias("trailing_lanes"),
+        _estimate(F.col("sketch")).alias("month_lanes"),
+        _estimate(F.hll_union_agg("sketch").over(trailing)).alias("trailing_lanes"),
     )
 
 
@@ -57,3 +57,8 @@ def heavy_lanes(trade: DataFrame, min_share: float = 0.002, max_error: float = 0
     weighted = valued.withColumn("cents", round_scaled(F.col("fob_usd") * 100, 4))
     heavy = heavy_hitters(weighted, "flow", ["country", "product_code"], "cents", min_share, max_error)
     return heavy.selectExpr("flow", "country", "product_code", "estimate / 100 AS est_usd", "total / 100 AS flow_usd")
+
+
+def _estimate(sketch: Column) -> Column:
+    """A sketch estimates from the order of its insertions until it is merged, and then from its registers alone."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
