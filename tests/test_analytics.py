@@ -4,7 +4,7 @@ from datetime import date
 import pytest
 
 from tests.helpers import APR, FEB, IN, JAN, MAR, MAY, crosswalk, frame, rows, run_sql, silver, table
-from tradelake.analytics import audits, crops, currency, lanes, measures, ports, queries, sketches
+from tradelake.analytics import audits, crops, currency, lanes, measures, ports, queries, selections, sketches
 from tradelake.gold import facts
 from tradelake.plain_sql import plain_sql
 
@@ -248,3 +248,36 @@ def test_all_heavy_lanes_and_no_light_ones_are_reported(spark, folder):
         usd, total = truth[lane]
         assert flow_usd == pytest.approx(total, abs=0.004)
         assert usd >= 0.001 * total >= abs(estimate - usd)
+
+
+def test_lane_estimates_ignore_repeats_and_partitioning(spark):
+    trade = spark.range(30_000, numPartitions=1).selectExpr(
+        "make_date(2025, if(id < 24000, id % 3 + 7, id % 6 + 1), 1) AS period",
+        "'export' AS flow",
+        "'Chile' AS country",
+        *(f"string(id) AS {code}" for code in ("concm", "co_ncm", "ncm")),
+    )
+    versions = (trade, trade.union(trade), trade.repartition(7))
+    estimates = (sketches.active_lanes(sketches.lane_sketches(version)).drop("row_count") for version in versions)
+    once, repeated, dealt = map(rows, estimates)
+    assert once == repeated == dealt
+
+
+def test_a_selection_is_moved_back_whole_across_a_gap(spark):
+    months = {LAST_FEB: -5.0, LAST_DEC: 1.0, JAN: 2.0, MAR: 4.0}
+    trade = summary(spark, *((month, "export", dollars, 5.0) for month, dollars in months.items()))
+    changes = selections.balance_change(trade, selections.quarters_and_months(trade))
+    assert rows(changes.where("selection IN ('2024-Q3', '2025-Q1', 'M02')")) == [
+        ("2024-Q3", 0, None, None, None, None, None),
+        ("2025-Q1", 2, 6.0, 3.0, -5.0, 1.0, 2.2),
+        ("M02", 1, -5.0, 2.0, -5.0, -3.5, 0.0),
+    ]
+
+
+def test_movers_over_any_set_of_months(spark):
+    moved = [("Soja", JAN, 10.0), ("Soja", FEB, 5.0), ("Soja", MAY, 10.0), ("Milho", APR, 3.0), ("Trigo", MAY, 1.0)]
+    port = table(spark, "port_moves", *(dict(zip(("commodity", "period", "tonnes"), move)) for move in moved))
+    picked = frame(spark, "selection string, period date", ("picked", FEB), ("picked", MAY), ("picked", MAY))
+    movers = selections.volume_movers(port, picked)
+    assert rows(movers, "commodity", "mom", "mover_rank") == [("Milho", -1, None), ("Soja", 0.5, 2), ("Trigo", None, 3)]
+    assert set(rows(movers, "caption")) == {("Abr/25 → Mai/25",)}

@@ -63,10 +63,14 @@ def yearly_overview(trade: DataFrame) -> DataFrame:
     )
 
 
+def signed_dollars() -> Column:
+    """What a customs row adds to the balance."""
+    return F.when(F.col("flow") == EXPORT, F.col("fob_usd")).otherwise(-F.col("fob_usd"))
+
+
 def country_balance_trend(trade: DataFrame) -> DataFrame:
     """The dollar balance with each country, in the months that have one or had one a month or a year earlier."""
-    signed = F.when(F.col("flow") == EXPORT, F.col("fob_usd")).otherwise(-F.col("fob_usd"))
-    balances = trade.groupBy("country", "period").agg(sum_to_cents(signed).alias("balance"))
+    balances = trade.groupBy("country", "period").agg(sum_to_cents(signed_dollars()).alias("balance"))
     lagged = lagged_sums(balances, ["country"], "balance", {"balance_usd": 0, "month_ago": 1, "year_ago": 12})
     return lagged.where(F.col("period") <= last_month_of(trade)).select(
         "country",
@@ -133,13 +137,18 @@ def volume_change(port: DataFrame, by: Sequence[str] = ("port_id", "commodity"))
     return lagged.where(F.col("period") <= last_month_of(port)).withColumn("mom", change)
 
 
+def mover_rank(*within: str) -> Column:
+    """The dense rank by the size of `mom`, largest first. A change that is undefined counts as none."""
+    magnitude = F.coalesce(round_scaled(F.abs("mom"), 9), F.lit(0.0))
+    return F.dense_rank().over(Window.partitionBy(*within).orderBy(magnitude.desc()))
+
+
 def top_movers(port: DataFrame, within: Sequence[str] = ("port_id",), n: int = TOP_N) -> DataFrame:
     """Each month's commodities with the largest relative change, up or down.
 
     Vanished commodities take a rank and are then hidden, so the ranks shown can have holes.
     """
-    magnitude = F.coalesce(round_scaled(F.abs("mom"), 9), F.lit(0.0))
-    rank = F.dense_rank().over(Window.partitionBy(*within, "period").orderBy(magnitude.desc()))
+    rank = mover_rank(*within, "period")
     return (
         volume_change(port, (*within, "commodity"))
         .select(*within, "period", "commodity", rank.alias("mover_rank"), "tonnes", "prior_tonnes", "mom")

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tradelake.analytics import audits, crops, currency, lanes, measures, ports, sketches
+from tradelake.analytics import audits, crops, currency, lanes, measures, ports, selections, sketches
+from tradelake.execution import materialize
 from tradelake.gold import facts, views
 from tradelake.gold.queries import origin_fact_of
 from tradelake.sources.inputs import Inputs
@@ -52,6 +53,18 @@ def top_volume_movers(spark: SparkSession, folder: str) -> DataFrame:
     return measures.top_movers(facts.port_fact(Inputs(spark, folder).history()))
 
 
+def selection_balance_change(spark: SparkSession, folder: str) -> DataFrame:
+    """The trade balance of every quarter and month of the year, against the same months moved back."""
+    trade = facts.trade_fact(Inputs(spark, folder).history())
+    return selections.balance_change(trade, materialize(selections.quarters_and_months(trade)))
+
+
+def selection_volume_movers(spark: SparkSession, folder: str) -> DataFrame:
+    """Each port's commodities, ranked by their change in tonnes over every quarter and month of the year."""
+    port = facts.port_fact(Inputs(spark, folder).history())
+    return selections.volume_movers(port, materialize(selections.quarters_and_months(port)))
+
+
 def state_export_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each state's share of a commodity's estimated exports per year."""
     return measures.state_shares(views.ORIGIN_EXPORTS.over(origin_fact_of(Inputs(spark, folder))))
