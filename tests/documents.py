@@ -3,6 +3,7 @@
 import io
 import zipfile
 import zlib
+from string import ascii_uppercase
 from xml.sax.saxutils import escape, quoteattr
 
 from tests.helpers import HEADER, TITLE
@@ -52,7 +53,7 @@ def workbook(sheets):
                 markup = f't="s"><v>{len(shared) - 1}</v>'
             else:
                 markup = value.decode() if isinstance(value, bytes) else f"><v>{value}</v>"
-            by_row.setdefault(address.lstrip("ABCDEFGHI"), []).append(f'<c r="{address}" {markup}</c>')
+            by_row.setdefault(address.lstrip(ascii_uppercase), []).append(f'<c r="{address}" {markup}</c>')
         target = f"worksheets/sheet{len(sheets) - position}.xml"
         body = "".join(f'<row r="{row}">{"".join(row_cells)}</row>' for row, row_cells in by_row.items())
         parts[target] = f'<worksheet xmlns="urn:sheets"><sheetData>{body}</sheetData></worksheet>'

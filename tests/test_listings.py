@@ -91,3 +91,10 @@ def test_report_links_in_awkward_markup(spark):
 def test_workbook_links(spark, html, expected):
     page = table(spark, "listing_pages", dict(page_id=1, html=html.replace("@", WORKBOOK_STEM)))
     assert rows(workbook_links(page)) == [(1, period, url.replace("@", WORKBOOK_STEM)) for period, url in expected]
+
+
+def test_html5_references_are_decoded(spark):
+    address = "&sol;" + REPORT_MARKER.replace("?", "&quest;").replace("=", "&equals;") + "1&copy=2&amp;region"
+    page = table(spark, "listing_pages", dict(page_id=1, html=f'<h2>2025</h2><a href="{address}">jan&nbsp</a>'))
+    expected = f"https://site.example/{REPORT_MARKER}1&copy=2&region"
+    assert rows(report_links(page), "period", "report_url") == [(JAN, expected)]

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import html
 import re
+from html.entities import html5
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +35,7 @@ _LANDMARK = rf"(?is)(?=({_ANCHOR}|{_MAYBE_YEAR})?)(?:{_MARKUP}|{_TEXT})"
 
 _OTHER_ATTRIBUTE = rf"[\s/]*+(?!href\s*=)[^\s=>]++(?:\s*=\s*{_VALUE})?"
 _HREF = rf"(?is)\A<a(?:{_OTHER_ATTRIBUTE})*+\s*href\s*=\s*({_VALUE})"
+_REFERENCE = re.compile(r"&#?[A-Za-z0-9]{1,32}[;=]?")
 
 
 def report_links(pages: DataFrame, marker: str = REPORT_MARKER) -> DataFrame:
@@ -49,7 +53,7 @@ def report_links(pages: DataFrame, marker: str = REPORT_MARKER) -> DataFrame:
         "url",
         "position",
         markup.startswith("<").alias("is_anchor"),
-        _unescape(F.regexp_replace(quoted_href, r"""(?s)\A(["'])(.*)\1\z""", "$2")).alias("href"),
+        _unescape(F.regexp_replace(quoted_href, r"""(?s)\A(["'])(.*)\1\z""", "$2"), in_attribute=True).alias("href"),
         _unescape(F.regexp_replace(markup, f"(?is){_MARKUP}", "")).alias("text"),
     )
     year = F.when(~F.col("is_anchor") & F.col("text").rlike(r"\A20[0-9]{2}\z"), F.col("text"))
@@ -84,11 +88,15 @@ def _first_per_month(links: DataFrame, link: Column, name: str) -> DataFrame:
     return links.where(F.col("period").isNotNull()).groupBy("page_id", "period").agg(first.alias(name))
 
 
-def _unescape(text: Column) -> Column:
-    """Decode HTML entities with Commons Text, which ships with Spark and knows all but '&apos;'."""
-    decoded = F.try_reflect(
-        F.lit("org.apache.commons.text.StringEscapeUtils"),
-        F.lit("unescapeHtml4"),
-        F.replace(text, F.lit("&apos;"), F.lit("'")),
-    )
-    return F.coalesce(F.when(text.contains("&"), decoded), text)
+def _unescape(text: Column, *, in_attribute: bool = False) -> Column:
+    """Decode character references by the HTML5 rules. Only a text that has any is sent to Python."""
+
+    def replacement(reference: re.Match) -> str:
+        # In an address, '&copy=1' and '&region' are parameters, although they start like old entities.
+        whole = not in_attribute or reference[0].startswith("&#") or reference[0][1:] in html5
+        return html.unescape(reference[0]) if whole else reference[0]
+
+    def decode(texts: pa.Array) -> pa.Array:
+        return pa.array([each and _REFERENCE.sub(replacement, each) for each in texts.to_pylist()], pa.string())
+
+    return F.coalesce(F.arrow_udf(decode, "string")(F.when(text.contains("&"), text)), text)

@@ -19,6 +19,8 @@ _SLACK = 0.01
 
 _NUMBER = rb"(?<![\d.+-])([+-]?[\d.]+)\s+"
 _DRAWING = re.compile(_NUMBER * 2 + rb"Td\s*\(((?:\\.|[^\\])*?)\)\s*Tj|" + _NUMBER * 4 + rb"re\b", re.DOTALL)
+# Operators that show or move text, or draw a form, in ways that this reader does not follow.
+_UNHANDLED = re.compile(rb"""T[jJmD*]|\b(?:cm|Do)\b|['"]""")
 _ESCAPE = re.compile(rb"\\(?:([0-7]{1,3})|(\r\n|.))", re.DOTALL)
 _ESCAPED = {b"n": b"\n", b"r": b"\r", b"t": b"\t", b"b": b"\b", b"f": b"\f", b"\n": b"", b"\r": b"", b"\r\n": b""}
 
@@ -98,12 +100,20 @@ def _unescape(match: re.Match) -> bytes:
 
 def _read_page(stream: bytes) -> dict:
     lines, cells = [], set()
-    for x, y, text, *rectangle in _DRAWING.findall(stream):
+
+    def take(drawing: re.Match) -> bytes:
+        x, y, text, *rectangle = drawing.groups()
         if x:
             lines.append(_Line(float(y), float(x), _ESCAPE.sub(_unescape, text).decode("cp1252", "replace")))
         else:
             x, y, width, height = map(float, rectangle)
             cells.add(_Cell(*sorted((x, round(x + width, 4))), *sorted((y, round(y + height, 4)))))
+        return b" "
+
+    rest = _DRAWING.sub(take, stream)
+    # Within one text object, a second position would be relative to the first.
+    if _UNHANDLED.search(rest) or rest.count(b"BT") < len(lines):
+        raise ValueError("PDF text of another make-up")
     lines.sort(key=lambda line: (-line.y, line.x))
     upward = lines[::-1]
 

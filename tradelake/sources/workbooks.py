@@ -51,25 +51,32 @@ def store_converted_workbooks(files: DataFrame, lake: Lake) -> DataFrame:
     return cells
 
 
+def survey_files(files: DataFrame) -> DataFrame:
+    """The workbooks named like '..._2025_mai.xlsx', with their `period`."""
+    dated = files.withColumn("period", period_from_file_name(F.substring_index("path", "/", -1)))
+    return dated.where(F.col("path").endswith(".xlsx") & F.col("period").isNotNull())
+
+
 def as_landed_surveys(converted: DataFrame) -> DataFrame:
     """Converted workbooks as the table `crop_docs`. The month is the one in the file name."""
-    return converted.select(
+    return survey_files(converted).select(
         edition_id().alias("doc_id"),
-        period_from_file_name(F.substring_index("path", "/", -1)).alias("period"),
+        "period",
         F.col("modified_at").alias("fetched_at"),
         F.col("path").alias("file_name"),
         "body",
-    ).where(F.col("period").isNotNull())
+    )
 
 
 def _convert(content: bytes) -> tuple[list[tuple], str | None]:
     cells, sheets = [], {}
     for sheet_no, (sheet, rows) in enumerate(xlsx.read_sheets(content), start=1):
-        width = max((max(row) + 1 for row in rows.values()), default=0)
+        # Only columns that hold something become keys, so a stray cell far to the right adds just one.
+        used = sorted({col_no for row in rows.values() for col_no in row})
         header = rows.pop(0, {})
-        names = [_column_name(header.get(col_no), col_no) for col_no in range(width)]
-        keys = _distinct(names)
-        sheets[sheet] = [{key: row.get(col_no) for col_no, key in enumerate(keys)} for _, row in sorted(rows.items())]
+        names = {col_no: _column_name(header.get(col_no), col_no) for col_no in used}
+        keys = dict(zip(used, _distinct(list(names.values()))))
+        sheets[sheet] = [{key: row.get(col_no) for col_no, key in keys.items()} for _, row in sorted(rows.items())]
         for row_no, row in rows.items():
             for col_no, value in row.items():
                 typed = (value, None) if isinstance(value, str) else (None, value)

@@ -14,6 +14,9 @@ from xml.etree.ElementTree import Element
 # Values by row and then column, both counted from 0. Cells without a value are left out.
 Cells = dict[int, dict[int, str | float]]
 
+# The size of a sheet in the XLSX format.
+_MAX_ROWS, _MAX_COLUMNS = 1_048_576, 16_384
+
 _DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, LookupError, EOFError, RuntimeError, OSError)
 
 
@@ -52,6 +55,8 @@ def _cells(sheet: Element, shared: list[str]) -> Cells:
         col_no = -1
         for cell in row.iterfind("{*}c"):
             col_no = _column_index(cell.get("r")) if "r" in cell.attrib else col_no + 1
+            if not (0 <= row_no < _MAX_ROWS and 0 <= col_no < _MAX_COLUMNS):
+                raise ValueError("a cell lies outside the sheet")
             value = _value(cell, shared)
             if value != "":
                 cells.setdefault(row_no, {})[col_no] = value
