@@ -107,8 +107,9 @@ def values(result, column):
 
 
 def data_files(path):
-    """The Parquet files under a folder, with when each was written."""
-    return {file: file.stat().st_mtime_ns for file in Path(path).rglob("*.parquet")}
+    """The Parquet files that readers see under a folder, with when each was written."""
+    files = (file for file in Path(path).rglob("*.parquet") if file.is_file() and "_journal" not in file.parts)
+    return {file: file.stat().st_mtime_ns for file in files}
 
 
 def run_sql(folder, statement):

@@ -146,3 +146,21 @@ def test_history_starts_with_the_last_source_but_not_before_the_floor(spark):
         ("a", old, recent, False), ("b", recent, recent, True), ("c", None, recent, False)
     ]
     assert start(a=old, b=JAN) == [("a", old, floor, False), ("b", None, floor, False)]
+
+
+@pytest.mark.parametrize("next_write", ["the same upsert", "another month"])
+def test_an_upsert_that_dies_while_it_commits_loses_no_kept_row(spark, stored, monkeypatch, next_write):
+    def die_with_the_month_emptied(table, *_):
+        spark.range(0).write.mode("overwrite").parquet(f"{table.path}/period={JAN}")
+        raise ConnectionError
+
+    change = frame(spark, SCHEMA, (JAN, 1, 9.0))
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(type(stored), "_replace", die_with_the_month_emptied)
+        stored.upsert(change, ["period", "key"])
+    assert rows(stored.read([JAN])) == []
+    if next_write == "the same upsert":
+        stored.upsert(change, ["period", "key"])
+    else:
+        stored.replace_partitions(frame(spark, SCHEMA, (FEB, 3, 3.0)))
+    assert rows(stored.read()) == [(JAN, 1, 9.0), (JAN, 2, 2.0), (FEB, 3, 3.0)]

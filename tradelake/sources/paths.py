@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
@@ -13,6 +14,26 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def is_file(spark: SparkSession, name: str) -> bool:
+    file_system, path = _resolve(spark, name)
+    return file_system.isFile(path)
+
+
+def read_note(spark: SparkSession, name: str) -> str:
+    """The text of a small file; empty if there is none."""
+    file_system, path = _resolve(spark, name)
+    if not file_system.exists(path):
+        return ""
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_note(spark: SparkSession, name: str, text: str) -> None:
+    file_system, path = _resolve(spark, name)
+    with closing(file_system.create(path, True)) as stream:
+        stream.write(text.encode())
+
+
 def qualified(spark: SparkSession, folder: str) -> str:
     """A path in full, with its scheme, so that it means the same from anywhere."""
     file_system, path = _resolve(spark, folder)

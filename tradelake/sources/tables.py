@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelake.execution import broadcast_if_small, materialize
-from tradelake.sources.paths import folder_exists
+from tradelake.sources.paths import folder_exists, read_note, write_note
+
+# Where a table keeps the rows of its latest rewrite, and the note that names their partitions until they are in place.
+# Readers pass over a folder that starts with an underscore.
+_JOURNAL_ROWS, _JOURNAL_NOTE = "_journal/rows", "_journal/pending"
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without touching stored ones."""
+        self.recover()
         # All jobs share attempt 0 by default, so a commit would also publish what a killed job left there.
         own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
         self._writer(rows).mode("append").options(**own_attempt).save(self.path)
@@ -55,30 +60,54 @@ class Table:
         `rows` is also taken to be the whole truth about the partitions in `covering`, which are emptied
         if it has nothing for them. Rows that are already `clustered` by partition are not shuffled again.
         """
-        vacated = self._vacated(rows, covering)
-        self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        for value in vacated:
-            (column,) = self.partition_by
-            self._no_rows().drop(column).write.mode("overwrite").parquet(f"{self.path}/{column}={value}")
+        self.recover()
+        self._replace(rows, covering, clustered)
 
-    def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
+    def upsert(self, rows: DataFrame, keys: Sequence[str], held_in: Collection[date | int] | None = None) -> None:
         """Put `rows` in place of all stored rows with the same non-null `keys`.
 
-        Only the partitions that gain or lose a row are rewritten. Their old files stay until the new
-        ones are complete, so a retried task still finds its input.
+        Only the partitions that gain or lose a row are rewritten. A caller who knows which partitions those
+        stored rows are `held_in` saves the search for them.
         """
         if set(keys) == set(self.partition_by) or not self.exists():
             self.replace_partitions(rows)
             return
+        self.recover()
         (column,) = self.partition_by
         stored, incoming = self.read(), materialize(self._conform(rows))
         arriving = broadcast_if_small(incoming.select(*keys).distinct())
-        gaining = _values(incoming, column)
-        losing = set() if column in keys else _values(stored.join(arriving, list(keys), "left_semi"), column)
-        kept = stored.where(F.col(column).isin(gaining | losing)).join(arriving, list(keys), "left_anti")
-        self.replace_partitions(kept.unionByName(incoming), covering=losing - gaining)
+        if held_in is None:
+            held_in = () if column in keys else _values(stored.join(arriving, list(keys), "left_semi"), column)
+        touched = _values(incoming, column).union(held_in)
+        kept = stored.where(F.col(column).isin(touched)).join(arriving, list(keys), "left_anti")
+        self.rewrite(kept.unionByName(incoming), touched)
+
+    def rewrite(self, rows: DataFrame, partitions: Collection[date | int]) -> None:
+        """Make `rows`, which may come from this very table, the whole content of `partitions`.
+
+        Those partitions may hold the only copy of the rows, so they go to a journal first. If the job dies
+        while it replaces them, the next write or `recover` finishes the work from there.
+        """
+        if partitions:
+            self._conform(rows).write.mode("overwrite").parquet(f"{self.path}/{_JOURNAL_ROWS}")
+            write_note(self.spark, f"{self.path}/{_JOURNAL_NOTE}", " ".join(map(str, partitions)) + "\n")
+            self.recover()
+
+    def recover(self) -> None:
+        """Put the rows of an unfinished rewrite in place. Call it before reading rows in order to write them back."""
+        note = read_note(self.spark, f"{self.path}/{_JOURNAL_NOTE}")
+        if note.endswith("\n"):
+            self._replace(self.spark.read.schema(self.schema).parquet(f"{self.path}/{_JOURNAL_ROWS}"), note.split())
+            write_note(self.spark, f"{self.path}/{_JOURNAL_NOTE}", "")
+
+    def _replace(self, rows: DataFrame, covering: Collection[date | int | str], clustered: bool = False) -> None:
+        vacated = self._vacated(rows, covering)
+        self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
+        for value in vacated:
+            (column,) = self.partition_by
+            self._no_rows().drop(column).write.mode("overwrite").parquet(f"{self.path}/{column}={value}")
 
-    def _vacated(self, rows: DataFrame, covering: Collection[date | int]) -> set[date | int]:
+    def _vacated(self, rows: DataFrame, covering: Collection[date | int | str]) -> set[date | int]:
         if not covering or not self.exists():
             return set()
         (column,) = self.partition_by
