@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -35,18 +35,20 @@ PROGRESS_SCHEMA = (
 
 @dataclass(frozen=True)
 class Backfill:
-    """The months from `start`, but not before `floor`, to `end`. A reversed range has none.
+    """The months from `start`, but not before `floor`, to `end`. A reversed range has none, and an open
+    end reaches as far as the documents do.
 
     They are processed `months_per_step` at a time, each step as one plan. A source or month that fails
     its checks is reported and never stops the others. Progress is kept in the lake under `name`, which
-    defaults to the range: the same arguments resume a backfill, and a new name starts it over.
+    defaults to the range as given: the same arguments resume a backfill, also after more months have
+    landed, and a new name starts it over.
     """
 
     landed: Landed
     crosswalk: DataFrame
     lake: Lake
-    start: date
-    end: date
+    start: date | None = None
+    end: date | None = None
     floor: date = HISTORY_FLOOR
     months_per_step: int = 24
     limits: Limits = Limits()
@@ -59,16 +61,20 @@ class Backfill:
     @property
     def run_id(self) -> str:
         """All attempts share it, so a month that is done again does not quarantine its rejects twice."""
-        return self.name or f"backfill {self.start:%Y-%m} to {self.end:%Y-%m}"
+        start, end = (f"{month:%Y-%m}" if month else "open" for month in (self.start, self.end))
+        return self.name or f"backfill {start} to {end}"
 
     def run(self) -> DataFrame:
         """Finish the months that are still open, and return the report on all of them."""
         pending = self.pending()
         if pending:
-            attempt = self.begin_attempt()
+            attempt, landed = self.begin_attempt(), self.landed.in_months(pending)
+            # Several steps share one scan of the grid. A single step makes that scan itself.
+            several = len(pending) > self.months_per_step
+            job = replace(self, landed=landed.with_grid_by_month() if several else landed.without_other_grids())
             for first in range(0, len(pending), self.months_per_step):
                 months = pending[first : first + self.months_per_step]
-                self.finish(months, self.publish_sources(months), attempt)
+                job.finish(months, job.publish_sources(months), attempt)
         return self.report()
 
     def report(self) -> DataFrame:
@@ -77,7 +83,9 @@ class Backfill:
 
     def pending(self) -> list[date]:
         finished = {period for (period,) in self.report().select("period").collect()}
-        return [month for month in month_range(max(self.start, self.floor), self.end) if month not in finished]
+        first, last = (self.start, self.end) if self.start and self.end else landed_range(self.landed)
+        months = month_range(max(self.start or first, self.floor), self.end or last)
+        return [month for month in months if month not in finished]
 
     def begin_attempt(self) -> int:
         """Record one more attempt and return its number, counted from 1."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tradelake.execution import concurrently
 from tradelake.silver.breakers import Judgement
@@ -17,9 +18,11 @@ def publish(judgement: Judgement, lake: Lake, run: Run) -> None:
     """Write the batches in force to silver, all rejects to quarantine, and the verdicts and warnings to the logs.
 
     A published batch replaces its month, or for ports its port's month, and nothing else. A blocked one
-    leaves only its rejects and its verdict behind.
+    leaves only its rejects and its verdict behind, and so does one that is older than the stored edition.
     """
     feed = judgement.feed
+    if lake.silver(feed.name).exists():
+        judgement = judgement.after(_stored_batches(feed, lake))
     concurrently(
         lake.spark,
         [
@@ -38,3 +41,11 @@ def keep_evidence(lines: DataFrame, feed: Feed, lake: Lake, run: Run) -> None:
     """Quarantine the rejects among `lines` and log the source's warnings."""
     warnings = [partial(lake.report, name, find(lines), run) for name, find in feed.warnings.items()]
     concurrently(lake.spark, [partial(quarantine, lines, feed.name, lake, run), *warnings])
+
+
+def _stored_batches(feed: Feed, lake: Lake) -> DataFrame:
+    """The batch that was last published in each slot, according to the log of verdicts."""
+    columns = "period date, port_id bigint, fetched_at timestamp_ntz, batch_id bigint, published boolean"
+    published = lake.read_report(f"verdicts/source={feed.name}", columns).where("published")
+    last = F.max(F.struct("processed_at", "fetched_at", "batch_id"))
+    return published.groupBy(*feed.slot).agg(last.alias("last")).select(*feed.slot, "last.fetched_at", "last.batch_id")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,6 @@ class Limits:
 
 def batches_of(lines: DataFrame, feed: Feed, limits: Limits = Limits()) -> DataFrame:
     """One row per batch, even an empty one, with its counts, its coverage if it has any, and its `verdict`."""
-    attempts, rejects = F.col("attempts"), F.col("rejects")
     measures = {
         "batch_id": F.min("doc_id"),
         "readable": F.bool_and("readable").eqNullSafe(True),
@@ -37,14 +36,33 @@ def batches_of(lines: DataFrame, feed: Feed, limits: Limits = Limits()) -> DataF
         "rejects": F.count("fault.field"),
         **(feed.coverage(limits.max_gap_pct) if feed.coverage else {}),
     }
+    return _judged(lines, measures, feed, limits)
+
+
+def joined_batches(parts: DataFrame, feed: Feed, limits: Limits = Limits()) -> DataFrame:
+    """`batches_of` all lines, from `batches_of` each delivery of whole documents, without reading the lines again."""
+    measures = {
+        "batch_id": F.min("batch_id"),
+        "readable": F.bool_and("readable"),
+        "attempts": F.sum("attempts"),
+        "rejects": F.sum("rejects"),
+        # A batch with a printed total is a single document, so it has only one part.
+        **{name: F.max(name) for name in (feed.coverage(limits.max_gap_pct) if feed.coverage else ())},
+    }
+    return _judged(parts, measures, feed, limits)
+
+
+def _judged(rows: DataFrame, measures: dict[str, Column], feed: Feed, limits: Limits) -> DataFrame:
+    attempts, rejects = F.col("attempts"), F.col("rejects")
     verdict = (
         F.when(~F.col("readable"), "unreadable")
         .when(limits.too_many(rejects, attempts), "too_many_rejects")
         .when(~F.col("covered") if feed.coverage else F.lit(False), "not_covered")
         .when(attempts == rejects, "empty")
+        .when(F.col("port_id").isNull() if "port_id" in feed.slot else F.lit(False), "unknown_port")
         .otherwise(PASSED)
     )
-    batches = lines.groupBy(*dict.fromkeys((*feed.slot, "fetched_at", *feed.batch)))
+    batches = rows.groupBy(*dict.fromkeys((*feed.slot, "fetched_at", *feed.batch)))
     return batches.agg(*(column.alias(name) for name, column in measures.items())).withColumn("verdict", verdict)
 
 
@@ -56,16 +74,34 @@ def newest_of(value: Column | str, where: Column | None = None) -> Column:
 
 @dataclass(frozen=True)
 class Judgement:
-    """The `lines` of one source, with the verdicts on the `batches` that they form."""
+    """The `lines` of one source, with the verdicts on the `batches` that they form.
+
+    `outdated` has the `batch_id` of those that are older than what the lake already holds.
+    """
 
     feed: Feed
     lines: DataFrame
     batches: DataFrame
+    outdated: DataFrame | None = None
+
+    def after(self, stored: DataFrame) -> Judgement:
+        """The same verdicts in a lake that holds the `stored` batch of each slot, by `fetched_at` and `batch_id`.
+
+        No older batch replaces a stored one, unless that is among those judged again here and now fails.
+        """
+        slot = list(self.feed.slot)
+        # All pages fetched at one instant are one batch, whatever their ids.
+        edition = F.struct("fetched_at", "batch_id") if "doc_id" in self.feed.batch else F.struct("fetched_at")
+        held, judged = (rows.select(*slot, edition.alias("held")) for rows in (stored, self.batches))
+        older = self.batches.join(held.join(judged, [*slot, "held"], "left_anti"), slot).where(edition < F.col("held"))
+        return replace(self, outdated=materialize(older.select("batch_id")))
 
     def in_force(self) -> DataFrame:
         """The newest batch that passed in each slot: its `batch_id`, `fetched_at` and number of `valid_rows`."""
         batch = F.struct("batch_id", "fetched_at", (F.col("attempts") - F.col("rejects")).alias("valid_rows"))
         passed = self.batches.where(F.col("verdict") == PASSED)
+        if self.outdated is not None:
+            passed = passed.join(self.outdated, "batch_id", "left_anti")
         return passed.groupBy(*self.feed.slot).agg(newest_of(batch).alias("batch")).select(*self.feed.slot, "batch.*")
 
     def verdicts(self) -> DataFrame:
@@ -89,8 +125,5 @@ def judge(lines: DataFrame, feed: Feed, limits: Limits = Limits()) -> Judgement:
 
 
 def validate(landed: Landed, feed: Feed, limits: Limits = Limits()) -> Judgement:
-    """Check and judge one source's documents. They are parsed once, however often the result is used.
-
-    Give all editions of a month together, so that the newest passing one can be told.
-    """
+    """Check and judge one source's documents. They are parsed once, however often the result is used."""
     return judge(stage(feed.check(landed)), feed, limits)

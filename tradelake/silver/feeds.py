@@ -32,7 +32,7 @@ class Feed:
 
 PORT = Feed(
     "port",
-    lambda landed: port.check(landed.documents["port"], landed.port_grid),
+    lambda landed: port.check(landed.documents["port"], landed.port_grid.drop("period")),
     slot=("period", "port_id"),
     coverage=port.coverage,
 )

@@ -7,9 +7,9 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.execution import concurrently, spread, stage, with_computed
+from tradelake.execution import concurrently, spread, stage
 from tradelake.operators.timeline import join_by_month
-from tradelake.sources.inputs import Landed
+from tradelake.sources.inputs import Landed, dated_grid
 from tradelake.sources.lake import Lake
 from tradelake.sources.responses import has_items, parse_responses
 
@@ -27,21 +27,23 @@ def land_responses(documents: DataFrame, source: str, lake: Lake) -> None:
 
     A document is usable if it is JSON with at least one record; the records are not validated. An
     empty or corrupt response replaces nothing, and neither does a fetch older than the stored one.
+    The corrupt pages of a customs fetch are noted, so that what is left of it cannot pass for the whole.
     """
     table = lake.bronze(source)
     parsed = parse_responses(spread(documents, "doc_id") if source == "trade" else documents, source)
-    inspected = with_computed(parsed, {"usable": has_items(F.col("document"), source)})
-    candidates = stage(inspected.where("usable").select(documents.columns))
+    columns = table.read().columns
+    inspected = stage(parsed.select(*columns, "readable", has_items(F.col("document"), source).alias("usable")))
+    if source == "trade":
+        lake.corrupt_pages().upsert(inspected.where("NOT readable"), ("period", "doc_id"))
+    candidates = inspected.where("usable").select(columns)
     newest = candidates.unionByName(table.read()).groupBy("period").agg(F.max(_edition(source)).alias("newest"))
     table.replace_partitions(join_by_month(candidates, newest).where(_edition(source) == F.col("newest")))
 
 
 def land_reports(reports: DataFrame, grid: DataFrame, lake: Lake) -> None:
     """Land decoded port reports with their tables. Editions accumulate; the same one replaces itself."""
-    keys = ("period", "doc_id")
-    dated_grid = grid.join(reports.select(*keys), "doc_id")
-    writes = [partial(lake.bronze("port").upsert, reports, keys), partial(lake.bronze_grid().upsert, dated_grid, keys)]
-    concurrently(lake.spark, writes)
+    tables = ((lake.bronze("port"), reports), (lake.bronze_grid(), dated_grid(reports, grid)))
+    concurrently(lake.spark, [partial(table.upsert, rows, ("period", "doc_id")) for table, rows in tables])
 
 
 def _edition(source: str) -> Column:

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tradelake import schemas
-from tradelake.execution import spread
+from tradelake.execution import scratch_folder, spread
+from tradelake.sources.paths import is_file
+from tradelake.sources.tables import Table
 
 # The input table that holds each source's documents.
 DOCUMENT_TABLES = {"port": "port_reports", "fx": "fx_docs", "trade": "trade_docs", "crop": "crop_docs"}
@@ -36,10 +39,17 @@ class Silver:
     def by_source(self) -> dict[str, DataFrame]:
         return {"port": self.port, "fx": self.fx, "trade": self.trade, "crop": self.crop}
 
+    def in_months(self, months: Collection[date]) -> Silver:
+        wanted = F.col("period").isin(list(months))
+        return replace(self, **{source: rows.where(wanted) for source, rows in self.by_source().items()})
+
 
 @dataclass(frozen=True)
 class Landed:
-    """Raw documents by source, and the ruled tables of the port reports among them."""
+    """Raw documents by source, and the ruled tables of the port reports among them.
+
+    A grid that has a `period` of its own is pruned along with the documents.
+    """
 
     documents: dict[str, DataFrame]
     port_grid: DataFrame | None = None
@@ -47,7 +57,17 @@ class Landed:
     def in_months(self, months: Collection[date]) -> Landed:
         """The documents of these months, whenever they were fetched."""
         wanted = F.col("period").isin(list(months))
-        return Landed({source: rows.where(wanted) for source, rows in self.documents.items()}, self.port_grid)
+        grid = self.port_grid.where(wanted) if self._grid_is_dated() else self.port_grid
+        return Landed({source: rows.where(wanted) for source, rows in self.documents.items()}, grid)
+
+    def with_grid_by_month(self) -> Landed:
+        """The same documents with only their own grid rows, stored by month. It takes one scan of an undated grid."""
+        if self._grid_is_dated():
+            return self
+        spark = self.port_grid.sparkSession
+        table = Table(spark, scratch_folder(spark, "grid"), f"{schemas.PORT_GRID}, period date")
+        table.append(dated_grid(self.documents["port"], self.port_grid))
+        return Landed(self.documents, table.read())
 
     def without_other_grids(self) -> Landed:
         """The same documents, with the grid cut down to theirs. That pays when they are a small part of all."""
@@ -57,6 +77,9 @@ class Landed:
         """`source`, `period` and `fetched_at` of every document, without reading any content."""
         return stack({source: rows.select("period", "fetched_at") for source, rows in self.documents.items()})
 
+    def _grid_is_dated(self) -> bool:
+        return self.port_grid is not None and "period" in self.port_grid.columns
+
 
 @dataclass(frozen=True)
 class Inputs:
@@ -73,9 +96,12 @@ class Inputs:
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that are added to it."""
-        # A stream wants a folder or a pattern. As a pattern, the table may also be a single file.
-        pattern = self.path(name).removesuffix("parquet") + "{parquet}"
-        return self.spark.readStream.schema(schemas.INPUTS[name]).parquet(pattern)
+        declared, path = StructType.fromDDL(schemas.INPUTS[name]), self.path(name)
+        # A stream wants a folder or a pattern, so a single file is given as a pattern.
+        source = path.removesuffix("parquet") + "{parquet}" if is_file(self.spark, path) else path
+        # A table that is stored by month yields its `period` last, also if it is still empty when the stream starts.
+        stored = StructType(sorted(declared, key=lambda column: column.name == "period"))
+        return self.spark.readStream.schema(stored).parquet(source).select(declared.names)
 
     def spread_table(self, name: str) -> DataFrame:
         """A table of documents that are costly to parse, spread over all cores by their first column, the id."""
@@ -92,7 +118,12 @@ class Inputs:
 
 def grid_of(reports: DataFrame, grid: DataFrame) -> DataFrame:
     """The table rows of these reports. While the reports are few, the grid is filtered as it is scanned."""
-    return grid.join(reports.select("doc_id"), "doc_id", "left_semi")
+    return grid.drop("period").join(reports.select("doc_id"), "doc_id", "left_semi")
+
+
+def dated_grid(reports: DataFrame, grid: DataFrame) -> DataFrame:
+    """The table rows of these reports, each with its report's `period`."""
+    return grid.drop("period").join(reports.select("doc_id", "period"), "doc_id")
 
 
 def stack(frames: dict[str, DataFrame], tag: str = "source") -> DataFrame:

@@ -1,6 +1,7 @@
 """The layout of a lake folder.
 
     bronze/documents/source=*/period=*   raw JSON of each month's newest usable fetch
+    bronze/corrupt_pages/period=*        the customs pages that could not be landed
     bronze/port_reports, port_grid       every edition of every decoded port report
     silver/<source>/period=*             validated rows of the batches in force
     quarantine/source=*/period=*         rejected rows, append-only
@@ -62,6 +63,9 @@ class Lake:
             return self.table("bronze/port_reports", schemas.PORT_REPORTS)
         return self.table(f"bronze/documents/source={source}", schemas.DOCUMENTS)
 
+    def corrupt_pages(self) -> Table:
+        return self.table("bronze/corrupt_pages", schemas.DOCUMENTS.removesuffix(", body string"))
+
     def bronze_grid(self) -> Table:
         return self.table("bronze/port_grid", f"{schemas.PORT_GRID}, period date")
 
@@ -75,9 +79,16 @@ class Lake:
         return self.table(f"gold/{name}", schemas.FACTS[name])
 
     def read_bronze(self, months: Collection[date] | None = None) -> Landed:
-        """The landed documents, to process months again. Of the JSON sources only the newest fetch is there."""
+        """The landed documents, to process months again. Of the JSON sources only the newest fetch is there.
+
+        The corrupt pages of a customs fetch come back without a body, so the fetch stays blocked.
+        """
         documents = {source: self.bronze(source).read(months) for source in schemas.SILVER}
-        return Landed(documents, self.bronze_grid().read(months).drop("period"))
+        pages, fetch = documents["trade"], ["period", "fetched_at"]
+        missing = self.corrupt_pages().read(months).join(pages.select(fetch).distinct(), fetch, "left_semi")
+        missing = missing.join(pages.select("doc_id"), "doc_id", "left_anti")
+        documents["trade"] = pages.unionByName(missing, allowMissingColumns=True)
+        return Landed(documents, self.bronze_grid().read(months))
 
     def read_silver(self, months: Collection[date] | None = None) -> Silver:
         return Silver(**{source: self.silver(source).read(months) for source in schemas.SILVER}, stored_by_month=True)
