@@ -1,6 +1,7 @@
 """What the streaming jobs show between deliveries. Each delivery is a restart from the checkpoint."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -132,3 +133,27 @@ def test_a_replay_delivers_every_row_once_over_several_batches(spark, lake, fold
     replay(inputs, ["fx_quotes"], writer)
     assert list(batches) == [0, 1, 2] and all(batches.values())
     assert sorted(row for batch in batches.values() for row in batch) == rows(inputs.table("fx_quotes"))
+
+
+def test_a_batch_rewrites_only_what_it_changes(spark, lake, deliver):
+    first, late = soy_report(1), soy_report(2, port_id=2)
+    job = ingest.LakeIngest(lake, lambda: landed(spark, port=[first, late]).port_grid, crosswalk(spark))
+    nothing = dict.fromkeys(DOCUMENT_TABLES.values(), ())
+    complete = dict(port_reports=[first[0]], fx_docs=[doc(1, fx_page(1))], trade_docs=[doc(1, trade_page(2))])
+    deliver(job, **nothing | complete)
+
+    def customs_files():
+        return data_files(lake.path("silver/trade")) | data_files(lake.path("gold/fact_trade"))
+
+    before, blocked = customs_files(), doc(2, trade_page(1, bad=1), fetched_at=LATE)
+    deliver(job, **nothing | dict(port_reports=[late[0]], trade_docs=[blocked]))
+    assert rows(lake.fact("fact_port").read(), "port_id") == [(1,), (2,)]
+    assert len(before) == 2 and customs_files() == before
+
+
+def test_the_lane_register_keeps_no_state_but_itself(lake, deliver):
+    job = LaneRegister(lake)
+    deliver(job, trade_rows=[dict(concm="1", period=FEB)])
+    deliver(job, trade_rows=[dict(concm="1", period=MAR, loaded_at=datetime(2024, 1, 1))])
+    assert rows(job.table.read(), "announced_period", "first_period", "backdated") == [(MAR, FEB, True)]
+    assert not Path(lake.path("checkpoints/lane_register/state")).exists()

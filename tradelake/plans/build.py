@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,29 +21,49 @@ from tradelake.sources.lake import Lake, Run
 # The column that counts each fact's rows in reports.
 FACT_COUNTS = {"fact_port": "port_facts", "fact_trade": "trade_facts", "fact_origin": "origin_facts"}
 
+# The sources whose values each fact holds. The others matter to it only by making its month ready.
+FACT_SOURCES = {"fact_port": ("port", "fx"), "fact_trade": ("trade", "fx"), "fact_origin": ("port", "crop")}
 
-def build_facts(
-    silver: Silver, crosswalk: DataFrame, lake: Lake, run: Run, withdraw: Collection[date] = ()
-) -> DataFrame:
+
+def build_facts(silver: Silver, crosswalk: DataFrame, lake: Lake, run: Run) -> DataFrame:
     """Replace the facts of every month that is ready, log gaps in the crosswalk, and return each month's status.
 
-    A month that is not ready keeps whatever facts it has, unless it is among those to `withdraw`.
+    A month that is not ready keeps whatever facts it has.
     """
     status = facts.readiness(silver)
     months = materialize(join_by_month(status, facts.rates_shared_with(silver.fx), "left"))
     rates = months.where(F.col("status") != "aborted").select("period", "mean_buy", "mean_sell")
-    covering = {*withdraw, *(month.period for month in rates.collect())}
-    concurrently(
-        lake.spark,
-        [
-            lambda: store_facts(silver, crosswalk, lake, rates, covering),
-            lambda: lake.report("unmapped_commodities", unmapped(silver.port, crosswalk), run),
-            lambda: lake.report("crosswalk_orphans", orphans(crosswalk, silver.crop), run),
-        ],
-    )
+    store = partial(store_facts, silver, crosswalk, lake, rates, {month.period for month in rates.collect()})
+    concurrently(lake.spark, [store, partial(_log_crosswalk_gaps, silver, crosswalk, lake, run)])
     return months.select(status.columns)
 
 
+def refresh_facts(lake: Lake, crosswalk: DataFrame, run: Run, changed: Mapping[str, Collection[date]]) -> None:
+    """Bring the facts in line with silver, given the months in which each source has `changed`.
+
+    A fact's month is rewritten only if a source of that fact changed, or if the month has become ready or has
+    ceased to be. That is told from the stored facts, so doing this again after a crash finishes the work.
+    """
+    months = set().union(*changed.values())
+    if not months:
+        return
+    silver = lake.read_silver(months)
+    rates = materialize(facts.rates_shared_with(silver.fx, silver.port, silver.trade))
+    ready = {month.period for month in rates.collect()}
+    held = stack({name: lake.fact(name).read(months).select("period") for name in FACT_SOURCES}, "fact")
+    held = set(map(tuple, held.distinct().collect()))
+
+    writes = []
+    for name, sources in FACT_SOURCES.items():
+        stale = {month for month in months if (month in ready) != ((name, month) in held)}
+        stale |= ready.intersection(month for source in sources for month in changed.get(source, ()))
+        if stale:
+            writes.append(partial(store_facts, silver.in_months(stale), crosswalk, lake, rates, stale, [name]))
+        if stale and name == "fact_origin":
+            writes.append(partial(_log_crosswalk_gaps, silver.in_months(stale), crosswalk, lake, run))
+    concurrently(lake.spark, writes)
+
+
 def with_fact_totals(monthly: DataFrame, lake: Lake, months: Collection[date] | None = None) -> DataFrame:
     """Add each month's stored row count per fact, and its sums of `fob_brl` and `est_tonnes`."""
     stored = stack({name: lake.fact(name).read(months) for name in FACT_COUNTS}, "fact")
@@ -63,3 +84,11 @@ def with_lake_totals(monthly: DataFrame, lake: Lake) -> DataFrame:
     counted = join_by_month(monthly, counts, "left").fillna(0, list(tables))
     layers = {"silver_rows": silver, "gold_rows": FACT_COUNTS.values()}
     return with_fact_totals(counted, lake).withColumns({name: sum(map(F.col, parts)) for name, parts in layers.items()})
+
+
+def _log_crosswalk_gaps(silver: Silver, crosswalk: DataFrame, lake: Lake, run: Run) -> None:
+    gaps = {
+        "unmapped_commodities": unmapped(silver.port, crosswalk),
+        "crosswalk_orphans": orphans(crosswalk, silver.crop),
+    }
+    concurrently(lake.spark, [partial(lake.report, name, rows, run) for name, rows in gaps.items()])

@@ -4,5 +4,5 @@ A correction can come years late, so no job has a watermark. Every micro-batch i
 can be repeated, which makes the results independent of arrival order, batching, failures and restarts.
 
 Each job's `writer` returns a `DataStreamWriter` with its checkpoint set. Give it the trigger you want
-and `start()` it. Those that aggregate are best started through `sinks.start_aggregating`.
+and `start()` it. Those that aggregate are best given streams of a `sinks.aggregating_session`.
 """

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradelake.execution import concurrently
-from tradelake.plans.build import build_facts
+from tradelake.execution import concurrently, materialize
+from tradelake.operators.timeline import months_in
+from tradelake.plans.build import refresh_facts
 from tradelake.plans.publish import keep_evidence, log_verdicts
-from tradelake.silver.breakers import Limits, judge
+from tradelake.silver.breakers import Judgement, Limits, batches_of, joined_batches
 from tradelake.silver.feeds import FEEDS, PORT, Feed
-from tradelake.sources.inputs import Landed, grid_of, stack
+from tradelake.sources.inputs import Landed, stack
 from tradelake.sources.lake import Lake, Run
 from tradelake.streaming.sinks import for_each_batch, keep_batch
 
@@ -25,9 +26,10 @@ from tradelake.streaming.sinks import for_each_batch, keep_batch
 class LakeIngest:
     """One query over all four sources, so that there is one checkpoint and one writer per table.
 
-    A document is parsed once, on arrival, and its checked lines are kept under `staging/`. The months
-    that a micro-batch touches are then judged again from all their lines so far. A late page can thus
-    turn a fetch that had passed into one that fails, and its rows and facts are withdrawn.
+    A document is parsed once, on arrival, and its checked lines and their counts are kept under `staging/`.
+    The months that a micro-batch touches are judged again from the counts alone. A late page can thus turn a
+    fetch that had passed into one that fails, and its rows and facts are withdrawn. Silver is rewritten only
+    where the batch in force has changed or grown, and a fact only where its own sources or its readiness have.
 
     The port grid is read anew for each micro-batch, so a report's tables need only land before it does.
     Staged lines are numbered by micro-batch, so they and the checkpoint must be kept or dropped together.
@@ -53,21 +55,33 @@ class LakeIngest:
             for feed in FEEDS
             if feed.name in touched
         ]
-        concurrently(self.lake.spark, updates)
-        months = set().union(*touched.values())
-        build_facts(self.lake.read_silver(months), self.crosswalk, self.lake, run, withdraw=months)
+        refresh_facts(self.lake, self.crosswalk, run, dict(concurrently(self.lake.spark, updates)))
 
-    def _update_source(self, documents: DataFrame, feed: Feed, months: list[date], micro_batch: int, run: Run) -> None:
+    def _update_source(
+        self, documents: DataFrame, feed: Feed, months: list[date], micro_batch: int, run: Run
+    ) -> tuple[str, list[date]]:
+        """Take in one source's documents, and return the months whose silver rows have changed."""
         own = documents.where(F.col("source") == feed.name)
-        arrived = Landed({feed.name: own}, grid_of(own, self.read_port_grid()) if feed is PORT else None)
-        staging = keep_batch(feed.check(arrived), self.lake, feed.name, micro_batch)
-        judgement = judge(staging.read(months), feed, self.limits)
-        new_lines = judgement.lines.where(F.col("micro_batch") == micro_batch)
-        concurrently(
-            self.lake.spark,
-            [
-                lambda: self.lake.silver(feed.name).replace_partitions(judgement.published_rows(), covering=months),
-                lambda: log_verdicts(judgement, self.lake, run),
-                lambda: keep_evidence(new_lines, feed, self.lake, run),
-            ],
-        )
+        arrived = Landed({feed.name: own})
+        if feed is PORT:
+            arrived = Landed(arrived.documents, self.read_port_grid()).in_months(months).without_other_grids()
+        staged = keep_batch(feed.check(arrived), self.lake, feed.name, micro_batch)
+        new_lines = staged.read(months).where(F.col("micro_batch") == micro_batch)
+        ledger = keep_batch(batches_of(new_lines, feed, self.limits), self.lake, f"{feed.name}_counts", micro_batch)
+
+        def judged_through(last: int) -> DataFrame:
+            return joined_batches(ledger.read(months).where(F.col("micro_batch") <= last), feed, self.limits)
+
+        judgement = Judgement(feed, new_lines, materialize(judged_through(micro_batch)))
+        now, before = judgement.in_force(), replace(judgement, batches=judged_through(micro_batch - 1)).in_force()
+        changed = months_in(now.union(before).groupBy(now.columns).count().where("count = 1"))
+
+        writes = [
+            partial(log_verdicts, judgement, self.lake, run),
+            partial(keep_evidence, new_lines, feed, self.lake, run),
+        ]
+        if changed:
+            published = replace(judgement, lines=staged.read(changed)).published_rows()
+            writes.append(partial(self.lake.silver(feed.name).replace_partitions, published, changed))
+        concurrently(self.lake.spark, writes)
+        return feed.name, changed

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tradelake.execution import concurrently, scratch_folder
 from tradelake.sources.inputs import Inputs
-from tradelake.streaming.sinks import start_aggregating
+from tradelake.streaming.sinks import aggregating_session
 
 DELIVERIES = 3
 
@@ -28,7 +28,8 @@ def replay(
     Each row is dealt to exactly one delivery by its hash, so rows arrive out of order and the pages of a
     fetch arrive apart. After each delivery the job starts from its checkpoint, catches up and stops.
     """
-    inbox = Inputs(inputs.spark, scratch_folder(inputs.spark, "inbox"))
+    session = aggregating_session(inputs.spark) if aggregates else inputs.spark
+    inbox = Inputs(session, scratch_folder(inputs.spark, "inbox"))
 
     def deliver(name: str, delivery: int) -> None:
         # Customs pages are costly to parse, so they arrive in enough files to occupy all cores.
@@ -38,6 +39,4 @@ def replay(
 
     for delivery in range(deliveries):
         concurrently(inputs.spark, [partial(deliver, name, delivery) for name in tables])
-        catch_up = writer(*map(inbox.stream, tables)).trigger(availableNow=True)
-        query = start_aggregating(catch_up, inputs.spark) if aggregates else catch_up.start()
-        query.awaitTermination()
+        writer(*map(inbox.stream, tables)).trigger(availableNow=True).start().awaitTermination()

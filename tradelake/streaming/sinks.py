@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tradelake.sources.lake import Lake
 from tradelake.sources.tables import Table, schema_of
 
-_STARTING = threading.Lock()
+# The jobs here keep an entry per month, fetch or port and month, so a few stores are enough.
+STATE_STORES = 8
 
 
 @dataclass(frozen=True)
@@ -32,9 +32,12 @@ class LiveTable:
     def read(self) -> DataFrame:
         return self._table().read().drop("year")
 
-    def upsert(self, rows: DataFrame) -> None:
+    def upsert(self, rows: DataFrame, held_in_years: Collection[int] | None = None) -> None:
         key = (*self.key, "year") if self.dated_by in self.key else self.key
-        self._table().upsert(rows.withColumn("year", F.year(self.dated_by)), key)
+        self._table().upsert(rows.withColumn("year", F.year(self.dated_by)), key, held_in_years)
+
+    def recover(self) -> None:
+        self._table().recover()
 
     def fed_by(self, aggregation: DataFrame) -> DataStreamWriter:
         """Keep the table equal to a streaming aggregation by its key."""
@@ -44,20 +47,18 @@ class LiveTable:
         return self.lake.table(f"live/{self.name}", f"{self.schema}, year int", ("year",))
 
 
-def start_aggregating(writer: DataStreamWriter, spark: SparkSession) -> StreamingQuery:
-    """Start a job that keeps state, with one state store per core.
+def aggregating_session(spark: SparkSession, state_stores: int = STATE_STORES) -> SparkSession:
+    """A session like `spark` in which to read the streams of a job that keeps state.
 
     A stream takes its number of stores from the shuffle partitions at its first start, and commits every
     store in every micro-batch. The number that suits batch jobs is far too high for that.
     """
-    setting = "spark.sql.shuffle.partitions"
-    with _STARTING:
-        usual = spark.conf.get(setting)
-        spark.conf.set(setting, spark.sparkContext.defaultParallelism)
-        try:
-            return writer.start()
-        finally:
-            spark.conf.set(setting, usual)
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_stores)
+    return session
 
 
 def for_each_batch(

@@ -1,4 +1,4 @@
-"""Running views of the customs feed. Each is a streaming aggregation whose changed rows are upserted."""
+"""Running views of the customs feed, each a table into which the changed rows are upserted."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradelake.analytics.lanes import LANE, with_product_code
+from tradelake.execution import broadcast_if_small, materialize
 from tradelake.functions.amounts import exact_sum
 from tradelake.gold.facts import monthly_rates, value_in_reais
 from tradelake.operators.timeline import join_by_month
@@ -78,7 +79,7 @@ class BreakerAlerts:
 class LaneRegister:
     """When each lane first showed up, for which month, and whether rows for an earlier month came later.
 
-    The state has one entry per lane; beyond some millions, configure Spark's RocksDB state store.
+    The register is the only state. Each micro-batch's minima are merged into it, which is safe to repeat.
     """
 
     lake: Lake
@@ -92,21 +93,31 @@ class LaneRegister:
         return LiveTable(self.lake, "lane_register", schema, LANE, dated_by="first_loaded_at")
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
-        lanes = (
-            with_product_code(rows)
-            .where(F.col("product_code").isNotNull())
-            .groupBy(*LANE)
-            .agg(F.min(F.struct("loaded_at", "period")).alias("first"), F.min("period").alias("first_period"))
-            .selectExpr(
-                *LANE,
-                "first.loaded_at AS first_loaded_at",
-                "first.period AS announced_period",
-                "first_period",
-                "first_period < first.period AS backdated",
-            )
+        return for_each_batch(rows, self.lake, self.table.name, self._register)
+
+    def _register(self, rows: DataFrame, _: int) -> None:
+        first = F.min(F.struct("loaded_at", "period")).alias("first")
+        coded = with_product_code(rows).where(F.col("product_code").isNotNull())
+        seen = materialize(coded.groupBy(*LANE).agg(first, F.min("period").alias("first_period")))
+
+        self.table.recover()
+        known = self.table.read().join(broadcast_if_small(seen.select(*LANE)), list(LANE), "left_semi").select(
+            *LANE,
+            F.expr("struct(first_loaded_at AS loaded_at, announced_period AS period) AS known_first"),
+            F.col("first_period").alias("known_period"),
         )
-        return for_each_batch(lanes, self.lake, self.table.name, self._register)
-
-    def _register(self, seen: DataFrame, _: int) -> None:
         # Most lanes of a batch are known and unchanged. Without them, only the latest year is rewritten.
-        self.table.upsert(seen.join(self.table.read(), seen.columns, "left_anti"))
+        is_news = "known_first IS NULL OR first < known_first OR first_period < known_period"
+        news = materialize(seen.join(known, list(LANE), "left").where(is_news))
+        years = news.select(F.year("known_first.loaded_at").alias("year")).dropna().distinct().collect()
+        merged = news.withColumns(
+            {"first": F.least("first", "known_first"), "first_period": F.least("first_period", "known_period")}
+        )
+        entries = merged.selectExpr(
+            *LANE,
+            "first.loaded_at AS first_loaded_at",
+            "first.period AS announced_period",
+            "first_period",
+            "first_period < first.period AS backdated",
+        )
+        self.table.upsert(entries, held_in_years=[year for (year,) in years])
