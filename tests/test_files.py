@@ -1,8 +1,16 @@
 """Raw files make exact round trips. All damaged files here are made up for the tests."""
 
 import contextlib
+import hashlib
+import io
 import json
+import os
 import random
+import re
+import zipfile
+import zlib
+from collections import Counter
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -11,7 +19,11 @@ from pyspark.sql import functions as F
 from tests.documents import REPORT, pdf, ruled_table, text_line, workbook
 from tests.helpers import FEB, JAN, LATE, OUT, crosswalk, doc, documents, rows, run_sql, table, values
 from tradelake.plans.queries import silver_crop_from_workbooks, silver_port_from_pdfs
+from tradelake.silver.breakers import validate
+from tradelake.silver.feeds import PORT
 from tradelake.sources import files, port_reports, queries, workbooks
+from tradelake.sources.downloads import scan_binary_documents
+from tradelake.sources.inputs import Landed
 from tradelake.sources.pdf import read_pages
 from tradelake.sources.xlsx import read_sheets
 
@@ -93,6 +105,7 @@ def test_downloads_reach_silver(spark, tmp_path):
     survey = workbook({"Soja": {"A2": "Estimativa", "A3": "MT", "I3": "1.200,5"}})
     contents = {"p/r_2025_jan_id_1.pdf": pdf(REPORT), "q/r_2025_jan_id_2.pdf": b"", "c/s_2025_fev.xlsx": survey}
     downloads(spark, contents).write.parquet(str(tmp_path / "binary_files.parquet"))
+    table(spark, "port_sites", dict(folder="p", port_id=1)).write.parquet(str(tmp_path / "port_sites.parquet"))
     tonnages, production = (job(spark, str(tmp_path)) for job in (silver_port_from_pdfs, silver_crop_from_workbooks))
     assert rows(tonnages, "period", "commodity", "direction", "tonnes") == [(JAN, "Soja", OUT, 1000.0)]
     assert rows(production, "period", "crop", "state", "production_kt") == [(FEB, "Soja em Grãos", "MT", 1200.5)]
@@ -147,3 +160,77 @@ def test_the_newest_report_wins_even_if_broken(spark):
         dict(path="b_2025_jan_id_1/r.pdf"),
     )
     assert rows(files.newest_reports(given)) == [("a", JAN, "a/r_2025_jan_id_9.pdf.pdf", "9.pdf", None, 3)]
+
+
+@pytest.mark.parametrize(
+    "drawing",
+    [
+        b"BT /F1 6 Tf 22 790 Td [(So) -20 (ja)] TJ ET",
+        b"BT /F1 6 Tf 22 790 Td <536f6a61> Tj ET",
+        b"BT /F1 6 Tf 1 0 0 1 22 790 Tm (Soja) Tj ET",
+        b"BT /F1 6 Tf 22 790 Td (So) Tj 0 -6 Td (ja) Tj ET",
+    ],
+)
+def test_text_shown_in_another_way_is_refused_rather_than_lost(drawing):
+    with pytest.raises(ValueError, match="make-up"):
+        read_pages(pdf(ruled_table([["", ""]]) + drawing))
+
+
+def test_a_cell_outside_the_sheet_spoils_only_its_own_workbook(spark):
+    sheets = {"far.xlsx": {"A9999999999": 1}, "wide.xlsx": {"A2": "MT", "XFD3": 1}}
+    converted = workbooks.convert_workbooks(downloads(spark, {path: workbook({"S": sheets[path]}) for path in sheets}))
+    (_, far), (_, wide) = rows(converted, "path", "body")
+    assert far is None
+    assert json.loads(wide)["sheets"]["S"][0] == {"Unnamed: 0": "MT", "Unnamed: 16383": None}
+
+
+def test_a_value_that_does_not_fit_spoils_only_its_own_file(spark):
+    decoded = files.decode_files(downloads(spark, {"large": b"9" * 30, "small": b"9"}), int, "int")
+    assert rows(decoded, "path", "decoded") == [("large", None), ("small", 9)]
+
+
+def test_folders_that_end_alike_are_different_ports(spark):
+    paths = [f"{coast}/reports/report_2025_jan_id_1.pdf" for coast in ("north", "south")]
+    decoded = port_reports.decode_reports(downloads(spark, dict.fromkeys(paths, pdf(REPORT))))
+    assert len(set(values(port_reports.as_landed_reports(decoded)[0], "port_id"))) == 2
+
+    sites = table(spark, "port_sites", dict(folder="south/reports", port_id=4))
+    reports, grid = port_reports.as_landed_reports(decoded, sites)
+    verdicts = validate(Landed({"port": reports}, grid), PORT).verdicts()
+    assert rows(verdicts, "port_id", "verdict", "published") == [(None, "unknown_port", False), (4, "passed", True)]
+
+
+def test_cells_of_the_given_reports_hold_the_strings_of_their_files(spark, folder):
+    decoded = queries.decode_port_pdfs(spark, folder).where("readable").toArrow().to_pylist()
+    contents = dict(zip(*run_sql(folder, "SELECT path, content FROM binary_files").to_pydict().values()))
+    for path in {row["path"] for row in decoded}:
+        streams = re.findall(rb"(?s)stream\r?\n(.*?)endstream", contents[path])
+        drawn = b"".join(zlib.decompressobj().decompress(each) if each[:1] == b"x" else each for each in streams)
+        cells = [cell for row in decoded if row["path"] == path for cell in row["cells"]]
+        figures = Counter(figure.decode() for figure in re.findall(rb"\(([0-9]+[.,][0-9.,]+)\) Tj", drawn))
+        assert len(cells) == len(re.findall(rb" re\s+S", drawn))
+        assert figures <= Counter(line for cell in cells for line in cell.split("\n"))
+    assert decoded
+
+
+def test_cells_of_the_given_workbooks_hold_the_numbers_of_their_files(spark, folder):
+    cells = queries.convert_crop_workbooks(spark, folder).where("number_value IS NOT NULL")
+    contents = dict(zip(*run_sql(folder, "SELECT path, content FROM binary_files").to_pydict().values()))
+    decoded = cells.groupBy("path").agg(F.collect_list("number_value")).collect()
+    for path, numbers in decoded:
+        with zipfile.ZipFile(io.BytesIO(contents[path])) as archive:
+            markup = "".join(archive.read(name).decode() for name in archive.namelist() if "worksheets/" in name)
+        stored = re.findall(r'<c r="[A-Z]+(?!1")[0-9]+"(?: t="n")?><v>([^<]+)</v>', markup)
+        assert sorted(numbers) == sorted(map(float, stored))
+    assert decoded
+
+
+def test_every_report_and_workbook_is_found_whatever_its_name(spark, tmp_path):
+    wanted = ["a.pdf", "_new/.b.xlsx", "deep/er/c d:1 %20 ção [x].pdf", "folder.pdf/e.pdf"]
+    for path in [*wanted, "F.PDF", "g.pdf.tmp"]:
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(path.encode())
+        os.utime(tmp_path / path, (86_400, 86_400))
+    scanned = scan_binary_documents(spark, str(tmp_path))
+    expected = [(path, datetime(1970, 1, 2), hashlib.sha256(path.encode()).hexdigest()) for path in sorted(wanted)]
+    assert rows(scanned, "path", "modified_at", "content_sha256") == expected

@@ -1,9 +1,13 @@
 """The jobs that write the lake: what they touch, what they leave alone, and how they recover."""
 
+import json
 from datetime import date
+from itertools import product
 from pathlib import Path
+from urllib.parse import urlsplit
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import (
     APR,
@@ -14,8 +18,10 @@ from tests.helpers import (
     crosswalk,
     data_files,
     doc,
+    documents,
     fx_page,
     landed,
+    record,
     rows,
     silver,
     soy_report,
@@ -24,14 +30,19 @@ from tests.helpers import (
     trade_page,
     values,
 )
+from tradelake.execution import stage
 from tradelake.gold import facts
 from tradelake.gold.calendar import calendar
-from tradelake.plans import backfill, corrections, dashboard
+from tradelake.gold.crosswalk import with_suggestions
+from tradelake.plans import backfill, corrections, dashboard, remapping
 from tradelake.plans.build import build_facts, with_fact_totals, with_lake_totals
 from tradelake.plans.monthly import run_month
 from tradelake.plans.publish import publish
+from tradelake.plans.queries import revise_crosswalk
 from tradelake.silver.breakers import validate
-from tradelake.silver.feeds import PORT, TRADE
+from tradelake.silver.feeds import FX, PORT, TRADE
+from tradelake.sources import bronze, files
+from tradelake.sources.inputs import Inputs, Landed
 from tradelake.sources.lake import Run
 
 BOTH_MONTHS = [dict(period=JAN), dict(period=FEB)]
@@ -154,3 +165,102 @@ def test_a_refresh_replaces_the_earlier_extracts(spark, lake):
         (JAN, "2025-01", None, None, 0, 0, None, None),
         (FEB, "2025-02", 2.0, None, 1, 0, 2.0, 2.0),
     ]
+
+
+def test_a_page_of_any_size_is_landed_scanned_and_published_whole(spark, lake):
+    item = json.dumps(record(note="x" * 50_000))
+    page = F.concat(F.lit('{"import": {"data": ['), F.array_join(F.array_repeat("body", 3000), ","), F.lit("]}}"))
+    large = stage(documents(spark, doc(1, item))).withColumn("body", page)
+    bronze.land_responses(large, "trade", lake)
+    publish(validate(lake.read_bronze(), TRADE), lake, Run())
+    assert lake.silver("trade").read().count() == 3000
+
+    files.write_json_files(large.withColumn("source", F.lit("trade")), lake.path("export"))
+    scanned = files.read_json_files(spark, lake.path("export")).where("size_bytes > 150000000")
+    assert rows(scanned, "readable", "top_keys") == [(True, ["import"])]
+    cut_short = Landed({"trade": large.withColumn("body", F.left("body", F.lit(149_000_000)))})
+    assert values(validate(cut_short, TRADE).batches, "verdict") == ["unreadable"]
+
+
+def test_a_fetch_with_a_corrupt_page_stays_blocked_in_bronze(spark, lake):
+    # The cut-off page is made up for the test.
+    for second_page, verdict in (('{"export": {"data": [', "unreadable"), (trade_page(1), "passed")):
+        bronze.land_responses(documents(spark, doc(1, trade_page(2)), doc(2, second_page)), "trade", lake)
+        assert values(validate(lake.read_bronze(), TRADE).batches, "verdict") == [verdict]
+
+
+def test_an_older_edition_replaces_nothing(spark, lake):
+    newer = landed(spark, port=[soy_report(1, "7", fetched_at=LATE)], trade=[doc(1, trade_page(3), fetched_at=LATE)])
+    older = landed(spark, port=[soy_report(2, "8"), soy_report(3, "9", port_id=2)], trade=[doc(2, trade_page(1))])
+    for arrived, feed in product((newer, older), (PORT, TRADE)):
+        publish(validate(arrived, feed), lake, Run())
+    assert rows(lake.silver("port").read(), "port_id", "tonnes") == [(1, 7.0), (2, 9.0)]
+    assert values(lake.silver("trade").read(), "doc_id") == [1, 1, 1]
+
+
+def test_an_open_ended_backfill_resumes_after_another_month_lands(spark, lake, quarter):
+    backfill.Backfill(quarter.in_months([JAN]), crosswalk(spark), lake).run()
+    report = backfill.Backfill(quarter, crosswalk(spark), lake, months_per_step=1).run()
+    assert rows(report, "period", "finished_in", "port_facts") == [(JAN, 1, 1), (FEB, 2, 1), (MAR, 2, 0)]
+    assert values(lake.quarantine("trade").read(), "period") == [JAN, FEB, MAR]
+
+
+def test_a_step_reads_only_the_grid_of_its_own_months(spark, quarter):
+    by_month = quarter.with_grid_by_month()
+    # The other months' files are damaged for the test, so touching them fails.
+    for file in by_month.port_grid.inputFiles():
+        if f"period={FEB}" not in file:
+            Path(urlsplit(file).path).write_bytes(b"no Parquet")
+    assert rows(validate(by_month.in_months([FEB]), PORT).published_rows(), "period", "tonnes") == [(FEB, 100.0)]
+
+
+def test_a_rate_correction_reaches_both_facts_and_no_other_file(spark, lake):
+    history = silver(spark, BOTH_MONTHS, BOTH_MONTHS, BOTH_MONTHS, BOTH_MONTHS)
+    corrections.seed_silver(history, lake)
+    build_facts(history, crosswalk(spark), lake, Run())
+    before = data_files(lake.path("gold"))
+    corrected = landed(spark, fx=[doc(1, fx_page(1, sell=6.0)), doc(2, fx_page(1, bad=1), FEB)])
+    corrections.load_corrections(corrected, [FX], crosswalk(spark), lake, Run())
+    rewritten = {file.parts[-3:-1] for file, _ in data_files(lake.path("gold")).items() - before.items()}
+    assert rewritten == {("fact_port", f"period={JAN}"), ("fact_trade", f"period={JAN}")}
+
+    corrections.restate(lake, history, table(spark, "fx_quotes", dict(period=FEB, sell=7.0)))
+    for name in ("fact_port", "fact_trade"):
+        assert rows(lake.fact(name).read(), "period", "fx_sell") == [(JAN, 6.0), (FEB, 7.0)]
+
+
+def test_a_revised_crosswalk_reallocates_only_what_it_affects(spark, lake):
+    soy, maize = "Soja em Grãos", "Milho"
+    moves = [dict(commodity=name) for name in ("Soja", "Farelo", "Óleo", "Milho")] + [dict(period=FEB)]
+    history = silver(spark, moves, BOTH_MONTHS, BOTH_MONTHS, [*BOTH_MONTHS, dict(crop=maize, state="GO")])
+    old = crosswalk(spark, ("Soja", soy), ("Farelo", maize), ("Óleo", soy))
+    new = crosswalk(spark, ("Soja", soy), ("Farelo", soy), ("Milho", maize))
+    versions = remapping.CrosswalkVersions(lake)
+    versions.add(old)
+    build_facts(history, old, lake, Run())
+    february = data_files(lake.path(f"gold/fact_origin/period={FEB}"))
+
+    assert rows(remapping.revise(lake, history, new, Run()), "commodity", "state", "old_rows", "new_tonnes") == [
+        ("Farelo", "GO", 1, None),
+        ("Farelo", "MT", 0, 1.0),
+        ("Milho", "GO", 0, 1.0),
+        ("Óleo", "MT", 1, None),
+    ]
+    assert rows(remapping.revise(lake, history, new, Run())) == []
+    assert rows(lake.fact("fact_origin").read()) == rows(facts.origin_fact(history, new))
+    assert data_files(lake.path(f"gold/fact_origin/period={FEB}")) == february
+    assert (versions.latest(), rows(versions.read(1)), rows(versions.read())) == (2, rows(old), rows(new))
+
+
+def test_accepting_all_suggestions_gives_the_origin_fact_of_the_new_crosswalk(spark, folder):
+    inputs = Inputs(spark, folder)
+    history, old = inputs.history(), inputs.table("crosswalk")
+    changes = revise_crosswalk(spark, folder)
+    affected = set(values(changes, "commodity"))
+    unaffected = []
+    for side, entries in (("old", old), ("new", with_suggestions(history.port, old))):
+        counts = rows(facts.origin_fact(history, entries).groupBy("period", "commodity", "state").count())
+        reported = rows(changes.where(f"{side}_rows > 0"), "period", "commodity", "state", f"{side}_rows")
+        assert reported == [row for row in counts if row[1] in affected]
+        unaffected.append([row for row in counts if row[1] not in affected])
+    assert affected and unaffected[0] == unaffected[1]

@@ -19,17 +19,20 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake import schemas
 from tradelake.gold import catalog
 from tradelake.gold.calendar import calendar
-from tradelake.plans import dashboard
-from tradelake.plans.backfill import Backfill, landed_range
+from tradelake.plans import dashboard, remapping
+from tradelake.plans.backfill import Backfill
 from tradelake.plans.build import build_facts, with_fact_totals
-from tradelake.plans.extract import decode_downloads
+from tradelake.plans.corrections import load_corrections
+from tradelake.plans.extract import DownloadImport
 from tradelake.plans.monthly import run_month
 from tradelake.session import build_session
 from tradelake.silver.breakers import Limits
+from tradelake.silver.feeds import FEEDS
 from tradelake.silver.quarantine import replay_trade, triage
-from tradelake.sources.files import read_crosswalk, scan_binary_files
+from tradelake.sources.files import read_crosswalk, read_port_sites
 from tradelake.sources.inputs import DOCUMENT_TABLES, Inputs
 from tradelake.sources.lake import Lake, Run
+from tradelake.sources.paths import folder_exists
 from tradelake.streaming.ingest import LakeIngest
 from tradelake.vocabulary import HISTORY_FLOOR
 
@@ -66,9 +69,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
 
 
-def _decode(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Add newly downloaded port PDFs and crop workbooks to the input tables."""
-    decode_downloads(scan_binary_files(spark, options.downloads, "*.{pdf,xlsx}"), Inputs(spark, options.inputs))
+def _decode(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Add newly downloaded JSON, PDF and workbook files to the input tables in the lake's folder 'landed'."""
+    if not folder_exists(spark, options.downloads):
+        print(f"tradelake: error: there is no folder {options.downloads}", file=sys.stderr)
+        return 2
+    sites = read_port_sites(spark, options.port_sites) if options.port_sites else None
+    DownloadImport(Lake(spark, options.lake)).run(options.downloads, sites)
+    return 0
 
 
 def _monthly(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -81,14 +89,12 @@ def _monthly(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _backfill(spark: SparkSession, options: argparse.Namespace) -> int:
     """Rebuild a range of months, or resume doing so."""
-    landed = Inputs(spark, options.inputs).landed()
-    first, last = landed_range(landed)
     report = Backfill(
-        landed,
+        Inputs(spark, options.inputs).landed(),
         _crosswalk(spark, options),
         Lake(spark, options.lake),
-        start=options.start or first,
-        end=options.end or last,
+        start=options.start,
+        end=options.end,
         floor=options.floor,
         months_per_step=options.months_per_step,
         limits=_limits(options),
@@ -115,6 +121,20 @@ def _build(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(with_fact_totals(status, lake).orderBy("period"))
 
 
+def _correct(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish corrected documents over the lake, and restate only the facts and months that they touch."""
+    lake, feeds = Lake(spark, options.lake), [feed for feed in FEEDS if feed.name in options.sources]
+    landed = Inputs(spark, options.inputs).landed().in_months(options.months).without_other_grids()
+    load_corrections(landed, feeds, _crosswalk(spark, options), lake, Run(), _limits(options))
+
+
+def _remap(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Put a revised crosswalk in force, and show what each state gains or loses in the origin fact."""
+    lake = Lake(spark, options.lake)
+    changes = remapping.revise(lake, lake.read_silver(), read_crosswalk(spark, options.crosswalk), Run())
+    _show(changes.orderBy("period", "commodity", "state"), options.output)
+
+
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
     """Register the facts and their views for SQL."""
     catalog.register(Lake(spark, options.lake), options.database)
@@ -132,18 +152,14 @@ def _dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> None:
     """Show the commonest faults in quarantine."""
     lake = Lake(spark, options.lake)
-    _show(triage(lake.read_quarantine()).orderBy("rejects", ascending=False))
+    _show(triage(lake.read_quarantine()).orderBy("rejects", ascending=False), options.output)
     if options.replay:
         print(f"Recovered {replay_trade(lake).count()} customs records.")
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the queries that `list` names."""
-    result = named_queries()[options.name](spark, options.inputs)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _show(named_queries()[options.name](spark, options.inputs), options.output)
 
 
 def _crosswalk(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -156,8 +172,11 @@ def _limits(options: argparse.Namespace) -> Limits:
     return Limits(options.max_reject_pct, options.max_gap_pct)
 
 
-def _show(rows: DataFrame) -> None:
-    rows.show(ROWS_SHOWN, truncate=False)
+def _show(rows: DataFrame, output: str | None = None) -> None:
+    if output:
+        rows.write.parquet(output)
+    else:
+        rows.show(ROWS_SHOWN, truncate=False)
 
 
 def month(text: str) -> date:
@@ -176,7 +195,7 @@ def setting(text: str) -> tuple[str, str]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    session, inputs, lake, mapping, limits = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    session, inputs, lake, mapping, limits, output = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     session.add_argument("--local", type=count, metavar="CORES", help="run on this machine rather than a cluster")
     session.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
     inputs.add_argument("--inputs", required=True, help="the folder of input tables")
@@ -184,6 +203,7 @@ def _parser() -> argparse.ArgumentParser:
     mapping.add_argument("--crosswalk", metavar="CSV", help="read commodity,crop from this file, not the input table")
     limits.add_argument("--max-reject-pct", type=float, default=Limits.max_reject_pct, help="the row breaker")
     limits.add_argument("--max-gap-pct", type=float, default=Limits.max_gap_pct, help="the volume breaker")
+    output.add_argument("--output", help="write the whole result to this new Parquet folder")
 
     parser = argparse.ArgumentParser("tradelake", description="A monthly foreign-trade data lake on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -194,12 +214,12 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         return subparser.add_argument
 
-    option = command("query", _query, inputs)
+    option = command("query", _query, inputs, output)
     option("name", choices=named_queries(), metavar="NAME")
-    option("--output", help="write the whole result to this new Parquet folder")
 
-    option = command("decode", _decode, inputs)
-    option("--downloads", required=True, help="the folder of downloads, with one subfolder per port")
+    option = command("decode", _decode, lake)
+    option("--downloads", required=True, help="the folder of downloads, with subfolders fx, trade, crop and per port")
+    option("--port-sites", metavar="CSV", help="folder,port_id; without it, each folder of reports is a port")
 
     option = command("monthly", _monthly, inputs, lake, mapping, limits)
     option("--run-date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; today by default")
@@ -215,8 +235,17 @@ def _parser() -> argparse.ArgumentParser:
     option = command("ingest", _ingest, inputs, lake, mapping, limits)
     option("--every", type=count, metavar="SECONDS", help="keep running, and look for new documents this often")
 
+    option = command("correct", _correct, inputs, lake, mapping, limits)
+    option("--sources", nargs="+", choices=DOCUMENT_TABLES, required=True)
+    option("--months", nargs="+", type=month, required=True, metavar="YYYY-MM")
+
+    option = command("remap", _remap, lake, output)
+    option("--crosswalk", required=True, metavar="CSV", help="the revised commodity,crop")
+
     command("build", _build, inputs, lake, mapping)
     command("catalog", _catalog, lake)("--database", default="tradelake")
     command("dashboard", _dashboard, lake)
-    command("quarantine", _quarantine, lake)("--replay", action="store_true", help="also recover customs records")
+
+    option = command("quarantine", _quarantine, lake, output)
+    option("--replay", action="store_true", help="also recover customs records")
     return parser

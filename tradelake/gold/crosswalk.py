@@ -75,6 +75,12 @@ def suggestions(moves: DataFrame, crosswalk: DataFrame, max_distance: int = 2) -
     )
 
 
+def with_suggestions(moves: DataFrame, crosswalk: DataFrame) -> DataFrame:
+    """The crosswalk with all `suggestions` accepted, and without repeated or incomplete entries."""
+    entry = ["commodity", "crop"]
+    return crosswalk.select(entry).union(suggestions(moves, crosswalk).select(entry)).dropna().distinct()
+
+
 def label_groups(moves: DataFrame, min_length: int = 6) -> DataFrame:
     """Every commodity label with the `canonical`, most used, spelling of its group.
 

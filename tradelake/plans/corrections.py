@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake import schemas
-from tradelake.execution import materialize
+from tradelake.execution import concurrently, materialize
 from tradelake.functions.amounts import exact_sum
-from tradelake.gold.facts import trade_fact
+from tradelake.gold.facts import RATE_PLACES, port_fact, trade_fact
 from tradelake.gold.views import MONTHLY_SUMMARY
 from tradelake.operators.timeline import months_in
+from tradelake.plans.build import refresh_facts
+from tradelake.plans.publish import publish
+from tradelake.silver.breakers import Limits, validate
 from tradelake.silver.feeds import Feed
-from tradelake.sources.inputs import Silver
-from tradelake.sources.lake import Lake
+from tradelake.sources.inputs import Landed, Silver, stack
+from tradelake.sources.lake import Lake, Run
 from tradelake.sources.tables import Table
 
 _COLUMNS = {"port": schemas.PORT, "fx": schemas.FX, "trade": schemas.TRADE, "crop": schemas.CROP}
@@ -63,18 +69,50 @@ def port_month_actions(history: DataFrame, seeded: DataFrame) -> DataFrame:
 
 
 def restate(lake: Lake, history: Silver, corrected_quotes: DataFrame) -> DataFrame:
-    """Rebuild the stored customs fact in the months of `corrected_quotes`, and compare before with after.
+    """Rebuild the stored customs and port facts in the months of `corrected_quotes`, so that they share its rates.
 
-    The result has every month and flow of the fact. Old values are null where a month had no facts.
+    The result compares every month and flow of the customs fact before and after. Old values are null where a
+    month had no facts.
     """
     table, key = lake.fact("fact_trade"), ["period", "flow"]
     months = months_in(corrected_quotes)
     is_restated = F.col("period").isin(months)
 
     old = materialize(MONTHLY_SUMMARY.over(table.read())).alias("old")
-    affected = Silver(history.port.where(is_restated), corrected_quotes, history.trade.where(is_restated), history.crop)
+    affected = replace(history.in_months(months), fx=corrected_quotes)
     table.replace_partitions(trade_fact(affected))
+    if lake.fact("fact_port").exists():
+        lake.fact("fact_port").replace_partitions(port_fact(affected))
     new = MONTHLY_SUMMARY.over(table.read(months)).unionByName(old.where(~is_restated)).alias("new")
 
     amounts = [f"{side}.{name} AS {side}_{name}" for name in ("fx_sell", "fob_brl") for side in ("old", "new")]
     return new.join(old, key, "left").select(*key, is_restated.alias("restated"), *map(F.expr, amounts))
+
+
+def seed_silver(history: Silver, lake: Lake) -> None:
+    """Start a lake's silver tables from rows that were validated elsewhere, and so come from no document."""
+    no_lineage = {"doc_id": F.lit(None).cast("bigint"), "row_no": F.lit(None).cast("int")}
+    seeds = {source: rows.withColumns(no_lineage) for source, rows in history.by_source().items()}
+    concurrently(lake.spark, [partial(lake.silver(source).replace_partitions, rows) for source, rows in seeds.items()])
+
+
+def load_corrections(
+    landed: Landed, feeds: Sequence[Feed], crosswalk: DataFrame, lake: Lake, run: Run, limits: Limits = Limits()
+) -> None:
+    """Publish the documents of `feeds` over a lake's silver, and restate the facts and months that this touches."""
+
+    def load(feed: Feed) -> tuple[str, list[date]]:
+        judgement = validate(landed, feed, limits)
+        publish(judgement, lake, run)
+        return feed.name, months_in(judgement.in_force())
+
+    refresh_facts(lake, crosswalk, run, dict(concurrently(lake.spark, [partial(load, feed) for feed in feeds])))
+
+
+def fact_months(lake: Lake) -> DataFrame:
+    """Per stored `fact` and month: its rows, the `total` of its amount, and the mean of the rates that it carries."""
+    amounts = {"port": "tonnes", "trade": "fob_brl", "origin": "est_tonnes"}
+    facts = {fact: lake.fact(f"fact_{fact}").read().withColumn("amount", F.col(name)) for fact, name in amounts.items()}
+    rates = [(exact_sum(rate, RATE_PLACES) / F.count("*")).alias(rate) for rate in ("fx_buy", "fx_sell")]
+    months = stack(facts, "fact").groupBy("fact", "period")
+    return months.agg(F.count("*").alias("row_count"), exact_sum("amount").alias("total"), *rates)

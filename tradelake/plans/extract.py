@@ -2,31 +2,90 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake import schemas
-from tradelake.execution import spread, stage
-from tradelake.sources import port_reports, workbooks
-from tradelake.sources.files import edition_id
-from tradelake.sources.inputs import Inputs
+from tradelake.execution import concurrently, materialize, small_frame, stage
+from tradelake.operators.timeline import months_in
+from tradelake.silver.feeds import FEEDS, Feed
+from tradelake.sources import downloads, port_reports, workbooks
+from tradelake.sources.files import edition_id, report_files
+from tradelake.sources.inputs import DOCUMENT_TABLES, JSON_SOURCES, Landed, stack
+from tradelake.sources.lake import Lake, Run
 from tradelake.sources.tables import Table
 
+# The folder of a lake that holds its imported documents. It can be given to any job as its input folder.
+LANDED = "landed"
+IMPORTS = "imports"
+IMPORTS_SCHEMA = "import_no int, downloads string"
+
 
-def decode_downloads(files: DataFrame, inputs: Inputs) -> None:
-    """Append the PDFs and workbooks among `files` to `port_reports`, `port_grid` and `crop_docs`.
+@dataclass(frozen=True)
+class DownloadImport:
+    """The four document tables and the port grid of a lake, stored by month and filled from downloaded files.
 
-    A file that was landed before and has not changed is not decoded again, so this can run after every download.
+    A file's month is in its name, its fetch time is its modification time, and its source follows from its path:
+    '..._2025_mai_id_7.pdf' is a port report, '..._2025_mai.xlsx' a crop survey, and '..._2025_mai.json' a response
+    of the source whose folder, 'fx', 'trade' or 'crop', it lies in. The pages of one customs fetch must have the
+    same modification time. Other files are passed over.
     """
-    reports, grid, surveys = (
-        Table(inputs.spark, inputs.path(name), schemas.INPUTS[name], ())
-        for name in ("port_reports", "port_grid", "crop_docs")
-    )
-    landed = reports.read().select("doc_id").union(surveys.read().select("doc_id"))
-    new_files = spread(files, "path").join(landed, edition_id() == F.col("doc_id"), "left_anti")
-
-    new_reports, new_grid = port_reports.as_landed_reports(stage(port_reports.decode_reports(new_files)))
-    # Tables go first, so that no reader meets a report without them. An interrupted run may have left some.
-    grid.append(new_grid.join(grid.read().select("doc_id").distinct(), "doc_id", "left_anti"))
-    reports.append(new_reports)
-    surveys.append(workbooks.as_landed_surveys(workbooks.convert_workbooks(new_files)))
+
+    lake: Lake
+
+    def run(self, folder: str, port_sites: DataFrame | None = None) -> None:
+        """Add the files under `folder` that are new or have a new time. The others are not even read.
+
+        A file that cannot be decoded is kept as a document without content, so that its batch stays blocked.
+        `port_sites` maps the folders of reports to ports; see `port_reports.as_landed_reports`.
+        """
+        spark = self.lake.spark
+        number = self.lake.read_report(IMPORTS, IMPORTS_SCHEMA).count() + 1
+        known = stack({name: self._table(name).read().select("doc_id") for name in DOCUMENT_TABLES.values()})
+        new = materialize(downloads.list_files(spark, folder).join(known, edition_id() == F.col("doc_id"), "left_anti"))
+
+        def add(name: str, rows: DataFrame) -> None:
+            self._table(name).append(rows.withColumn("imported_in", F.lit(number)))
+
+        def add_reports() -> None:
+            decoded = stage(port_reports.decode_reports(downloads.read_files(report_files(new), folder)))
+            reports, grid = port_reports.as_landed_reports(decoded, port_sites)
+            # Tables go first, so that no reader meets a report without them. An interrupted run may have left some.
+            stored = self._table("port_grid").read(months_in(reports)).select("doc_id").distinct()
+            add("port_grid", grid.join(stored, "doc_id", "left_anti"))
+            add("port_reports", reports)
+
+        def add_responses(source: str) -> None:
+            rows = downloads.as_landed_responses(downloads.read_files(downloads.response_files(new, source), folder))
+            if source == "crop":
+                converted = workbooks.convert_workbooks(downloads.read_files(workbooks.survey_files(new), folder))
+                rows = rows.unionByName(workbooks.as_landed_surveys(converted))
+            add(DOCUMENT_TABLES[source], rows)
+
+        concurrently(spark, [add_reports, *(partial(add_responses, source) for source in JSON_SOURCES)])
+        finished = small_frame(spark, [{"import_no": number, "downloads": folder}], IMPORTS_SCHEMA)
+        self.lake.report(IMPORTS, finished, Run())
+
+    def landed(self) -> Landed:
+        documents = {source: self._table(name).read() for source, name in DOCUMENT_TABLES.items()}
+        return Landed(documents, self._table("port_grid").read().drop("imported_in"))
+
+    def inventory(self) -> DataFrame:
+        """Every stored document with the import that added it, and how many rows it has and how many of them fail."""
+        landed = self.landed()
+
+        def counted(feed: Feed) -> DataFrame:
+            counts = feed.check(landed).groupBy("doc_id")
+            counts = counts.agg(F.count("row_no").alias("attempts"), F.count("fault.field").alias("rejects"))
+            return landed.documents[feed.name].join(counts, "doc_id")
+
+        documents = stack({feed.name: counted(feed) for feed in FEEDS}).withColumnRenamed("file_name", "path")
+        described = ("path", "source", "period", "fetched_at", "port_id", "imported_in")
+        return documents.select(*described, "attempts", "rejects")
+
+    def _table(self, name: str) -> Table:
+        month = ", period date" if name == "port_grid" else ""
+        return self.lake.table(f"{LANDED}/{name}.parquet", f"{schemas.INPUTS[name]}, imported_in int{month}")

@@ -6,13 +6,15 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tradelake.execution import concurrently, materialize, stage
 from tradelake.gold import catalog, facts
 from tradelake.gold.calendar import calendar
+from tradelake.gold.crosswalk import with_suggestions
 from tradelake.gold.store import store_facts
-from tradelake.plans import corrections, dashboard, monthly
-from tradelake.plans.backfill import Backfill, landed_range
+from tradelake.plans import corrections, dashboard, monthly, remapping
+from tradelake.plans.backfill import Backfill
 from tradelake.plans.build import build_facts, with_fact_totals
 from tradelake.plans.publish import publish
 from tradelake.silver.breakers import validate
@@ -46,9 +48,10 @@ def silver_crop(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_port_from_pdfs(spark: SparkSession, folder: str) -> DataFrame:
-    """Published tonnages straight from the downloaded PDFs, each download folder being one port."""
-    decoded = stage(port_reports.decode_reports(Inputs(spark, folder).spread_table("binary_files")))
-    reports, grid = port_reports.as_landed_reports(decoded)
+    """Published tonnages straight from the downloaded PDFs, for the folders that `port_sites` maps to a port."""
+    inputs = Inputs(spark, folder)
+    decoded = stage(port_reports.decode_reports(inputs.spread_table("binary_files")))
+    reports, grid = port_reports.as_landed_reports(decoded, inputs.table("port_sites"))
     return _published(Landed({PORT.name: reports}, grid), PORT, Lake.scratch(spark))
 
 
@@ -96,9 +99,7 @@ def monthly_run(spark: SparkSession, folder: str, run_dates: Sequence[date] = RU
 def historical_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild every month that the documents span, and report each one's failed stages and facts."""
     inputs = Inputs(spark, folder)
-    landed = inputs.landed()
-    backfill = Backfill(landed, inputs.table("crosswalk"), Lake.scratch(spark), *landed_range(landed))
-    return backfill.run().drop("finished_in")
+    return Backfill(inputs.landed(), inputs.table("crosswalk"), Lake.scratch(spark)).run().drop("finished_in")
 
 
 def merge_trade_months(spark: SparkSession, folder: str) -> DataFrame:
@@ -128,6 +129,35 @@ def restate_after_fx_correction(spark: SparkSession, folder: str) -> DataFrame:
     return corrections.restate(lake, history, corrected)
 
 
+def restate_gold(spark: SparkSession, folder: str) -> DataFrame:
+    """The months of all three facts after corrected rates are loaded over the history, and then the other sources."""
+    inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
+    history, crosswalk = inputs.history(), inputs.table("crosswalk")
+    start = [lambda: corrections.seed_silver(history, lake), lambda: build_facts(history, crosswalk, lake, Run())]
+    concurrently(spark, start)
+
+    def load(number: int, *feeds: Feed) -> DataFrame:
+        corrections.load_corrections(inputs.landed(), feeds, crosswalk, lake, Run())
+        return materialize(corrections.fact_months(lake).select(F.lit(number).alias("load_no"), "*"))
+
+    return load(1, FX).union(load(2, TRADE, CROP, PORT))
+
+
+def revise_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
+    """What each state gains or loses when the suggested entries join the crosswalk and its repeats are dropped."""
+    inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
+    history, crosswalk = inputs.history(), inputs.table("crosswalk")
+    revised, *_ = concurrently(
+        spark,
+        [
+            lambda: materialize(with_suggestions(history.port, crosswalk)),
+            lambda: store_facts(history, crosswalk, lake, names=["fact_origin"]),
+            lambda: remapping.CrosswalkVersions(lake).add(crosswalk),
+        ],
+    )
+    return remapping.revise(lake, history, revised, Run())
+
+
 def _published(landed: Landed, feed: Feed, lake: Lake) -> DataFrame:
     publish(validate(landed, feed), lake, Run())
     return lake.silver(feed.name).read()

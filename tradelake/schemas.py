@@ -10,6 +10,7 @@ PORT_REPORTS = (
 )
 PORT_GRID = "doc_id bigint, page_no int, table_no int, row_no int, cells array<string>"
 BINARY_FILES = "path string, modified_at timestamp_ntz, content binary"
+PORT_SITES = "folder string, port_id bigint"
 LISTING_PAGES = "page_id bigint, url string, fetched_at timestamp_ntz, html string"
 
 # Validated rows: what the fact builder needs from each source.
@@ -35,6 +36,7 @@ INPUTS = {
     "trade_docs": DOCUMENTS,
     "crop_docs": DOCUMENTS,
     "binary_files": BINARY_FILES,
+    "port_sites": PORT_SITES,
     "listing_pages": LISTING_PAGES,
 }
 

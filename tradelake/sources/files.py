@@ -27,18 +27,16 @@ def read_crosswalk(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.options(**_CSV_DIALECT).csv(path, schemas.CROSSWALK, multiLine=True, mode="FAILFAST")
 
 
+def read_port_sites(spark: SparkSession, path: str) -> DataFrame:
+    """The hand-kept CSV of download folders and their ports, under a header line."""
+    return spark.read.csv(path, schemas.PORT_SITES, header=True, escape='"', mode="FAILFAST")
+
+
 def write_crosswalk(crosswalk: DataFrame, path: str) -> None:
     """Export a crosswalk for editing. Labels are matched exactly, so their white space is kept."""
     crosswalk.write.options(**_CSV_DIALECT).csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def scan_binary_files(spark: SparkSession, folder: str, glob: str = "*") -> DataFrame:
-    """The files under `folder` whose name matches `glob`, in the shape of `schemas.BINARY_FILES`."""
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob)
-    modified_at = F.expr("timestampadd(microsecond, unix_micros(modificationTime), timestamp_ntz'1970-01-01')")
-    return files.select("path", modified_at.alias("modified_at"), "content")
-
-
 def edition_id() -> Column:
     """The `doc_id` of a downloaded file. One that is downloaded again under the same name is a new edition."""
     return F.xxhash64("path", "modified_at")
@@ -47,30 +45,30 @@ def edition_id() -> Column:
 def decode_files(files: DataFrame, decode: Callable[[bytes], object], result_type: str) -> DataFrame:
     """Replace each file's `content` with `decoded`, the value that `decode` makes of it.
 
-    `decode` raises ValueError for a file that it cannot read. Such a file, like one without content,
-    gets null and never stops the others.
+    `decode` raises ValueError for a file that it cannot read. Such a file, like one without content or
+    one whose value does not fit `result_type`, gets null and never stops the others.
     """
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    def attempt(content: bytes | None) -> object:
+    def attempt(content: bytes | None) -> pa.Array:
         try:
-            return None if content is None else decode(content)
-        except ValueError:
-            return None
+            return pa.array([None if content is None else decode(content)], arrow_type)
+        except (ValueError, OverflowError):
+            return pa.nulls(1, arrow_type)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # Files swell when they are decoded, so only a few are held as Python objects at a time.
+            # Files swell when they are decoded, so only a few are held at a time.
             for part in pa.table(batch).to_batches(max_chunksize=64):
-                decoded = pa.array([attempt(content) for content in part["content"].to_pylist()], arrow_type)
+                decoded = pa.concat_arrays([attempt(content) for content in part["content"].to_pylist()])
                 yield part.drop_columns("content").append_column("decoded", decoded)
 
     return files.mapInArrow(decode_batches, files.drop("content").schema.toNullable().add("decoded", spark_type))
 
 
 def write_files(files: DataFrame, folder: str) -> int:
-    """Store each row's `body` unchanged as the UTF-8 file `name` under `folder`, and count the files.
+    """Store each row's `body`, bytes or UTF-8 text, as the file `name` under `folder`, and count the files.
 
     Spark's own writers choose the file names and add a line end, so the executors write through Arrow.
     A file appears under its name only when it is complete, and a retried task writes the same bytes again.
@@ -115,7 +113,7 @@ def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("value").alias("body"),
     )
     body = F.when(F.col("source") == "crop", nan_to_null(F.col("body"))).otherwise(F.col("body"))
-    top_keys = F.sort_array(F.map_keys(F.col("document").try_cast("map<string,boolean>")))
+    top_keys = F.sort_array(F.array_distinct(F.json_object_keys("document")))
     return parse_documents(texts, body).withColumn("top_keys", top_keys).drop("document")
 
 

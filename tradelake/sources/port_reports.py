@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,19 +26,19 @@ def page_texts(decoded: DataFrame) -> DataFrame:
     return pages.select("path", (F.col("page_index") + 1).alias("page_no"), "text")
 
 
-def table_rows(decoded: DataFrame, key: str = "path") -> DataFrame:
+def table_rows(decoded: DataFrame, key: Sequence[str] = ("path",)) -> DataFrame:
     """The rows of all ruled tables, and one row of nulls for each unreadable file.
 
     Pages and tables count from 1, rows from 0.
     """
-    file = (key, "readable")
+    file = (*key, "readable")
     return (
         decoded.withColumn("readable", F.col("pages").isNotNull())
         .select(*file, F.posexplode_outer("pages.tables").alias("page_index", "tables"))
         .select(*file, "page_index", F.posexplode_outer("tables").alias("table_index", "rows"))
         .select(*file, "page_index", "table_index", F.posexplode_outer("rows").alias("row_no", "cells"))
         .where("row_no IS NOT NULL OR NOT readable")
-        .selectExpr(key, "page_index + 1 AS page_no", "table_index + 1 AS table_no", "row_no", "cells", "readable")
+        .selectExpr(*key, "page_index + 1 AS page_no", "table_index + 1 AS table_no", "row_no", "cells", "readable")
     )
 
 
@@ -55,19 +55,24 @@ def store_decoded_reports(files: DataFrame, lake: Lake) -> DataFrame:
     return rows
 
 
-def as_landed_reports(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decoded files as the tables `port_reports` and `port_grid`.
+def as_landed_reports(decoded: DataFrame, port_sites: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Decoded files as the tables `port_reports` and `port_grid`, the latter with each row's `period`.
 
-    The month is the one in the file name, and each folder is a port, whose id is the hash of the folder's name.
-    An unreadable file becomes a report without pages, so that it still gets a verdict.
+    The month is the one in the file name. `port_sites` maps each `folder`, spelt exactly, to its `port_id`; a report
+    from any other folder has none, and is blocked for that. Without a map each folder is a port, whose id is the
+    hash of the folder's whole path. An unreadable file becomes a report without pages, so that it gets a verdict.
     """
     named = report_files(decoded).withColumn("doc_id", edition_id())
-    reports = named.select(
+    if port_sites is None:
+        placed = named.withColumn("port_id", F.xxhash64("folder"))
+    else:
+        placed = named.join(port_sites.select("folder", "port_id"), "folder", "left")
+    reports = placed.select(
         "doc_id",
-        F.xxhash64(F.substring_index("folder", "/", -1)).alias("port_id"),
+        "port_id",
         "period",
         F.col("modified_at").alias("fetched_at"),
         F.col("path").alias("file_name"),
         F.col("pages.text").alias("page_texts"),
     )
-    return reports, table_rows(named, "doc_id").where("readable").drop("readable")
+    return reports, table_rows(named, ("doc_id", "period")).where("readable").drop("readable")
