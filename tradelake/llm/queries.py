@@ -29,10 +29,9 @@ SOURCE_WEIGHTS = (5, 2, 1)
 END_OF_DOCUMENT = 2
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table whose first column is its id, in enough partitions to keep all cores busy."""
-    rows = spark.read.parquet(f"{folder}/{name}.parquet")
-    return spread(rows, rows.columns[0])
+def read_table(spark: SparkSession, folder: str, name: str, id_column: str = "doc_id") -> DataFrame:
+    """A table in enough partitions to keep all cores busy."""
+    return spread(spark.read.parquet(f"{folder}/{name}.parquet"), id_column)
 
 
 def byte_vocabulary() -> bpe.Vocabulary:
@@ -81,18 +80,18 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings with the largest inner product, for every embedding whose id is a multiple of 20."""
-    vectors = read_table(spark, folder, "embeddings")
+    vectors = read_table(spark, folder, "embeddings", "vec_id")
     return nearest_neighbours(vectors, vectors.where("vec_id % 20 = 0"), k=20)
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document a mix takes that weighs the sources 5, 2 and 1 in turn."""
-    return mixing_plan(read_table(spark, folder, "documents"), SOURCE_WEIGHTS)
+    return mixing_plan(spark.read.parquet(f"{folder}/documents.parquet"), SOURCE_WEIGHTS)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every web page as plain text."""
-    return extract_pages(read_table(spark, folder, "pages"))
+    return extract_pages(read_table(spark, folder, "pages", "page_id"))
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
