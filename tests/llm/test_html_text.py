@@ -17,6 +17,7 @@ ONE, TWO, OTHER = prose(1, 60), prose(2, 45), prose(3, 30)
 BODY, TEXT = f"<p>{ONE}</p><h2>More</h2><p>{TWO}</p><p>End.</p>", f"Title {ONE} More {TWO} End."
 MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(4, 12).split()) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader</b><p>{prose(number, 25)}</p></div>" for number in range(10, 22))
+SCRAPS = [" ", *"< > </ <![ <!-- <? &# p div a nav br script x = ' ; <div> <section> <h1> </div> <td>".split()]
 LAYOUTS = {
     "semantic": f"<header><h1>Site</h1>{MENU}</header><main><article><header><h1>Title</h1></header>{BODY}"
     f"<footer>{OTHER}</footer></article><aside><p>{OTHER}</p></aside></main><footer>{OTHER}</footer>",
@@ -53,7 +54,7 @@ def test_smoothing_bridges_a_short_line_but_not_a_menu():
 
 
 @settings(max_examples=1000, deadline=None)
-@for_all(strategies.lists(strategies.sampled_from("< > </ <![ <!-- <? &# p div a nav br script x = ' ;".split() + [" "])))
+@for_all(strategies.lists(strategies.sampled_from(SCRAPS)))
 def test_no_markup_is_an_error(parts):
     assert (text := article_text("".join(parts))) == " ".join(text.split())
 
@@ -61,8 +62,10 @@ def test_no_markup_is_an_error(parts):
 def test_odd_pages(spark):
     deep, long = "<div>" * 50_000 + "deep", f"<p>{ONE}" * 20_000
     pages = {None: "", "": "", "plain": "plain", f"<nav>{MENU}</nav><footer>{OTHER}</footer>": "", deep: "deep"}
-    pages |= {long: " ".join([ONE] * 20_000), f"<p>&#{'9' * 5000};": "�"}
-    table = with_clashing_columns(frame(spark, "page_id long, url string, html string", *((None, None, page) for page in pages)))
+    pages |= {long: " ".join([ONE] * 20_000), f"<p>&#{'9' * 5000};": "\ufffd"}
+    pages |= {"cut &amp": "cut &", "open" + "<a " * 100_000: "open", "note" + "<!-- " * 100_000: "note"}
+    table = frame(spark, "page_id long, url string, html string", *((None, None, page) for page in pages))
+    table = with_clashing_columns(table)
     assert rows(extract_pages(table)) == sorted((None, None, text, len(text)) for text in pages.values())
     assert rows(extract_pages(table.limit(0))) == []
 

@@ -110,7 +110,9 @@ class _LineParser(HTMLParser):
             self._link_chars += len(data.strip()) * holder.linked
 
     def close(self) -> None:
-        super().close()
+        # An empty comment flushes the last text. The parser's own way of finishing retries an unterminated tag from
+        # each '<' in it, which takes quadratic time; browsers drop such a tag.
+        self.feed("<!>")
         self._end_line()
         for element in self._open:
             element.last = len(self.lines)
