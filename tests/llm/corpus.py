@@ -14,8 +14,8 @@ ODD_TEXTS = [
     " \t\r\n\v\f",
     "a",
     "It's   we'll\n\n  they'RE 123 4.5 \n",
-    "naïve Ünïcödé İß 日本語 🙂‍🙂 é",
-    "no break   em \u0085 \x1c\x00 control 　",
+    "naïve Ünïcödé İß 日本語 🙂\u200d🙂 e\u0301",
+    "no\u00a0break \u2003 em \u0085 \x1c\x00 control \u3000",
     "<|endoftext|> in the text",
     "the same words",
     "the same words",

@@ -71,7 +71,7 @@ def test_without_both_classes_all_texts_score_alike(spark, marks):
 def test_held_out_documents_are_classified_well(spark, folder):
     toxic, scored = given(folder, "labels", "doc_id", "toxic"), queries.toxicity_scores(spark, folder).collect()
     assert len(scored) == len(given(folder, "documents", "doc_id", "text"))
-    judged = [(row.predicted, toxic[row.doc_id]) for row in scored if row.held_out and toxic.get(row.doc_id) is not None]
+    judged = [(row.predicted, toxic[row.doc_id]) for row in scored if row.held_out and row.doc_id in toxic]
     caught = judged.count((1, 1))
     assert caught / (caught + judged.count((1, 0))) >= 0.95
     assert caught / (caught + judged.count((0, 1))) >= 0.7
