@@ -95,12 +95,26 @@ def _undecided(postings: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def _packs(undecided: DataFrame, pack_values: int) -> DataFrame:
-    """Deal the nodes into packs. Any deal gives the same links; dealing by the longest list gives few tiles."""
+    """Deal the nodes into packs. Any deal gives the same links, but few and full packs give few tiles.
+
+    A node's `home` is the anchor of its longest list. A large home is cut into packs of its own. Small ones stay
+    whole and share packs with the others of their `area`, the homes that lists connect.
+    """
     nodes = undecided.groupBy("node", "root", "weight").agg(
-        F.max(F.struct("length", "anchor"))["anchor"].alias("home"), F.max("outsider").alias("outsider")
+        F.max(F.struct("length", "anchor"))["anchor"].alias("home"),
+        F.max("outsider").alias("outsider"),
+        F.collect_set("anchor").alias("anchors"),
     )
-    homes = nodes.groupBy("home", "outsider").agg(F.ceil(F.sum("weight") / pack_values).alias("slices"))
-    pack = F.xxhash64("home", "outsider", F.pmod(F.xxhash64("node"), "slices"))
+    nodes = settle(nodes)
+    areas = union_find(nodes.select("home", F.explode("anchors")).distinct().toDF("node", "peer")).toDF("home", "area")
+    homes = nodes.groupBy("home", "outsider").agg(F.sum("weight").alias("load")).join(areas, "home", "left")
+    is_large = F.col("load") > pack_values / 2
+    pool = F.xxhash64("outsider", is_large, F.when(is_large, F.col("home")).otherwise(F.coalesce("area", "home")))
+    homes = homes.withColumn("pool", pool)
+    homes = homes.join(homes.groupBy("pool").agg(F.ceil(F.sum("load") / pack_values).alias("slices")), "pool")
+
+    unit = F.when(is_large, F.col("node")).otherwise(F.col("home"))
+    pack = F.xxhash64("pool", F.pmod(F.xxhash64(unit), "slices"))
     nodes = nodes.join(broadcast_if_small(homes), ["home", "outsider"])
     return settle(nodes.select("node", "root", pack.alias("pack")))
 
