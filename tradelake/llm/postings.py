@@ -38,8 +38,11 @@ def items_sharing_keys(
             yield _packs(keys.ravel(), np.repeat(items, keys.shape[1]), buckets)
 
     packs = rows.mapInArrow(deal, "bucket int, keys array<long>, items array<long>")
-    hits = packs.repartitionById(buckets, "bucket").mapInArrow(_shared, "item long, shared long")
-    return settle(hits.groupBy("item").agg(F.sum("shared").alias("shared")).where(F.col("shared") >= at_least))
+    hits = packs.repartitionById(buckets, "bucket").mapInArrow(
+        lambda batches: _shared(batches, buckets), "bucket int, items array<long>"
+    )
+    counts = hits.repartitionById(buckets, "bucket").mapInArrow(_counted, "item long, shared long")
+    return settle(counts.where(F.col("shared") >= at_least))
 
 
 def _packs(keys: np.ndarray, items: np.ndarray, buckets: int) -> pa.RecordBatch:
@@ -51,27 +54,32 @@ def _packs(keys: np.ndarray, items: np.ndarray, buckets: int) -> pa.RecordBatch:
     keys, items, at = keys[order], items[order], np.arange(len(keys))
     place = at - np.maximum.accumulate(at * arrays.run_starts(keys))
     home, away = np.flatnonzero(place < 2), np.flatnonzero((place >= 2) | (np.roll(place, -1) == 2))
-    bucket = np.concatenate([keys[home], keys[away] ^ items.sum()]) % buckets
-    order = np.argsort(bucket)
-    sent, starts = np.concatenate([home, away])[order], np.flatnonzero(arrays.run_starts(bucket[order]))
-    offsets = np.append(starts, len(sent))
-    return pa.record_batch(
-        {
-            "bucket": bucket[order[starts]].astype(np.int32),
-            "keys": arrays.as_lists(keys[sent], offsets),
-            "items": arrays.as_lists(items[sent], offsets),
-        }
-    )
+    sent, bucket = np.concatenate([home, away]), np.concatenate([keys[home], keys[away] ^ items.sum()]) % buckets
+    return _by_bucket(bucket, keys=keys[sent], items=items[sent])
 
 
-def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many postings of each item lie in a list with another item."""
-    if not (batches := list(batches)):
-        return
-    packs = pa.Table.from_batches(batches)
-    keys, items = arrays.flat(packs["keys"])[0], arrays.flat(packs["items"])[0]
+def _shared(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The item of each posting that lies in a list with another item, packed by the item's bucket."""
+    keys, items = _unpacked(batches, "keys", "items")
     order = np.argsort(keys)
     items, starts = items[order], np.flatnonzero(arrays.run_starts(keys[order]))
     mixed = np.minimum.reduceat(items, starts) != np.maximum.reduceat(items, starts)
-    found, counts = np.unique(items[np.repeat(mixed, np.diff(starts, append=len(items)))], return_counts=True)
-    yield pa.record_batch({"item": found, "shared": counts})
+    found = items[np.repeat(mixed, np.diff(starts, append=len(items)))]
+    yield _by_bucket(found % buckets, items=found)
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    yield pa.record_batch(list(np.unique(*_unpacked(batches, "items"), return_counts=True)), ["item", "shared"])
+
+
+def _by_bucket(bucket: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each bucket, with its part of every column as a list."""
+    order = np.argsort(bucket)
+    starts = np.flatnonzero(arrays.run_starts(bucket[order]))
+    lists = {name: arrays.as_lists(values[order], np.append(starts, len(order))) for name, values in columns.items()}
+    return pa.record_batch({"bucket": bucket[order[starts]].astype(np.int32), **lists})
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch], *names: str) -> list[np.ndarray]:
+    packs = list(batches)
+    return [np.concatenate([np.empty(0, np.int64), *(arrays.flat(pack[name])[0] for pack in packs)]) for name in names]
