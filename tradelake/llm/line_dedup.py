@@ -34,8 +34,13 @@ class LineSimilarity:
     bands: int = 16
     rows: int = 5
 
-    def band_keys(self, shingles: minhash.Shingles) -> np.ndarray:
-        return minhash.band_keys(minhash.signatures(shingles, self.bands * self.rows, np.uint32), self.rows)
+    def shingles(self, texts: pa.Array) -> minhash.Shingles:
+        return minhash.character_shingles(texts, self.width)
+
+    def band_keys(self, lines: pa.RecordBatch) -> np.ndarray:
+        shingled = (self.shingles(piece["text"]) for piece in arrays.pieces([lines], _PIECE_BYTES))
+        signatures = (minhash.signatures(shingles, self.bands * self.rows, np.uint32) for shingles in shingled)
+        return np.vstack([minhash.band_keys(each, self.rows) for each in signatures])
 
 
 def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -83,21 +88,15 @@ def dedup_lines(
 def _linked_lines(lines: DataFrame, count: int, similarity: LineSimilarity) -> DataFrame:
     """The content hashes of each line that is linked to another, with those of its component's root."""
 
-    def keys_of(batch: pa.RecordBatch) -> np.ndarray:
-        texts = (piece["text"] for piece in arrays.pieces([batch], _PIECE_BYTES))
-        return np.vstack([similarity.band_keys(minhash.character_shingles(text, similarity.width)) for text in texts])
-
-    def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in arrays.pieces(batches, _PIECE_BYTES):
-            sets = minhash.character_shingles(piece["text"], similarity.width).distinct()
-            keyed = piece.select(_CONTENT).append_column("keys", arrays.rows_as_lists(similarity.band_keys(sets)))
-            yield keyed.append_column("shingles", sets.as_lists())
+    def with_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.append_column("keys", arrays.rows_as_lists(similarity.band_keys(batch))) for batch in batches)
 
-    sharing = items_sharing_keys(lines.select("item", "text"), keys_of, count * similarity.bands, at_least=1)
+    postings = count * similarity.bands
+    sharing = items_sharing_keys(lines.select("item", "text"), similarity.band_keys, postings, at_least=1)
     candidates = lines.join(broadcast_if_small(sharing.select("item")), "item").select(*_CONTENT, "text").distinct()
-    sets = candidates.mapInArrow(full_sets, "item long, check long, keys array<long>, shingles array<long>")
+    sets = candidates.mapInArrow(with_keys, "item long, check long, text string, keys array<long>")
     sets = settle(sets.withColumn("node", F.monotonically_increasing_id()))
-    roots = link_components(sets, LinkRule(1, similarity.min_percent)).where("node != root")
+    roots = link_components(sets, LinkRule(similarity.shingles, 1, similarity.min_percent)).where("node != root")
     contents = sets.select("node", *_CONTENT)
     root_contents = contents.toDF("root", "root_item", "root_check")
     return roots.join(contents, "node").join(root_contents, "root").drop("node", "root")

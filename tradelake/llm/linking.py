@@ -14,25 +14,31 @@ exact Jaccard similarity reaches the threshold.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.execution import broadcast_if_small
 from tradelake.llm import arrays
 from tradelake.llm.documents import settle
+from tradelake.llm.minhash import Shingles
 from tradelake.llm.union_find import union_find
 
-# Keys and shingles in one pack. A tile is two packs.
-PACK_VALUES = 250_000
+# The keys and texts of one pack. A tile is two packs.
+PACK_BYTES = 2**20
 _FOLLOWERS_PER_SALT = 200
 
 
 @dataclass(frozen=True)
 class LinkRule:
+    """A set takes several times the room of its text, so texts travel and `shingles_of` makes the sets on the spot."""
+
+    shingles_of: Callable[[pa.Array], Shingles]
     min_matches: int
     min_percent: int
 
@@ -40,22 +46,22 @@ class LinkRule:
         return 100 * common >= self.min_percent * (both_sizes - common)
 
 
-def link_components(sets: DataFrame, rule: LinkRule, pack_values: int = PACK_VALUES) -> DataFrame:
+def link_components(sets: DataFrame, rule: LinkRule, pack_bytes: int = PACK_BYTES) -> DataFrame:
     """Each `node` with the `root` of its component.
 
-    `sets` is a stored table with a unique long `node`, its `keys` and its distinct `shingles`.
+    `sets` is a stored table with a unique long `node`, its `keys` and its `text`.
     """
     postings = _anchored(_prefix_postings(sets, rule.min_matches))
     roots = union_find(_star_links(sets, postings, rule))
     undecided = _undecided(postings, roots)
     if not undecided.isEmpty():
-        roots = union_find(roots.toDF("node", "peer").union(_tile_links(sets, undecided, rule, pack_values)))
+        roots = union_find(roots.toDF("node", "peer").union(_tile_links(sets, undecided, rule, pack_bytes)))
     return sets.select("node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
 def _prefix_postings(sets: DataFrame, min_matches: int) -> DataFrame:
     """Each node under its shared keys but the most frequent ones, with the `length` of each list."""
-    weight = F.size("keys") + F.size("shingles")
+    weight = 8 * F.size("keys") + F.octet_length("text")
     postings = sets.select("node", weight.alias("weight"), F.explode("keys").alias("key"))
     lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     lists = F.sort_array(F.collect_list(F.struct("length", "key")))
@@ -77,12 +83,19 @@ def _star_links(sets: DataFrame, postings: DataFrame, rule: LinkRule) -> DataFra
     salt = F.pmod(F.xxhash64("node"), F.ceil(F.col("best.length") / _FOLLOWERS_PER_SALT))
     pairs = settle(best.select("node", F.col("best.anchor").alias("peer"), salt.alias("salt")))
 
-    sets = sets.select("node", "keys", "shingles")
-    anchors = pairs.select("peer", "salt").distinct().join(sets.toDF("peer", "peer_keys", "peer_shingles"), "peer")
-    matches = F.size(F.array_intersect("keys", "peer_keys"))
-    common = F.size(F.array_intersect("shingles", "peer_shingles")).cast("long")
-    linked = (matches >= rule.min_matches) & rule.similar(common, F.size("shingles") + F.size("peer_shingles"))
-    return pairs.join(sets, "node").join(anchors, ["peer", "salt"]).where(linked)
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = sum(pc.binary_length(batch[side]).to_numpy().astype(np.int64) for side in ("text", "peer_text"))
+            for piece in (batch.slice(start, end - start) for start, end in arrays.cuts(sizes, PACK_BYTES)):
+                own, theirs = (rule.shingles_of(piece[side]).distinct().split() for side in ("text", "peer_text"))
+                linked = [rule.similar(len(np.intersect1d(a, b, True)), len(a) + len(b)) for a, b in zip(own, theirs)]
+                yield piece.select(["node", "peer"]).filter(pa.array(linked))
+
+    sets = sets.select("node", "keys", "text")
+    anchors = pairs.select("peer", "salt").distinct().join(sets.toDF("peer", "peer_keys", "peer_text"), "peer")
+    matching = F.size(F.array_intersect("keys", "peer_keys")) >= rule.min_matches
+    candidates = pairs.join(sets, "node").join(anchors, ["peer", "salt"]).where(matching)
+    return candidates.select("node", "peer", "text", "peer_text").mapInArrow(confirm, "node long, peer long")
 
 
 def _undecided(postings: DataFrame, roots: DataFrame) -> DataFrame:
@@ -94,7 +107,7 @@ def _undecided(postings: DataFrame, roots: DataFrame) -> DataFrame:
     return settle(rooted.join(broadcast_if_small(rooted.where("outsider").select("key").distinct()), "key"))
 
 
-def _packs(undecided: DataFrame, pack_values: int) -> DataFrame:
+def _packs(undecided: DataFrame, pack_bytes: int) -> DataFrame:
     """Deal the nodes into packs. Any deal gives the same links, but few and full packs give few tiles.
 
     A node's `home` is the anchor of its longest list. A large home is cut into packs of its own. Small ones stay
@@ -108,10 +121,10 @@ def _packs(undecided: DataFrame, pack_values: int) -> DataFrame:
     nodes = settle(nodes)
     areas = union_find(nodes.select("home", F.explode("anchors")).distinct().toDF("node", "peer")).toDF("home", "area")
     homes = nodes.groupBy("home", "outsider").agg(F.sum("weight").alias("load")).join(areas, "home", "left")
-    is_large = F.col("load") > pack_values / 2
+    is_large = F.col("load") > pack_bytes / 2
     pool = F.xxhash64("outsider", is_large, F.when(is_large, F.col("home")).otherwise(F.coalesce("area", "home")))
     homes = homes.withColumn("pool", pool)
-    homes = homes.join(homes.groupBy("pool").agg(F.ceil(F.sum("load") / pack_values).alias("slices")), "pool")
+    homes = homes.join(homes.groupBy("pool").agg(F.ceil(F.sum("load") / pack_bytes).alias("slices")), "pool")
 
     unit = F.when(is_large, F.col("node")).otherwise(F.col("home"))
     pack = F.xxhash64("pool", F.pmod(F.xxhash64(unit), "slices"))
@@ -119,13 +132,13 @@ def _packs(undecided: DataFrame, pack_values: int) -> DataFrame:
     return settle(nodes.select("node", "root", pack.alias("pack")))
 
 
-def _tile_links(sets: DataFrame, undecided: DataFrame, rule: LinkRule, pack_values: int) -> DataFrame:
-    members = _packs(undecided, pack_values)
+def _tile_links(sets: DataFrame, undecided: DataFrame, rule: LinkRule, pack_bytes: int) -> DataFrame:
+    members = _packs(undecided, pack_bytes)
     listed = undecided.join(members, "node").groupBy("key", "pack").agg(F.max("outsider").alias("outsider"))
     meetings = listed.where("outsider").select("key", F.col("pack").alias("other")).join(listed, "key")
     tiles = meetings.select(F.least("pack", "other").alias("left"), F.greatest("pack", "other").alias("right"))
     sides = tiles.distinct().withColumn("pack", F.explode(F.array_distinct(F.array("left", "right"))))
-    filled = sides.join(members.join(sets.select("node", "keys", "shingles"), "node"), "pack")
+    filled = sides.join(members.join(sets.select("node", "keys", "text"), "node"), "pack")
     return filled.groupBy("left", "right").applyInArrow(lambda tile: _merge_tile(tile, rule), "node long, peer long")
 
 
@@ -133,7 +146,7 @@ def _merge_tile(tile: pa.Table, rule: LinkRule) -> pa.Table:
     """Links between a tile's two packs, no more of them than it takes to connect what all of them would."""
     node, root, pack = (tile[name].to_numpy().copy() for name in ("node", "root", "pack"))
     left, right = (np.flatnonzero(pack == tile[side][0].as_py()) for side in ("left", "right"))
-    keys, (hashes, offsets) = arrays.as_matrix(tile["keys"]), arrays.flat(tile["shingles"])
+    keys, (hashes, offsets) = arrays.as_matrix(tile["keys"]), rule.shingles_of(tile["text"].combine_chunks()).distinct()
     shingles, sizes = pa.array(hashes).dictionary_encode().indices.to_numpy(), np.diff(offsets)
     held, links = np.zeros(len(shingles), bool), []
 

@@ -29,8 +29,8 @@ class Shingles(NamedTuple):
         first[self.offsets[self.offsets < len(ordered)]] = True
         return Shingles(ordered[first], arrays.offsets_of(first)[self.offsets])
 
-    def as_lists(self) -> pa.ListArray:
-        return arrays.as_lists(self.hashes.view(np.int64), self.offsets)
+    def split(self) -> list[np.ndarray]:
+        return np.split(self.hashes, self.offsets[1:-1])
 
 
 def word_shingles(texts: pa.Array, width: int) -> Shingles:

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +35,10 @@ def near_duplicate_groups(
     document, and rows without an id take no part.
     """
     texts = ids_and_texts(one_row_per_id(docs))
-    rule = LinkRule(match_threshold(coordinates, min_percent / 100, miss_rate), min_percent)
+    min_matches = match_threshold(coordinates, min_percent / 100, miss_rate)
+    rule = LinkRule(partial(minhash.word_shingles, width=width), min_matches, min_percent)
     signed = texts.mapInArrow(
-        lambda batches: (_sign(piece, width, coordinates) for piece in arrays.pieces(batches, _PIECE_BYTES)),
+        lambda batches: (_sign(piece, rule, coordinates) for piece in arrays.pieces(batches, _PIECE_BYTES)),
         "doc_id long, n_shingles long, digest binary, keys array<long>",
     )
     signed = settle(signed.withColumn("item", F.xxhash64("digest")))
@@ -48,14 +49,13 @@ def near_duplicate_groups(
         worded.select("item", "keys"),
         lambda batch: arrays.as_matrix(batch["keys"]),
         postings=signed.count() * coordinates,
-        at_least=rule.min_matches,
+        at_least=min_matches,
     )
     classes = worded.groupBy("item", "digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     classes = settle(classes.join(sharing, "item", "left").where("copies > 1 OR shared IS NOT NULL"))
-    candidates = classes.where("shared IS NOT NULL").select(F.col("node").alias("doc_id"))
-    sets = texts.join(broadcast_if_small(candidates), "doc_id").mapInArrow(
-        lambda batches: _full_sets(batches, width, coordinates), "node long, keys array<long>, shingles array<long>"
-    )
+    candidates = broadcast_if_small(classes.where("shared IS NOT NULL").select(F.col("node").alias("doc_id")))
+    sets = texts.join(candidates, "doc_id").join(signed.join(candidates, "doc_id"), "doc_id")
+    sets = sets.select(F.col("doc_id").alias("node"), "keys", "text")
     components = classes.join(link_components(settle(sets), rule), "node", "left")
     components = components.select(F.hex("digest").alias("set"), F.coalesce("root", "node").alias("root"))
 
@@ -81,26 +81,14 @@ def match_threshold(coordinates: int, similarity: float, miss_rate: float) -> in
     return max(1, sum(at_most <= miss_rate for at_most in accumulate(chances)))
 
 
-def _coordinate_keys(sets: minhash.Shingles, coordinates: int) -> pa.ListArray:
-    """One key for each pair of a coordinate and its value."""
-    return arrays.rows_as_lists(minhash.band_keys(minhash.signatures(sets, coordinates), rows=1))
-
-
-def _sign(docs: pa.RecordBatch, width: int, coordinates: int) -> pa.RecordBatch:
-    sets = minhash.word_shingles(docs["text"], width).distinct()
+def _sign(docs: pa.RecordBatch, rule: LinkRule, coordinates: int) -> pa.RecordBatch:
+    """Each document's set size, a digest of the set, and one key for each pair of a coordinate and its value."""
+    sets = rule.shingles_of(docs["text"]).distinct()
     return pa.record_batch(
         {
             "doc_id": docs["doc_id"],
             "n_shingles": np.diff(sets.offsets),
-            "digest": [xxhash.xxh3_128_digest(sets.hashes[start:end]) for start, end in pairwise(sets.offsets)],
-            "keys": _coordinate_keys(sets, coordinates),
+            "digest": list(map(xxhash.xxh3_128_digest, sets.split())),
+            "keys": arrays.rows_as_lists(minhash.band_keys(minhash.signatures(sets, coordinates), rows=1)),
         }
     )
-
-
-def _full_sets(batches: Iterator[pa.RecordBatch], width: int, coordinates: int) -> Iterator[pa.RecordBatch]:
-    for docs in arrays.pieces(batches, _PIECE_BYTES):
-        sets = minhash.word_shingles(docs["text"], width).distinct()
-        yield pa.record_batch(
-            {"node": docs["doc_id"], "keys": _coordinate_keys(sets, coordinates), "shingles": sets.as_lists()}
-        )
