@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tradelake.execution import scratch_folder, task_count
+from tradelake.execution import broadcast_if_small, scratch_folder, task_count
 
+_MAX_BROADCAST_BYTES = 4 * 2**20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -50,6 +51,11 @@ def settle(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def join_side(rows: DataFrame) -> DataFrame:
+    """`broadcast_if_small` with a low limit: a hash table of narrow rows takes several times their size."""
+    return broadcast_if_small(rows, _MAX_BROADCAST_BYTES)
+
+
 def with_total_before(rows: DataFrame, name: str, amount: Column, order: Column) -> DataFrame:
     """Add the sum of `amount` over all earlier rows, without passing the rows through one task."""
     part, offset = unused_name(rows, "part"), unused_name(rows, "offset")

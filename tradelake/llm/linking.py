@@ -23,9 +23,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.execution import broadcast_if_small
 from tradelake.llm import arrays
-from tradelake.llm.documents import settle
+from tradelake.llm.documents import join_side, settle
 from tradelake.llm.minhash import Shingles
 from tradelake.llm.union_find import union_find
 
@@ -65,7 +64,7 @@ def _prefix_postings(sets: DataFrame, min_matches: int) -> DataFrame:
     postings = sets.select("node", weight.alias("weight"), F.explode("keys").alias("key"))
     lengths = postings.groupBy("key").agg(F.count("*").alias("length")).where("length > 1")
     lists = F.sort_array(F.collect_list(F.struct("length", "key")))
-    nodes = postings.join(broadcast_if_small(lengths), "key").groupBy("node", "weight")
+    nodes = postings.join(join_side(lengths), "key").groupBy("node", "weight")
     nodes = nodes.agg(lists.alias("lists"), F.sum("length").alias("typical")).where(F.size("lists") >= min_matches)
     prefix = F.slice("lists", 1, F.size("lists") - (min_matches - 1))
     return settle(nodes.select("node", "weight", "typical", F.inline(prefix)))
@@ -73,7 +72,7 @@ def _prefix_postings(sets: DataFrame, min_matches: int) -> DataFrame:
 
 def _anchored(postings: DataFrame) -> DataFrame:
     anchors = postings.groupBy("key").agg(F.max(F.struct("typical", "node"))["node"].alias("anchor"))
-    return settle(postings.join(broadcast_if_small(anchors), "key").drop("typical"))
+    return settle(postings.join(join_side(anchors), "key").drop("typical"))
 
 
 def _star_links(sets: DataFrame, postings: DataFrame, rule: LinkRule) -> DataFrame:
@@ -100,11 +99,11 @@ def _star_links(sets: DataFrame, postings: DataFrame, rule: LinkRule) -> DataFra
 
 def _undecided(postings: DataFrame, roots: DataFrame) -> DataFrame:
     """The postings of lists that span several components. An `outsider` is not in the component of the anchor."""
-    roots = broadcast_if_small(roots)
+    roots = join_side(roots)
     rooted = postings.join(roots, "node", "left").join(roots.toDF("anchor", "anchor_root"), "anchor", "left")
     outsider = F.coalesce("root", "node") != F.coalesce("anchor_root", "anchor")
     rooted = rooted.withColumns({"outsider": outsider, "root": F.coalesce("root", "node")}).drop("anchor_root")
-    return settle(rooted.join(broadcast_if_small(rooted.where("outsider").select("key").distinct()), "key"))
+    return settle(rooted.join(join_side(rooted.where("outsider").select("key").distinct()), "key"))
 
 
 def _packs(undecided: DataFrame, pack_bytes: int) -> DataFrame:
@@ -128,7 +127,7 @@ def _packs(undecided: DataFrame, pack_bytes: int) -> DataFrame:
 
     unit = F.when(is_large, F.col("node")).otherwise(F.col("home"))
     pack = F.xxhash64("pool", F.pmod(F.xxhash64(unit), "slices"))
-    nodes = nodes.join(broadcast_if_small(homes), ["home", "outsider"])
+    nodes = nodes.join(join_side(homes), ["home", "outsider"])
     return settle(nodes.select("node", "root", pack.alias("pack")))
 
 
