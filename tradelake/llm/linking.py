@@ -109,8 +109,8 @@ def _undecided(postings: DataFrame, roots: DataFrame) -> DataFrame:
 def _packs(undecided: DataFrame, pack_bytes: int) -> DataFrame:
     """Deal the nodes into packs. Any deal gives the same links, but few and full packs give few tiles.
 
-    A node's `home` is the anchor of its longest list. A large home is cut into packs of its own. Small ones stay
-    whole and share packs with the others of their `area`, the homes that lists connect.
+    A node's `home` is the anchor of its longest list, and an `area` is the homes that lists connect. Tiny areas stay
+    whole and share packs. In the others, small homes stay whole and share packs, and large ones are cut into several.
     """
     nodes = undecided.groupBy("node", "root", "weight").agg(
         F.max(F.struct("length", "anchor"))["anchor"].alias("home"),
@@ -120,12 +120,16 @@ def _packs(undecided: DataFrame, pack_bytes: int) -> DataFrame:
     nodes = settle(nodes)
     areas = union_find(nodes.select("home", F.explode("anchors")).distinct().toDF("node", "peer")).toDF("home", "area")
     homes = nodes.groupBy("home", "outsider").agg(F.sum("weight").alias("load")).join(areas, "home", "left")
-    is_large = F.col("load") > pack_bytes / 2
-    pool = F.xxhash64("outsider", is_large, F.when(is_large, F.col("home")).otherwise(F.coalesce("area", "home")))
-    homes = homes.withColumn("pool", pool)
-    homes = homes.join(homes.groupBy("pool").agg(F.ceil(F.sum("load") / pack_bytes).alias("slices")), "pool")
-
-    unit = F.when(is_large, F.col("node")).otherwise(F.col("home"))
+    homes = homes.withColumn("area", F.coalesce("area", "home"))
+    tiny_bytes = pack_bytes / 16
+    homes = homes.join(homes.groupBy("area").agg((F.sum("load") <= tiny_bytes).alias("tiny")), "area")
+    is_tiny, is_large = F.col("tiny"), F.col("load") > pack_bytes / 2
+    pool = F.xxhash64("outsider", is_large, F.when(is_large, F.col("home")).otherwise(F.col("area")))
+    homes = settle(homes.withColumn("pool", F.when(is_tiny, 0).otherwise(pool)))
+    slices = F.ceil(F.sum("load") / F.when(F.bool_and(is_tiny), tiny_bytes).otherwise(pack_bytes))
+    homes = homes.join(join_side(homes.groupBy("pool").agg(slices.alias("slices"))), "pool")
+
+    unit = F.when(is_tiny, F.col("area")).when(is_large, F.col("node")).otherwise(F.col("home"))
     pack = F.xxhash64("pool", F.pmod(F.xxhash64(unit), "slices"))
     nodes = nodes.join(join_side(homes), ["home", "outsider"])
     return settle(nodes.select("node", "root", pack.alias("pack")))
@@ -158,6 +162,8 @@ def _merge_tile(tile: pa.Table, rule: LinkRule) -> pa.Table:
         return others[rule.similar(common, sizes[one] + sizes[others])]
 
     for one in left:
+        # Within a single pack, a node that has had its turn has met all the others.
+        right = right[right != one]
         possible = rule.similar(np.minimum(sizes[right], sizes[one]), sizes[right] + sizes[one])
         others = right[possible & (root[right] != root[one])]
         matches = (keys[others] == keys[one]).sum(axis=1)
