@@ -95,6 +95,6 @@ def test_workbook_links(spark, html, expected):
 
 def test_html5_references_are_decoded(spark):
     address = "&sol;" + REPORT_MARKER.replace("?", "&quest;").replace("=", "&equals;") + "1&copy=2&amp;region"
-    page = table(spark, "listing_pages", dict(page_id=1, html=f'<h2>2025</h2><a href="{address}">jan&nbsp</a>'))
+    page = table(spark, "listing_pages", dict(page_id=1, html=f'<h2>2025</h2><a href="{address}">&#x6A;&#97n&nbsp</a>'))
     expected = f"https://site.example/{REPORT_MARKER}1&copy=2&region"
     assert rows(report_links(page), "period", "report_url") == [(JAN, expected)]

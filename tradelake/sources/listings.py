@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import html
+import json
 import re
 from html.entities import html5
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -35,7 +34,11 @@ _LANDMARK = rf"(?is)(?=({_ANCHOR}|{_MAYBE_YEAR})?)(?:{_MARKUP}|{_TEXT})"
 
 _OTHER_ATTRIBUTE = rf"[\s/]*+(?!href\s*=)[^\s=>]++(?:\s*=\s*{_VALUE})?"
 _HREF = rf"(?is)\A<a(?:{_OTHER_ATTRIBUTE})*+\s*href\s*=\s*({_VALUE})"
-_REFERENCE = re.compile(r"&#?[A-Za-z0-9]{1,32}[;=]?")
+
+_REFERENCE = r"(?i)\A&(#[0-9]+;?|#x[0-9a-f]+;?|[a-z0-9]+[;=]?)"
+_NUMBERED = r"(?i)\A#(?:([0-9]+)|x0*([0-9a-f]{1,6}));?\z"
+# The entities that may stand without a semicolon.
+_OLD_ENTITY = rf"\A&({'|'.join(name for name in html5 if not name.endswith(';'))})"
 
 
 def report_links(pages: DataFrame, marker: str = REPORT_MARKER) -> DataFrame:
@@ -89,14 +92,26 @@ def _first_per_month(links: DataFrame, link: Column, name: str) -> DataFrame:
 
 
 def _unescape(text: Column, *, in_attribute: bool = False) -> Column:
-    """Decode character references by the HTML5 rules. Only a text that has any is sent to Python."""
+    """Decode numeric character references and all those that HTML5 names."""
+    entities = F.from_json(F.lit(json.dumps(html5)), "map<string, string>")
+
+    def decoded(part: Column) -> Column:
+        def replaced(reference: Column, character: Column) -> Column:
+            return F.concat(character, F.substr(part, F.length(reference) + 2))
 
-    def replacement(reference: re.Match) -> str:
+        reference, old = (F.regexp_extract(part, pattern, 1) for pattern in (_REFERENCE, _OLD_ENTITY))
+        readings = [replaced(reference, F.coalesce(_numbered_character(reference), entities[reference]))]
         # In an address, '&copy=1' and '&region' are parameters, although they start like old entities.
-        whole = not in_attribute or reference[0].startswith("&#") or reference[0][1:] in html5
-        return html.unescape(reference[0]) if whole else reference[0]
+        if not in_attribute:
+            readings.append(replaced(old, entities[old]))
+        return F.when(reference != "", F.coalesce(*readings, part)).otherwise(part)
+
+    return F.when(text.contains("&"), F.array_join(F.transform(F.split(text, "(?=&)"), decoded), "")).otherwise(text)
 
-    def decode(texts: pa.Array) -> pa.Array:
-        return pa.array([each and _REFERENCE.sub(replacement, each) for each in texts.to_pylist()], pa.string())
 
-    return F.coalesce(F.arrow_udf(decode, "string")(F.when(text.contains("&"), text)), text)
+def _numbered_character(reference: Column) -> Column:
+    """The character of '#38;' or '#x26'; null for anything else."""
+    decimal, hexadecimal = (F.regexp_extract(reference, _NUMBERED, group) for group in (1, 2))
+    point = F.coalesce(decimal.try_cast("int"), F.conv(hexadecimal, 16, 10).try_cast("int"))
+    is_character = point.between(1, 0x10FFFF) & ~point.between(0xD800, 0xDFFF)
+    return F.when(is_character, F.decode(F.unhex(F.lpad(F.hex(point), 8, "0")), "UTF-32"))
