@@ -93,9 +93,9 @@ def test_scans_read_only_the_columns_and_rows_they_need(spark, folder, plan):
     assert re.search(r"PushedFilters: .*EqualTo\(direction,Exportação\).*StringContains\(commodity,Soja\)", text)
 
 
-def test_a_page_is_parsed_once_in_code_that_the_jvm_compiles(spark, folder, plan):
+def test_a_filter_repeats_no_pass_over_a_page_and_the_jvm_compiles_the_checks(spark, folder, plan):
     pages = Inputs(spark, folder).table("trade_docs")
-    assert plan(rejects(trade.check(pages))).count("parseJson") == 1
+    assert plan(rejects(trade.check(pages))).count("from_json") == plan(trade.records(pages)).count("from_json") == 5
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(trade.check(pages), "codegen"))
     assert max(map(int, sizes)) < 8000
