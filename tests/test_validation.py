@@ -296,3 +296,15 @@ def test_revisions_skip_fetches_without_valid_records(spark):
         (LATER, "Fiji", "added", None, 10.0),
         (LATER, "Peru", "changed", 10.0, 11.0),
     ]
+
+
+def test_a_sheet_that_is_a_string_has_no_rows_even_if_it_spells_some(spark):
+    sheets = {"Soja": json.dumps([state_row("MT", 1)]), "[notes]": None, "Milho": [state_row("GO", "[2]")]}
+    lines = crop.check(documents(spark, doc(1, {"sheets": sheets})))
+    assert rows(lines, "state", "fault.raw_value") == [("GO", "[2]")]
+
+
+def test_of_a_repeated_key_the_last_value_counts(spark):
+    item = '{"country": 1, "country": "Chile", "metricFOB": 12.0, "metricKG": "12"}'
+    body = f'{{"export": {{"data": [{item}, {item}], "data": [{item}, "{{}}"]}}}}'
+    assert rows(trade.check(documents(spark, doc(1, body))), "row_no", "country", "error_field") == [(1, "Chile", None)]

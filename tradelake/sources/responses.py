@@ -28,8 +28,14 @@ def flow_items(document: Column, flow: str) -> Column:
 
 
 def sheets_of(document: Column) -> Column:
-    """The sheets of a converted workbook in their order: each one's name as `key`, and its JSON text as `value`."""
-    return F.map_entries(value_at(document, "map<string, string>", "sheets"))
+    """A converted workbook's sheets in order: the name as `key`, and as `value` the JSON text if it is an array."""
+
+    def entry(sheet: Column, masked: Column) -> Column:
+        return sheet.withField("value", F.when(masked["value"].startswith("["), sheet["value"]))
+
+    # Read as text, a string that spells an array looks like one. In the masked copy no string does.
+    copies = (document, F.replace(document, F.lit('"['), F.lit('"_')))
+    return F.zip_with(*(F.map_entries(value_at(copy, "map<string, string>", "sheets")) for copy in copies), entry)
 
 
 def has_items(document: Column, source: str) -> Column:
