@@ -5,13 +5,17 @@ Vocabulary files are read from the folder that the environment variable TOKENIZE
 
 from __future__ import annotations
 
+import hashlib
 import os
+import zlib
+from collections.abc import Buffer, Callable
 from itertools import pairwise
 from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
 from tradelake.execution import scratch_folder, spread
 from tradelake.llm import arrays, bpe, token_store
@@ -50,8 +54,8 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return bpe.encode(read_table(spark, folder, "documents"), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(_little_endian(F.col("ids")), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
+        _digest(F.col("ids"), _sha256, pa.string()).alias("ids_sha256"),
+        _digest(bpe.decode(spark, F.col("ids"), vocabulary), _sha256, pa.string()).alias("decoded_sha256"),
     )
 
 
@@ -104,7 +108,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents' token ids as ORC, and report each document's place and checksum from the files."""
     path, docs = scratch_folder(spark, "tokens"), spark.read.parquet(f"{folder}/documents.parquet")
     token_store.write_tokens(docs, path, _tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT)
-    checksum = F.crc32(_little_endian(F.col("ids"))).alias("ids_crc32")
+    checksum = _digest(F.col("ids"), zlib.crc32, pa.int64()).alias("ids_crc32")
     stored = settle(token_store.read_tokens(spark, path).select("doc_id", "n_tokens", checksum))
     return token_store.with_starts(stored).select("doc_id", "start", "n_tokens", "ids_crc32")
 
@@ -117,12 +121,16 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
-def _little_endian(ids: Column) -> Column:
-    """Token ids as the bytes of unsigned 32-bit integers."""
+def _sha256(data: Buffer) -> str:
+    return hashlib.sha256(data).hexdigest()
 
-    def pack(lists: pa.Array) -> pa.Array:
-        values, offsets = arrays.flat(lists)
-        values = values.astype("<i4", copy=False)
-        return pa.array((values[start:end].tobytes() for start, end in pairwise(offsets)), pa.binary(), size=len(lists))
 
-    return F.arrow_udf(pack, "binary")(ids)
+def _digest(column: Column, function: Callable[[Buffer], str | int], result: pa.DataType) -> Column:
+    """A digest of bytes, or of token ids as little-endian 32-bit integers. Only the digest returns to the JVM."""
+
+    def digests(rows: pa.Array) -> pa.Array:
+        values, offsets = arrays.flat(rows) if pa.types.is_list(rows.type) else arrays.utf8_bytes(rows)
+        values = values.astype(values.dtype.newbyteorder("<"), copy=False)
+        return pa.array([function(values[start:end]) for start, end in pairwise(offsets)], result)
+
+    return F.arrow_udf(digests, from_arrow_type(result))(column)
