@@ -9,13 +9,16 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tradelake.execution import task_count
 from tradelake.llm import arrays
@@ -25,9 +28,10 @@ SCHEMA = "doc_id long, n_tokens long, ids array<int>"
 STRIPE_BYTES = 16 * 2**20
 ROWS_PER_INDEX_ENTRY = 1000
 
-_PIECE_BYTES = 8 * 2**20
-_MEMO_BYTES = 160 * 2**20
-_MEMO_ENTRY_BYTES = 150
+_PIECE_BYTES = 4 * 2**20
+_MEMO_BYTES = 48 * 2**20
+_RUN_WORDS = 64
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 # Whether a character that starts with this byte is certain not to be white space.
 _STARTS_NO_SPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
 
@@ -80,58 +84,81 @@ class _Encoder:
 
     def __init__(self, definition: str) -> None:
         self._definition, self._by_words = definition, _splits_before_words(json.loads(definition))
-        self._tokenizer: Tokenizer | None = None
-        self._memo: dict[str, bytes] = {}
-        self._room = _MEMO_BYTES
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if not self._by_words:
-            return _id_lists(self._ask(texts.to_pylist()))
+            return self._ask(texts)
         data, offsets = arrays.utf8_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[: max(len(data) - 1, 0)] = (data[:-1] == 0x20) & _STARTS_NO_SPACE[data[1:]]
+        is_cut = _starts_word(data)
+        is_cut[1:-1] |= _IS_LETTER[data[:-1]] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-        words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))
-        words = words.dictionary_encode()
-        word_ids = _id_lists(self._recall(words.dictionary.to_pylist()))
+        words = _strings(data, cuts).dictionary_encode()
+        word_ids = self._recall(words.dictionary)
         return arrays.concatenated(word_ids, words.indices.to_numpy(), np.searchsorted(cuts, offsets))
 
-    def _recall(self, words: list[str]) -> list[bytes]:
-        found = list(map(self._memo.get, words))
-        new = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(new, self._ask([words[at] for at in new])):
-            found[at] = ids
-            if self._room > 0:
-                self._memo[words[at]] = ids
-                self._room -= _MEMO_ENTRY_BYTES + len(words[at]) + len(ids)
-        return found
-
-    def _ask(self, texts: list[str]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark already runs one task on each core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        return [
-            np.array(encoding.ids, np.int32).tobytes()
-            for start, end in arrays.cuts(np.fromiter(map(len, texts), np.int64) + 1, 2**14)
-            for encoding in self._tokenizer.encode_batch_fast(texts[start:end], add_special_tokens=False)
-        ]
-
-
-def _id_lists(packed: list[bytes]) -> pa.ListArray:
-    return arrays.as_lists(np.frombuffer(b"".join(packed), np.int32), arrays.offsets_of(list(map(len, packed))) // 4)
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark already runs one task on each core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray:
+        """How many bytes each id stands for. A byte-level vocabulary spells a byte as one character."""
+        sizes = {number: len(token) for token, number in self._tokenizer.get_vocab().items()}
+        sizes |= {n: len(token.content.encode()) for n, token in self._tokenizer.get_added_tokens_decoder().items()}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
+
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words."""
+        rows, wanted_as = np.full(len(words), -1), pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        rows[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
+        new, ids = words.filter(rows < 0), self._ids
+        if len(new):
+            rows[rows < 0] = len(ids) + np.arange(len(new))
+            ids = pa.concat_arrays([ids, self._learn(new)])
+            if self._words.nbytes + ids.nbytes < _MEMO_BYTES:
+                self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(rows)
+
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        """The ids of new words. They go to the library in runs, which are cut up again by the tokens' lengths."""
+        data, offsets = arrays.utf8_bytes(words)
+        continues = _starts_word(data)[offsets[:-1]] & (np.diff(offsets) > 1) & (np.arange(len(words)) % _RUN_WORDS > 0)
+        ids = self._ask(_strings(data, np.append(offsets[:-1][~continues], len(data)))).flatten()
+        return arrays.as_lists(ids, np.searchsorted(arrays.offsets_of(self._token_bytes[ids.to_numpy()]), offsets))
+
+    def _ask(self, texts: pa.Array) -> pa.ListArray:
+        parts = (texts[start:end].to_pylist() for start, end in arrays.text_cuts(texts, 2**14))
+        encoded = (self._tokenizer.encode_batch_fast(part, add_special_tokens=False) for part in parts)
+        return pa.array([text.ids for part in encoded for text in part], pa.list_(pa.int32()))
+
+
+def _starts_word(data: np.ndarray) -> np.ndarray:
+    """For each byte and the end: whether it is a space in front of something that is no white space."""
+    starts = np.zeros(len(data) + 1, bool)
+    starts[:-2] = (data[:-1] == ord(" ")) & _STARTS_NO_SPACE[data[1:]]
+    return starts
+
+
+def _strings(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets), pa.py_buffer(data))
 
 
 def _splits_before_words(definition: dict) -> bool:
-    """Whether this tokenizer gives the same ids if a text is cut before each space that starts a word."""
-    split, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
+    """Whether this is a plain byte-level tokenizer, whose ids stay the same if a text is cut around its words."""
+    split, model, added = definition["pre_tokenizer"] or {}, definition["model"], definition["added_tokens"]
     return (
         definition["normalizer"] is None
         and split.get("type") == "ByteLevel"
         and split.get("use_regex", True)
         and not split["add_prefix_space"]
-        and not any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in added)
+        and not any(model.get(option) for option in ("dropout", "continuing_subword_prefix", "end_of_word_suffix"))
+        and all(byte in model["vocab"] for byte in ByteLevel.alphabet())
+        and not any(set(token["content"]) & set(" .,") or token["lstrip"] or token["rstrip"] for token in added)
     )
