@@ -14,7 +14,7 @@ from __future__ import annotations
 import base64
 import heapq
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -63,6 +63,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
 
     Every row gives one row, also if it is repeated or its id is null. A null or empty text has no ids.
     """
+    return map_encoded(docs, vocabulary, lambda block: block, "doc_id long, ids array<int>", block_bytes)
+
+
+def map_encoded(
+    docs: DataFrame,
+    vocabulary: Vocabulary,
+    function: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: str,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """`encode`, and then `function` on each block of the result in the task that assembles it.
+
+    Python code that follows `encode` as a step of its own takes a second worker, and the ids there through the JVM.
+    """
     spark = docs.sparkSession
     buckets, pattern = task_count(spark), vocabulary.pattern
     ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
@@ -77,14 +91,16 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYT
         lambda batches: _answer(batches, ranks.value), "block long, bucket int, lengths binary, ids binary"
     )
     pairs = blocks.drop("requests").groupBy("block").cogroup(answers.repartition(buckets, "block").groupBy("block"))
-    return pairs.applyInArrow(_reassemble, "doc_id long, ids array<int>")
+    return pairs.applyInArrow(lambda block, replies: pa.table(function(_reassemble(block, replies))), schema)
 
 
 def decode(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
-    """The bytes that an array of ids stands for; none for a null array. An unknown id is an error.
+    """The bytes that an array of ids stands for; none for a null array. An unknown id is an error."""
+    return F.arrow_udf(decoder(spark, vocabulary), "binary")(ids)
 
-    This is a map-side join with the broadcast token-byte table, whose row number is the id.
-    """
+
+def decoder(spark: SparkSession, vocabulary: Vocabulary) -> Callable[[pa.Array], pa.Array]:
+    """`decode` for use in a task: a map-side join with the broadcast token-byte table, whose row number is the id."""
     tokens = {rank: token for token, rank in vocabulary.ranks.items()}
     table = spark.sparkContext.broadcast(pa.array(map(tokens.get, range(max(tokens) + 1)), pa.binary()))
 
@@ -100,7 +116,7 @@ def decode(spark: SparkSession, ids: Column, vocabulary: Vocabulary) -> Column:
         lengths = np.diff(arrays.flat(lists)[1])
         return pa.concat_arrays([joined(lists[start:end]) for start, end in arrays.cuts(lengths, 2**20)])
 
-    return F.arrow_udf(decoded, "binary")(ids)
+    return decoded
 
 
 def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
@@ -176,11 +192,11 @@ def _answer(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -> It
         yield pa.record_batch({"block": batch["block"], "bucket": batch["bucket"], "lengths": lengths, "ids": ids})
 
 
-def _reassemble(block: pa.Table, answers: pa.Table) -> pa.Table:
+def _reassemble(block: pa.Table, answers: pa.Table) -> pa.RecordBatch:
     answers, block = answers.sort_by("bucket"), block.to_batches()[0]
     word_ids = arrays.as_lists(_unpack(answers["ids"]), arrays.offsets_of(_unpack(answers["lengths"])))
     ids = arrays.concatenated(word_ids, _unpack(block["slots"]), block["offsets"].flatten().to_numpy())
-    return pa.table({"doc_id": block["doc_ids"].flatten(), "ids": ids})
+    return pa.record_batch({"doc_id": block["doc_ids"].flatten(), "ids": ids})
 
 
 def _pack(numbers: np.ndarray) -> bytes:

@@ -8,14 +8,12 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections.abc import Buffer, Callable
-from itertools import pairwise
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
 
 from tradelake.execution import scratch_folder, spread
 from tradelake.llm import arrays, bpe, token_store
@@ -51,12 +49,20 @@ def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document with byte-level BPE and decode it again, with digests of both results."""
     vocabulary = byte_vocabulary()
-    return bpe.encode(read_table(spark, folder, "documents"), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        _digest(F.col("ids"), _sha256, pa.string()).alias("ids_sha256"),
-        _digest(bpe.decode(spark, F.col("ids"), vocabulary), _sha256, pa.string()).alias("decoded_sha256"),
-    )
+    decode = bpe.decoder(spark, vocabulary)
+
+    def digests(block: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.record_batch(
+            {
+                "doc_id": block["doc_id"],
+                "n_tokens": block["ids"].value_lengths().cast(pa.int64()),
+                "ids_sha256": [hashlib.sha256(ids).hexdigest() for ids in _little_endian(block["ids"])],
+                "decoded_sha256": [hashlib.sha256(text).hexdigest() for text in decode(block["ids"]).to_pylist()],
+            }
+        )
+
+    schema = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return bpe.map_encoded(read_table(spark, folder, "documents"), vocabulary, digests, schema)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +114,7 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write the documents' token ids as ORC, and report each document's place and checksum from the files."""
     path, docs = scratch_folder(spark, "tokens"), spark.read.parquet(f"{folder}/documents.parquet")
     token_store.write_tokens(docs, path, _tokenizer_file("byte_bpe_50k.json"), END_OF_DOCUMENT)
-    checksum = _digest(F.col("ids"), zlib.crc32, pa.int64()).alias("ids_crc32")
+    checksum = F.arrow_udf(_checksums, "long")("ids").alias("ids_crc32")
     stored = settle(token_store.read_tokens(spark, path).select("doc_id", "n_tokens", checksum))
     return token_store.with_starts(stored).select("doc_id", "start", "n_tokens", "ids_crc32")
 
@@ -121,16 +127,11 @@ def _is_held_out() -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
 
 
-def _sha256(data: Buffer) -> str:
-    return hashlib.sha256(data).hexdigest()
-
-
-def _digest(column: Column, function: Callable[[Buffer], str | int], result: pa.DataType) -> Column:
-    """A digest of bytes, or of token ids as little-endian 32-bit integers. Only the digest returns to the JVM."""
+def _little_endian(lists: pa.Array) -> list[np.ndarray]:
+    """Each list of token ids as a buffer of 32-bit integers."""
+    values, offsets = arrays.flat(lists)
+    return np.split(values.astype("<i4", copy=False), offsets[1:-1])
 
-    def digests(rows: pa.Array) -> pa.Array:
-        values, offsets = arrays.flat(rows) if pa.types.is_list(rows.type) else arrays.utf8_bytes(rows)
-        values = values.astype(values.dtype.newbyteorder("<"), copy=False)
-        return pa.array([function(values[start:end]) for start, end in pairwise(offsets)], result)
 
-    return F.arrow_udf(digests, from_arrow_type(result))(column)
+def _checksums(lists: pa.Array) -> pa.Array:
+    return pa.array(map(zlib.crc32, _little_endian(lists)), pa.int64())
