@@ -52,7 +52,7 @@ def repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity(
     """
     lines = one_row_per_id(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     hashes = {"item": F.xxhash64("text"), "check": F.xxhash64(F.lit(1), "text")}
-    lines = lines.where(F.btrim("text", F.lit(" \t\v\f\r")) != "").withColumns(hashes)
+    lines = lines.where(F.ltrim("text", F.lit(" \t\v\f\r")) != "").withColumns(hashes)
     places = settle(lines.drop("text"))
 
     linked = broadcast_if_small(_linked_lines(lines, places.count(), similarity))
