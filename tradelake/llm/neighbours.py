@@ -105,9 +105,11 @@ def search(
 
     `score` is the inner product in double precision, and ties go to the lower `vec_id`. A query never finds the
     vector with its own id. It visits more leaves if it has not yet seen `k` others, so it gets `k` rows or all
-    there are. A task holds about `shard_rows` vectors and `block_queries` queries.
+    there are. A task holds up to a few times `shard_rows` vectors, and about `block_queries` queries.
     """
     tree, counts, width = index.tree, index.counts, index.tree.value.centres.shape[1]
+    # A small index is cut finer, so that every core gets a shard.
+    shard_rows = min(shard_rows, counts.sum() // queries.sparkSession.sparkContext.defaultParallelism + 1)
     first_shard = arrays.offsets_of(counts)[:-1] // shard_rows
     shards = np.where(counts > shard_rows, counts // shard_rows, counts > 0)
     queries = settle(usable_vectors(queries))
