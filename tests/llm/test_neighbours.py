@@ -10,7 +10,7 @@ from tests.helpers import frame, rows
 from tests.llm import brute_force
 from tests.llm.corpus import given, with_clashing_columns, with_odd_ids
 from tradelake.llm import queries
-from tradelake.llm.neighbours import build_index, calibrate, nearest_neighbours, search
+from tradelake.llm.neighbours import build_index, calibrate, in_blocks, nearest_neighbours, search
 
 
 def table(spark, vectors):
@@ -55,6 +55,15 @@ def test_visiting_all_leaves_is_exact_across_shards_blocks_and_a_third_of_copies
     assert index.counts.sum() == 900 and recall(result, vectors, 5) == (90, 1.0)
 
 
+def test_a_shard_is_repeated_only_as_often_as_its_own_visitors_need(spark):
+    filed = frame(spark, "vec_id long, shard long", (0, 0), (1, 1), (2, 2))
+    visits = [*((query_id, 0) for query_id in range(300)), (7, 1)]
+    filed, routed = in_blocks(filed, frame(spark, "vec_id long, shard long", *visits), block_queries=100)
+    assert rows(filed, "shard", "block") == [(0, 0), (0, 1), (0, 2), (1, 0)]
+    assert rows(routed, "vec_id", "shard") == sorted(visits)
+    assert set(rows(routed, "shard", "block")) == set(rows(filed, "shard", "block"))
+
+
 def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     vectors = with_odd_ids(table(spark, dict(enumerate([[1.0, 2.0], [-1.0], [3.0, 1.0], *unusable]))), "vec_id")

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm import arrays
-from tradelake.llm.documents import one_row_per_id, settle
+from tradelake.llm.documents import join_side, one_row_per_id, settle
 from tradelake.llm.kmeans_tree import KMeansTree
 
 _log = logging.getLogger(__name__)
 _HITS = "query_id long, vec_id long, leaf long, score double"
+_ROUTES = "vec_id long, vector array<double>, shard long, leaves array<long>"
 _ARROW_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "leaf": pa.int64(), "score": pa.float64()})
 _SCORES_AT_ONCE = 2**21
 
@@ -112,8 +113,6 @@ def search(
     shard_rows = min(shard_rows, counts.sum() // queries.sparkSession.sparkContext.defaultParallelism + 1)
     first_shard = arrays.offsets_of(counts)[:-1] // shard_rows
     shards = np.where(counts > shard_rows, counts // shard_rows, counts > 0)
-    queries = settle(usable_vectors(queries))
-    blocks = max(math.ceil(queries.count() / block_queries), 1)
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sizes = counts.tolist()
@@ -128,12 +127,9 @@ def search(
     # One row per node of the tree, which the sample bounds.
     places = pa.table({"leaf": np.arange(len(counts)), "first_shard": first_shard, "shards": np.maximum(shards, 1)})
     filed = index.rows.join(F.broadcast(queries.sparkSession.createDataFrame(places)), "leaf").select(
-        *index.rows.columns,
-        (F.col("first_shard") + F.pmod(F.xxhash64("vec_id"), "shards")).alias("shard"),
-        F.explode(F.sequence(F.lit(0).cast("long"), F.lit(blocks - 1))).alias("block"),
+        *index.rows.columns, (F.col("first_shard") + F.pmod(F.xxhash64("vec_id"), "shards")).alias("shard")
     )
-    routed = queries.mapInArrow(route, "vec_id long, vector array<double>, shard long, leaves array<long>")
-    routed = routed.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
+    filed, routed = in_blocks(filed, settle(usable_vectors(queries).mapInArrow(route, _ROUTES)), block_queries)
     hits = filed.groupBy("shard", "block").cogroup(routed.groupBy("shard", "block")).applyInArrow(scan, _HITS)
     return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")
 
@@ -144,6 +140,21 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: f
     return search(index, queries, k, calibrate(index, queries, k, recall))
 
 
+def in_blocks(filed: DataFrame, routed: DataFrame, block_queries: int) -> tuple[DataFrame, DataFrame]:
+    """Add `block` to the `filed` vectors and the `routed` queries, which both have a `vec_id` and a `shard`.
+
+    A shard's visitors are cut into blocks of about `block_queries`, and its vectors are repeated for each. So the
+    shuffle follows the visits: a popular shard is shared among tasks, and one without visitors is left out.
+    """
+    blocks = join_side(routed.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks")))
+    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    own_block = F.pmod(F.xxhash64("vec_id"), "blocks")
+    return (
+        filed.join(blocks, "shard").withColumn("block", every_block).drop("blocks"),
+        routed.join(blocks, "shard").withColumn("block", own_block).drop("blocks"),
+    )
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k)
