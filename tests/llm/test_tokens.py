@@ -44,6 +44,13 @@ def test_odd_texts_make_the_round_trip_across_many_blocks(spark, name):
     assert rows(decoded) == [(at, encoding.encode_ordinary(text), text.encode()) for at, text in enumerate(texts)]
 
 
+def test_a_bucket_with_more_words_than_a_task_remembers_gets_the_same_ids(spark, monkeypatch):
+    monkeypatch.setattr(bpe, "MEMO_WORDS", 3)
+    texts = [prose(seed % 5, 200) for seed in range(20)]
+    encoded = bpe.encode(documents(spark, texts), VOCABULARY, block_bytes=500)
+    assert rows(encoded) == list(enumerate(map(ENCODING.encode_ordinary, texts)))
+
+
 def test_every_row_is_encoded_whatever_its_id(spark):
     assert rows(bpe.encode(with_odd_ids(documents(spark, ["!"])), VOCABULARY)) == [(None, [0]), (0, [0]), (0, [0])]
     assert rows(bpe.encode(documents(spark, [None]), VOCABULARY)) == [(0, [])]

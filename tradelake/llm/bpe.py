@@ -33,6 +33,8 @@ from tradelake.llm.documents import ids_and_texts
 # The GPT-2 split: contractions, then letters, digits or other signs with a leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 8 * 2**20
+# A task remembers so many words, in about 150 MB. If its bucket has more, it starts afresh and merges some again.
+MEMO_WORDS = 1_000_000
 
 # No UTF-8 text holds this byte.
 _SEPARATOR = b"\xff"
@@ -78,7 +80,7 @@ def map_encoded(
     Python code that follows `encode` as a step of its own takes a second worker, and the ids there through the JVM.
     """
     spark = docs.sparkSession
-    buckets, pattern = task_count(spark), vocabulary.pattern
+    buckets, pattern, memo_words = task_count(spark), vocabulary.pattern, MEMO_WORDS
     ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +90,7 @@ def map_encoded(
     blocks = _stored_by_block(blocks, buckets)
     requests = blocks.select("block", F.inline("requests")).repartitionById(buckets, "bucket")
     answers = requests.mapInArrow(
-        lambda batches: _answer(batches, ranks.value), "block long, bucket int, lengths binary, ids binary"
+        lambda batches: _answer(batches, ranks.value, memo_words), "block long, bucket int, lengths binary, ids binary"
     )
     pairs = blocks.drop("requests").groupBy("block").cogroup(answers.repartition(buckets, "block").groupBy("block"))
     return pairs.applyInArrow(lambda block, replies: pa.table(function(_reassemble(block, replies))), schema)
@@ -177,12 +179,14 @@ def _stored_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
     return stored
 
 
-def _answer(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], memo_words: int) -> Iterator[pa.RecordBatch]:
     """The ids of each request's words, in the request's order. The task remembers its bucket's words."""
     known: dict[bytes, bytes] = {}
     for batch in batches:
         lengths, ids = [], []
         for request in batch["words"]:
+            if len(known) > memo_words:
+                known.clear()
             words = zstandard.decompress(request.as_py()).split(_SEPARATOR)
             for word in set(words).difference(known):
                 known[word] = np.array(merge_word(word, ranks), "<i4").tobytes()
