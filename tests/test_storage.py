@@ -135,6 +135,19 @@ def test_monthly_files_written_by_pandas(spark, tmp_path):
     assert rows(with_other_rows) == [(JAN, "legacy", "export", "Chile", 1.0, 2.0, "01", None, None)]
 
 
+def test_only_monthly_files_with_an_untyped_column_are_read_row_by_row(spark, tmp_path, capsys):
+    def add(name, code):
+        pd.DataFrame([{"fluxo": "export", "ncm": code}]).to_parquet(folder / name)
+        imported = legacy.read_monthly_files(spark, str(folder), "trade")
+        imported.explain()
+        plan = capsys.readouterr().out
+        return rows(imported, "period", "ncm"), "Batched: true" in plan, "Batched: false" in plan
+
+    (folder := tmp_path / "old lake").mkdir()
+    assert add("x_2025_jan.parquet", "01") == ([(JAN, "01")], True, False)
+    assert add("balança 100%_2025_fev.parquet", None) == ([(JAN, "01"), (FEB, None)], True, True)
+
+
 def test_history_starts_with_the_last_source_but_not_before_the_floor(spark):
     def start(**firsts):
         return rows(

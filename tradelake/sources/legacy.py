@@ -13,6 +13,7 @@ from tradelake.functions.amounts import exact_sum
 from tradelake.functions.periods import period_from_file_name
 from tradelake.operators.timeline import join_by_month, months_of
 from tradelake.sources.inputs import stack
+from tradelake.sources.paths import has_untyped_column
 from tradelake.sources.tables import Table
 
 # Monthly silver files by source: their columns, and what those are called here.
@@ -82,16 +83,31 @@ def read_monthly_files(spark: SparkSession, folder: str, source: str) -> DataFra
     The month comes from the name, and a copy in a year folder wins over one directly in `folder`. Such
     files describe a single port, so add its `port_id` to port rows.
     """
-    # pandas writes dates as nanoseconds and gives a column of nulls no type. Spark needs two settings to
-    # read those, which a session of its own keeps away from other queries.
-    lenient = spark.newSession()
-    lenient.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    lenient.conf.set("spark.sql.parquet.enableVectorizedReader", "false")
-    files = lenient.read.schema(MONTHLY_FILE_SCHEMAS[source]).parquet(folder, recursiveFileLookup=True)
-    path = F.col("_metadata.file_path")
-    rows = files.select(
+    path = F.col("file_path")
+    rows = _read_pandas_files(spark, folder, MONTHLY_FILE_SCHEMAS[source]).select(
         period_from_file_name(F.substring_index(path, "/", -2), followed_by=r"\.parquet").alias("period"),
         *(F.expr(expression).alias(name) for name, expression in MONTHLY_FILE_COLUMNS[source].items()),
         path.rlike(r"[/=]([0-9]{4})/[^/]*_\1_[a-z]{3}\.parquet").alias("in_year_folder"),
     ).where(F.col("period").isNotNull())
     return prefer_current(rows.where("in_year_folder"), rows.where("NOT in_year_folder")).drop("in_year_folder")
+
+
+def _read_pandas_files(spark: SparkSession, folder: str, schema: str) -> DataFrame:
+    """The rows of a folder's monthly files, each with its `file_path`.
+
+    pandas writes dates as nanoseconds and gives a column of nulls no type. Spark needs a setting for each, which
+    sessions of their own keep away from other queries. Only files with such a column are read row by row.
+    """
+
+    def scan(vectorized: bool) -> DataFrame:
+        session = spark.newSession()
+        session.conf.set("spark.sql.legacy.parquet.nanosAsLong", True)
+        session.conf.set("spark.sql.parquet.enableVectorizedReader", vectorized)
+        return session.read.schema(schema).parquet(folder, recursiveFileLookup=True)
+
+    files, columns = scan(vectorized=True), ["*", "_metadata.file_path"]
+    untyped = {uri.rpartition("/")[2] for uri in files.inputFiles() if has_untyped_column(spark, uri)}
+    if not untyped:
+        return files.select(columns)
+    by_row = F.col("_metadata.file_name").isin(untyped)
+    return files.where(~by_row).select(columns).union(scan(vectorized=False).where(by_row).select(columns))

@@ -48,6 +48,15 @@ def arrow_uri(spark: SparkSession, folder: str) -> str:
     return f"{scheme}://{uri.getAuthority() or ''}{quote(uri.getPath())}"
 
 
+def has_untyped_column(spark: SparkSession, uri: str) -> bool:
+    """Whether the footer of a Parquet file lists a column without a type, as pandas writes one that is all null."""
+    jvm, parquet = spark._jvm, spark._jvm.org.apache.parquet.hadoop
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
+    file = parquet.util.HadoopInputFile.fromPath(path, spark._jsc.hadoopConfiguration())
+    with closing(parquet.ParquetFileReader.open(file)) as reader:
+        return "(UNKNOWN)" in reader.getFileMetaData().getSchema().toString()
+
+
 def _resolve(spark: SparkSession, folder: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
