@@ -55,6 +55,14 @@ def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(lists).to_numpy().reshape(len(lists), -1)
 
 
+def padded(lists: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
+    """Lists of numbers as the rows of a matrix, filled up with zeros or cut to `width`."""
+    values, offsets = flat(lists)
+    lengths, matrix = np.minimum(np.diff(offsets), width), np.zeros((len(lists), width), values.dtype)
+    matrix[np.arange(width) < lengths[:, None]] = values[ranges(offsets[:-1], lengths)]
+    return matrix
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The indices of all the given ranges, one range after another."""
     offsets = offsets_of(lengths)
@@ -87,6 +95,12 @@ def run_starts(ordered: np.ndarray) -> np.ndarray:
     return starts
 
 
+def places_in_runs(ordered: np.ndarray) -> np.ndarray:
+    """How many equal values come directly before each one."""
+    at = np.arange(len(ordered))
+    return at - np.maximum.accumulate(at * run_starts(ordered))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one hash of 64-bit integers: the finalizer of SplitMix64, with its published constants."""
     mixed = values.astype(np.uint64) + np.uint64(0x9E3779B97F4A7C15)
