@@ -18,8 +18,11 @@ from pyspark.sql import functions as F
 from tradelake.execution import scratch_folder, spread
 from tradelake.llm import arrays, bpe, token_store
 from tradelake.llm.documents import settle
+from tradelake.llm.exact_search import exact_top_k
+from tradelake.llm.hashed_ngrams import HashedNgrams
 from tradelake.llm.html_text import extract_pages
 from tradelake.llm.identifiers import KINDS
+from tradelake.llm.importance import draw, importance_weights
 from tradelake.llm.line_dedup import dedup_lines
 from tradelake.llm.mixing import mixing_plan
 from tradelake.llm.near_duplicates import near_duplicate_groups
@@ -30,6 +33,24 @@ from tradelake.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 SOURCE_WEIGHTS = (5, 2, 1)
 END_OF_DOCUMENT = 2
 
+# What `exact_neighbours` returns, by brute force in DuckDB's dialect.
+EXACT_NEIGHBOURS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, [CAST(floor(64 * CAST(x AS DOUBLE)) AS BIGINT) FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF x IS NULL OR NOT isfinite(x)]) = 0
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(query.vector, other.vector)]), 0) AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id != other.vec_id
+    WHERE query.vec_id % 20 = 0
+)
+SELECT query_id, CAST(row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS INTEGER) AS rank,
+       vec_id, CAST(score AS BIGINT) AS score
+FROM scores
+QUALIFY rank <= 20
+"""
+
 
 def read_table(spark: SparkSession, folder: str, name: str, id_column: str = "doc_id") -> DataFrame:
     """A table in enough partitions to keep all cores busy."""
@@ -119,6 +140,19 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.with_starts(stored).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
+def exact_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 highest inner products, exactly and in 64ths, for every embedding whose id is a multiple of 20."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return exact_top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20, scale=64)
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth by those weights."""
+    target = spark.read.parquet(f"{folder}/benchmark.parquet")
+    weights = importance_weights(read_table(spark, folder, "documents"), target, HashedNgrams(1, 10_000))
+    return draw(weights, percent=10, min_words=20, seed=2024).select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def _tokenizer_file(name: str) -> Path:
     return Path(os.environ["TOKENIZER_DIR"]) / name
 
