@@ -1,9 +1,14 @@
 """Slow and plain versions of the corpus operators. They share no code with the library."""
 
 import base64
+import math
 import os
 import re
+import zlib
 from collections import Counter, defaultdict
+from hashlib import sha256
+from itertools import chain, groupby
+from operator import mul
 from pathlib import Path
 
 import numpy as np
@@ -97,3 +102,73 @@ def neighbours(vectors, query_ids, k):
         scores = (matrix * np.array(vectors[query], np.float64)).sum(axis=1)
         best[query] = [(ids[at], scores[at]) for at in np.lexsort((ids, -scores))[: k + 1] if ids[at] != query][:k]
     return best
+
+
+def highest_products(embeddings, query_ids, k, scale=64):
+    """(query id, rank, vector id, score) in integers of any size, held within 64 bits at the end."""
+    limit = 2**63 - 1
+    usable = {
+        vec_id: [max(-limit - 1, min(math.floor(scale * x), limit)) for x in vector]
+        for vec_id, vector in embeddings.items()
+        if vector is not None and all(x is not None and math.isfinite(x) for x in vector)
+    }
+    found = []
+    for query_id in sorted(usable.keys() & query_ids):
+        products = {vec_id: sum(map(mul, usable[query_id], vector)) for vec_id, vector in usable.items()}
+        scores = {vec_id: max(-limit, min(score, limit)) for vec_id, score in products.items() if vec_id != query_id}
+        best = sorted(scores, key=lambda vec_id: (-scores[vec_id], vec_id))[:k]
+        found += [(query_id, rank, vec_id, scores[vec_id]) for rank, vec_id in enumerate(best, 1)]
+    return found
+
+
+def conversations_of(rows):
+    """Each id's turns in order, from rows of id, turn, role and text."""
+    ordered = sorted((conv_id, turn is not None, turn, role or "", text or "") for conv_id, turn, role, text in rows)
+    return {conv_id: [row[3:] for row in own] for conv_id, own in groupby(ordered, lambda row: row[0])}
+
+
+def trie_nodes(conversations):
+    """The rows of a prefix trie with its end digests, from whole prefixes as dictionary keys."""
+    members, children = defaultdict(list), defaultdict(set)
+    for conv_id, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv_id)
+            children[tuple(turns[:depth])].update(turns[depth : depth + 1])
+    leaves, saved = Counter(), Counter()
+    for node, ids in members.items():
+        for depth in range(len(node) + 1):
+            leaves[node[:depth]] += not children[node]
+            saved[node[:depth]] += (len(ids) - 1) * len(node[-1][1].encode()) if node else 0
+
+    def row(node, ids):
+        ends = ",".join(str(conv_id) for conv_id in ids if len(conversations[conv_id]) == len(node))
+        counts = len(ids), len(children[node]), leaves[node], saved[node]
+        return ids[0], len(node), members[node[:-1]][0] if node else None, *counts, sha256(ends.encode()).hexdigest()
+
+    return sorted(row(node, ids) for node, ids in members.items())
+
+
+def importance_draw(texts, targets, percent, seed, min_words=20, max_words=1, buckets=10_000):
+    """(id, features, weight, score, rank) of every text."""
+
+    def split(text):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda one: one[0].lower(), text or ""))
+
+    def features(text):
+        found = split(text)
+        grams = (found[at : at + size] for size in range(1, max_words + 1) for at in range(len(found) - size + 1))
+        return [zlib.crc32(" ".join(gram).encode()) % buckets for gram in grams]
+
+    def noise(doc_id):
+        uniform = (int(sha256(f"{seed}:{doc_id}".encode()).hexdigest()[:8], 16) + 0.5) / 2**32
+        return math.floor(-1000 * math.log(-math.log(uniform)))
+
+    own = {doc_id: features(text) for doc_id, text in texts.items()}
+    corpus, target = Counter(chain(*own.values())), Counter(chain(*map(features, targets)))
+    corpus_size, target_size = corpus.total() + buckets, target.total() + buckets
+    odds = {bucket: (target[bucket] + 1) * corpus_size / ((corpus[bucket] + 1) * target_size) for bucket in corpus}
+    weights = {doc_id: sum(math.floor(1000 * math.log(odds[bucket])) for bucket in own[doc_id]) for doc_id in texts}
+    scores = {doc_id: weight + noise(doc_id) for doc_id, weight in weights.items()}
+    eligible = sorted((-scores[doc_id], doc_id) for doc_id, text in texts.items() if len(split(text)) >= min_words)
+    ranks = {doc_id: rank for rank, (_, doc_id) in enumerate(eligible[: len(eligible) * percent // 100], 1)}
+    return [(doc_id, len(own[doc_id]), weights[doc_id], scores[doc_id], ranks.get(doc_id)) for doc_id in sorted(texts)]

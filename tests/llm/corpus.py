@@ -22,7 +22,8 @@ ODD_TEXTS = [
 ]
 # Names that the operators use for columns of their own.
 CLASHING = (
-    "node root item check key keys size count copies row block number name score spans line_no shared n_removed_lines"
+    "node root item check key keys size count copies row block number name score spans line_no shared n_removed_lines "
+    "page stripe vector rank weight n_words part depth band shard high low digest"
 ).split()
 
 
