@@ -123,14 +123,6 @@ def test_urls(spark):
     assert mapped(spark, urls.document_id, ids) == ids
 
 
-def test_only_one_whole_object_is_readable(spark):
-    # The broken bodies are made up for the test.
-    good = ["{}", ' \n{"a": [1]}\n', '{"a": 1, "a": 2}']
-    bad = [None, "", "null", "[{}]", '"{}"', '{"a": 1', '{"a": 1} x', "{}{}", "{}, 2", "{}]", '{"a": NaN}', "{'a': 1}"]
-    parsed = payloads.parse_documents(frame(spark, "body string", *((body,) for body in good + bad)))
-    assert dict(parsed.select("body", "readable").collect()) == dict.fromkeys(good, True) | dict.fromkeys(bad, False)
-
-
 def test_only_bare_nan_becomes_null(spark):
     original = {"NaN": ['a \\" NaN', float("nan"), "NaN\\"], "long": ["x" * 100_000, *[float("nan")] * 50_000]}
     (body,) = mapped(spark, payloads.nan_to_null, [json.dumps(original)]).values()

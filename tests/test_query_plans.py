@@ -28,8 +28,6 @@ SMALL_TASKS = NO_BROADCAST | {
 NATIVE_QUERIES = [
     sources.port_report_links,
     sources.discover_history_start,
-    silver.validate_trade_records,
-    silver.validate_crop_rows,
     silver.port_coverage_check,
     gold.country_rank,
     gold.origin_exports,
@@ -78,6 +76,14 @@ def test_no_python_no_all_pairs_and_no_window_over_everything(spark, folder, pla
     assert not re.search(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition", text)
 
 
+@pytest.mark.parametrize("query", [silver.validate_trade_records, silver.validate_fx_quotes, silver.validate_crop_rows])
+def test_python_only_cuts_a_body_and_the_jvm_checks_its_records(spark, folder, plan, query):
+    text = plan(query(spark, folder))
+    # Small and large bodies each have a branch, so any one body is cut once.
+    assert re.findall(r"MapInArrow (\w+)", text) == ["cut", "cut"]
+    assert not re.search("EvalPython|CartesianProduct|NestedLoopJoin|Exchange SinglePartition", text)
+
+
 def test_the_customs_fact_shuffles_only_months(spark, folder, plan):
     text = plan(facts.trade_fact(Inputs(spark, folder).history()))
     shuffled = re.findall(r"Exchange hashpartitioning.*\n\W*(\w+\(keys=\[\w+)", text)
@@ -95,7 +101,8 @@ def test_scans_read_only_the_columns_and_rows_they_need(spark, folder, plan):
 
 def test_a_filter_repeats_no_pass_over_a_page_and_the_jvm_compiles_the_checks(spark, folder, plan):
     pages = Inputs(spark, folder).table("trade_docs")
-    assert plan(rejects(trade.check(pages))).count("from_json") == plan(trade.records(pages)).count("from_json") == 5
+    for text in (plan(rejects(trade.check(pages))), plan(trade.records(pages))):
+        assert (text.count("from_json"), text.count("MapInArrow"), text.count("Exchange")) == (2, 2, 1)
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(trade.check(pages), "codegen"))
     assert max(map(int, sizes)) < 8000

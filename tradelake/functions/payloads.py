@@ -7,18 +7,17 @@ they are checked, and a record is a map from key to variant: a missing key is SQ
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from operator import getitem
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tradelake.functions.numbers import finite
 
 RECORD = "map<string,variant>"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END_MARK = "tradelake:end-of-document"
+# A variant holds 128 MiB with its header.
+MAX_VALUE_BYTES = 2**27 - 64
+
 _TEXT_BEFORE_BARE_NAN = r'(?s)\G((?:[^"N]++|"(?:[^"\\]++|\\.)*+")*+)NaN'
 
 
@@ -27,39 +26,20 @@ def nan_to_null(body: Column) -> Column:
     return F.regexp_replace(body, _TEXT_BEFORE_BARE_NAN, "$1null")
 
 
-def parse_documents(documents: DataFrame, body: Column | str = "body") -> DataFrame:
-    """Add `readable`, true if the whole body is one JSON object, and that object's text as `document`.
+def parse_record(text: Column, members: Column) -> Column:
+    """A JSON object as a record, from the text of each of its `members` if they are given; null for other values.
 
-    A corrupt body gives a null document and never fails the job. Of a repeated key the last value
-    counts, for which the session is set to allow such keys.
+    A member that no variant can hold, being too long or nested over 1,000 deep, counts as an empty array or object.
+    That passes no check, so the record is rejected if the value matters and is unharmed if it does not.
     """
-    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser checks what it skips, but ignores whatever follows the first value. In an array, only a body
-    # with nothing after that value leaves the end mark in second place.
-    framed = F.concat(F.lit("["), body, F.lit(f',{{"{_END_MARK}": true}}]'))
-    objects = F.from_json(framed, f"array<struct<`{_END_MARK}`: boolean>>", _STRICT)
-    readable = F.to_json(objects).eqNullSafe(f'[{{}},{{"{_END_MARK}":true}}]')
-    text = F.col(body) if isinstance(body, str) else body
-    return documents.withColumn("readable", readable).withColumn("document", F.when(F.col("readable"), text))
-
-
-def value_at(document: Column, kind: str, *keys: str) -> Column:
-    """What a JSON text holds under `keys`, as the Spark type `kind`; null if it is absent or of another type."""
-    schema = "".join(f"struct<`{key}`: " for key in keys) + kind + ">" * len(keys)
-    return reduce(getitem, keys, F.from_json(document, schema, _STRICT))
 
+    def parse_value(_: Column, value: Column) -> Column:
+        boxed = F.when(F.octet_length(value) <= MAX_VALUE_BYTES, F.concat(F.lit("["), value, F.lit("]")))
+        parsed = F.from_json(boxed, "array<variant>", {"maxStringLen": str(MAX_VALUE_BYTES)})
+        return F.coalesce(F.get(parsed, 0), F.parse_json(F.when(value.startswith("["), "[]").otherwise("{}")))
 
-def items_at(document: Column, *keys: str) -> Column:
-    """The array under `keys` with a variant for each item; null if it is no array.
-
-    A variant's size is limited, so a whole document is never made into one.
-    """
-    return value_at(document, "array<variant>", *keys)
-
-
-def records_among(items: Column) -> Column:
-    """The items that are objects, as records."""
-    return F.array_compact(F.transform(items, lambda item: item.try_cast(RECORD)))
+    whole = F.from_json(F.when(members.isNull() & text.startswith("{"), text), RECORD)
+    return F.coalesce(whole, F.transform_values(members, parse_value))
 
 
 def json_type(value: Column) -> Column:
@@ -97,12 +77,3 @@ def _is_whole_decimal(value: Column) -> Column:
 def value_text(value: Column) -> Column:
     """A value for people to read: a string as it is, others as JSON text, null if null or absent."""
     return F.concat(value.cast("string"), F.when(_is_whole_decimal(value), ".0").otherwise(""))
-
-
-def record_json(record: Column) -> Column:
-    """A record as JSON text that keeps nulls, accents and the difference between 12 and 12.0."""
-
-    def keep_fraction(_: Column, value: Column) -> Column:
-        return F.when(_is_whole_decimal(value), value.try_cast("double").cast("variant")).otherwise(value)
-
-    return F.to_json(F.transform_values(record, keep_fraction))

@@ -57,7 +57,7 @@ def silver_port_from_pdfs(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_crop_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Published production figures straight from the downloaded workbooks."""
-    converted = workbooks.convert_workbooks(Inputs(spark, folder).spread_table("binary_files"))
+    converted = stage(workbooks.convert_workbooks(Inputs(spark, folder).spread_table("binary_files")))
     return _published(Landed({CROP.name: workbooks.as_landed_surveys(converted)}), CROP, Lake.scratch(spark))
 
 

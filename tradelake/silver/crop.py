@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelake.execution import with_computed
 from tradelake.functions.numbers import parse_brazilian_number
-from tradelake.functions.payloads import as_number, is_missing, items_at, record_json, records_among, value_text
+from tradelake.functions.payloads import as_number, is_missing, value_text
 from tradelake.functions.periods import crop_year
-from tradelake.functions.text import reads_as, which_of
-from tradelake.silver.lines import LINEAGE, fault
-from tradelake.sources.responses import parse_responses, sheets_of
+from tradelake.functions.text import which_of
+from tradelake.silver.lines import LINEAGE, RECORD_TEXT, fault
+from tradelake.sources.responses import record_packs, records_in
 from tradelake.vocabulary import STATE_CODES
 
 # The surveyed crops, and the names that their sheets have had, most specific first.
@@ -39,47 +40,48 @@ def chosen_sheets(documents: DataFrame) -> DataFrame:
 
     That is the crop's first alias among the sheets, else the first sheet named like 'ARROZ 2024'.
     """
-    choices = _with_choices(documents).select("doc_id", "period", F.inline_outer("choices"))
+    choices = _with_choices(documents).where("before = 0").select("doc_id", "period", F.inline_outer("choices"))
     return choices.where("sheet IS NOT NULL").select("doc_id", "crop", "period", "sheet", "by_alias")
 
 
 def check(documents: DataFrame) -> DataFrame:
     """The lines of workbooks. An attempt is a state's row in a chosen sheet; titles and subtotals are not."""
-
-    def state_rows(choice: Column) -> Column:
-        named = F.filter("sheets", lambda sheet: sheet["key"] == choice["sheet"])
-        rows = F.coalesce(records_among(items_at(F.try_element_at(named, F.lit(-1))["value"])), F.array())
-        of_states = F.filter(rows, lambda row: reads_as(row[STATE_KEY].cast("string"), *STATE_CODES))
-        return F.transform(of_states, lambda row: F.struct(choice["crop"].alias("crop"), row.alias("record")))
-
-    unmatched = F.filter("choices", lambda choice: choice["sheet"].isNull())["crop"]
-    workbooks = _with_choices(documents).select(
-        *LINEAGE, unmatched.alias("crops_without_sheet"), F.flatten(F.transform("choices", state_rows)).alias("rows")
-    )
-    record = F.col("row.record")
+    return check_with_text(documents).drop(*RECORD_TEXT)
+
+
+def check_with_text(documents: DataFrame) -> DataFrame:
+    """The lines of workbooks, each with the place and the text of its record."""
+    crop_no = F.nullif(F.array_position("choices.sheet", F.col("part")), F.lit(0)).cast("int")
+    chosen = {
+        "crop_no": crop_no,
+        "crop": F.try_element_at("choices.crop", crop_no),
+        "items": F.when(crop_no.isNotNull(), F.col("items")),
+        "crops_without_sheet": F.filter("choices", lambda choice: choice["sheet"].isNull())["crop"],
+    }
+    rows = records_in(_with_choices(documents).withColumns(chosen), "crop")
+    record = F.col("record")
     cell = record[PRODUCTION_KEY]
     production = as_number(cell, lambda text: parse_brazilian_number(text, ZERO_TOKENS))
     evidence = fault(
         field=F.lit(FIELD),
         raw_value=value_text(cell),
-        raw_json=record_json(record),
+        raw_json=F.col("record_json"),
         message=F.lit("production must be a number"),
         operation=F.lit(OPERATION),
-        subject=F.col("row.crop"),
-    )
-    return (
-        workbooks.select(*LINEAGE, "crops_without_sheet", F.posexplode_outer("rows").alias("index", "row"))
-        .withColumn("production_kt", F.when(is_missing(cell), 0.0).otherwise(production))
-        .select(
-            *LINEAGE,
-            "crops_without_sheet",
-            (F.col("index") + 1).alias("row_no"),
-            "row.crop",
-            F.upper(which_of(record[STATE_KEY].cast("string"), STATE_CODES)).alias("state"),
-            "production_kt",
-            F.when(F.col("production_kt").isNull(), evidence).alias("fault"),
-        )
+        subject=F.col("crop"),
     )
+    values = {
+        "state": F.upper(which_of(record[STATE_KEY].cast("string"), STATE_CODES)),
+        "production_kt": F.when(is_missing(cell), 0.0).otherwise(production),
+    }
+    is_attempt = F.col("state").isNotNull()
+    checked = with_computed(rows, values)
+    checked = checked.withColumn("fault", F.when(is_attempt & F.col("production_kt").isNull(), evidence))
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(~is_attempt, "crop_no", "item_no"))
+    # A workbook without attempts keeps one line.
+    lines = checked.withColumn("place", place).where(is_attempt | (F.col("place") == 1))
+    row_no = F.when(is_attempt, F.col("place")).alias("row_no")
+    return lines.select(*LINEAGE, *RECORD_TEXT, "crops_without_sheet", row_no, "crop", *values, "fault")
 
 
 def crops_without_sheet(lines: DataFrame) -> DataFrame:
@@ -89,20 +91,18 @@ def crops_without_sheet(lines: DataFrame) -> DataFrame:
 
 
 def _with_choices(documents: DataFrame) -> DataFrame:
-    """Workbooks with their `sheets` and `choices`, one per crop, whose `sheet` is null without a match."""
-    workbooks = parse_responses(documents, "crop").withColumn("sheets", sheets_of(F.col("document")))
-    named = workbooks.withColumn("names", F.col("sheets.key"))
+    """The record packs of workbooks with their `choices`, one per crop, whose `sheet` is null without a match."""
 
     def dated(alias: Column) -> Column:
         harvest = F.replace(alias, F.lit("{crop_year}"), crop_year("period").cast("string"))
         return F.replace(harvest, F.lit("{year}"), F.year("period").cast("string"))
 
     def choose(crop: Column, aliases: Column) -> Column:
-        by_alias = F.get(F.array_intersect(F.transform(aliases, dated), "names"), 0)
+        by_alias = F.get(F.array_intersect(F.transform(aliases, dated), "parts"), 0)
         crop_and_year = F.concat(F.lit(r"(?iU)\A"), crop, F.lit(r"\s+[0-9]{4}\z"))
-        by_pattern = F.get(F.filter("names", lambda name: F.regexp_like(name, crop_and_year)), 0)
+        by_pattern = F.get(F.filter("parts", lambda name: F.regexp_like(name, crop_and_year)), 0)
         sheet = F.coalesce(by_alias, by_pattern)
         return F.struct(crop.alias("crop"), sheet.alias("sheet"), by_alias.isNotNull().alias("by_alias"))
 
     crops, aliases = F.lit(list(SHEET_ALIASES)), F.lit([list(names) for names in SHEET_ALIASES.values()])
-    return named.withColumn("choices", F.zip_with(crops, aliases, choose))
+    return with_computed(record_packs(documents, "crop"), {"choices": F.zip_with(crops, aliases, choose)})

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.execution import with_computed
 from tradelake.functions.numbers import parse_point_number
-from tradelake.functions.payloads import RECORD, as_number, as_string, value_text
-from tradelake.silver.lines import LINEAGE, fault, first_failing
-from tradelake.sources.responses import parse_responses, quote_items
+from tradelake.functions.payloads import as_number, as_string, value_text
+from tradelake.silver.lines import LINEAGE, RECORD_TEXT, fault, first_failing
+from tradelake.sources.responses import record_packs, records_in
 
 # The keys of a quote with the columns they become, in the order in which they are checked.
 KEYS = {"dataHoraCotacao": "quote_date", "cotacaoCompra": "buy", "cotacaoVenda": "sell"}
@@ -25,28 +26,29 @@ def quote_date(timestamp: Column) -> Column:
 
 def check(documents: DataFrame) -> DataFrame:
     """The lines of rate responses. Every item is an attempt, and a date outside the month is valid."""
-    items = parse_responses(documents, "fx").select(
-        *LINEAGE, F.posexplode_outer(quote_items(F.col("document"))).alias("index", "item")
-    )
-    quote, field = F.col("quote"), F.col("error_field")
-    typed = items.withColumn("quote", F.col("item").try_cast(RECORD)).withColumns(
-        {
-            "row_no": F.col("index") + 1,
-            "quote_date": quote_date(as_string(quote["dataHoraCotacao"])),
-            "buy": as_number(quote["cotacaoCompra"], parse_point_number),
-            "sell": as_number(quote["cotacaoVenda"], parse_point_number),
-        }
-    )
+    return check_with_text(documents).drop(*RECORD_TEXT)
+
+
+def check_with_text(documents: DataFrame) -> DataFrame:
+    """The lines of rate responses, each with the place and the text of its quote."""
+    quote, field = F.col("record"), F.col("error_field")
+    values = {
+        "row_no": F.col("record_no"),
+        "quote_date": quote_date(as_string(quote["dataHoraCotacao"])),
+        "buy": as_number(quote["cotacaoCompra"], parse_point_number),
+        "sell": as_number(quote["cotacaoVenda"], parse_point_number),
+    }
+    typed = with_computed(records_in(record_packs(documents, "fx"), "fx"), values)
     failing = first_failing({key: F.col(name).isNull() for key, name in KEYS.items()})
     expected = F.when(F.col("quote_date").isNull(), " must start with a date").otherwise(" must be a number")
     evidence = fault(
         field=field,
         raw_value=value_text(F.try_element_at(quote, field)),
-        raw_json=F.to_json("item"),
+        raw_json=F.col("record_json"),
         message=F.concat(field, expected),
         operation=F.lit(OPERATION),
         subject=F.lit(SUBJECT),
     )
     return typed.withColumn("error_field", F.when(F.col("row_no").isNotNull(), failing)).select(
-        *LINEAGE, "row_no", *KEYS.values(), field, F.when(field.isNotNull(), evidence).alias("fault")
+        *LINEAGE, *RECORD_TEXT, "row_no", *KEYS.values(), field, F.when(field.isNotNull(), evidence).alias("fault")
     )

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # Columns that every line inherits from its document.
 LINEAGE = ("doc_id", "period", "fetched_at", "file_name", "readable")
 
+# Where a JSON record lies in its document, and its text. Only the record store keeps these for valid records too.
+RECORD_TEXT = ("part", "item_no", "record_json")
+
 # Quarantine categories: a port tonnage that is no number, and everything else.
 NUMERIC_FAULT = "erro_tipagem_numerica"
 GENERIC_FAULT = "erro_generico"

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from tradelake import schemas
 from tradelake.execution import broadcast_if_small, materialize, with_computed
 from tradelake.functions.amounts import exact_sum
-from tradelake.functions.payloads import RECORD, json_type, value_text
+from tradelake.functions.payloads import json_type, value_text
 from tradelake.silver import trade
 from tradelake.silver.breakers import Limits
 from tradelake.silver.lines import valid_attempts
 from tradelake.sources.lake import Lake, Run
+from tradelake.sources.responses import stored_record
 
 # What identifies a reject within its source.
 REJECT_KEY = ("doc_id", "row_no", "operation")
@@ -86,7 +87,8 @@ def replay_trade(lake: Lake) -> DataFrame:
         F.col("operation").alias("flow"),
         "latest.source_file",
         "latest.run_id",
-        F.try_parse_json("latest.raw_json").try_cast(RECORD).alias("record"),
+        F.col("latest.raw_json").alias("record_json"),
+        stored_record(F.col("latest.raw_json")).alias("record"),
     )
     repaired = with_computed(raw, {"record": repair_trade_record(F.col("record"))})
     recovered = valid_attempts(trade.check_records(repaired))

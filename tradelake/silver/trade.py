@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tradelake.execution import with_computed
 from tradelake.functions.numbers import parse_brazilian_number
-from tradelake.functions.payloads import as_number, as_string, is_missing, record_json, records_among, value_text
-from tradelake.silver.lines import LINEAGE, attempts, fault, first_failing
-from tradelake.sources.responses import flow_items, parse_responses
-from tradelake.vocabulary import EXPORT, IMPORT
+from tradelake.functions.payloads import as_number, as_string, is_missing, value_text
+from tradelake.silver.lines import LINEAGE, RECORD_TEXT, attempts, fault, first_failing
+from tradelake.sources.responses import record_packs, records_in
 
 # The keys of a record with the columns they become, in the order in which they are checked.
 REQUIRED_KEYS = {"country": "country", "metricFOB": "fob_usd", "metricKG": "weight_kg"}
@@ -33,23 +32,12 @@ def records(documents: DataFrame) -> DataFrame:
 
     Items that are not objects are skipped. A page without records keeps one row, which has no `row_no`.
     """
-    flows = [records_among(flow_items(F.col("document"), flow)).alias(flow) for flow in (EXPORT, IMPORT)]
-    pages = parse_responses(documents, "trade").select(*LINEAGE, *flows)
-    index = F.col("index")
-    return (
-        pages.select(*LINEAGE, F.size(EXPORT).alias("exports"), F.concat(EXPORT, IMPORT).alias("records"))
-        .select(*LINEAGE, "exports", F.posexplode_outer("records").alias("index", "record"))
-        .select(
-            *LINEAGE,
-            (index + 1).alias("row_no"),
-            F.when(index < F.col("exports"), EXPORT).otherwise(IMPORT).alias("flow"),
-            "record",
-        )
-    )
+    place = F.col("record_no").alias("row_no"), F.col("part").alias("flow")
+    return records_in(record_packs(documents, "trade"), "trade").select(*LINEAGE, *place, *RECORD_TEXT, "record")
 
 
 def check_records(rows: DataFrame) -> DataFrame:
-    """Replace each row's `record` with its typed columns and its `fault`.
+    """Replace each row's `record`, whose text is `record_json`, with its typed columns and its `fault`.
 
     `uncoded` marks records with neither coNcm nor co_ncm. That is a warning sign, not a fault.
     """
@@ -65,9 +53,14 @@ def check_records(rows: DataFrame) -> DataFrame:
     )
 
 
+def check_with_text(documents: DataFrame) -> DataFrame:
+    """The lines of customs pages, each with the place and the text of its record."""
+    return check_records(records(documents))
+
+
 def check(documents: DataFrame) -> DataFrame:
     """The lines of customs pages."""
-    return check_records(records(documents))
+    return check_with_text(documents).drop(*RECORD_TEXT)
 
 
 def code_drift(lines: DataFrame) -> DataFrame:
@@ -108,7 +101,7 @@ def _evidence() -> Column:
     return fault(
         field=field,
         raw_value=value_text(F.try_element_at(record, field)),
-        raw_json=record_json(record),
+        raw_json=F.col("record_json"),
         message=F.concat(field, F.when(field.startswith("metric"), " must be a number").otherwise(" must be a string")),
         operation=F.col("flow"),
         subject=F.lit(SUBJECT),

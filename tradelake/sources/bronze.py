@@ -11,7 +11,7 @@ from tradelake.execution import concurrently, spread, stage
 from tradelake.operators.timeline import join_by_month
 from tradelake.sources.inputs import Landed, dated_grid
 from tradelake.sources.lake import Lake
-from tradelake.sources.responses import has_items, parse_responses
+from tradelake.sources.responses import HAS_ITEMS, UNREADABLE, inspect_responses
 
 
 def land(landed: Landed, source: str, lake: Lake) -> None:
@@ -30,12 +30,13 @@ def land_responses(documents: DataFrame, source: str, lake: Lake) -> None:
     The corrupt pages of a customs fetch are noted, so that what is left of it cannot pass for the whole.
     """
     table = lake.bronze(source)
-    parsed = parse_responses(spread(documents, "doc_id") if source == "trade" else documents, source)
-    columns = table.read().columns
-    inspected = stage(parsed.select(*columns, "readable", has_items(F.col("document"), source).alias("usable")))
+    table.recover()
+    columns, outcome = table.read().columns, F.col("outcome")
+    inspected = inspect_responses(spread(documents, "doc_id") if source == "trade" else documents, source)
+    inspected = stage(inspected.select(*columns, outcome))
     if source == "trade":
-        lake.corrupt_pages().upsert(inspected.where("NOT readable"), ("period", "doc_id"))
-    candidates = inspected.where("usable").select(columns)
+        lake.corrupt_pages().upsert(inspected.where(outcome == UNREADABLE), ("period", "doc_id"))
+    candidates = inspected.where(outcome == HAS_ITEMS).select(columns)
     newest = candidates.unionByName(table.read()).groupBy("period").agg(F.max(_edition(source)).alias("newest"))
     table.replace_partitions(join_by_month(candidates, newest).where(_edition(source) == F.col("newest")))
 

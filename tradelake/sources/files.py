@@ -14,9 +14,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from tradelake import schemas
-from tradelake.functions.payloads import nan_to_null, parse_documents
 from tradelake.functions.periods import MONTH_PATTERN, period_from_file_name
 from tradelake.sources.paths import arrow_uri
+from tradelake.sources.responses import UNREADABLE, inspect_responses
 
 _CSV_DIALECT = {"header": True, "escape": '"', "nullValue": "\\N"}
 _DOCUMENT_PATH = r"/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/doc(-?[0-9]+)\.json$"
@@ -112,9 +112,8 @@ def read_json_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_size").alias("size_bytes"),
         F.col("value").alias("body"),
     )
-    body = F.when(F.col("source") == "crop", nan_to_null(F.col("body"))).otherwise(F.col("body"))
-    top_keys = F.sort_array(F.array_distinct(F.json_object_keys("document")))
-    return parse_documents(texts, body).withColumn("top_keys", top_keys).drop("document")
+    readable = (F.col("outcome") != UNREADABLE).alias("readable")
+    return inspect_responses(texts, F.col("source")).select(*texts.columns, readable, "top_keys")
 
 
 def report_files(files: DataFrame) -> DataFrame:

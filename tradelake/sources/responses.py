@@ -1,47 +1,165 @@
-"""Where the three JSON sources keep their records."""
+"""From the responses of the three JSON sources to their records.
+
+One pass over a body checks its syntax and cuts out the text of each record. Only then are values parsed, a record at
+a time and inside the JVM, so nothing in one record can cost another.
+"""
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
+from itertools import batched
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructType
 
-from tradelake.functions.payloads import items_at, nan_to_null, parse_documents, value_at
+from tradelake.execution import task_count, with_computed
+from tradelake.functions.payloads import nan_to_null, parse_record
+from tradelake.sources import boundaries
 from tradelake.vocabulary import EXPORT, IMPORT
 
-# The customs API has answered in both of these shapes.
-_FLOW_PATHS = (("data", "list"), ("data",))
+# What a response turns out to be. A body that cannot be parsed is never taken for one without items.
+HAS_ITEMS, EMPTY, UNREADABLE = "has_items", "empty", "unreadable"
+
+# The records of a body of more bytes than this are dealt over all tasks.
+LARGE_BODY = 2**23
+
+_PACK_CHARS = 2**18
+_BATCH_CHARS = 2**22
+# The deepest array of records lies under a flow, 'data' and 'list'.
+_DEPTH = 3
+
+_MEMBERS = pa.map_(pa.string(), pa.string())
+_PACK = pa.struct(
+    {
+        "readable": pa.bool_(),
+        "parts": pa.list_(pa.string()),
+        "part": pa.string(),
+        "before": pa.int32(),
+        "items": pa.list_(pa.struct({"item_no": pa.int32(), "record_json": pa.string(), "members": _MEMBERS})),
+    }
+)
+_SUMMARY = pa.struct({"top_keys": pa.list_(pa.string()), "items": pa.int64()})
+
+
+class Response:
+    """The `text` of a body, its `top_keys`, and its `parts`: the arrays of quotes, of each flow or of each sheet.
+
+    A body that is null, no UTF-8 or not one JSON object has None for keys. Only crop workbooks may hold bare NaN.
+    """
+
+    def __init__(self, body: bytes | None, source: str) -> None:
+        try:
+            self.text = (body or b"").decode()
+            found = boundaries.outline(self.text, _DEPTH, allow_nan=source == "crop")
+        except ValueError:
+            self.top_keys, self.parts = None, {}
+        else:
+            self.top_keys = sorted(found)
+            self.parts = {name: part if isinstance(part, array) else () for name, part in _parts(found, source).items()}
+
+
+def inspect_responses(documents: DataFrame, source: Column | str) -> DataFrame:
+    """Add each body's `outcome` and, unless it is unreadable, its `top_keys` and its number of `items` of any type."""
+
+    def summarize(bodies: pa.Array, sources: pa.Array) -> pa.Array:
+        responses = (Response(body.as_py(), name) for body, name in zip(bodies, sources.to_pylist()))
+        summaries = ((one.top_keys, sum(map(len, one.parts.values())) // 3) for one in responses)
+        return pa.array([None if keys is None else (keys, items) for keys, items in summaries], _SUMMARY)
+
+    summary = F.arrow_udf(summarize, from_arrow_type(_SUMMARY))(F.col("body").cast("binary"), F.lit(source))
+    outcome = F.when(F.col("items") > 0, HAS_ITEMS).when(F.col("items") == 0, EMPTY).otherwise(UNREADABLE)
+    inspected = with_computed(documents, {"summary": summary}).select(*documents.columns, "summary.*")
+    return inspected.withColumn("outcome", outcome)
+
+
+def record_packs(documents: DataFrame, source: str) -> DataFrame:
+    """Each document's lineage with packs of its records: the `items` of one `part`, and how many come `before` them.
+
+    Every quote is a record, but of the other sources only objects are. A document without records keeps one pack
+    without items, which tells whether it is `readable` and what `parts` it has. Only the packs of large bodies are
+    shuffled. That takes a second scan, which costs far less than moving all bodies would.
+    """
+    bodies = documents.select("doc_id", "period", "fetched_at", "file_name", F.col("body").cast("binary"))
+    schema = StructType([*bodies.drop("body").schema.toNullable(), *from_arrow_type(_PACK)])
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, packs in _in_batches(batch["body"], source):
+                lineage = batch.drop_columns("body").take(rows).columns
+                yield pa.record_batch([*lineage, *pa.array(packs, _PACK).flatten()], schema.names)
 
-def parse_responses(documents: DataFrame, source: str) -> DataFrame:
-    """`parse_documents` for one source. Only converted crop workbooks may hold bare NaN."""
-    return parse_documents(documents, nan_to_null(F.col("body")) if source == "crop" else "body")
+    is_large = F.length("body") > LARGE_BODY
+    small, large = (bodies.where(some).mapInArrow(cut, schema) for some in (~is_large.eqNullSafe(True), is_large))
+    return small.union(large.repartition(task_count(documents.sparkSession), "doc_id", "before"))
 
 
-def quote_items(document: Column) -> Column:
-    """The items of an exchange-rate response, objects or not."""
-    return items_at(document, "value")
+def records_in(packs: DataFrame, source: str) -> DataFrame:
+    """One row per `record`, with its whole text as `record_json`, and one row of nulls for a pack without items.
 
+    `item_no` is its place in its array and `record_no` that among the document's records, both counted from 1.
+    """
+    rows = packs.select("*", F.posexplode_outer("items").alias("index", "item"))
+    text, members = F.col("item.record_json"), F.col("item.members")
+    if source == "crop":
+        text, members = nan_to_null(text), F.transform_values(members, lambda _, value: nan_to_null(value))
+    places = {"item_no": F.col("item.item_no"), "record_no": F.col("before") + F.col("index") + 1}
+    rows = rows.withColumns(places | {"record_json": text, "members": members}).drop("before", "items", "index", "item")
+    return rows.withColumn("record", parse_record(F.col("record_json"), F.col("members"))).drop("members")
 
-def flow_items(document: Column, flow: str) -> Column:
-    """One flow's items in a customs response, objects or not; none if the flow is absent."""
-    return F.coalesce(*(items_at(document, flow, *path) for path in _FLOW_PATHS), F.array())
 
+def stored_record(record_json: Column) -> Column:
+    """The record that was kept as this text, whatever the size of its values."""
 
-def sheets_of(document: Column) -> Column:
-    """A converted workbook's sheets in order: the name as `key`, and as `value` the JSON text if it is an array."""
+    def split(texts: pa.Array) -> pa.Array:
+        return pa.array([text and boundaries.members(text) for text in texts.to_pylist()], _MEMBERS)
 
-    def entry(sheet: Column, masked: Column) -> Column:
-        return sheet.withField("value", F.when(masked["value"].startswith("["), sheet["value"]))
+    return parse_record(record_json, F.arrow_udf(split, from_arrow_type(_MEMBERS))(record_json))
 
-    # Read as text, a string that spells an array looks like one. In the masked copy no string does.
-    copies = (document, F.replace(document, F.lit('"['), F.lit('"_')))
-    return F.zip_with(*(F.map_entries(value_at(copy, "map<string, string>", "sheets")) for copy in copies), entry)
 
+def _parts(document: dict, source: str) -> dict:
+    def below(value: object, key: str) -> object:
+        return value.get(key) if isinstance(value, dict) else None
 
-def has_items(document: Column, source: str) -> Column:
-    """Whether a response holds anything at all: a quote, an item of either flow or a row of any sheet."""
-    if source == "fx":
-        return F.array_size(quote_items(document)) > 0
     if source == "trade":
-        return (F.size(flow_items(document, EXPORT)) > 0) | (F.size(flow_items(document, IMPORT)) > 0)
-    return F.exists(sheets_of(document), lambda sheet: F.array_size(items_at(sheet["value"])) > 0)
+        # The customs API has answered with the records in 'data' and in 'data.list'.
+        flows = {flow: below(document.get(flow), "data") for flow in (EXPORT, IMPORT)}
+        return {flow: data.get("list") if isinstance(data, dict) else data for flow, data in flows.items()}
+    if source == "crop":
+        return document["sheets"] if isinstance(document.get("sheets"), dict) else {}
+    return {"value": document.get("value")}
+
+
+def _packs(response: Response, objects_only: bool) -> Iterator[tuple[tuple, int]]:
+    """The packs of one response, each with the length of its text."""
+    names, before = list(response.parts), 0
+    for part, spans in response.parts.items():
+        items, chars = [], 0
+        for item_no, (start, end, is_plain) in enumerate(batched(spans, 3), 1):
+            if (is_object := response.text[start] == "{") or not objects_only:
+                text = response.text[start:end]
+                items.append((item_no, text, boundaries.members(text) if is_object and not is_plain else None))
+                chars += end - start
+            if items and (chars >= _PACK_CHARS or 3 * item_no == len(spans)):
+                yield (True, names, part, before, items), chars
+                before, items, chars = before + len(items), [], 0
+    if not before:
+        yield (response.top_keys is not None, names, None, 0, None), 0
+
+
+def _in_batches(bodies: pa.Array, source: str) -> Iterator[tuple[list[int], list[tuple]]]:
+    """Packs of a bounded size in all, with the row that each comes from."""
+    rows, packs, size = [], [], 0
+    for row, body in enumerate(bodies):
+        for pack, chars in _packs(Response(body.as_py(), source), objects_only=source != "fx"):
+            if size >= _BATCH_CHARS:
+                yield rows, packs
+                rows, packs, size = [], [], 0
+            rows.append(row)
+            packs.append(pack)
+            size += chars
+    if rows:
+        yield rows, packs
