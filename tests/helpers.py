@@ -1,6 +1,7 @@
 """Small inputs, all of them made up for the tests, and ways to compare results."""
 
 import json
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -8,6 +9,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 
 from tradelake import schemas
 from tradelake.execution import small_frame
@@ -112,6 +114,21 @@ def data_files(path):
     return {file: file.stat().st_mtime_ns for file in files}
 
 
+@contextmanager
+def dying_at(owner, name, when=lambda *arguments: True):
+    """Expect the job inside to die, as it is about to call `name` with arguments for which `when` holds."""
+    function = getattr(owner, name)
+
+    def fragile(*arguments, **options):
+        if when(*arguments):
+            raise ConnectionError
+        return function(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(owner, name, fragile)
+        yield
+
+
 def run_sql(folder, statement):
     """The result of a DuckDB statement over the tables of an input folder."""
     with duckdb.connect() as database:

@@ -171,7 +171,7 @@ def test_an_upsert_that_dies_while_it_commits_loses_no_kept_row(spark, stored, m
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(type(stored), "_replace", die_with_the_month_emptied)
         stored.upsert(change, ["period", "key"])
-    assert rows(stored.read([JAN])) == []
+    assert rows(stored.read([JAN])) == [(JAN, 1, 9.0), (JAN, 2, 2.0)]
     if next_write == "the same upsert":
         stored.upsert(change, ["period", "key"])
     else:

@@ -25,7 +25,8 @@ HEADLINE_MEASURES = {
 def register(lake: Lake, database: str) -> None:
     """Declare the fact folders as external tables of `database`, with the views over them.
 
-    Run it again after a build to make new months visible.
+    Run it again after a build to make new months visible. SQL readers know nothing of a table's journal, so a
+    write that was interrupted is settled first.
     """
     home = _location(lake.spark, lake.path("catalog"))
     lake.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(database)} {home}")
@@ -52,6 +53,7 @@ def yearly_totals(spark: SparkSession, database: str) -> DataFrame:
 
 def _declare(table: Table, name: str) -> None:
     spark = table.spark
+    table.recover()
     if spark.catalog.tableExists(name):
         # Dropping an external table forgets only its declaration. Any other kind would take data with it.
         if spark.catalog.getTable(name).tableType != "EXTERNAL":

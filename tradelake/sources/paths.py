@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, name: str) -> bool:
     return file_system.isFile(path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that a pattern with wildcards names."""
+    file_system, path = _resolve(spark, pattern)
+    return [found.getPath().toString() for found in file_system.globStatus(path) or ()]
+
+
 def read_note(spark: SparkSession, name: str) -> str:
     """The text of a small file; empty if there is none."""
     file_system, path = _resolve(spark, name)

@@ -1,29 +1,35 @@
-"""Partitioned Parquet folders with a declared schema, and the repeatable ways to write them."""
+"""Partitioned Parquet folders with a declared schema, and the repeatable ways to write them.
+
+Spark commits a write folder by folder, so a job that dies can leave a month half written. Each table therefore keeps
+a note of the write under way. Reads go by that note, and the next write finishes or undoes what it describes.
+"""
 
 from __future__ import annotations
 
 import secrets
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+import uuid
+from collections.abc import Collection, Iterable, Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tradelake.execution import broadcast_if_small, materialize
-from tradelake.sources.paths import folder_exists, read_note, write_note
+from tradelake.sources.paths import folder_exists, matching, read_note, write_note
 
-# Where a table keeps the rows of its latest rewrite, and the note that names their partitions until they are in place.
-# Readers pass over a folder that starts with an underscore.
-_JOURNAL_ROWS, _JOURNAL_NOTE = "_journal/rows", "_journal/pending"
+# Readers pass over a folder that starts with an underscore. It holds the rows of the latest rewrite, a note that names
+# their partitions until they are in place, and one that names the files of an addition until all of them are there.
+_JOURNAL_ROWS, _REWRITING, _ADDING = "_journal/rows", "_journal/pending", "_journal/adding"
 
 
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder. Partition columns are dates or integers with few values, by default the month.
 
-    Every write but `append` can be repeated without effect. One job may write a table at a time.
+    Every write but `append` and `extend` can be repeated without effect. One job may write a table at a time.
+    With one partition column, `read` shows all or nothing of every write but `append` and `overwrite`.
     """
 
     spark: SparkSession
@@ -35,22 +41,31 @@ class Table:
         return folder_exists(self.spark, self.path)
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """All rows, or those of `months`. A missing month or table is no data, not an error."""
+        """All rows, or those of `months`. A missing month or table is no data, not an error. Reading writes nothing."""
         if not self.exists():
             return self._no_rows()
-        rows = self._conform(self.spark.read.schema(self.schema).parquet(self.path))
+        unfinished, rewritten = self._note(_ADDING), self._note(_REWRITING)
+        rows = self._scan(unfinished)
+        if rewritten:
+            rows = rows.where(~self._is_in(rewritten)).union(self._journal()._scan())
         return rows if months is None else rows.where(F.col("period").isin(list(months)))
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows without touching stored ones."""
+        """Add rows to a log. No stored file is ever touched for it, so a job that dies may leave some of them."""
         self.recover()
-        # All jobs share attempt 0 by default, so a commit would also publish what a killed job left there.
-        own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
-        self._writer(rows).mode("append").options(**own_attempt).save(self.path)
+        self._add(self._writer(rows))
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def extend(self, rows: DataFrame, *, clustered: bool = False) -> None:
+        """Add all of `rows` or, if the job dies, none. Stored files are touched only to undo such an attempt."""
+        self.recover()
+        prefix = f"part-{uuid.uuid4().hex}"
+        self._set_note(_ADDING, [prefix])
+        self._add(self._writer(rows, clustered).option("mapreduce.output.basename", prefix))
+        self._set_note(_ADDING, [])
+
+    def overwrite(self, rows: DataFrame, *, clustered: bool = False) -> None:
         """Replace the whole table."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
+        self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "static").save(self.path)
 
     def replace_partitions(
         self, rows: DataFrame, covering: Collection[date | int] = (), *, clustered: bool = False
@@ -59,9 +74,17 @@ class Table:
 
         `rows` is also taken to be the whole truth about the partitions in `covering`, which are emptied
         if it has nothing for them. Rows that are already `clustered` by partition are not shuffled again.
+        Only a write that displaces stored rows pays for a copy in the journal.
         """
+        if len(self.partition_by) != 1:
+            self._replace(rows, clustered)
+            return
         self.recover()
-        self._replace(rows, covering, clustered)
+        held = self._partitions()
+        if held and (held.intersection(map(str, covering)) or not rows.where(self._is_in(held)).isEmpty()):
+            self._replace_by_journal(rows, covering, clustered)
+        else:
+            self.extend(rows, clustered=clustered)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], held_in: Collection[date | int] | None = None) -> None:
         """Put `rows` in place of all stored rows with the same non-null `keys`.
@@ -75,44 +98,87 @@ class Table:
         self.recover()
         (column,) = self.partition_by
         stored, incoming = self.read(), materialize(self._conform(rows))
+        touched = _values(incoming, column)
+        if column in keys and self._partitions().isdisjoint(map(str, touched)):
+            self.extend(incoming)
+            return
         arriving = broadcast_if_small(incoming.select(*keys).distinct())
         if held_in is None:
             held_in = () if column in keys else _values(stored.join(arriving, list(keys), "left_semi"), column)
-        touched = _values(incoming, column).union(held_in)
-        kept = stored.where(F.col(column).isin(touched)).join(arriving, list(keys), "left_anti")
+        touched.update(held_in)
+        kept = stored.where(self._is_in(touched)).join(arriving, list(keys), "left_anti")
         self.rewrite(kept.unionByName(incoming), touched)
 
-    def rewrite(self, rows: DataFrame, partitions: Collection[date | int]) -> None:
-        """Make `rows`, which may come from this very table, the whole content of `partitions`.
-
-        Those partitions may hold the only copy of the rows, so they go to a journal first. If the job dies
-        while it replaces them, the next write or `recover` finishes the work from there.
-        """
+    def rewrite(self, rows: DataFrame, partitions: Collection[date | int | str]) -> None:
+        """Make `rows`, which may come from this very table, the whole content of `partitions`."""
         if partitions:
-            self._conform(rows).write.mode("overwrite").parquet(f"{self.path}/{_JOURNAL_ROWS}")
-            write_note(self.spark, f"{self.path}/{_JOURNAL_NOTE}", " ".join(map(str, partitions)) + "\n")
-            self.recover()
+            self._replace_by_journal(rows, partitions)
+
+    def compact(self, months: Collection[date]) -> None:
+        """Gather the many small files that additions have left in `months` into full-sized ones."""
+        self.recover()
+        self.rewrite(self.read(months), self._partitions().intersection(map(str, months)))
 
     def recover(self) -> None:
-        """Put the rows of an unfinished rewrite in place. Call it before reading rows in order to write them back."""
-        note = read_note(self.spark, f"{self.path}/{_JOURNAL_NOTE}")
-        if note.endswith("\n"):
-            self._replace(self.spark.read.schema(self.schema).parquet(f"{self.path}/{_JOURNAL_ROWS}"), note.split())
-            write_note(self.spark, f"{self.path}/{_JOURNAL_NOTE}", "")
-
-    def _replace(self, rows: DataFrame, covering: Collection[date | int | str], clustered: bool = False) -> None:
-        vacated = self._vacated(rows, covering)
+        """Make the files agree with `read` after a job died. Call it before reading rows to write them back."""
+        self._finish_rewrite()
+        for prefix in self._note(_ADDING):
+            reached = self._partitions(holding=f"{prefix}*")
+            self.rewrite(self.read().where(self._is_in(reached)), reached)
+            self._set_note(_ADDING, [])
+
+    def _replace_by_journal(
+        self, rows: DataFrame, covering: Iterable[date | int | str], clustered: bool = False
+    ) -> None:
+        self._finish_rewrite()
+        journal = self._journal()
+        journal.overwrite(rows, clustered=clustered)
+        self._set_note(_REWRITING, journal._partitions() | self._partitions().intersection(map(str, covering)))
+        self._finish_rewrite()
+
+    def _finish_rewrite(self) -> None:
+        if partitions := self._note(_REWRITING):
+            journal, (column,) = self._journal(), self.partition_by
+            if filled := journal._partitions():
+                self._replace(journal._scan(), True)
+            for value in set(partitions) - filled:
+                self._no_rows().drop(column).write.mode("overwrite").parquet(f"{self.path}/{column}={value}")
+            self._set_note(_REWRITING, [])
+
+    def _replace(self, rows: DataFrame, clustered: bool) -> None:
         self._writer(rows, clustered).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(self.path)
-        for value in vacated:
-            (column,) = self.partition_by
-            self._no_rows().drop(column).write.mode("overwrite").parquet(f"{self.path}/{column}={value}")
 
-    def _vacated(self, rows: DataFrame, covering: Collection[date | int | str]) -> set[date | int]:
-        if not covering or not self.exists():
-            return set()
+    def _add(self, writer: DataFrameWriter) -> None:
+        # All jobs share attempt 0 by default, so a commit would also publish what a killed job left there.
+        own_attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        writer.mode("append").options(**own_attempt).save(self.path)
+
+    def _journal(self) -> Table:
+        return replace(self, path=f"{self.path}/{_JOURNAL_ROWS}")
+
+    def _note(self, name: str) -> list[str]:
+        """The words of a note. One that was cut short counts as none, since its write had not begun."""
+        text = read_note(self.spark, f"{self.path}/{name}")
+        return text.split() if text.endswith("\n") else []
+
+    def _set_note(self, name: str, words: Iterable[str]) -> None:
+        write_note(self.spark, f"{self.path}/{name}", " ".join(words) + "\n")
+
+    def _partitions(self, holding: str = "") -> set[str]:
+        """The values, as text, of the partitions that have a folder, or a file in it whose name matches."""
         (column,) = self.partition_by
-        held = _values(self.read().where(F.col(column).isin(list(covering))), column)
-        return held - _values(rows, column) if held else held
+        paths = matching(self.spark, f"{self.path}/{column}=*/{holding}")
+        return {path.rpartition(f"/{column}=")[2].partition("/")[0] for path in paths}
+
+    def _is_in(self, partitions: Iterable[date | int | str]) -> Column:
+        (column,) = self.partition_by
+        return F.col(column).cast("string").isin(list(map(str, partitions)))
+
+    def _scan(self, hidden_prefixes: Iterable[str] = ()) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(self.path)
+        for prefix in hidden_prefixes:
+            rows = rows.where(~F.col("_metadata.file_name").startswith(prefix))
+        return self._conform(rows)
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         # Selecting first makes a missing column an error, where `to` alone would fill it with nulls.
