@@ -7,9 +7,12 @@ survey for as long as their files are small.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tradelake.execution import materialize
 from tradelake.functions.amounts import divide_by_positive, exact_sum, round_scaled
 from tradelake.functions.products import product_code
 from tradelake.operators.timeline import join_by_month, months_of
@@ -23,10 +26,10 @@ RATE_PLACES = 4
 PRODUCTION_PLACES = 6
 
 
-def monthly_rates(quotes: DataFrame) -> DataFrame:
+def monthly_rates(quotes: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
     """Each month's unweighted, unrounded mean rates. A repeated quote counts twice; no day is filled in."""
     count = F.count("*")
-    return quotes.groupBy("period").agg(
+    return quotes.groupBy(*by).agg(
         count.alias("quotes"),
         F.count_distinct("quote_date").alias("quote_days"),
         (exact_sum("buy", RATE_PLACES) / count).alias("mean_buy"),
@@ -42,6 +45,11 @@ def rates_shared_with(quotes: DataFrame, *tables: DataFrame) -> DataFrame:
     return rates
 
 
+def ready_rates(silver: Silver) -> DataFrame:
+    """The mean rates of the months that get facts, computed once for all three."""
+    return materialize(rates_shared_with(silver.fx, silver.port, silver.trade))
+
+
 def readiness(silver: Silver) -> DataFrame:
     """Which sources each month has, and the `status` that follows: only the crop survey may be missing."""
     sources = silver.by_source()
@@ -94,9 +102,9 @@ def port_fact(silver: Silver, rates: DataFrame | None = None) -> DataFrame:
     )
 
 
-def national_production(survey: DataFrame) -> DataFrame:
+def national_production(survey: DataFrame, by: Sequence[str] = ("period",)) -> DataFrame:
     """`national_kt` by month and crop."""
-    return survey.groupBy("period", "crop").agg(exact_sum("production_kt", PRODUCTION_PLACES).alias("national_kt"))
+    return survey.groupBy(*by, "crop").agg(exact_sum("production_kt", PRODUCTION_PLACES).alias("national_kt"))
 
 
 def state_share() -> Column:
@@ -104,6 +112,11 @@ def state_share() -> Column:
     return divide_by_positive("production_kt", "national_kt", 0.0)
 
 
+def estimated_tonnes() -> Column:
+    """A state's part of an export, to two places; null for an import."""
+    return F.when(F.col("direction") == PORT_EXPORT, round_scaled(F.col("tonnes") * F.col("state_share"), 2))
+
+
 def production_shares(survey: DataFrame) -> DataFrame:
     """Each survey row with its crop's national total and its share of that."""
     rows = survey.select("period", "crop", "state", "production_kt")
@@ -122,7 +135,6 @@ def origin_fact(silver: Silver, crosswalk: DataFrame, rates: DataFrame | None =
         .join(crosswalk, "commodity")
         .join(silver.crop.select("period", "crop", "state", "production_kt"), ["period", "crop"])
     )
-    estimate = round_scaled(F.col("tonnes") * F.col("state_share"), 2)
     return _with_national_share(by_state, silver.crop).select(
         "period",
         "port_id",
@@ -133,7 +145,7 @@ def origin_fact(silver: Silver, crosswalk: DataFrame, rates: DataFrame | None =
         "production_kt",
         "national_kt",
         "state_share",
-        F.when(F.col("direction") == PORT_EXPORT, estimate).alias("est_tonnes"),
+        estimated_tonnes().alias("est_tonnes"),
     )
 
 

@@ -41,11 +41,11 @@ class Backfill:
     They are processed `months_per_step` at a time, each step as one plan. A source or month that fails
     its checks is reported and never stops the others. Progress is kept in the lake under `name`, which
     defaults to the range as given: the same arguments resume a backfill, also after more months have
-    landed, and a new name starts it over.
+    landed, and a new name starts it over. `crosswalk` serves only a lake that has none in force.
     """
 
     landed: Landed
-    crosswalk: DataFrame
+    crosswalk: DataFrame | None
     lake: Lake
     start: date | None = None
     end: date | None = None

@@ -1,8 +1,13 @@
-"""From validated rows to the three stored facts."""
+"""From validated rows to the three stored facts.
+
+Every job builds through this module, and so under the crosswalk that is in force in the lake. The `crosswalk` that a
+job is given serves only a lake that has none yet, which keeps it as its first version.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
@@ -21,46 +26,72 @@ from tradelake.sources.lake import Lake, Run
 # The column that counts each fact's rows in reports.
 FACT_COUNTS = {"fact_port": "port_facts", "fact_trade": "trade_facts", "fact_origin": "origin_facts"}
 
-# The sources whose values each fact holds. The others matter to it only by making its month ready.
+# The source of each fact's rows, and the one that values them. The others only make its month ready.
 FACT_SOURCES = {"fact_port": ("port", "fx"), "fact_trade": ("trade", "fx"), "fact_origin": ("port", "crop")}
 
 
-def build_facts(silver: Silver, crosswalk: DataFrame, lake: Lake, run: Run) -> DataFrame:
+@dataclass(frozen=True)
+class Change:
+    """What became of one source's silver: months that were `replaced`, and others `grown` only by the rows `added`."""
+
+    replaced: Collection[date] = ()
+    grown: Collection[date] = ()
+    added: DataFrame | None = None
+
+    @property
+    def months(self) -> set[date]:
+        return {*self.replaced, *self.grown}
+
+
+def build_facts(silver: Silver, crosswalk: DataFrame | None, lake: Lake, run: Run) -> DataFrame:
     """Replace the facts of every month that is ready, log gaps in the crosswalk, and return each month's status.
 
     A month that is not ready keeps whatever facts it has.
     """
     status = facts.readiness(silver)
-    months = materialize(join_by_month(status, facts.rates_shared_with(silver.fx), "left"))
+    with_rates = partial(materialize, join_by_month(status, facts.rates_shared_with(silver.fx), "left"))
+    months, crosswalk = concurrently(lake.spark, [with_rates, partial(lake.crosswalks().in_force, crosswalk)])
     rates = months.where(F.col("status") != "aborted").select("period", "mean_buy", "mean_sell")
     store = partial(store_facts, silver, crosswalk, lake, rates, {month.period for month in rates.collect()})
     concurrently(lake.spark, [store, partial(_log_crosswalk_gaps, silver, crosswalk, lake, run)])
     return months.select(status.columns)
 
 
-def refresh_facts(lake: Lake, crosswalk: DataFrame, run: Run, changed: Mapping[str, Collection[date]]) -> None:
-    """Bring the facts in line with silver, given the months in which each source has `changed`.
+def refresh_facts(lake: Lake, crosswalk: DataFrame | None, run: Run, changes: Mapping[str, Change]) -> None:
+    """Bring the facts in line with silver, given the `changes` by source.
 
     A fact's month is rewritten only if a source of that fact changed, or if the month has become ready or has
-    ceased to be. That is told from the stored facts, so doing this again after a crash finishes the work.
+    ceased to be. That is told from the stored facts, so doing this again after a crash finishes the work. Where the
+    fact's own rows have merely grown, the new ones are added to it; report such a month as replaced the second time.
     """
-    months = set().union(*changed.values())
+    months = set().union(*(change.months for change in changes.values()))
     if not months:
         return
     silver = lake.read_silver(months)
-    rates = materialize(facts.rates_shared_with(silver.fx, silver.port, silver.trade))
+    tables = {name: lake.fact(name).read(months) for name in FACT_SOURCES} | {"survey": silver.crop}
+    present = stack({name: rows.select("period") for name, rows in tables.items()}).distinct()
+    rates, present = concurrently(lake.spark, [partial(facts.ready_rates, silver), present.collect])
+    held = {name: {month for table, month in present if table == name} for name in tables}
     ready = {month.period for month in rates.collect()}
-    held = stack({name: lake.fact(name).read(months).select("period") for name in FACT_SOURCES}, "fact")
-    held = set(map(tuple, held.distinct().collect()))
+    # Facts can be withdrawn without any crosswalk.
+    crosswalk = lake.crosswalks().in_force(crosswalk) if ready else lake.crosswalks().read()
+
+    def write(name: str, stale: set[date], longer: set[date], additions: Silver) -> None:
+        if stale:
+            store_facts(silver.in_months(stale), crosswalk, lake, rates, stale, [name])
+        if longer:
+            lake.fact(name).extend(facts.all_facts(additions.in_months(longer), crosswalk, rates)[name])
 
     writes = []
     for name, sources in FACT_SOURCES.items():
-        stale = {month for month in months if (month in ready) != ((name, month) in held)}
-        stale |= ready.intersection(month for source in sources for month in changed.get(source, ()))
-        if stale:
-            writes.append(partial(store_facts, silver.in_months(stale), crosswalk, lake, rates, stale, [name]))
-        if stale and name == "fact_origin":
-            writes.append(partial(_log_crosswalk_gaps, silver.in_months(stale), crosswalk, lake, run))
+        own, valuing = (changes.get(source, Change()) for source in sources)
+        due = ready & held["survey"] if name == "fact_origin" else ready
+        stale = (due ^ held[name]) | due & {*own.replaced, *valuing.months}
+        longer = due.intersection(own.grown) - stale
+        writes.append(partial(write, name, stale, longer, replace(silver, **{sources[0]: own.added})))
+    allocated = set().union(*(changes.get(source, Change()).months for source in FACT_SOURCES["fact_origin"]))
+    if to_log := ready & allocated | ready - held["fact_port"]:
+        writes.append(partial(_log_crosswalk_gaps, silver.in_months(to_log), crosswalk, lake, run))
     concurrently(lake.spark, writes)
 
 

@@ -16,7 +16,7 @@ from tradelake.functions.amounts import exact_sum
 from tradelake.gold.facts import RATE_PLACES, port_fact, trade_fact
 from tradelake.gold.views import MONTHLY_SUMMARY
 from tradelake.operators.timeline import months_in
-from tradelake.plans.build import refresh_facts
+from tradelake.plans.build import Change, build_facts, refresh_facts
 from tradelake.plans.publish import publish
 from tradelake.silver.breakers import Limits, validate
 from tradelake.silver.feeds import Feed
@@ -91,22 +91,34 @@ def restate(lake: Lake, history: Silver, corrected_quotes: DataFrame) -> DataFra
 
 def seed_silver(history: Silver, lake: Lake) -> None:
     """Start a lake's silver tables from rows that were validated elsewhere, and so come from no document."""
-    no_lineage = {"doc_id": F.lit(None).cast("bigint"), "row_no": F.lit(None).cast("int")}
+    no_lineage = dict.fromkeys(("doc_id", "row_no", "fetched_at"), F.lit(None))
     seeds = {source: rows.withColumns(no_lineage) for source, rows in history.by_source().items()}
     concurrently(lake.spark, [partial(lake.silver(source).replace_partitions, rows) for source, rows in seeds.items()])
 
 
-def load_corrections(
-    landed: Landed, feeds: Sequence[Feed], crosswalk: DataFrame, lake: Lake, run: Run, limits: Limits = Limits()
-) -> None:
-    """Publish the documents of `feeds` over a lake's silver, and restate the facts and months that this touches."""
+def seed_lake(history: Silver, crosswalk: DataFrame, lake: Lake, run: Run) -> None:
+    """`seed_silver`, and build the facts of that history."""
+    concurrently(lake.spark, [partial(seed_silver, history, lake), partial(build_facts, history, crosswalk, lake, run)])
+
+
+def publish_corrections(
+    landed: Landed, feeds: Sequence[Feed], lake: Lake, run: Run, limits: Limits = Limits()
+) -> dict[str, Change]:
+    """Publish the documents of `feeds` over a lake's silver, and return the changes that the facts must follow."""
 
-    def load(feed: Feed) -> tuple[str, list[date]]:
+    def load(feed: Feed) -> tuple[str, Change]:
         judgement = validate(landed, feed, limits)
         publish(judgement, lake, run)
-        return feed.name, months_in(judgement.in_force())
+        return feed.name, Change(months_in(judgement.in_force()))
 
-    refresh_facts(lake, crosswalk, run, dict(concurrently(lake.spark, [partial(load, feed) for feed in feeds])))
+    return dict(concurrently(lake.spark, [partial(load, feed) for feed in feeds]))
+
+
+def load_corrections(
+    landed: Landed, feeds: Sequence[Feed], crosswalk: DataFrame | None, lake: Lake, run: Run, limits: Limits = Limits()
+) -> None:
+    """`publish_corrections`, and restate the facts and months that this touches under the crosswalk in force."""
+    refresh_facts(lake, crosswalk, run, publish_corrections(landed, feeds, lake, run, limits))
 
 
 def fact_months(lake: Lake) -> DataFrame:

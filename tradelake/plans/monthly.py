@@ -59,12 +59,18 @@ class MonthlyOutcome:
 
 
 def run_month(
-    landed: Landed, crosswalk: DataFrame, lake: Lake, run_date: date, run: Run | None = None, limits: Limits = Limits()
+    landed: Landed,
+    crosswalk: DataFrame | None,
+    lake: Lake,
+    run_date: date,
+    run: Run | None = None,
+    limits: Limits = Limits(),
 ) -> MonthlyOutcome:
     """Process the newest month that the sources have published by `run_date`, and log the outcome in the lake.
 
     The sources are validated one after another. An essential one with nothing to publish fails the run:
     it is still landed and quarantined, but the stages after it do not start. Check the outcome's `ok`.
+    `crosswalk` serves only a lake that has none in force.
     """
     run, period = run or Run(), target_month(run_date)
     month = landed.in_months([period]).without_other_grids()
@@ -95,7 +101,7 @@ def _source_stage(judgement: Judgement) -> StageOutcome:
     return StageOutcome(feed.name, "skipped" if feed.optional else "failed")
 
 
-def _gold_stage(period: date, crosswalk: DataFrame, lake: Lake, run: Run) -> StageOutcome:
+def _gold_stage(period: date, crosswalk: DataFrame | None, lake: Lake, run: Run) -> StageOutcome:
     build_facts(lake.read_silver([period]), crosswalk, lake, run)
     stored = stack({name: lake.fact(name).read([period]).select("period") for name in FACT_COUNTS})
     return StageOutcome("gold", "ok", stored.count())

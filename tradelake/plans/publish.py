@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.execution import concurrently
+from tradelake.operators.timeline import months_in
 from tradelake.silver.breakers import Judgement
 from tradelake.silver.feeds import Feed
 from tradelake.silver.quarantine import quarantine
@@ -19,18 +20,19 @@ def publish(judgement: Judgement, lake: Lake, run: Run) -> None:
 
     A published batch replaces its month, or for ports its port's month, and nothing else. A blocked one
     leaves only its rejects and its verdict behind, and so does one that is older than the stored edition.
+    That edition is read from the silver rows themselves, so no crash can part it from them.
     """
-    feed = judgement.feed
-    if lake.silver(feed.name).exists():
-        judgement = judgement.after(_stored_batches(feed, lake))
-    concurrently(
-        lake.spark,
-        [
-            lambda: lake.silver(feed.name).upsert(judgement.published_rows(), feed.slot),
-            lambda: log_verdicts(judgement, lake, run),
-            lambda: keep_evidence(judgement.lines, feed, lake, run),
-        ],
-    )
+    feed, silver = judgement.feed, lake.silver(judgement.feed.name)
+
+    def put_in_force() -> None:
+        decided = judgement
+        if silver.exists():
+            decided = judgement.after(stored_editions(silver.read(months_in(judgement.batches)), feed))
+        silver.upsert(decided.published_rows(), feed.slot)
+        # Only now, so that the log never calls a batch published that silver does not hold.
+        log_verdicts(decided, lake, run)
+
+    concurrently(lake.spark, [put_in_force, partial(keep_evidence, judgement.lines, feed, lake, run)])
 
 
 def log_verdicts(judgement: Judgement, lake: Lake, run: Run) -> None:
@@ -43,9 +45,7 @@ def keep_evidence(lines: DataFrame, feed: Feed, lake: Lake, run: Run) -> None:
     concurrently(lake.spark, [partial(quarantine, lines, feed.name, lake, run), *warnings])
 
 
-def _stored_batches(feed: Feed, lake: Lake) -> DataFrame:
-    """The batch that was last published in each slot, according to the log of verdicts."""
-    columns = "period date, port_id bigint, fetched_at timestamp_ntz, batch_id bigint, published boolean"
-    published = lake.read_report(f"verdicts/source={feed.name}", columns).where("published")
-    last = F.max(F.struct("processed_at", "fetched_at", "batch_id"))
-    return published.groupBy(*feed.slot).agg(last.alias("last")).select(*feed.slot, "last.fetched_at", "last.batch_id")
+def stored_editions(silver: DataFrame, feed: Feed) -> DataFrame:
+    """The batch whose rows each slot holds. Rows that were seeded from a history belong to none."""
+    slots = silver.where("fetched_at IS NOT NULL").groupBy(*feed.slot)
+    return slots.agg(F.max("fetched_at").alias("fetched_at"), F.min("doc_id").alias("batch_id"))

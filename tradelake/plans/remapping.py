@@ -2,43 +2,18 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake import schemas
-from tradelake.execution import broadcast_if_small, materialize, small_frame
+from tradelake.execution import broadcast_if_small, materialize
 from tradelake.functions.amounts import sum_to_cents
 from tradelake.gold.crosswalk import unmapped
 from tradelake.gold.facts import origin_fact
 from tradelake.operators.timeline import months_in
 from tradelake.sources.inputs import Silver
 from tradelake.sources.lake import Lake, Run
-from tradelake.sources.tables import Table
-
-
-@dataclass(frozen=True)
-class CrosswalkVersions:
-    """Every crosswalk that has been in force in a lake, numbered from 1."""
-
-    lake: Lake
-
-    def latest(self) -> int:
-        return self._table().read().agg(F.max("version")).first()[0] or 0
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """One version, by default the one in force."""
-        entries = self._table().read().where(F.col("version") == (version or self.latest()))
-        return entries.drop("version").dropna(how="all")
-
-    def add(self, crosswalk: DataFrame) -> None:
-        # With a blank row, a crosswalk without any entry is a version too.
-        entries = crosswalk.select("commodity", "crop").union(small_frame(self.lake.spark, [{}], schemas.CROSSWALK))
-        self._table().replace_partitions(entries.withColumn("version", F.lit(self.latest() + 1)))
-
-    def _table(self) -> Table:
-        return self.lake.table("crosswalks", f"{schemas.CROSSWALK}, version int", ("version",))
 
 
 def affected_commodities(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -52,8 +27,9 @@ def revise(lake: Lake, silver: Silver, revised: DataFrame, run: Run) -> DataFram
 
     Only the months in which an affected commodity moved are rewritten. The result has each state's rows and tonnes
     of those commodities before and after. The new version is stored last, so an interrupted revision can be run again.
+    From then on every job that builds facts in this lake does so under it.
     """
-    versions, table = CrosswalkVersions(lake), lake.fact("fact_origin")
+    versions, table = lake.crosswalks(), lake.fact("fact_origin")
     table.recover()
     affected = affected_commodities(versions.read(), revised)
     if not versions.latest():
@@ -73,7 +49,14 @@ def revise(lake: Lake, silver: Silver, revised: DataFrame, run: Run) -> DataFram
         moved = silver.in_months(months)
         reallocated = origin_fact(replace(moved, port=moved.port.join(affected, "commodity", "left_semi")), revised)
         table.rewrite(table.read(months).join(affected, "commodity", "left_anti").unionByName(reallocated), months)
+    if versions.differs(revised):
         versions.add(revised)
     lake.report("unmapped_commodities", unmapped(silver.port, revised), run)
     compared = before.join(totals("new"), key, "full").fillna(0, ["old_rows", "new_rows"])
     return compared.select(*key, "old_rows", "new_rows", "old_tonnes", "new_tonnes")
+
+
+def origin_by_commodity(lake: Lake) -> DataFrame:
+    """The stored origin fact's rows and estimated tonnes by month and commodity: what the map in force allocates."""
+    commodities = lake.fact("fact_origin").read().groupBy("period", "commodity")
+    return commodities.agg(F.count("*").alias("row_count"), sum_to_cents("est_tonnes").alias("est_tonnes"))

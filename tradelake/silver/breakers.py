@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tradelake.execution import materialize, stage
 from tradelake.silver.feeds import Feed
 from tradelake.silver.lines import valid_attempts
+from tradelake.sources.files import edition_id
 from tradelake.sources.inputs import Landed
 
 PASSED = "passed"
@@ -36,7 +37,9 @@ def batches_of(lines: DataFrame, feed: Feed, limits: Limits = Limits()) -> DataF
         "rejects": F.count("fault.field"),
         **(feed.coverage(limits.max_gap_pct) if feed.coverage else {}),
     }
-    return _judged(lines, measures, feed, limits)
+    # The id of an imported file is a hash, which says nothing about which of two editions is meant to win.
+    is_download = (F.col("doc_id") == edition_id("file_name", "fetched_at")) & ("doc_id" in feed.batch)
+    return _judged(lines.withColumn("download", F.when(is_download, F.col("file_name"))), measures, feed, limits)
 
 
 def joined_batches(parts: DataFrame, feed: Feed, limits: Limits = Limits()) -> DataFrame:
@@ -62,14 +65,18 @@ def _judged(rows: DataFrame, measures: dict[str, Column], feed: Feed, limits: Li
         .when(F.col("port_id").isNull() if "port_id" in feed.slot else F.lit(False), "unknown_port")
         .otherwise(PASSED)
     )
-    batches = rows.groupBy(*dict.fromkeys((*feed.slot, "fetched_at", *feed.batch)))
+    batches = rows.groupBy(*dict.fromkeys((*feed.slot, "fetched_at", *feed.batch, "download")))
     return batches.agg(*(column.alias(name) for name, column in measures.items())).withColumn("verdict", verdict)
 
 
+def edition_order() -> Column:
+    """What orders batches from old to new: the fetch time, then the path of a downloaded file, then the id."""
+    return F.struct("fetched_at", "download", "batch_id")
+
+
 def newest_of(value: Column | str, where: Column | None = None) -> Column:
-    """An aggregate over batches: `value` of the newest one, by fetch time and then id, among those `where` holds."""
-    edition = F.struct("fetched_at", "batch_id")
-    return F.max_by(value, edition if where is None else F.when(where, edition))
+    """An aggregate over batches: `value` of the newest one among those `where` holds."""
+    return F.max_by(value, edition_order() if where is None else F.when(where, edition_order()))
 
 
 @dataclass(frozen=True)

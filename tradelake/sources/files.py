@@ -37,9 +37,13 @@ def write_crosswalk(crosswalk: DataFrame, path: str) -> None:
     crosswalk.write.options(**_CSV_DIALECT).csv(path, ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def edition_id() -> Column:
+def edition_id(path: str = "path", modified_at: str = "modified_at") -> Column:
     """The `doc_id` of a downloaded file. One that is downloaded again under the same name is a new edition."""
-    return F.xxhash64("path", "modified_at")
+    return F.xxhash64(path, modified_at)
+
+
+def folder_of(path: str) -> Column:
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
 
 
 def decode_files(files: DataFrame, decode: Callable[[bytes], object], result_type: str) -> DataFrame:
@@ -121,7 +125,7 @@ def report_files(files: DataFrame) -> DataFrame:
     name = F.substring_index("path", "/", -1)
     named = files.where(F.col("path").endswith(".pdf")).withColumns(
         {
-            "folder": F.regexp_extract("path", r"(?s)\A(.*)/", 1),
+            "folder": folder_of("path"),
             "period": period_from_file_name(name, followed_by="_id_"),
             "report_id": F.regexp_extract(name, rf"(?s)_[0-9]{{4}}_(?:{MONTH_PATTERN})_id_(.*)\.pdf\z", 1),
         }

@@ -1,11 +1,14 @@
 """The layout of a lake folder.
 
+    landed/<table>.parquet/period=*      imported downloads; it can be given to any job as its input folder
     bronze/documents/source=*/period=*   raw JSON of each month's newest usable fetch
     bronze/corrupt_pages/period=*        the customs pages that could not be landed
     bronze/port_reports, port_grid       every edition of every decoded port report
-    silver/<source>/period=*             validated rows of the batches in force
+    bronze/records, record_counts        JSON responses record by record, if a record store is kept
+    silver/<source>/period=*             validated rows of the batches in force, each with its edition
     quarantine/source=*/period=*         rejected rows, append-only
     gold/<fact>/period=*                 the three facts
+    crosswalks, port_sites/version=*     every version of the two hand-kept maps
     reports/<name>                       verdicts, warnings and outcomes, one append-only log each
 """
 
@@ -22,6 +25,7 @@ from pyspark.sql import functions as F
 from tradelake import schemas
 from tradelake.execution import scratch_folder
 from tradelake.sources.inputs import Landed, Silver, stack
+from tradelake.sources.maps import StoredMap
 from tradelake.sources.tables import Table, schema_of
 
 RUN_COLUMNS = "run_id string, processed_at timestamp_ntz"
@@ -58,6 +62,17 @@ class Lake:
     def table(self, name: str, schema: str, partition_by: tuple[str, ...] = ("period",)) -> Table:
         return Table(self.spark, self.path(name), schema, partition_by)
 
+    def crosswalks(self) -> StoredMap:
+        return StoredMap(self.spark, self.path("crosswalks"), schemas.CROSSWALK)
+
+    def port_sites(self) -> StoredMap:
+        return StoredMap(self.spark, self.path("port_sites"), schemas.PORT_SITES)
+
+    def landed(self, name: str) -> Table:
+        """One of the four document tables or the port grid, with the import that added each row."""
+        month = ", period date" if name == "port_grid" else ""
+        return self.table(f"landed/{name}.parquet", f"{schemas.INPUTS[name]}, imported_in int{month}")
+
     def bronze(self, source: str) -> Table:
         if source == "port":
             return self.table("bronze/port_reports", schemas.PORT_REPORTS)
@@ -70,7 +85,8 @@ class Lake:
         return self.table("bronze/port_grid", f"{schemas.PORT_GRID}, period date")
 
     def silver(self, source: str) -> Table:
-        return self.table(f"silver/{source}", schemas.SILVER[source])
+        """A source's published rows. With `doc_id`, their `fetched_at` tells which edition the lake holds."""
+        return self.table(f"silver/{source}", f"{schemas.SILVER[source]}, fetched_at timestamp_ntz")
 
     def quarantine(self, source: str) -> Table:
         return self.table(f"quarantine/source={source}", schemas.QUARANTINE)
