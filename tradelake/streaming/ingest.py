@@ -7,18 +7,19 @@ from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tradelake.execution import concurrently, materialize
-from tradelake.operators.timeline import months_in
-from tradelake.plans.build import refresh_facts
+from tradelake.plans.build import Change, refresh_facts
 from tradelake.plans.publish import keep_evidence, log_verdicts
 from tradelake.silver.breakers import Judgement, Limits, batches_of, joined_batches
 from tradelake.silver.feeds import FEEDS, PORT, Feed
 from tradelake.sources.inputs import Landed, stack
 from tradelake.sources.lake import Lake, Run
+from tradelake.sources.paths import folder_exists, read_note, write_note
+from tradelake.streaming.grids import grid_for
 from tradelake.streaming.sinks import for_each_batch, keep_batch
 
 
@@ -27,17 +28,19 @@ class LakeIngest:
     """One query over all four sources, so that there is one checkpoint and one writer per table.
 
     A document is parsed once, on arrival, and its checked lines and their counts are kept under `staging/`.
-    The months that a micro-batch touches are judged again from the counts alone. A late page can thus turn a
-    fetch that had passed into one that fails, and its rows and facts are withdrawn. Silver is rewritten only
-    where the batch in force has changed or grown, and a fact only where its own sources or its readiness have.
+    The months that a micro-batch touches are judged again from the counts alone. While all that was in force in a
+    month stays so, further pages and further ports only add files to its silver and facts. The month is rewritten
+    only if an edition leaves force: for a newer one, or because a late page turns its fetch into one that fails.
+    A port report that is delivered again, as after a revision of the port map, replaces its earlier delivery.
 
-    The port grid is read anew for each micro-batch, so a report's tables need only land before it does.
+    Every micro-batch builds under the crosswalk then in force in the lake; `crosswalk` serves one that has none.
+    The port grid is opened anew for each micro-batch, so a report's tables need only land before it does.
     Staged lines are numbered by micro-batch, so they and the checkpoint must be kept or dropped together.
     """
 
     lake: Lake
     read_port_grid: Callable[[], DataFrame]
-    crosswalk: DataFrame
+    crosswalk: DataFrame | None = None
     limits: Limits = Limits()
 
     def writer(self, port: DataFrame, fx: DataFrame, trade: DataFrame, crop: DataFrame) -> DataStreamWriter:
@@ -45,43 +48,83 @@ class LakeIngest:
         return for_each_batch(documents, self.lake, "lake_ingest", self.ingest)
 
     def ingest(self, documents: DataFrame, micro_batch: int) -> None:
-        """Take in one micro-batch of documents tagged with their `source`. Doing so twice only adds to the logs."""
-        touched = dict(documents.groupBy("source").agg(F.collect_set("period")).collect())
-        if not touched:
+        """Take in one micro-batch of documents tagged with their `source`.
+
+        A finished batch that is replayed writes nothing. One that was interrupted may have added to some tables and
+        not to others, so its second attempt rewrites its months whole.
+        """
+        spark, note = self.lake.spark, self.lake.path(f"staging/_batches/{micro_batch}")
+        summary = F.collect_set("period").alias("months"), F.bit_xor(F.xxhash64("doc_id")).alias("checksum")
+        touched = {row.source: row for row in documents.groupBy("source").agg(*summary).collect()}
+        receipt = " ".join(f"{source}:{touched[source].checksum}" for source in sorted(touched)) + "\n"
+        if not touched or (earlier := read_note(spark, note)) == receipt:
             return
-        run = Run(f"ingest batch {micro_batch}")
-        updates = [
-            partial(self._update_source, documents, feed, touched[feed.name], micro_batch, run)
-            for feed in FEEDS
-            if feed.name in touched
-        ]
-        refresh_facts(self.lake, self.crosswalk, run, dict(concurrently(self.lake.spark, updates)))
+        if earlier.endswith("\n"):
+            raise RuntimeError(f"Micro-batch {micro_batch} was staged with other documents, under another checkpoint.")
+        is_retry, run = folder_exists(spark, note), Run(f"ingest batch {micro_batch}")
+        write_note(spark, note, "")
+        feeds = {feed.name: feed for feed in FEEDS if feed.name in touched}
+        update = partial(self._update_source, documents, micro_batch, is_retry, run)
+        changes = concurrently(spark, [partial(update, feed, touched[name].months) for name, feed in feeds.items()])
+        refresh_facts(self.lake, self.crosswalk, run, dict(zip(feeds, changes)))
+        write_note(spark, note, receipt)
 
     def _update_source(
-        self, documents: DataFrame, feed: Feed, months: list[date], micro_batch: int, run: Run
-    ) -> tuple[str, list[date]]:
-        """Take in one source's documents, and return the months whose silver rows have changed."""
-        own = documents.where(F.col("source") == feed.name)
-        arrived = Landed({feed.name: own})
+        self, documents: DataFrame, micro_batch: int, is_retry: bool, run: Run, feed: Feed, months: list[date]
+    ) -> Change:
+        """Take in one source's documents, and return what that did to its silver."""
+        own, is_new = documents.where(F.col("source") == feed.name), F.col("micro_batch") == micro_batch
+        grid = grid_for(own, months, self.read_port_grid(), self.lake, "lake_ingest") if feed is PORT else None
+        staged = keep_batch(feed.check(Landed({feed.name: own}, grid)), self.lake, feed.name, micro_batch).read(months)
+        new_lines = unseen = staged.where(is_new)
+        counts = batches_of(new_lines, feed, self.limits)
+        ledger = keep_batch(counts, self.lake, f"{feed.name}_counts", micro_batch).read(months)
+        now, before = (_deliveries(ledger, feed, last) for last in (micro_batch, micro_batch - 1))
+
+        judgement = Judgement(feed, new_lines, materialize(joined_batches(now, feed, self.limits)))
+        previous = replace(judgement, batches=joined_batches(before, feed, self.limits))
+        repeated = ledger.limit(0)
         if feed is PORT:
-            arrived = Landed(arrived.documents, self.read_port_grid()).in_months(months).without_other_grids()
-        staged = keep_batch(feed.check(arrived), self.lake, feed.name, micro_batch)
-        new_lines = staged.read(months).where(F.col("micro_batch") == micro_batch)
-        ledger = keep_batch(batches_of(new_lines, feed, self.limits), self.lake, f"{feed.name}_counts", micro_batch)
-
-        def judged_through(last: int) -> DataFrame:
-            return joined_batches(ledger.read(months).where(F.col("micro_batch") <= last), feed, self.limits)
-
-        judgement = Judgement(feed, new_lines, materialize(judged_through(micro_batch)))
-        now, before = judgement.in_force(), replace(judgement, batches=judged_through(micro_batch - 1)).in_force()
-        changed = months_in(now.union(before).groupBy(now.columns).count().where("count = 1"))
-
-        writes = [
-            partial(log_verdicts, judgement, self.lake, run),
-            partial(keep_evidence, new_lines, feed, self.lake, run),
-        ]
-        if changed:
-            published = replace(judgement, lines=staged.read(changed)).published_rows()
-            writes.append(partial(self.lake.silver(feed.name).replace_partitions, published, changed))
-        concurrently(self.lake.spark, writes)
-        return feed.name, changed
+            repeated = ledger.where(is_new).join(before, "doc_id", "left_semi")
+            unseen = new_lines.join(repeated, "doc_id", "left_anti")
+            staged = staged.join(now, ["doc_id", "micro_batch"], "left_semi")
+        changed = _changed_months(previous, judgement, repeated)
+        grown = [month for month, only_grew in changed.items() if only_grew and not is_retry]
+        replaced = [month for month in changed if month not in grown]
+        added = judgement.published_rows().where(F.col("period").isin(grown))
+
+        def publish() -> None:
+            silver = self.lake.silver(feed.name)
+            if replaced:
+                whole_months = replace(judgement, lines=staged.where(F.col("period").isin(replaced)))
+                silver.replace_partitions(whole_months.published_rows(), replaced)
+            if grown:
+                silver.extend(added)
+
+        logs = [partial(log_verdicts, judgement, self.lake, run), partial(keep_evidence, unseen, feed, self.lake, run)]
+        concurrently(self.lake.spark, [publish, *logs])
+        return Change(replaced, grown, added)
+
+
+def _deliveries(ledger: DataFrame, feed: Feed, last: int) -> DataFrame:
+    """The counts of what had arrived by the micro-batch `last`. Of a port report only the latest delivery counts."""
+    arrived = ledger.where(F.col("micro_batch") <= last)
+    if feed is not PORT:
+        return arrived
+    latest = F.max("micro_batch").over(Window.partitionBy("doc_id"))
+    return arrived.withColumn("latest", latest).where("micro_batch = latest").drop("latest")
+
+
+def _changed_months(before: Judgement, now: Judgement, repeated: DataFrame) -> dict[date, bool]:
+    """The months whose published rows may differ, and whether they only grew: all editions in force have stayed so."""
+    edition = "batch_id" if "doc_id" in now.feed.batch else "fetched_at"
+    sides = {"had": before.in_force(), "has": now.in_force(), "repeated": repeated.select("period", edition)}
+    editions = stack(sides, "side").groupBy("period", edition).agg(
+        *(F.max(F.when(F.col("side") == side, F.col("valid_rows"))).alias(side) for side in ("had", "has")),
+        F.bool_or(F.col("side") == "repeated").alias("repeated"),
+    )
+    months = editions.groupBy("period").agg(
+        F.expr("bool_or(repeated OR NOT had <=> has) AS differs"),
+        F.expr("count(had) > 0 AND bool_and(has IS NOT NULL AND NOT repeated) AS only_grew"),
+    )
+    return dict(months.where("differs").select("period", "only_grew").collect())

@@ -14,9 +14,10 @@ from tradelake.operators.timeline import join_by_month, months_in, months_of
 from tradelake.silver import port
 from tradelake.silver.breakers import PASSED, Limits, batches_of, newest_of
 from tradelake.silver.feeds import PORT
-from tradelake.sources.inputs import grid_of, stack
+from tradelake.sources.inputs import stack
 from tradelake.sources.lake import Lake
 from tradelake.sources.tables import Table
+from tradelake.streaming.grids import grid_for
 from tradelake.streaming.sinks import LiveTable, for_each_batch, keep_batch
 
 
@@ -44,11 +45,13 @@ class PortEditions:
         return for_each_batch(reports, self.lake, "port_editions", self._settle)
 
     def _settle(self, reports: DataFrame, micro_batch: int) -> None:
-        judged = batches_of(port.check(reports, grid_of(reports, self.read_grid())), PORT, self.limits)
+        months = months_in(reports)
+        grid = grid_for(reports, months, self.read_grid(), self.lake, "port_editions")
+        judged = batches_of(port.check(reports, grid), PORT, self.limits)
         ledger = keep_batch(judged, self.lake, "port_verdicts", micro_batch)
         passed = F.col("verdict") == PASSED
         current = newest_of("batch_id", where=passed)
-        touched = ledger.read(months_in(reports))
+        touched = ledger.read(months)
         editions = touched.groupBy(*PORT.slot).agg(
             F.count("*").alias("editions"),
             F.count_if(~passed).alias("blocked"),
@@ -56,7 +59,7 @@ class PortEditions:
             newest_of("valid_tonnes", where=passed).alias("tonnes"),
             (current != newest_of("batch_id")).eqNullSafe(True).alias("stale"),
         )
-        self.table.replace_partitions(editions)
+        self.table.replace_partitions(editions, months)
 
 
 @dataclass(frozen=True)
