@@ -8,70 +8,63 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake import schemas
 from tradelake.execution import concurrently, materialize, small_frame, stage
 from tradelake.operators.timeline import months_in
+from tradelake.plans.refiling import revise_port_sites
 from tradelake.silver.feeds import FEEDS, Feed
 from tradelake.sources import downloads, port_reports, workbooks
-from tradelake.sources.files import edition_id, report_files
-from tradelake.sources.inputs import DOCUMENT_TABLES, JSON_SOURCES, Landed, stack
+from tradelake.sources.discovery import POSITION, Discovery, discover
+from tradelake.sources.inputs import DOCUMENT_TABLES, Landed, stack
 from tradelake.sources.lake import Lake, Run
-from tradelake.sources.tables import Table
+from tradelake.sources.paths import qualified
 
-# The folder of a lake that holds its imported documents. It can be given to any job as its input folder.
-LANDED = "landed"
 IMPORTS = "imports"
-IMPORTS_SCHEMA = "import_no int, downloads string"
+IMPORTS_SCHEMA = f"import_no int, downloads string, positions array<struct<{POSITION}>>"
 
 
 @dataclass(frozen=True)
 class DownloadImport:
     """The four document tables and the port grid of a lake, stored by month and filled from downloaded files.
 
-    A file's month is in its name, its fetch time is its modification time, and its source follows from its path:
-    '..._2025_mai_id_7.pdf' is a port report, '..._2025_mai.xlsx' a crop survey, and '..._2025_mai.json' a response
-    of the source whose folder, 'fx', 'trade' or 'crop', it lies in. The pages of one customs fetch must have the
-    same modification time. Other files are passed over.
+    A file's month is in its name, its fetch time is its modification time, and its source follows from its path;
+    see `downloads.list_documents`. The pages of one customs fetch must have the same modification time.
     """
 
     lake: Lake
 
     def run(self, folder: str, port_sites: DataFrame | None = None) -> None:
-        """Add the files under `folder` that are new or have a new time. The others are not even read.
+        """Add the files under `folder` that are new or have a new time.
 
+        The others are listed but not read, and stored documents are looked up only in the months that have news.
         A file that cannot be decoded is kept as a document without content, so that its batch stays blocked.
-        `port_sites` maps the folders of reports to ports; see `port_reports.as_landed_reports`.
+        Reports get their ports from the lake's folder-to-port map. If `port_sites` differs from that, it is put
+        in force first, also for the reports that are stored already.
         """
-        spark = self.lake.spark
-        number = self.lake.read_report(IMPORTS, IMPORTS_SCHEMA).count() + 1
-        known = stack({name: self._table(name).read().select("doc_id") for name in DOCUMENT_TABLES.values()})
-        new = materialize(downloads.list_files(spark, folder).join(known, edition_id() == F.col("doc_id"), "left_anti"))
-
-        def add(name: str, rows: DataFrame) -> None:
-            self._table(name).append(rows.withColumn("imported_in", F.lit(number)))
-
-        def add_reports() -> None:
-            decoded = stage(port_reports.decode_reports(downloads.read_files(report_files(new), folder)))
-            reports, grid = port_reports.as_landed_reports(decoded, port_sites)
-            # Tables go first, so that no reader meets a report without them. An interrupted run may have left some.
-            stored = self._table("port_grid").read(months_in(reports)).select("doc_id").distinct()
-            add("port_grid", grid.join(stored, "doc_id", "left_anti"))
-            add("port_reports", reports)
-
-        def add_responses(source: str) -> None:
-            rows = downloads.as_landed_responses(downloads.read_files(downloads.response_files(new, source), folder))
-            if source == "crop":
-                converted = workbooks.convert_workbooks(downloads.read_files(workbooks.survey_files(new), folder))
-                rows = rows.unionByName(workbooks.as_landed_surveys(converted))
-            add(DOCUMENT_TABLES[source], rows)
-
-        concurrently(spark, [add_reports, *(partial(add_responses, source) for source in JSON_SOURCES)])
-        finished = small_frame(spark, [{"import_no": number, "downloads": folder}], IMPORTS_SCHEMA)
-        self.lake.report(IMPORTS, finished, Run())
+        spark, run = self.lake.spark, Run()
+        if port_sites is not None:
+            revise_port_sites(self.lake, port_sites, run)
+        source = qualified(spark, folder)
+        own_last = F.max_by("positions", F.when(F.col("downloads") == source, F.col("import_no")))
+        earlier, positions = self.lake.read_report(IMPORTS, IMPORTS_SCHEMA).agg(F.count("*"), own_last).first()
+        found = discover(downloads.list_documents(spark, folder), [position.asDict() for position in positions or ()])
+        concurrently(spark, [partial(self._add_new, found, name, folder, earlier + 1) for name in found.months])
+        finished = {"import_no": earlier + 1, "downloads": source, "positions": found.positions}
+        self.lake.report(IMPORTS, small_frame(spark, [finished], IMPORTS_SCHEMA), run)
+
+    def add_reports(self, files: DataFrame, import_no: int | None = None) -> None:
+        """Decode and store the port reports among whole `files`, which must be new to the lake."""
+        sites = self.lake.port_sites()
+        decoded = stage(port_reports.decode_reports(files))
+        reports, grid = port_reports.as_landed_reports(decoded, sites.read() if sites.latest() else None)
+        # Tables go first, so that no reader meets a report without them. An interrupted run may have left some.
+        place = ["doc_id", "page_no", "table_no", "row_no"]
+        stored = self.lake.landed("port_grid").read(months_in(reports)).join(reports, "doc_id", "left_semi")
+        self._add("port_grid", grid.join(stored.select(place), place, "left_anti"), import_no)
+        self._add("port_reports", reports, import_no)
 
     def landed(self) -> Landed:
-        documents = {source: self._table(name).read() for source, name in DOCUMENT_TABLES.items()}
-        return Landed(documents, self._table("port_grid").read().drop("imported_in"))
+        documents = {source: self.lake.landed(name).read() for source, name in DOCUMENT_TABLES.items()}
+        return Landed(documents, self.lake.landed("port_grid").read().drop("imported_in"))
 
     def inventory(self) -> DataFrame:
         """Every stored document with the import that added it, and how many rows it has and how many of them fail."""
@@ -86,6 +79,21 @@ class DownloadImport:
         described = ("path", "source", "period", "fetched_at", "port_id", "imported_in")
         return documents.select(*described, "attempts", "rejects")
 
-    def _table(self, name: str) -> Table:
-        month = ", period date" if name == "port_grid" else ""
-        return self.lake.table(f"{LANDED}/{name}.parquet", f"{schemas.INPUTS[name]}, imported_in int{month}")
+    def _add_new(self, found: Discovery, source: str, folder: str, import_no: int) -> None:
+        name = DOCUMENT_TABLES[source]
+        stored = self.lake.landed(name).read(found.months[source]).select("doc_id")
+        new = materialize(found.unseen.where(F.col("source") == source).join(stored, "doc_id", "left_anti"))
+
+        def files(ending: str) -> DataFrame:
+            return downloads.read_files(new.where(F.col("path").endswith(ending)), folder)
+
+        if source == "port":
+            self.add_reports(files(".pdf"), import_no)
+            return
+        rows = downloads.as_landed_responses(files(".json"))
+        if source == "crop":
+            rows = rows.unionByName(workbooks.as_landed_surveys(workbooks.convert_workbooks(files(".xlsx"))))
+        self._add(name, rows, import_no)
+
+    def _add(self, name: str, rows: DataFrame, import_no: int | None) -> None:
+        self.lake.landed(name).append(rows.withColumn("imported_in", F.lit(import_no).cast("int")))

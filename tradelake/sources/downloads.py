@@ -6,7 +6,9 @@ out. So the executors list and read through Arrow, and a job reads only the file
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import os
+from collections.abc import Callable, Iterator, Sequence
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
@@ -19,22 +21,44 @@ from tradelake.functions.periods import period_from_file_name
 from tradelake.sources.files import edition_id
 from tradelake.sources.paths import arrow_uri
 
+PAGE_ENTRIES = 5000
 _ENTRY = pa.struct({"path": pa.string(), "modified_at": pa.timestamp("us"), "is_folder": pa.bool_()})
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """`path` within `folder` and `modified_at` in UTC of the files at any depth, listed level by level."""
+def folder_pages(store: fs.FileSystem, folder: str) -> Iterator[Sequence[fs.FileInfo]]:
+    """The entries of one folder, a page at a time.
+
+    A mounted folder is read as the pages are asked for. Arrow lists a folder of any other store in one piece.
+    """
+    if not isinstance(store, fs.LocalFileSystem):
+        yield from batched(store.get_file_info(fs.FileSelector(folder)), PAGE_ENTRIES)
+        return
+    with os.scandir(folder) as entries:
+        for page in batched(entries, PAGE_ENTRIES):
+            yield store.get_file_info([entry.path for entry in page])
+
+
+def list_files(
+    spark: SparkSession,
+    folder: str,
+    pages_of: Callable[[fs.FileSystem, str], Iterator[Sequence[fs.FileInfo]]] = folder_pages,
+) -> DataFrame:
+    """`path` within `folder` and `modified_at` in UTC of the files at any depth, listed level by level.
+
+    A task holds one page of one folder at a time. Give `pages_of` to list through a store's own paging client.
+    """
     uri = arrow_uri(spark, folder)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(uri)
         for parent in (parent for batch in batches for parent in batch["parent"].to_pylist()):
-            found = [
-                (parent + entry.base_name, (entry.mtime_ns or 0) // 1000, not entry.is_file)
-                for entry in store.get_file_info(fs.FileSelector(f"{root}/{parent}"))
-                if entry.type in (fs.FileType.File, fs.FileType.Directory)
-            ]
-            yield pa.RecordBatch.from_struct_array(pa.array(found, _ENTRY))
+            for page in pages_of(store, f"{root}/{parent}"):
+                found = [
+                    (parent + entry.base_name, (entry.mtime_ns or 0) // 1000, not entry.is_file)
+                    for entry in page
+                    if entry.type in (fs.FileType.File, fs.FileType.Directory)
+                ]
+                yield pa.RecordBatch.from_struct_array(pa.array(found, _ENTRY))
 
     def below(parents: DataFrame) -> DataFrame:
         level = materialize(parents.mapInArrow(entries, "path string, modified_at timestamp_ntz, is_folder boolean"))
@@ -72,14 +96,30 @@ def scan_binary_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def response_files(files: DataFrame, source: str) -> DataFrame:
-    """The files named like '..._2025_mai.json' below a folder that is named after `source`."""
-    in_folder = F.regexp_extract("path", r"(?s)\A(?:.*/)?(fx|trade|crop)/", 1) == source
-    return files.where(in_folder & _response_period().isNotNull())
+def list_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The listed files that are documents, with their `source`, `period` and `doc_id`. Others are passed over.
+
+    '..._2025_mai_id_7.pdf' is a port report, '..._2025_mai.xlsx' a crop survey, and '..._2025_mai.json' a response
+    of the source whose folder, 'fx', 'trade' or 'crop', it lies in.
+    """
+    name = F.substring_index("path", "/", -1)
+    kinds = {
+        ".pdf": (F.lit("port"), period_from_file_name(name, followed_by="_id_")),
+        ".xlsx": (F.lit("crop"), period_from_file_name(name)),
+        ".json": (F.regexp_extract("path", r"(?s)\A(?:.*/)?(fx|trade|crop)/", 1), _response_period()),
+    }
+    kind = F.coalesce(
+        *(
+            F.when(name.endswith(ending), F.struct(source.alias("source"), period.alias("period")))
+            for ending, (source, period) in kinds.items()
+        )
+    )
+    described = list_files(spark, folder).select("*", F.inline(F.array(kind)), edition_id().alias("doc_id"))
+    return described.where("source != '' AND period IS NOT NULL")
 
 
 def as_landed_responses(files: DataFrame) -> DataFrame:
-    """Read `response_files` as a table of documents. One that is not UTF-8 has no body, and so is unreadable."""
+    """Read JSON files as a table of documents. One that is not UTF-8 has no body, and so is unreadable."""
     return files.select(
         edition_id().alias("doc_id"),
         _response_period().alias("period"),

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tradelake.execution import concurrently, stage
 from tradelake.sources import pdf
-from tradelake.sources.files import decode_files, edition_id, report_files
+from tradelake.sources.files import decode_files, edition_id, folder_of, report_files
 from tradelake.sources.lake import Lake
 from tradelake.sources.tables import save
 
@@ -63,16 +63,20 @@ def as_landed_reports(decoded: DataFrame, port_sites: DataFrame | None = None) -
     hash of the folder's whole path. An unreadable file becomes a report without pages, so that it gets a verdict.
     """
     named = report_files(decoded).withColumn("doc_id", edition_id())
-    if port_sites is None:
-        placed = named.withColumn("port_id", F.xxhash64("folder"))
-    else:
-        placed = named.join(port_sites.select("folder", "port_id"), "folder", "left")
-    reports = placed.select(
+    reports = named.select(
         "doc_id",
-        "port_id",
         "period",
         F.col("modified_at").alias("fetched_at"),
         F.col("path").alias("file_name"),
         F.col("pages.text").alias("page_texts"),
     )
-    return reports, table_rows(named, ("doc_id", "period")).where("readable").drop("readable")
+    grid = table_rows(named, ("doc_id", "period")).where("readable").drop("readable")
+    if port_sites is None:
+        return reports.withColumn("port_id", F.xxhash64(folder_of("file_name"))), grid
+    return with_ports(reports, port_sites), grid
+
+
+def with_ports(reports: DataFrame, port_sites: DataFrame) -> DataFrame:
+    """Add the `port_id` that the map gives for the folder in each report's `file_name`, if any."""
+    in_folders = reports.withColumn("folder", folder_of("file_name"))
+    return in_folders.join(port_sites.select("folder", "port_id"), "folder", "left").drop("folder")
