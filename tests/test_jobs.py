@@ -235,7 +235,7 @@ def test_a_revised_crosswalk_reallocates_only_what_it_affects(spark, lake):
     history = silver(spark, moves, BOTH_MONTHS, BOTH_MONTHS, [*BOTH_MONTHS, dict(crop=maize, state="GO")])
     old = crosswalk(spark, ("Soja", soy), ("Farelo", maize), ("Óleo", soy))
     new = crosswalk(spark, ("Soja", soy), ("Farelo", soy), ("Milho", maize))
-    versions = remapping.CrosswalkVersions(lake)
+    versions = lake.crosswalks()
     versions.add(old)
     build_facts(history, old, lake, Run())
     february = data_files(lake.path(f"gold/fact_origin/period={FEB}"))

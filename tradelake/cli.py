@@ -19,19 +19,21 @@ from pyspark.sql import DataFrame, SparkSession
 from tradelake import schemas
 from tradelake.gold import catalog
 from tradelake.gold.calendar import calendar
-from tradelake.plans import dashboard, remapping
+from tradelake.plans import audit, dashboard, refiling, remapping
 from tradelake.plans.backfill import Backfill
 from tradelake.plans.build import build_facts, with_fact_totals
 from tradelake.plans.corrections import load_corrections
 from tradelake.plans.extract import DownloadImport
 from tradelake.plans.monthly import run_month
+from tradelake.plans.records import RecordStore
 from tradelake.session import build_session
 from tradelake.silver.breakers import Limits
 from tradelake.silver.feeds import FEEDS
 from tradelake.silver.quarantine import replay_trade, triage
 from tradelake.sources.files import read_crosswalk, read_port_sites
-from tradelake.sources.inputs import DOCUMENT_TABLES, Inputs
+from tradelake.sources.inputs import DOCUMENT_TABLES, JSON_SOURCES, Inputs, stack
 from tradelake.sources.lake import Lake, Run
+from tradelake.sources.maps import MissingMap
 from tradelake.sources.paths import folder_exists
 from tradelake.streaming.ingest import LakeIngest
 from tradelake.vocabulary import HISTORY_FLOOR
@@ -66,7 +68,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         if error.getCondition() not in ("PATH_NOT_FOUND", "PATH_ALREADY_EXISTS"):
             raise
         print(f"tradelake: error: {error.getMessage()}", file=sys.stderr)
-        return 2
+    except MissingMap as error:
+        print(f"tradelake: error: {error}", file=sys.stderr)
+    return 2
 
 
 def _decode(spark: SparkSession, options: argparse.Namespace) -> int:
@@ -115,9 +119,10 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _build(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Build the facts from the validated history in the input tables."""
+    """Build the facts from the validated history in the input tables or, without those, from the lake's silver."""
     lake = Lake(spark, options.lake)
-    status = build_facts(Inputs(spark, options.inputs).history(), _crosswalk(spark, options), lake, Run())
+    silver = Inputs(spark, options.inputs).history() if options.inputs else lake.read_silver()
+    status = build_facts(silver, _crosswalk(spark, options), lake, Run())
     _show(with_fact_totals(status, lake).orderBy("period"))
 
 
@@ -135,6 +140,41 @@ def _remap(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(changes.orderBy("period", "commodity", "state"), options.output)
 
 
+def _refile(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Put a corrected folder-to-port map in force, and restate the imported reports that change port."""
+    lake, sites = Lake(spark, options.lake), read_port_sites(spark, options.port_sites)
+    months = refiling.revise_port_sites(lake, sites, Run(), _crosswalk(spark, options), _limits(options))
+    held = refiling.port_months(lake)
+    _show(held.where(held.period.isin(months)).orderBy("period", "port_id"), options.output)
+
+
+def _audit(spark: SparkSession, options: argparse.Namespace) -> int:
+    """Name the months whose stored facts differ from what the lake's silver gives."""
+    lake, crosswalk = Lake(spark, options.lake), _crosswalk(spark, options)
+    findings = audit.audit_facts(lake, crosswalk, options.months)
+    faulty = findings.where(findings.status != audit.CURRENT)
+    _show(faulty.orderBy("fact", "period"), options.output)
+    if options.repair:
+        audit.repair_facts(lake, faulty, crosswalk)
+    return int(not options.repair and not faulty.isEmpty())
+
+
+def _records(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Store the new JSON responses record by record, and show the verdict on every batch."""
+    lake, landed = Lake(spark, options.lake), Inputs(spark, options.inputs).landed()
+    stores = {feed.name: RecordStore(lake, feed, _limits(options)) for feed in FEEDS if feed.name in JSON_SOURCES}
+    for source, store in stores.items():
+        store.land(landed.documents[source])
+    _show(stack({source: store.verdicts() for source, store in stores.items()}).orderBy("period", "source"))
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Gather the small files that a stream has added to some months of silver and the facts."""
+    lake = Lake(spark, options.lake)
+    for table in (*map(lake.silver, schemas.SILVER), *map(lake.fact, schemas.FACTS)):
+        table.compact(options.months)
+
+
 def _catalog(spark: SparkSession, options: argparse.Namespace) -> None:
     """Register the facts and their views for SQL."""
     catalog.register(Lake(spark, options.lake), options.database)
@@ -162,10 +202,18 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _show(named_queries()[options.name](spark, options.inputs), options.output)
 
 
-def _crosswalk(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+def _crosswalk(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
+    """The first crosswalk of a lake that has none. For any other lake, one that differs only earns a warning."""
+    given, stored = None, Lake(spark, options.lake).crosswalks()
     if options.crosswalk:
-        return read_crosswalk(spark, options.crosswalk)
-    return Inputs(spark, options.inputs).table("crosswalk")
+        given = read_crosswalk(spark, options.crosswalk)
+    elif options.inputs:
+        inputs = Inputs(spark, options.inputs)
+        if not stored.latest() or folder_exists(spark, inputs.path("crosswalk")):
+            given = inputs.table("crosswalk")
+    if given is not None and stored.latest() and stored.differs(given):
+        print("tradelake: warning: the lake's own crosswalk stays in force; `remap` revises it", file=sys.stderr)
+    return given
 
 
 def _limits(options: argparse.Namespace) -> Limits:
@@ -200,7 +248,8 @@ def _parser() -> argparse.ArgumentParser:
     session.add_argument("--conf", type=setting, action="append", default=[], metavar="KEY=VALUE", help="for Spark")
     inputs.add_argument("--inputs", required=True, help="the folder of input tables")
     lake.add_argument("--lake", required=True, help="the lake folder")
-    mapping.add_argument("--crosswalk", metavar="CSV", help="read commodity,crop from this file, not the input table")
+    mapping.add_argument("--crosswalk", metavar="CSV", help="commodity,crop for a lake that has no crosswalk yet")
+    mapping.set_defaults(inputs=None)
     limits.add_argument("--max-reject-pct", type=float, default=Limits.max_reject_pct, help="the row breaker")
     limits.add_argument("--max-gap-pct", type=float, default=Limits.max_gap_pct, help="the volume breaker")
     output.add_argument("--output", help="write the whole result to this new Parquet folder")
@@ -219,7 +268,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command("decode", _decode, lake)
     option("--downloads", required=True, help="the folder of downloads, with subfolders fx, trade, crop and per port")
-    option("--port-sites", metavar="CSV", help="folder,port_id; without it, each folder of reports is a port")
+    option("--port-sites", metavar="CSV", help="folder,port_id to put in force; with none, a folder is a port")
 
     option = command("monthly", _monthly, inputs, lake, mapping, limits)
     option("--run-date", type=date.fromisoformat, default=date.today(), help="YYYY-MM-DD; today by default")
@@ -242,7 +291,16 @@ def _parser() -> argparse.ArgumentParser:
     option = command("remap", _remap, lake, output)
     option("--crosswalk", required=True, metavar="CSV", help="the revised commodity,crop")
 
-    command("build", _build, inputs, lake, mapping)
+    option = command("refile", _refile, lake, mapping, limits, output)
+    option("--port-sites", required=True, metavar="CSV", help="the corrected folder,port_id")
+
+    option = command("audit", _audit, lake, mapping, output)
+    option("--months", nargs="+", type=month, metavar="YYYY-MM", help="all by default")
+    option("--repair", action="store_true", help="also rebuild what is not current")
+
+    command("build", _build, lake, mapping)("--inputs", help="the folder of input tables")
+    command("records", _records, inputs, lake, limits)
+    command("compact", _compact, lake)("--months", nargs="+", type=month, required=True, metavar="YYYY-MM")
     command("catalog", _catalog, lake)("--database", default="tradelake")
     command("dashboard", _dashboard, lake)
 

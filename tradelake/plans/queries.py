@@ -13,14 +13,14 @@ from tradelake.gold import catalog, facts
 from tradelake.gold.calendar import calendar
 from tradelake.gold.crosswalk import with_suggestions
 from tradelake.gold.store import store_facts
-from tradelake.plans import corrections, dashboard, monthly, remapping
+from tradelake.plans import corrections, dashboard, monthly, remapping, vintages
 from tradelake.plans.backfill import Backfill
 from tradelake.plans.build import build_facts, with_fact_totals
 from tradelake.plans.publish import publish
 from tradelake.silver.breakers import validate
 from tradelake.silver.feeds import CROP, FX, PORT, TRADE, Feed
 from tradelake.sources import files, port_reports, workbooks
-from tradelake.sources.inputs import Inputs, Landed, Silver
+from tradelake.sources.inputs import Inputs, Landed, stack
 from tradelake.sources.lake import Lake, Run
 
 # Two runs on the scheduled day of the month, and one after it that already reaches the next month.
@@ -73,7 +73,7 @@ def register_gold_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Write the facts, register them and their views in a database named after the lake, and total all seven."""
     inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
     history = inputs.history()
-    store_facts(history, inputs.table("crosswalk"), lake, _ready_rates(history))
+    store_facts(history, inputs.table("crosswalk"), lake, facts.ready_rates(history))
     database = lake.root.rpartition("/")[2].replace("-", "_")
     catalog.register(lake, database)
     return catalog.yearly_totals(spark, database)
@@ -83,7 +83,7 @@ def dashboard_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the dashboard's extracts, and show a headline figure of each for every calendar month."""
     inputs = Inputs(spark, folder)
     history = inputs.history()
-    rows = facts.all_facts(history, inputs.table("crosswalk"), _ready_rates(history))
+    rows = facts.all_facts(history, inputs.table("crosswalk"), facts.ready_rates(history))
     return dashboard.overview(dashboard.refresh(rows, calendar(history.trade), Lake.scratch(spark)))
 
 
@@ -132,12 +132,10 @@ def restate_after_fx_correction(spark: SparkSession, folder: str) -> DataFrame:
 def restate_gold(spark: SparkSession, folder: str) -> DataFrame:
     """The months of all three facts after corrected rates are loaded over the history, and then the other sources."""
     inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
-    history, crosswalk = inputs.history(), inputs.table("crosswalk")
-    start = [lambda: corrections.seed_silver(history, lake), lambda: build_facts(history, crosswalk, lake, Run())]
-    concurrently(spark, start)
+    corrections.seed_lake(inputs.history(), inputs.table("crosswalk"), lake, Run())
 
     def load(number: int, *feeds: Feed) -> DataFrame:
-        corrections.load_corrections(inputs.landed(), feeds, crosswalk, lake, Run())
+        corrections.load_corrections(inputs.landed(), feeds, None, lake, Run())
         return materialize(corrections.fact_months(lake).select(F.lit(number).alias("load_no"), "*"))
 
     return load(1, FX).union(load(2, TRADE, CROP, PORT))
@@ -152,19 +150,46 @@ def revise_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
         [
             lambda: materialize(with_suggestions(history.port, crosswalk)),
             lambda: store_facts(history, crosswalk, lake, names=["fact_origin"]),
-            lambda: remapping.CrosswalkVersions(lake).add(crosswalk),
+            lambda: lake.crosswalks().add(crosswalk),
         ],
     )
     return remapping.revise(lake, history, revised, Run())
 
 
-def _published(landed: Landed, feed: Feed, lake: Lake) -> DataFrame:
-    publish(validate(landed, feed), lake, Run())
-    return lake.silver(feed.name).read()
+def keep_crosswalk_in_force(spark: SparkSession, folder: str) -> DataFrame:
+    """The origin fact after each of four jobs that are given no map, on a lake whose crosswalk has been revised."""
+    inputs, lake = Inputs(spark, folder), Lake.scratch(spark)
+    history, landed, first = inputs.history(), inputs.landed(), inputs.table("crosswalk")
+    revised, _ = concurrently(
+        spark,
+        [
+            lambda: materialize(with_suggestions(history.port, first)),
+            lambda: corrections.seed_lake(history, first, lake, Run()),
+        ],
+    )
+    remapping.revise(lake, lake.read_silver(), revised, Run())
+    jobs = {
+        "correct": lambda: corrections.load_corrections(landed, [CROP], None, lake, Run()),
+        "monthly": lambda: monthly.run_month(landed, None, lake, RUN_DATES[-1]),
+        "backfill": Backfill(landed, None, lake).run,
+        "build": lambda: build_facts(lake.read_silver(), None, lake, Run()),
+    }
+    after = {}
+    for name, job in jobs.items():
+        job()
+        after[name] = materialize(remapping.origin_by_commodity(lake))
+    return stack(after, "job")
+
+
+def gold_as_of(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's ports, tonnes, rate and balances as they were known at noon on the 15th of every month."""
+    inputs = Inputs(spark, folder)
+    return vintages.figures_as_of(inputs.landed(), inputs.table("crosswalk"))
 
 
-def _ready_rates(history: Silver) -> DataFrame:
-    return materialize(facts.rates_shared_with(history.fx, history.port, history.trade))
+def _published(landed: Landed, feed: Feed, lake: Lake) -> DataFrame:
+    publish(validate(landed, feed), lake, Run())
+    return lake.silver(feed.name).read().drop("fetched_at")
 
 
 def _merged(seed: DataFrame, landed: Landed, feed: Feed) -> DataFrame:

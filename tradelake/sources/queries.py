@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelake.execution import concurrently, spread
-from tradelake.sources import availability, bronze, files, listings, port_reports, workbooks
+from tradelake.sources import availability, bronze, files, listings, port_reports, responses, workbooks
 from tradelake.sources.inputs import JSON_SOURCES, Inputs, stack
 from tradelake.sources.lake import Lake
 
@@ -21,6 +21,12 @@ def land_json_documents(spark: SparkSession, folder: str) -> DataFrame:
     return stored.select("source", "doc_id", "period", F.sha2("body", 256).alias("body_sha256"))
 
 
+def payload_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell of every response whether it has items, has none or cannot be parsed, and count its items."""
+    inspected = responses.inspect_responses(_json_documents(spark, folder), F.col("source"))
+    return inspected.select("source", "doc_id", "period", "outcome", "items")
+
+
 def port_report_links(spark: SparkSession, folder: str) -> DataFrame:
     """The address and document id of each month's port report in every saved listing page."""
     return listings.report_links(Inputs(spark, folder).spread_table("listing_pages"))
@@ -43,9 +49,8 @@ def decode_port_pdfs(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_json_files(spark: SparkSession, folder: str) -> DataFrame:
     """Export every response as a file of its own, then scan the export and tell which files are readable."""
-    landed, export = Inputs(spark, folder).landed(), Lake.scratch(spark).path("export")
-    responses = stack({source: landed.documents[source] for source in JSON_SOURCES})
-    files.write_json_files(spread(responses, "doc_id"), export)
+    export = Lake.scratch(spark).path("export")
+    files.write_json_files(_json_documents(spark, folder), export)
     return files.read_json_files(spark, export).drop("body")
 
 
@@ -62,3 +67,8 @@ def discover_history_start(spark: SparkSession, folder: str) -> DataFrame:
 def fetch_timeliness(spark: SparkSession, folder: str) -> DataFrame:
     """How many documents of each source came on time, late or early under the publication lag."""
     return availability.timeliness(Inputs(spark, folder).landed().fetches())
+
+
+def _json_documents(spark: SparkSession, folder: str) -> DataFrame:
+    documents = Inputs(spark, folder).landed().documents
+    return spread(stack({source: documents[source] for source in JSON_SOURCES}), "doc_id")
