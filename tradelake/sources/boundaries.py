@@ -42,6 +42,11 @@ def members(record: str) -> list[tuple[str, str]]:
     return list(found.items())
 
 
+def members_unless_plain(value: str) -> list[tuple[str, str]] | None:
+    """The `members` of an object that Spark could not read whole; None for any other JSON value."""
+    return None if value[0] != "{" or _Cursor(value, allow_nan=True).span()[2] else members(value)
+
+
 def _simplified(value: str) -> str:
     """The same value, with a number in no more digits than a double has and without repeated keys."""
     if value[0] in _CLOSERS:

@@ -112,10 +112,10 @@ def records_in(packs: DataFrame, source: str) -> DataFrame:
 
 
 def stored_record(record_json: Column) -> Column:
-    """The record that was kept as this text, whatever the size of its values."""
+    """The record that was kept as this text, whatever the size of its values; null if the text is no object."""
 
     def split(texts: pa.Array) -> pa.Array:
-        return pa.array([text and boundaries.members(text) for text in texts.to_pylist()], _MEMBERS)
+        return pa.array([text and boundaries.members_unless_plain(text) for text in texts.to_pylist()], _MEMBERS)
 
     return parse_record(record_json, F.arrow_udf(split, from_arrow_type(_MEMBERS))(record_json))
 
