@@ -1,7 +1,9 @@
 """The main text of pages. All pages but the given ones are made up for the tests."""
 
 import html
+import math
 import re
+from statistics import mean, pvariance
 
 import numpy as np
 import pytest
@@ -10,8 +12,9 @@ from hypothesis import settings, strategies
 
 from tests.helpers import frame, rows
 from tests.llm.corpus import by_id, given, prose, with_clashing_columns
-from tradelake.llm import queries
-from tradelake.llm.html_text import article_text, dense_lines, extract_pages
+from tradelake.llm import html_text, queries
+from tradelake.llm.html_lines import page_lines
+from tradelake.llm.html_text import article_text, dense_lines, extract_pages, smoothed, tag_ratios
 
 ONE, TWO, OTHER = prose(1, 60), prose(2, 45), prose(3, 30)
 BODY, TEXT = f"<p>{ONE}</p><h2>More</h2><p>{TWO}</p><p>End.</p>", f"Title {ONE} More {TWO} End."
@@ -35,6 +38,24 @@ LAYOUTS = {
     "all in a form": f"<form><nav>{MENU}</nav><div><h1>Title</h1>{BODY}</div><footer>{OTHER}</footer></form>",
     "unclosed": f"<NAV>{MENU}</NAV><ARTICLE><H1>Title</H1><P><B>{ONE}<H2>More</H2><P>{TWO}</span><P>End.",
     "hidden": f'<article><h1>Title</h1><p hidden>{OTHER}</p><script>a = "<p>{OTHER}</p>"</script><!-- x -->{BODY}',
+    "sections named by topic": f'<article><h1>Title</h1><section id="side-effects"><p>{ONE}</p></section><section '
+    f'id="binary-search"><h2 id="search">More</h2><p>{TWO}</section><section id="related-work"><p>End.</article>',
+    "in a form under a lesser headline": f"<p>Enable scripts</p><form><div>{MENU}</div><h2>Title</h2>{BODY}</form>",
+    "under a misleading name": f'<div id="sidebar-wrapper"><h1>Title</h1>{BODY}<div class="ad">{OTHER}</div></div>',
+    "foreign names": f'<div><h1>Title</h1><div class="werbung">Jetzt kaufen!</div><div class="reklama">Kup teraz!</div>'
+    f'{BODY}<div class="kommentare"><p>Toll.</p></div><div class="komentarze"><p>Super.</p></div></div>',
+    "filed under a topic": f'<header><h1>Site</h1></header><article class="category-social"><h2>Title</h2>{BODY}',
+    "unclosed menu": f"<header><nav>{MENU}<main><h1>Title</h1>{BODY}</main>",
+}
+LABELS = "".join(f"<div><span><b>{prose(number, 2)}</b></span></div>" for number in range(30, 42))
+TEASERS = "".join(f"<p><i></i><b>{prose(number, 2)}</b> <span>{prose(-number, 3)}</span></p>" for number in range(60))
+# No tag, name or link marks the article here.
+NEUTRAL_LAYOUTS = {
+    "flat": f"{LABELS}<div>{ONE}</div><div>{TWO}</div><div>{OTHER}</div>{LABELS}",
+    "one wrapper": f"<div>{TEASERS}<p>{ONE}</p><p>{TWO}</p><p>{OTHER}</p>{TEASERS}</div>",
+    "outweighed by teasers": f"<div>{TEASERS}</div><div><p>{ONE}</p><p>{TWO}</p><p>{OTHER}</p></div>",
+    "interrupted": f"<div><p>{ONE}</p><p>{TWO}</p><div>{LABELS}</div><p>{OTHER}</p></div>",
+    "a lone slogan": f"{LABELS}<div>{prose(5, 9)}</div>{LABELS}<div>{ONE}</div><div>{TWO}</div><div>{OTHER}</div>",
 }
 
 
@@ -43,6 +64,43 @@ def test_only_the_article_is_kept(layout):
     assert article_text(f"<html><head><title>Tab</title><style>p {{}}</style></head><body>{LAYOUTS[layout]}") == TEXT
 
 
+@pytest.mark.parametrize("layout", NEUTRAL_LAYOUTS)
+def test_the_threshold_alone_finds_the_article_among_neutral_tags(layout, monkeypatch):
+    assert article_text(NEUTRAL_LAYOUTS[layout]) == f"{ONE} {TWO} {OTHER}"
+    monkeypatch.setattr(html_text, "dense_lines", lambda ratios: np.ones(len(ratios), bool))
+    assert article_text(NEUTRAL_LAYOUTS[layout]) != f"{ONE} {TWO} {OTHER}"
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        ('<table><tr><th>Land<tr><td><a href="/b">Brazil</a></td><td>7</td></table>', "Land Brazil 7"),
+        ('<ul><li><a href="/a">Paris</a></li><li><a href="/r">Rome</a></li></ul>', "Paris Rome"),
+        ('<pre>x = 1 <span class="hljs-comment"># set</span> <b class="token comment">x</b></pre>', "x = 1 # set x"),
+        ('<div class="note"><p>Mind</p></div><figure><img><figcaption>A map</figcaption></figure>', "Mind A map"),
+        ("<p>Yes</p><p>No</p>" * 9, " ".join(["Yes No"] * 9)),
+    ],
+)
+def test_the_sparse_parts_of_an_article_stay(markup, text):
+    assert article_text(f"{MENU}<article><h1>Title</h1><p>{ONE}</p>{markup}</article>") == f"Title {ONE} {text}"
+    assert article_text(f"{MENU}<div><p>{ONE}</p>{markup}<p>{TWO}</p></div>") == f"{ONE} {text} {TWO}"
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_ratios_smoothing_and_threshold_equal_a_plain_version(seed):
+    shapes = np.random.default_rng(seed).integers(1, [400, 9], (2 + 3 * seed, 2)).tolist()
+    page = "".join(f"<p>{'<br>' * (tags - 1)}{'x' * chars}" for chars, tags in shapes)
+    levels = [math.log(1 + chars / tags) for chars, tags in shapes]
+    bell, padded = [math.exp(-(shift**2) / 2) for shift in range(-3, 4)], levels[:1] * 3 + levels + levels[-1:] * 3
+    smooth = [math.sumprod(bell, padded[at : at + 7]) / sum(bell) for at in range(len(levels))]
+
+    splits = [(sorted(smooth)[:at], sorted(smooth)[at:]) for at in range(1, len(smooth))]
+    lower, upper = min(splits, key=lambda clusters: sum(len(cluster) * pvariance(cluster) for cluster in clusters))
+    threshold, ratios = upper[0] if mean(upper) - mean(lower) >= math.log(2) else 0, tag_ratios(page_lines(page))
+    assert smoothed(ratios).tolist() == pytest.approx(smooth)
+    assert dense_lines(ratios).tolist() == [one >= threshold for one in smooth]
+
+
 def test_references_are_decoded_once_and_inline_tags_add_no_space():
     page = "<p> fish\n&amp;\t<i>ch</i>ips&nbsp;&#8364;5 &amp;lt; <a href='/'>here</a></p><p>a<br>b</p>"
     assert article_text(page) == "fish & chips €5 &lt; here a b"
@@ -68,6 +126,8 @@ def test_odd_pages(spark):
     table = with_clashing_columns(table)
     assert rows(extract_pages(table)) == sorted((None, None, text, len(text)) for text in pages.values())
     assert rows(extract_pages(table.limit(0))) == []
+    twice = frame(spark, "page_id long, url string, html string", *[(1, "u", "<p>same")] * 2)
+    assert rows(extract_pages(twice)) == [(1, "u", "same", 4)] * 2
 
 
 def test_the_given_pages_yield_their_articles(spark, folder):

@@ -14,21 +14,27 @@ _INLINE = frozenset(
     " ruby s samp script select small span strike strong style sub sup svg time tt u var wbr".split()
 )
 _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
-_FURNITURE = frozenset("aside button dialog footer form header menu nav".split())
+_FURNITURE = frozenset("aside button dialog footer menu nav".split())
+_FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _CONTAINERS = frozenset("article body center div form main section td".split())
+_WHOLES = frozenset("article body html main".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Open elements that a new one ends, although their end tag is missing. Any block also ends a paragraph.
 _ENDED_BY = {"a": {"a"}, "li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
-# Words in a class, id or role by which sites commonly mark what is not the article.
+# Words in a class or id by which sites commonly mark what is not the article, in English, German, French and Spanish.
 _FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent"
-    " contentinfo cookie cookies copyright dialog foot footer header masthead menu modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo related replies reply search share side sidebar social sponsor"
-    " sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies"
+    " copyright dialog foot footer header masthead menu modal nav navbar navigation newsletter notice pager"
+    " pagination popup promo related replies reply search share side sidebar social sponsor sponsored subscribe"
+    " toolbar widget anzeige kommentar kommentare werbung commentaire commentaires publicite anuncio comentario"
+    " comentarios publicidad".split()
+)
+# Words that say only where a box lies or what it is made of.
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box button buttons column container form global inner item items left links list"
+    " main outer page panel posts primary reader right section site slot top unit user wrap wrapper".split()
 )
-# A name such as "has-sidebar" describes the layout around the article, and is no mark.
-_LAYOUT_WORDS = frozenset("has layout no with without".split())
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _ENDLESS_REFERENCE = re.compile(r"&#0*([0-9]{9})[0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -36,7 +42,10 @@ _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False)
 class Element:
-    """An element and the `first` to `last` (exclusive) of the lines in it. All flags include its ancestors'."""
+    """An element and the `first` to `last` (exclusive) of the lines in it. All flags include its ancestors'.
+
+    `suspect` is the nearest form, or element that is named as furniture. It is `hinted` if a name only resembles one.
+    """
 
     tag: str
     name: str = ""
@@ -44,7 +53,8 @@ class Element:
     container: Element | None = None
     article: Element | None = None
     block: Element | None = None
-    marks: int = 0
+    suspect: Element | None = None
+    hinted: bool = False
     unseen: bool = False
     linked: bool = False
     first: int = 0
@@ -64,9 +74,21 @@ class Line:
     def is_heading(self) -> bool:
         return self.block.tag in _HEADINGS
 
+    @property
+    def is_link(self) -> bool:
+        return self.link_chars > 0.7 * len(self.text)
+
+    @property
+    def is_bare(self) -> bool:
+        """Whether the text lies loose in a box, and not in a paragraph, item, cell or the like."""
+        return self.block is self.block.container and self.block.tag != "td"
+
 
 def page_lines(html: str) -> list[Line]:
-    """The visible lines in page order, with references decoded and white space made single spaces."""
+    """The lines in page order, with references decoded and white space made single spaces.
+
+    Scripts, styles, hidden elements and those that the standard itself defines as furniture give none.
+    """
     parser = _LineParser()
     # Browsers read a marked section as a comment and a huge number as no character. The parser may fail on either.
     parser.feed(_ENDLESS_REFERENCE.sub(r"&#\1", html.replace("<![", "<! [")))
@@ -88,6 +110,10 @@ class _LineParser(HTMLParser):
         nearest = self._open[-1] if tag in _INLINE else self._open[-1].block
         if nearest.tag in _ENDED_BY.get(tag, ()) or (nearest.tag == "p" and tag not in _INLINE):
             self._close(nearest.tag)
+        if tag in ("article", "main"):
+            # Only a missing end tag leaves these open here.
+            self._close("header")
+            self._close("nav")
         if tag not in _INLINE:
             self._end_line()
         self._tags += 1
@@ -105,7 +131,7 @@ class _LineParser(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         holder = self._open[-1]
-        if not holder.unseen and holder.marks == holder.block.marks:
+        if not holder.unseen and holder.suspect is holder.block.suspect:
             self._parts.append(data)
             self._link_chars += len(data.strip()) * holder.linked
 
@@ -124,8 +150,15 @@ class _LineParser(HTMLParser):
         element.container = element if tag in _CONTAINERS else parent.container
         element.article = element if tag == "article" or attrs.get("itemprop") == "articleBody" else parent.article
         element.block = parent.block if tag in _INLINE else element
-        element.marks = parent.marks + _is_furniture(tag, attrs, in_article=parent.article is not None)
-        element.unseen = parent.unseen or tag in _UNSEEN or bool(hidden)
+        # The header of an article or section belongs to it, and the names in a listing only colour its code.
+        is_inner = parent.article is not None or self._open_tags["main"] > 0 or self._open_tags["section"] > 0
+        is_text = tag in _HEADINGS or tag in _WHOLES or self._open_tags["pre"] > 0 or self._open_tags["code"] > 0
+        names = [] if is_text else _furniture_names(attrs, is_inner)
+        is_named = any(words <= _FURNITURE_WORDS | _LAYOUT_WORDS for words in names)
+        element.suspect = element if is_named or tag == "form" else parent.suspect
+        element.hinted = tag not in _WHOLES and (parent.hinted or (bool(names) and tag != "section"))
+        is_furniture = tag in _FURNITURE or attrs.get("role") in _FURNITURE_ROLES or (tag == "header" and not is_inner)
+        element.unseen = parent.unseen or tag in _UNSEEN or is_furniture or bool(hidden)
         element.linked = parent.linked or (tag == "a" and "href" in attrs)
         return element
 
@@ -146,11 +179,8 @@ class _LineParser(HTMLParser):
         self._parts, self._link_chars = [], 0
 
 
-def _is_furniture(tag: str, attrs: dict[str, str | None], in_article: bool) -> bool:
-    """Whether the markup itself says that an element is no part of the article. An article's own header is."""
-    words = {tag} & _FURNITURE
-    for name in " ".join(attrs.get(key) or "" for key in ("class", "id", "role")).split():
-        parts = {part.lower() for part in _NAME_WORD.findall(name)}
-        if tag not in ("html", "body", "main") and not parts & _LAYOUT_WORDS:
-            words |= parts & _FURNITURE_WORDS
-    return bool(words - {"header"} if in_article else words)
+def _furniture_names(attrs: dict[str, str | None], is_inner: bool) -> list[set[str]]:
+    """The words of each class and id that has a word for furniture among them."""
+    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split()
+    split = ({word.lower() for word in _NAME_WORD.findall(name)} - {"header" if is_inner else ""} for name in names)
+    return [words for words in split if words & _FURNITURE_WORDS]

@@ -1,15 +1,16 @@
 """The main text of web pages by tag ratios (Weninger, Hsu and Han, WWW 2010).
 
-Every line gets its ratio of text to tags. The ratios are smoothed with a Gaussian kernel, and a threshold between
-their two clusters selects the dense lines. The region around most of that text is the article: it takes in its
-own headings and short paragraphs, and leaves out dense blocks elsewhere on the page.
+Every line gets its ratio of text to tags. The ratios are smoothed with a Gaussian kernel, and a threshold between their
+two clusters selects the dense regions. The article runs from the first to the last line of content in them, and also
+takes in the headings, lists and short paragraphs that continue it. Ratios cannot tell two dense texts apart, such as
+an article and its comments, so the element that holds most of the content limits its reach.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
 from collections import Counter
-from itertools import pairwise
+from itertools import groupby, pairwise, takewhile
 
 import numpy as np
 import pyarrow as pa
@@ -19,15 +20,21 @@ from pyspark.sql import functions as F
 from tradelake.llm.html_lines import Element, Line, page_lines
 
 SIGMA_LINES = 1.0
-# Text counts so much less for each element around it that is marked as furniture. It does not count for nothing,
-# because some sites wrap the whole page in a form or in an element with a misleading name.
-FURNITURE_DISCOUNT = 0.01
+# Text counts so much less under a name that only resembles those of furniture.
+HINT_DISCOUNT = 0.25
 # Text counts so much more in an <article>, and again in the container that follows the headline.
 ARTICLE_BONUS = 4
+# More links than this in a row, each a line of its own, are a menu.
+MENU_LINKS = 5
+
+_SENTENCE_ENDS = tuple(".!?:…。\"”»")
 
 
 def extract_pages(pages: DataFrame) -> DataFrame:
-    """`page_id`, `url`, the main `text` of `html` and its `n_chars`. Every row gives one, also a repeated one."""
+    """`page_id`, `url`, the main `text` of `html` and its `n_chars`. Other columns are ignored.
+
+    Every row gives one, also a repeated one, so an empty table gives none.
+    """
     return pages.select("page_id", "url", main_text(F.col("html")).alias("text")).withColumn(
         "n_chars", F.length("text").cast("long")
     )
@@ -47,74 +54,139 @@ def main_text(html: Column) -> Column:
 
 def article_text(html: str) -> str:
     lines = page_lines(html)
-    prose = [(len(line.text) - line.link_chars) * FURNITURE_DISCOUNT**line.block.marks for line in lines]
-    if not any(prose):
-        return ""
-    dense = dense_lines(np.array([chars / max(line.tags, 1) for line, chars in zip(lines, prose)]))
-    home = _home(lines, np.array(prose) * dense)
-    if home is None:
+    numbers = _without_furniture(lines)
+    ratios = tag_ratios([lines[number] for number in numbers])
+    if not ratios.any():
         return ""
-    region = _region(home, lines)
-    kept = (
-        line.text
-        for number, line in enumerate(lines)
-        if number in region and (line.is_heading or not _is_link_list(lines, number, dense))
-    )
-    return " ".join(kept)
+    dense, levels = dense_lines(ratios), np.log1p(ratios)
+    # Smoothing blurs a region's edges and bridges its gaps. Its content is what reaches the threshold by itself.
+    is_content = dense & (levels >= smoothed(ratios)[dense].min()) | (levels == levels.max())
+    content = [number for number, counts in zip(numbers, is_content) if counts]
+    home = _home(lines, content)
+    reach = _reach(home, lines, set(numbers))
+    bridged = {number for number, is_dense in zip(numbers, dense) if is_dense}
+    kept = _article(lines, sorted(reach), reach.intersection(content), bridged, is_marked=home.article is not None)
+    return " ".join(lines[number].text for number in kept)
 
 
-def dense_lines(ratios: np.ndarray, sigma: float = SIGMA_LINES) -> np.ndarray:
-    """Which lines fall in the upper of two clusters of the smoothed ratios.
+def tag_ratios(lines: list[Line]) -> np.ndarray:
+    """Each line's characters outside links per tag since the line before it."""
+    return np.array([_prose(line) * HINT_DISCOUNT**line.block.hinted / max(line.tags, 1) for line in lines])
 
-    As in the paper, the lower cluster's centre is held at zero, so a page of nothing but prose is kept whole.
-    Logarithms keep one very long paragraph from lifting the threshold over all the others.
-    """
-    radius, levels = int(np.ceil(3 * sigma)), np.log1p(ratios)
+
+def smoothed(ratios: np.ndarray, sigma: float = SIGMA_LINES) -> np.ndarray:
+    """Logarithms keep one very long paragraph from lifting the threshold over all the others."""
+    radius = int(np.ceil(3 * sigma))
     kernel = np.exp(-(np.arange(-radius, radius + 1) ** 2) / (2 * sigma**2))
-    smooth = np.convolve(np.pad(levels, radius, "edge"), kernel / kernel.sum(), "valid")
-    dense = smooth >= smooth.max()
-    while not np.array_equal(dense, wider := smooth >= smooth[dense].mean() / 2):
-        dense = wider
-    return dense
+    padded = np.log1p(ratios).take(np.arange(-radius, len(ratios) + radius), mode="clip")
+    return np.convolve(padded, kernel / kernel.sum(), "valid")
+
 
+def dense_lines(ratios: np.ndarray, sigma: float = SIGMA_LINES) -> np.ndarray:
+    """Which lines fall in the upper of the two clusters of smoothed ratios that leave the least variance.
 
-def _home(lines: list[Line], weights: np.ndarray) -> Element | None:
-    """The container with the most dense text, or None if that is only a piece of furniture."""
+    Clusters whose ratios differ by less than a factor of two are one, so a page of nothing but prose is all dense.
+    """
+    smooth = smoothed(ratios, sigma)
+    ordered, lower = np.sort(smooth), np.arange(1, len(smooth))
+    explained = np.cumsum(ordered - ordered.mean())[:-1] ** 2 / (lower * lower[::-1])
+    dense = smooth >= ordered[explained.argmax() + 1 if len(explained) else 0]
+    return dense | (dense.all() or smooth[dense].mean() - smooth[~dense].mean() < np.log(2))
+
+
+def _prose(line: Line) -> int:
+    return len(line.text) - line.link_chars
+
+
+def _without_furniture(lines: list[Line]) -> list[int]:
+    """The numbers of the lines outside forms and named furniture, unless such an element wraps the whole page."""
+    signs = [(_prose(line), line.is_heading, line.block.tag == "h1" or bool(line.block.article)) for line in lines]
+    before = np.cumsum([(0, 0, 0), *signs], axis=0)
+    page_prose, _, page_claims = before[-1]
+
+    def is_wrapper(element: Element) -> bool:
+        prose, headings, claims = before[element.last] - before[element.first]
+        is_most = prose > page_prose / 2 if element.tag == "form" or claims else headings and prose > 0.9 * page_prose
+        return bool(is_most) and claims == page_claims and element.last - element.first > 1
+
+    is_clear = {None: True}
+    for line in lines:
+        unknown, suspect = [], line.block.suspect
+        while suspect not in is_clear:
+            unknown.append(suspect)
+            suspect = suspect.parent.suspect
+        for suspect in reversed(unknown):
+            is_clear[suspect] = is_clear[suspect.parent.suspect] and is_wrapper(suspect)
+    return [number for number, line in enumerate(lines) if is_clear[line.block.suspect]]
+
+
+def _article(lines: list[Line], reach: list[int], content: set[int], dense: set[int], is_marked: bool) -> list[int]:
+    """The `content` with the sparse lines in `reach` that continue it. Inside an <article>, fewer are doubted."""
+    blocks = {lines[number].block for number in content}
+    makes, boxes = set(map(_make, blocks)), {block.container for block in blocks}
+    headlines = [number for number in reach if number <= min(content) and lines[number].block.tag == "h1"]
+    first, last = max(headlines, default=min(content)), max(content)
+    links = groupby(reach, lambda number: lines[number].is_link and lines[number].block.tag not in ("td", "th"))
+    runs = (list(run) for are_links, run in links if are_links)
+    menus = {number for run in runs if len(run) > MENU_LINKS for number in run}
+    if is_marked:
+        menus.difference_update(range(first, last))
+
+    def fits(number: int) -> bool:
+        line, block = lines[number], lines[number].block
+        if number in menus or (block.hinted and block.container not in boxes):
+            return False
+        return not line.is_bare or block in boxes or (_make(block) in makes and not line.is_link)
+
+    def adjoins(number: int) -> bool:
+        line, box = lines[number], lines[number].block.container
+        is_near = box.first <= min(max(number, first), last) < box.last or box.tag in ("section", "td") or line.is_bare
+        if line.is_bare or line.block.tag == "p":
+            reads_on = line.text.endswith(_SENTENCE_ENDS) or (number in dense and not line.is_bare)
+        else:
+            reads_on = line.is_heading or number > last
+        return fits(number) and is_near and reads_on and (line.is_heading or box.tag == "td" or not line.is_link)
+
+    if not is_marked:
+        ahead = [] if headlines else list(takewhile(adjoins, reversed(reach[: reach.index(first)])))
+        behind = list(takewhile(adjoins, reach[reach.index(last) + 1 :]))
+        end = max((number for number in behind if not lines[number].is_heading), default=last)
+        reach = reach[reach.index(min(ahead, default=first)) : reach.index(end) + 1]
+    return [number for number in reach if number in content or number == first or fits(number)]
+
+
+def _make(element: Element) -> tuple:
+    return element.parent, element.tag, element.name
+
+
+def _home(lines: list[Line], content: list[int]) -> Element:
+    """The container with the most content."""
     votes = Counter()
-    for line, weight in zip(lines, weights):
-        votes[line.block.container] += weight * (ARTICLE_BONUS if line.block.article else 1)
+    for line in (lines[number] for number in content):
+        bonus = (ARTICLE_BONUS if line.block.article else 1) * HINT_DISCOUNT**line.block.hinted
+        votes[line.block.container] += _prose(line) * bonus
     for headed in {after.block.container for line, after in pairwise(lines) if line.block.tag == "h1"}:
         votes[headed] *= ARTICLE_BONUS
-    home = max(votes, key=votes.get)
-    # Inside marked elements, only a headline with its text shows that the mark is on a wrapper of the whole page.
-    has_headline = any(line.block.tag == "h1" and line.block.marks == home.marks for line in lines)
-    return home if not home.marks or (has_headline and home.last - home.first > 1) else None
+    return max(votes, key=votes.get)
 
 
-def _region(home: Element, lines: list[Line]) -> set[int]:
-    """The numbers of the unmarked lines of the article that `home` is or belongs to, and of its headline."""
-    unmarked = {number for number, line in enumerate(lines) if line.block.marks <= home.marks}
-    headlines = sorted(number for number in unmarked if lines[number].block.tag == "h1")
+def _reach(home: Element, lines: list[Line], numbers: set[int]) -> set[int]:
+    """Those of the line `numbers` that lie in the article that `home` is or belongs to, and its headline."""
+    headlines = sorted(number for number in numbers if lines[number].block.tag == "h1")
     whole = home.article or home
-    region = set(range(whole.first, whole.last))
-    if region.isdisjoint(headlines):
+    reach = set(range(whole.first, whole.last))
+    if reach.isdisjoint(headlines):
         headline = headlines[: bisect_left(headlines, whole.first)][-1:]
-        region.update(headline, () if home.article else _other_parts(home, lines, min(headline, default=0)))
-    return region & unmarked
+        reach.update(headline, () if home.article else _other_parts(home, lines, min(headline, default=0)))
+    return reach & numbers
 
 
 def _other_parts(home: Element, lines: list[Line], start: int) -> list[int]:
     """If `home` may be one part of an article: the lines, from `start` on, of its like and of the blocks among them."""
     if not home.parent or home.tag == "td" or not (home.name or home.tag == "section" or home.last - home.first == 1):
         return []
-    around, make = home.parent.container, (home.parent, home.tag, home.name)
+    around = home.parent.container
     containers = {number: lines[number].block.container for number in range(max(start, around.first), around.last)}
-    alike = [number for number, part in containers.items() if (part.parent, part.tag, part.name) == make]
+    alike = [number for number, part in containers.items() if _make(part) == _make(home)]
     end = max(alike) if around.tag in ("body", "") else around.last
     return alike + [number for number, part in containers.items() if part is around and number < end]
-
-
-def _is_link_list(lines: list[Line], number: int, dense: np.ndarray) -> bool:
-    """Whether a line is nearly all link, and either lies among sparse lines or next to another such line."""
-    linked = [line.link_chars > 0.7 * len(line.text) for line in lines[max(number - 1, 0) : number + 2]]
-    return linked[min(number, 1)] and (not dense[number] or sum(linked) > 1 or lines[number].block.tag != "p")
