@@ -11,7 +11,7 @@ import pytest
 from tests.helpers import frame, rows
 from tests.llm import brute_force
 from tests.llm.corpus import CLASHING, ODD_TEXTS, by_id, documents, given, prose, with_odd_ids
-from tradelake.llm import arrays, minhash, queries
+from tradelake.llm import arrays, linking, minhash, queries
 from tradelake.llm.line_dedup import dedup_lines, repeated_lines
 from tradelake.llm.linking import LinkRule, link_components
 from tradelake.llm.near_duplicates import drop_near_duplicates, match_threshold, near_duplicate_groups
@@ -55,14 +55,36 @@ def test_dropping_keeps_the_columns_and_one_row_of_each_group(spark, texts, kept
     assert rows(drop_near_duplicates(with_odd_ids(docs))) == [row for row in rows(docs) if row[0] in kept]
 
 
-def test_no_link_is_lost_between_packs(spark):
+@pytest.mark.parametrize("crowd", [0, 1000])
+def test_no_link_is_lost_between_packs(spark, crowd):
     draw = random.Random(1)
     sets = {node: set(draw.sample(ascii_lowercase[:21], 17)) for node in range(150)}
     posted = ((node, [0], " ".join(members)) for node, members in sets.items())
     table = frame(spark, "node long, keys array<long>, text string", *posted)
     expected, rule = brute_force.components(sets, 85), LinkRule(partial(minhash.word_shingles, width=1), 1, 85)
     assert 1 < len(set(expected.values())) < len(sets)
-    assert by_id(link_components(table, rule, pack_bytes=700), "root", "node") == expected
+    assert by_id(link_components(table, rule, pack_bytes=700, crowd=crowd), "root", "node") == expected
+
+
+def test_fillings_of_a_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    confirmed, compared, draw = linking._confirmed, [], random.Random(4)
+
+    def counting(sets, pairs, rule):
+        compared.append(pairs.count())
+        return confirmed(sets, pairs, rule)
+
+    monkeypatch.setattr(linking, "_confirmed", counting)
+    monkeypatch.delattr(linking, "_tile_links")
+    codes = [f"{draw.getrandbits(72):018x}" for _ in range(6000)]
+    codes += [f"z{code[1:]}" for code in codes[:40]]
+    lines = [f"{prose(1, 9)} {code} {prose(2, 9)}" for code in codes]
+    removed = rows(repeated_lines(documents(spark, lines)), "doc_id", "kept_doc_id")
+    assert removed == [(6000 + number, number) for number in range(40)] and sum(compared) < 2 * len(lines)
+
+
+def test_a_column_named_like_the_count_stays(spark):
+    result = dedup_lines(documents(spark, ["a", "a"], N_removed=["x", "y"]))
+    assert rows(result, "N_removed", "n_removed_") == [("x", 0), ("y", 1)]
 
 
 @pytest.mark.parametrize("links_per_task", [40, 1000])

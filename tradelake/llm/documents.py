@@ -31,7 +31,7 @@ def one_row_per_id(rows: DataFrame, id_column: str = "doc_id") -> DataFrame:
 def unused_name(rows: DataFrame, name: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {column.lower() for column in rows.columns}
-    while name in taken:
+    while name.lower() in taken:
         name += "_"
     return name
 

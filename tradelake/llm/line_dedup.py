@@ -72,9 +72,10 @@ def dedup_lines(
 ) -> DataFrame:
     """Every document with its `repeated_lines` taken out of `text`, and their number in the column `count_as`.
 
-    Other columns stay as they are, and so does a text that loses nothing, even a null one.
+    Other columns stay as they are, and so does a text that loses nothing, even a null one. If one of them is named
+    like `count_as`, that name gets an underscore added. An empty table gives no rows.
     """
-    docs = one_row_per_id(docs)
+    docs, count_as = one_row_per_id(docs), unused_name(docs, count_as)
     gone = unused_name(docs, f"{count_as}_lines")
     removals = settle(repeated_lines(docs, similarity).groupBy("doc_id").agg(F.collect_list("line_no").alias(gone)))
     split = unused_name(docs, f"{count_as}_split")

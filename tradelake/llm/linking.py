@@ -9,13 +9,18 @@ exact Jaccard similarity reaches the threshold.
    most often, which settles a group of near copies in one comparison per member.
 3. The rest. A link that still matters has an end outside the component of some list's anchor. These outsiders
    are merged against the other members of their lists in tiles of bounded size, skipping whatever is already
-   connected. No list is capped, so the components are those of all links.
+   connected.
+4. Crowds. Where there are many outsiders, as among the fillings of a template, tiles would take quadratic time. Such
+   sets are posted anew under their rarest shingles, which loses no link, and steps 2 and 3 run on those lists.
+
+No list is capped, so the components are those of all links.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +29,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tradelake.llm import arrays
-from tradelake.llm.documents import join_side, settle
+from tradelake.llm.documents import join_side, settle, with_total_before
 from tradelake.llm.minhash import Shingles
+from tradelake.llm.rare_shingles import rare_postings
 from tradelake.llm.union_find import union_find
 
 # The keys and texts of one pack. A tile is two packs.
 PACK_BYTES = 2**20
+# An area with more outsiders than this is a crowd. Either way of treating it gives the same links.
+CROWD = 256
 _FOLLOWERS_PER_SALT = 200
+# Lists up to this length are too many and too small for tiles. Each member is compared with the few others directly.
+_SHORT_LIST = 16
 
 
 @dataclass(frozen=True)
@@ -45,19 +55,45 @@ class LinkRule:
         return 100 * common >= self.min_percent * (both_sizes - common)
 
 
-def link_components(sets: DataFrame, rule: LinkRule, pack_bytes: int = PACK_BYTES) -> DataFrame:
+def link_components(sets: DataFrame, rule: LinkRule, pack_bytes: int = PACK_BYTES, crowd: int = CROWD) -> DataFrame:
     """Each `node` with the `root` of its component.
 
     `sets` is a stored table with a unique long `node`, its `keys` and its `text`.
     """
     postings = _anchored(_prefix_postings(sets, rule.min_matches))
-    roots = union_find(_star_links(sets, postings, rule))
-    undecided = _undecided(postings, roots)
-    if not undecided.isEmpty():
-        roots = union_find(roots.toDF("node", "peer").union(_tile_links(sets, undecided, rule, pack_bytes)))
+    roots = union_find(_confirmed(sets, _star_pairs(postings), rule))
+    if links := _remaining_links(sets, postings, roots, rule, pack_bytes, crowd):
+        roots = union_find(reduce(DataFrame.union, links, roots.toDF("node", "peer")))
     return sets.select("node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
+def _remaining_links(
+    sets: DataFrame, postings: DataFrame, roots: DataFrame, rule: LinkRule, pack_bytes: int, crowd: int | None
+) -> list[DataFrame]:
+    undecided = _undecided(postings, roots)
+    if undecided.isEmpty():
+        return []
+    nodes, links = _with_areas(undecided), []
+    if crowd is not None:
+        crowds = settle(nodes.where("outsider").groupBy("area").count().where(F.col("count") > crowd))
+        if not crowds.isEmpty():
+            links = _crowd_links(sets, nodes.join(crowds, "area", "left_semi"), rule, pack_bytes)
+            nodes = nodes.join(crowds, "area", "left_anti")
+    return links if nodes.isEmpty() else [*links, _tile_links(sets, undecided, _packs(nodes, pack_bytes), rule)]
+
+
+def _crowd_links(sets: DataFrame, nodes: DataFrame, rule: LinkRule, pack_bytes: int) -> list[DataFrame]:
+    placed = with_total_before(nodes, "before", F.col("weight"), F.struct("area", "home", "node"))
+    texts = placed.withColumn("piece", F.expr(f"before DIV {pack_bytes}")).join(sets, "node")
+    postings = rare_postings(texts, rule.shingles_of, rule.min_percent)
+    short = postings.where(F.col("length") <= _SHORT_LIST).select("key", "node", "root")
+    met = short.join(short.toDF("key", "peer", "peer_root"), "key").where("root < peer_root")
+    long = _anchored(postings.where(F.col("length") > _SHORT_LIST).join(nodes.select("node", "weight"), "node"))
+    pairs = met.select("node", "peer", F.lit(0).alias("salt")).distinct().union(_star_pairs(long))
+    roots = union_find(_confirmed(sets, pairs, rule).union(nodes.select("node", "root")))
+    return [roots, *_remaining_links(sets, long.drop("root"), roots, rule, pack_bytes, crowd=None)]
+
+
 def _prefix_postings(sets: DataFrame, min_matches: int) -> DataFrame:
     """Each node under its shared keys but the most frequent ones, with the `length` of each list."""
     weight = 8 * F.size("keys") + F.octet_length("text")
@@ -75,12 +111,17 @@ def _anchored(postings: DataFrame) -> DataFrame:
     return settle(postings.join(join_side(anchors), "key").drop("typical"))
 
 
-def _star_links(sets: DataFrame, postings: DataFrame, rule: LinkRule) -> DataFrame:
+def _star_pairs(postings: DataFrame) -> DataFrame:
     meetings = postings.where("node != anchor").groupBy("node", "anchor")
     meetings = meetings.agg(F.count("*").alias("collisions"), F.max("length").alias("length"))
     best = meetings.groupBy("node").agg(F.max(F.struct("collisions", "length", "anchor")).alias("best"))
     salt = F.pmod(F.xxhash64("node"), F.ceil(F.col("best.length") / _FOLLOWERS_PER_SALT))
-    pairs = settle(best.select("node", F.col("best.anchor").alias("peer"), salt.alias("salt")))
+    return best.select("node", F.col("best.anchor").alias("peer"), salt.alias("salt"))
+
+
+def _confirmed(sets: DataFrame, pairs: DataFrame, rule: LinkRule) -> DataFrame:
+    """The pairs of `node` and `peer` that are links. A peer's text is sent once for each `salt`."""
+    pairs = settle(pairs)
 
     def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -106,12 +147,8 @@ def _undecided(postings: DataFrame, roots: DataFrame) -> DataFrame:
     return settle(rooted.join(join_side(rooted.where("outsider").select("key").distinct()), "key"))
 
 
-def _packs(undecided: DataFrame, pack_bytes: int) -> DataFrame:
-    """Deal the nodes into packs. Any deal gives the same links, but few and full packs give few tiles.
-
-    A node's `home` is the anchor of its longest list, and an `area` is the homes that lists connect. Tiny areas stay
-    whole and share packs. In the others, small homes stay whole and share packs, and large ones are cut into several.
-    """
+def _with_areas(undecided: DataFrame) -> DataFrame:
+    """Each node with its `home`, the anchor of its longest list, and its `area`, the homes that lists connect."""
     nodes = undecided.groupBy("node", "root", "weight").agg(
         F.max(F.struct("length", "anchor"))["anchor"].alias("home"),
         F.max("outsider").alias("outsider"),
@@ -119,8 +156,17 @@ def _packs(undecided: DataFrame, pack_bytes: int) -> DataFrame:
     )
     nodes = settle(nodes)
     areas = union_find(nodes.select("home", F.explode("anchors")).distinct().toDF("node", "peer")).toDF("home", "area")
-    homes = nodes.groupBy("home", "outsider").agg(F.sum("weight").alias("load")).join(areas, "home", "left")
-    homes = homes.withColumn("area", F.coalesce("area", "home"))
+    nodes = nodes.drop("anchors").join(areas, "home", "left")
+    return settle(nodes.withColumn("area", F.coalesce("area", "home")))
+
+
+def _packs(nodes: DataFrame, pack_bytes: int) -> DataFrame:
+    """Deal the nodes into packs. Any deal gives the same links, but few and full packs give few tiles.
+
+    Tiny areas stay whole and share packs. In the others, small homes stay whole and share packs, and large ones are
+    cut into several.
+    """
+    homes = nodes.groupBy("area", "home", "outsider").agg(F.sum("weight").alias("load"))
     tiny_bytes = pack_bytes / 16
     homes = homes.join(homes.groupBy("area").agg((F.sum("load") <= tiny_bytes).alias("tiny")), "area")
     is_tiny, is_large = F.col("tiny"), F.col("load") > pack_bytes / 2
@@ -131,12 +177,11 @@ def _packs(undecided: DataFrame, pack_bytes: int) -> DataFrame:
 
     unit = F.when(is_tiny, F.col("area")).when(is_large, F.col("node")).otherwise(F.col("home"))
     pack = F.xxhash64("pool", F.pmod(F.xxhash64(unit), "slices"))
-    nodes = nodes.join(join_side(homes), ["home", "outsider"])
+    nodes = nodes.join(join_side(homes), ["area", "home", "outsider"])
     return settle(nodes.select("node", "root", pack.alias("pack")))
 
 
-def _tile_links(sets: DataFrame, undecided: DataFrame, rule: LinkRule, pack_bytes: int) -> DataFrame:
-    members = _packs(undecided, pack_bytes)
+def _tile_links(sets: DataFrame, undecided: DataFrame, members: DataFrame, rule: LinkRule) -> DataFrame:
     listed = undecided.join(members, "node").groupBy("key", "pack").agg(F.max("outsider").alias("outsider"))
     meetings = listed.where("outsider").select("key", F.col("pack").alias("other")).join(listed, "key")
     tiles = meetings.select(F.least("pack", "other").alias("left"), F.greatest("pack", "other").alias("right"))
