@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlsplit
 
@@ -89,13 +90,28 @@ def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     return rows.select(*(name for name in rows.columns if name not in columns), F.inline(F.array(computed)))
 
 
-def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
-    """Run independent Spark actions side by side and return their results in order.
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Callable[[], Any]], Future]]:
+    """Give a function that starts a Spark action beside the caller's own work, and wait for all of them at the end.
 
     All of them finish before the first error is raised, so no write is still under way by then.
     """
+    started = []
+
+    def start(job: Callable[[], Any]) -> Future:
+        started.append(pool.submit(inheritable_thread_target(spark)(job)))
+        return started[-1]
+
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        yield start
+    for future in started:
+        future.result()
+
+
+def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Any]]) -> list[Any]:
+    """Run independent Spark actions side by side, as `in_background` does, and return their results in order."""
+    with in_background(spark) as start:
+        futures = [start(job) for job in jobs]
     return [future.result() for future in futures]
 
 

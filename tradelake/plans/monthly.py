@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelake.execution import concurrently, small_frame
+from tradelake.execution import in_background, small_frame
 from tradelake.functions.periods import target_month
 from tradelake.plans.build import FACT_COUNTS, build_facts
 from tradelake.plans.publish import publish
@@ -68,21 +68,22 @@ def run_month(
 ) -> MonthlyOutcome:
     """Process the newest month that the sources have published by `run_date`, and log the outcome in the lake.
 
-    The sources are validated one after another. An essential one with nothing to publish fails the run:
-    it is still landed and quarantined, but the stages after it do not start. Check the outcome's `ok`.
-    `crosswalk` serves only a lake that has none in force.
+    The sources are validated one after another, each while those before it are being written. An essential one with
+    nothing to publish fails the run: it is still landed and quarantined, but the stages after it do not start.
+    Check the outcome's `ok`. `crosswalk` serves only a lake that has none in force.
     """
     run, period = run or Run(), target_month(run_date)
     month = landed.in_months([period]).without_other_grids()
-    stages, writes = [], []
-    for feed in FEEDS:
-        judgement = validate(month, feed, limits)
-        writes += [partial(land, month, feed.name, lake), partial(publish, judgement, lake, run)]
-        stages.append(_source_stage(judgement))
-        if stages[-1].status == "failed":
-            log.error("%s: %s has nothing to publish; see the verdicts of run %s", period, feed.name, run.id)
-            break
-    concurrently(lake.spark, writes)
+    stages = []
+    with in_background(lake.spark) as start:
+        for feed in FEEDS:
+            start(partial(land, month, feed.name, lake))
+            judgement = validate(month, feed, limits)
+            start(partial(publish, judgement, lake, run))
+            stages.append(_source_stage(judgement))
+            if stages[-1].status == "failed":
+                log.error("%s: %s has nothing to publish; see the verdicts of run %s", period, feed.name, run.id)
+                break
     if stages[-1].status != "failed":
         stages.append(_gold_stage(period, crosswalk, lake, run))
     stages += [StageOutcome(stage, "not_run") for stage in STAGES[len(stages) :]]
