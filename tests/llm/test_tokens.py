@@ -44,11 +44,21 @@ def test_odd_texts_make_the_round_trip_across_many_blocks(spark, name):
     assert rows(decoded) == [(at, encoding.encode_ordinary(text), text.encode()) for at, text in enumerate(texts)]
 
 
-def test_a_bucket_with_more_words_than_a_task_remembers_gets_the_same_ids(spark, monkeypatch):
-    monkeypatch.setattr(bpe, "MEMO_WORDS", 3)
+def test_more_words_than_the_tasks_can_remember_are_still_merged_once_each(spark, monkeypatch):
+    merges, merge_word, in_task = spark.sparkContext.accumulator(0), bpe.merge_word, []
+
+    def counting(word, ranks):
+        merges.add(1)
+        in_task.append(word)
+        assert len(in_task) <= 60
+        return merge_word(word, ranks)
+
+    monkeypatch.setattr(bpe, "MEMO_WORDS", 30)
+    monkeypatch.setattr(bpe, "merge_word", counting)
     texts = [prose(seed % 5, 200) for seed in range(20)]
     encoded = bpe.encode(documents(spark, texts), VOCABULARY, block_bytes=500)
     assert rows(encoded) == list(enumerate(map(ENCODING.encode_ordinary, texts)))
+    assert merges.value == len({(at > 0, word) for text in texts for at, word in enumerate(text.split())})
 
 
 def test_every_row_is_encoded_whatever_its_id(spark):

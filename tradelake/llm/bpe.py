@@ -33,12 +33,17 @@ from tradelake.llm.documents import ids_and_texts
 # The GPT-2 split: contractions, then letters, digits or other signs with a leading space, then white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 8 * 2**20
-# A task remembers so many words, in about 150 MB. If its bucket has more, it starts afresh and merges some again.
+# There are as many buckets as it takes for each to have about so many distinct words, which fill some 150 MB.
 MEMO_WORDS = 1_000_000
+# Distinct words are counted by the hashes of a share of them, about this many for each bucket.
+_MARKS_PER_BUCKET = 256
 
 # No UTF-8 text holds this byte.
 _SEPARATOR = b"\xff"
-_BLOCKS = "doc_ids array<long>, offsets array<long>, slots binary, requests array<struct<bucket: int, words: binary>>"
+_BLOCKS = (
+    "doc_ids array<long>, offsets array<long>, slots binary, requests array<struct<bucket: int, words: binary>>, "
+    "marks array<long>"
+)
 _REQUESTS = pa.list_(pa.struct([("bucket", pa.int32()), ("words", pa.binary())]))
 
 
@@ -63,7 +68,8 @@ class Vocabulary:
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """`doc_id` and the token `ids` of each row's whole text, without special tokens.
 
-    Every row gives one row, also if it is repeated or its id is null. A null or empty text has no ids.
+    Every row gives one row, also if it is repeated or its id is null. A null or empty text has no ids, an empty table
+    gives no rows, and other columns are ignored whatever their names.
     """
     return map_encoded(docs, vocabulary, lambda block: block, "doc_id long, ids array<int>", block_bytes)
 
@@ -80,19 +86,24 @@ def map_encoded(
     Python code that follows `encode` as a step of its own takes a second worker, and the ids there through the JVM.
     """
     spark = docs.sparkSession
-    buckets, pattern, memo_words = task_count(spark), vocabulary.pattern, MEMO_WORDS
+    buckets, pattern, words_per_mark = task_count(spark), vocabulary.pattern, MEMO_WORDS // _MARKS_PER_BUCKET + 1
     ranks = spark.sparkContext.broadcast(dict(vocabulary.ranks))
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_split(piece, regex.compile(pattern), buckets) for piece in arrays.pieces(batches, block_bytes))
+        for piece in arrays.pieces(batches, block_bytes):
+            yield _split(piece, regex.compile(pattern), buckets, words_per_mark)
 
     blocks = ids_and_texts(docs).mapInArrow(split, _BLOCKS).withColumn("block", F.monotonically_increasing_id())
     blocks = _stored_by_block(blocks, buckets)
-    requests = blocks.select("block", F.inline("requests")).repartitionById(buckets, "bucket")
-    answers = requests.mapInArrow(
-        lambda batches: _answer(batches, ranks.value, memo_words), "block long, bucket int, lengths binary, ids binary"
+    distinct_words = blocks.select(F.explode("marks")).distinct().count() * words_per_mark
+    requests, parts = blocks.select("block", F.inline("requests")), distinct_words // (buckets * MEMO_WORDS) + 1
+    if parts > 1:
+        requests = requests.mapInArrow(lambda batches: _subdivide(batches, buckets * parts), requests.schema)
+    answers = requests.repartitionById(buckets * parts, "bucket").mapInArrow(
+        lambda batches: _answer(batches, ranks.value), "block long, bucket int, lengths binary, ids binary"
     )
-    pairs = blocks.drop("requests").groupBy("block").cogroup(answers.repartition(buckets, "block").groupBy("block"))
+    positions = blocks.drop("requests", "marks").groupBy("block")
+    pairs = positions.cogroup(answers.repartition(buckets, "block").groupBy("block"))
     return pairs.applyInArrow(lambda block, replies: pa.table(function(_reassemble(block, replies))), schema)
 
 
@@ -146,28 +157,44 @@ def merge_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in enumerate(ends) if end]
 
 
-def _split(docs: pa.RecordBatch, pattern: regex.Pattern, buckets: int) -> pa.RecordBatch:
-    """One block: its distinct words in order of bucket, and the number of the word at each position."""
+def _split(docs: pa.RecordBatch, pattern: regex.Pattern, buckets: int, words_per_mark: int) -> pa.RecordBatch:
+    """One block: its distinct words in order of their hashes, and the number of the word at each position."""
     exploded = pa.array(map(pattern.findall, docs["text"].to_pylist()), pa.list_(pa.string()))
     numbered = exploded.flatten().dictionary_encode()
     words = numbered.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    bucket = np.fromiter(map(xxhash.xxh32_intdigest, words), np.int64, len(words)) % buckets
-    order = np.argsort(bucket, kind="stable")
-    asked, starts = np.unique(bucket[order], return_index=True)
-    requests = [
-        (number, zstandard.compress(_SEPARATOR.join(members)))
-        for number, members in zip(asked.tolist(), np.split(words[order], starts[1:]))
-    ]
+    hashes = _hashes(words)
+    order = np.argsort(hashes)
     return pa.record_batch(
         {
             "doc_ids": arrays.as_lists(docs["doc_id"], np.array([0, len(docs)])),
             "offsets": pa.array([exploded.offsets.to_numpy().astype(np.int64)]),
             "slots": [_pack(np.argsort(order)[numbered.indices.to_numpy()])],
-            "requests": pa.array([requests], _REQUESTS),
+            "requests": pa.array([_requests(words[order], hashes[order], buckets)], _REQUESTS),
+            "marks": pa.array([hashes[hashes % words_per_mark == 0].view(np.int64)]),
         }
     )
 
 
+def _hashes(words: np.ndarray) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def _requests(words: np.ndarray, hashes: np.ndarray, buckets: int) -> list[tuple[int, bytes]]:
+    """Words in order of their hashes, packed by bucket. A bucket is a range of hashes, so finer ones keep the order."""
+    asked, starts = np.unique((hashes >> 32) * buckets >> 32, return_index=True)
+    packs = (zstandard.compress(_SEPARATOR.join(members)) for members in np.split(words, starts[1:]))
+    return list(zip(asked.tolist(), packs))
+
+
+def _subdivide(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """The same requests for a larger number of buckets."""
+    for batch in batches:
+        for block, request in zip(batch["block"], batch["words"]):
+            words = np.array(zstandard.decompress(request.as_py()).split(_SEPARATOR), object)
+            finer = pa.array(_requests(words, _hashes(words), buckets), _REQUESTS.value_type)
+            yield pa.record_batch([pa.repeat(block, len(finer)), *finer.flatten()], batch.schema.names)
+
+
 def _stored_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
     """The blocks as a bucketed table in the shared folder. Its name leaves the catalog again; its files stay."""
     spark, name = blocks.sparkSession, f"bpe_blocks_{uuid.uuid4().hex}"
@@ -179,14 +206,12 @@ def _stored_by_block(blocks: DataFrame, buckets: int) -> DataFrame:
     return stored
 
 
-def _answer(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int], memo_words: int) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch], ranks: Mapping[bytes, int]) -> Iterator[pa.RecordBatch]:
     """The ids of each request's words, in the request's order. The task remembers its bucket's words."""
     known: dict[bytes, bytes] = {}
     for batch in batches:
         lengths, ids = [], []
         for request in batch["words"]:
-            if len(known) > memo_words:
-                known.clear()
             words = zstandard.decompress(request.as_py()).split(_SEPARATOR)
             for word in set(words).difference(known):
                 known[word] = np.array(merge_word(word, ranks), "<i4").tobytes()
