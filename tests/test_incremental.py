@@ -27,6 +27,7 @@ from tests.helpers import (
 from tradelake.plans import extract
 from tradelake.plans.audit import audit_facts
 from tradelake.plans.extract import DownloadImport
+from tradelake.silver.breakers import Limits
 from tradelake.sources import downloads
 from tradelake.sources.discovery import discover
 from tradelake.sources.inputs import Inputs, stack
@@ -90,6 +91,13 @@ def test_a_batch_that_dies_between_silver_and_a_fact_doubles_nothing(lake, inges
     assert lake.read_quarantine().count() == 1
 
 
+def test_a_page_is_never_added_to_the_rows_of_another_fetch_after_the_limits_change(spark, lake):
+    pages = [doc(1, trade_page(5)), doc(2, trade_page(3, bad=1), JAN, LATE), doc(3, trade_page(1), JAN, LATE)]
+    for number, (page, limits) in enumerate(zip(pages, [Limits(), Limits(), Limits(max_reject_pct=50)])):
+        LakeIngest(lake, None, limits=limits).ingest(stack(landed(spark, trade=[page]).documents), number)
+    assert values(lake.silver("trade").read(), "doc_id") == [2, 2, 2, 3]
+
+
 def test_an_undated_grid_file_is_opened_only_for_its_own_reports(spark, lake, tmp_path):
     inputs = Inputs(spark, str(tmp_path))
 

@@ -68,11 +68,13 @@ def refresh_facts(lake: Lake, crosswalk: DataFrame | None, run: Run, changes: Ma
     if not months:
         return
     silver = lake.read_silver(months)
-    tables = {name: lake.fact(name).read(months) for name in FACT_SOURCES} | {"survey": silver.crop}
+    tables = silver.by_source() | {name: lake.fact(name).read(months) for name in FACT_SOURCES}
     present = stack({name: rows.select("period") for name, rows in tables.items()}).distinct()
-    rates, present = concurrently(lake.spark, [partial(facts.ready_rates, silver), present.collect])
+    quoted = partial(materialize, facts.rates_shared_with(silver.fx))
+    rates, present = concurrently(lake.spark, [quoted, present.collect])
     held = {name: {month for table, month in present if table == name} for name in tables}
-    ready = {month.period for month in rates.collect()}
+    ready = held["port"] & held["fx"] & held["trade"]
+    rates = rates.where(F.col("period").isin(list(ready)))
     # Facts can be withdrawn without any crosswalk.
     crosswalk = lake.crosswalks().in_force(crosswalk) if ready else lake.crosswalks().read()
 
@@ -85,7 +87,7 @@ def refresh_facts(lake: Lake, crosswalk: DataFrame | None, run: Run, changes: Ma
     writes = []
     for name, sources in FACT_SOURCES.items():
         own, valuing = (changes.get(source, Change()) for source in sources)
-        due = ready & held["survey"] if name == "fact_origin" else ready
+        due = ready & held["crop"] if name == "fact_origin" else ready
         stale = (due ^ held[name]) | due & {*own.replaced, *valuing.months}
         longer = due.intersection(own.grown) - stale
         writes.append(partial(write, name, stale, longer, replace(silver, **{sources[0]: own.added})))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tradelake.execution import concurrently, materialize
+from tradelake.execution import concurrently, in_background, materialize
 from tradelake.plans.build import Change, refresh_facts
 from tradelake.plans.publish import keep_evidence, log_verdicts
 from tradelake.silver.breakers import Judgement, Limits, batches_of, joined_batches
@@ -63,68 +63,105 @@ class LakeIngest:
             raise RuntimeError(f"Micro-batch {micro_batch} was staged with other documents, under another checkpoint.")
         is_retry, run = folder_exists(spark, note), Run(f"ingest batch {micro_batch}")
         write_note(spark, note, "")
-        feeds = {feed.name: feed for feed in FEEDS if feed.name in touched}
-        update = partial(self._update_source, documents, micro_batch, is_retry, run)
-        changes = concurrently(spark, [partial(update, feed, touched[name].months) for name, feed in feeds.items()])
-        refresh_facts(self.lake, self.crosswalk, run, dict(zip(feeds, changes)))
+
+        def take_in(feed: Feed) -> tuple[str, Change]:
+            own = documents.where(F.col("source") == feed.name)
+            arrival = self._stage(own, feed, touched[feed.name].months, micro_batch)
+            start(partial(keep_evidence, arrival.unseen_lines(), feed, self.lake, run))
+            judgement, changed = concurrently(spark, [arrival.judged, partial(arrival.changed_months, self.lake)])
+            start(partial(log_verdicts, judgement, self.lake, run))
+            grown = [month for month, only_grew in changed.items() if only_grew and not is_retry]
+            return feed.name, self._publish(arrival, judgement, sorted(changed.keys() - grown), grown)
+
+        with in_background(spark) as start:
+            changes = concurrently(spark, [partial(take_in, feed) for feed in FEEDS if feed.name in touched])
+            refresh_facts(self.lake, self.crosswalk, run, dict(changes))
         write_note(spark, note, receipt)
 
-    def _update_source(
-        self, documents: DataFrame, micro_batch: int, is_retry: bool, run: Run, feed: Feed, months: list[date]
-    ) -> Change:
-        """Take in one source's documents, and return what that did to its silver."""
-        own, is_new = documents.where(F.col("source") == feed.name), F.col("micro_batch") == micro_batch
-        grid = grid_for(own, months, self.read_port_grid(), self.lake, "lake_ingest") if feed is PORT else None
-        staged = keep_batch(feed.check(Landed({feed.name: own}, grid)), self.lake, feed.name, micro_batch).read(months)
-        new_lines = unseen = staged.where(is_new)
-        counts = batches_of(new_lines, feed, self.limits)
+    def _stage(self, documents: DataFrame, feed: Feed, months: list[date], micro_batch: int) -> _Arrival:
+        grid = grid_for(documents, months, self.read_port_grid(), self.lake, "lake_ingest") if feed is PORT else None
+        lines = keep_batch(feed.check(Landed({feed.name: documents}, grid)), self.lake, feed.name, micro_batch).read()
+        counts = batches_of(lines.where(F.col("micro_batch") == micro_batch), feed, self.limits)
         ledger = keep_batch(counts, self.lake, f"{feed.name}_counts", micro_batch).read(months)
-        now, before = (_deliveries(ledger, feed, last) for last in (micro_batch, micro_batch - 1))
-
-        judgement = Judgement(feed, new_lines, materialize(joined_batches(now, feed, self.limits)))
-        previous = replace(judgement, batches=joined_batches(before, feed, self.limits))
-        repeated = ledger.limit(0)
-        if feed is PORT:
-            repeated = ledger.where(is_new).join(before, "doc_id", "left_semi")
-            unseen = new_lines.join(repeated, "doc_id", "left_anti")
-            staged = staged.join(now, ["doc_id", "micro_batch"], "left_semi")
-        changed = _changed_months(previous, judgement, repeated)
-        grown = [month for month, only_grew in changed.items() if only_grew and not is_retry]
-        replaced = [month for month in changed if month not in grown]
-        added = judgement.published_rows().where(F.col("period").isin(grown))
-
-        def publish() -> None:
-            silver = self.lake.silver(feed.name)
-            if replaced:
-                whole_months = replace(judgement, lines=staged.where(F.col("period").isin(replaced)))
-                silver.replace_partitions(whole_months.published_rows(), replaced)
-            if grown:
-                silver.extend(added)
+        return _Arrival(feed, self.limits, micro_batch, months, lines, ledger)
 
-        logs = [partial(log_verdicts, judgement, self.lake, run), partial(keep_evidence, unseen, feed, self.lake, run)]
-        concurrently(self.lake.spark, [publish, *logs])
+    def _publish(self, arrival: _Arrival, judgement: Judgement, replaced: list[date], grown: list[date]) -> Change:
+        silver = self.lake.silver(arrival.feed.name)
+        added = judgement.published_rows().where(F.col("period").isin(grown))
+        if replaced:
+            silver.replace_partitions(replace(judgement, lines=arrival.all_lines(replaced)).published_rows(), replaced)
+        if grown:
+            silver.extend(added)
         return Change(replaced, grown, added)
 
 
-def _deliveries(ledger: DataFrame, feed: Feed, last: int) -> DataFrame:
-    """The counts of what had arrived by the micro-batch `last`. Of a port report only the latest delivery counts."""
-    arrived = ledger.where(F.col("micro_batch") <= last)
-    if feed is not PORT:
-        return arrived
-    latest = F.max("micro_batch").over(Window.partitionBy("doc_id"))
-    return arrived.withColumn("latest", latest).where("micro_batch = latest").drop("latest")
-
-
-def _changed_months(before: Judgement, now: Judgement, repeated: DataFrame) -> dict[date, bool]:
-    """The months whose published rows may differ, and whether they only grew: all editions in force have stayed so."""
-    edition = "batch_id" if "doc_id" in now.feed.batch else "fetched_at"
-    sides = {"had": before.in_force(), "has": now.in_force(), "repeated": repeated.select("period", edition)}
-    editions = stack(sides, "side").groupBy("period", edition).agg(
-        *(F.max(F.when(F.col("side") == side, F.col("valid_rows"))).alias(side) for side in ("had", "has")),
-        F.bool_or(F.col("side") == "repeated").alias("repeated"),
-    )
-    months = editions.groupBy("period").agg(
-        F.expr("bool_or(repeated OR NOT had <=> has) AS differs"),
-        F.expr("count(had) > 0 AND bool_and(has IS NOT NULL AND NOT repeated) AS only_grew"),
-    )
-    return dict(months.where("differs").select("period", "only_grew").collect())
+@dataclass(frozen=True)
+class _Arrival:
+    """One source's part of a micro-batch: its `months`, all staged `lines`, and the `ledger` of their counts."""
+
+    feed: Feed
+    limits: Limits
+    micro_batch: int
+    months: list[date]
+    lines: DataFrame
+    ledger: DataFrame
+
+    def judged(self) -> Judgement:
+        """The new lines, with the verdicts on all that has arrived for their months."""
+        judgement = self._judged_through(self.micro_batch)
+        return replace(judgement, batches=materialize(judgement.batches))
+
+    def unseen_lines(self) -> DataFrame:
+        return self._new(self.lines).join(self._repeated().selectExpr("batch_id AS doc_id"), "doc_id", "left_anti")
+
+    def all_lines(self, months: list[date]) -> DataFrame:
+        """The lines of whole months, read from only the micro-batches that brought any."""
+        in_months = F.col("period").isin(months)
+        numbers = self.ledger.where(in_months).agg(F.collect_set("micro_batch")).first()[0]
+        lines = self.lines.where(in_months & F.col("micro_batch").isin(numbers))
+        if self.feed is not PORT:
+            return lines
+        return lines.join(self._deliveries(self.micro_batch), ["doc_id", "micro_batch"], "left_semi")
+
+    def changed_months(self, lake: Lake) -> dict[date, bool]:
+        """The months whose published rows may differ now, and whether they only grew.
+
+        They did if all editions in force have stayed so, and silver holds just the rows that those had. It may not,
+        as after a change of the limits.
+        """
+        edition = "batch_id" if "doc_id" in self.feed.batch else "fetched_at"
+        sides = {
+            "had": self._judged_through(self.micro_batch - 1).in_force(),
+            "has": self._judged_through(self.micro_batch).in_force(),
+            "repeated": self._repeated().selectExpr("period", edition, "1 AS valid_rows"),
+            "stored": lake.silver(self.feed.name).read(self.months).selectExpr("period", "1 AS valid_rows"),
+        }
+        editions = stack(sides, "side").groupBy("period", edition)
+        editions = editions.agg(*(F.expr(f"sum(valid_rows) FILTER (WHERE side = '{one}') AS {one}") for one in sides))
+        months = editions.groupBy("period").agg(
+            F.expr("count(repeated) > 0 OR bool_or(NOT had <=> has) AS differs"),
+            F.expr("count(repeated) = 0 AND count(had + has) = count(had) AND sum(had) = sum(stored) AS only_grew"),
+        )
+        return {month.period: bool(month.only_grew) for month in months.where("differs").collect()}
+
+    def _judged_through(self, last: int) -> Judgement:
+        batches = joined_batches(self._deliveries(last), self.feed, self.limits)
+        return Judgement(self.feed, self._new(self.lines), batches)
+
+    def _deliveries(self, last: int) -> DataFrame:
+        """The counts of what had come by the micro-batch `last`. Of a port report only the latest delivery counts."""
+        arrived = self.ledger.where(F.col("micro_batch") <= last)
+        if self.feed is not PORT:
+            return arrived
+        latest = F.max("micro_batch").over(Window.partitionBy("doc_id"))
+        return arrived.withColumn("latest", latest).where("micro_batch = latest").drop("latest")
+
+    def _repeated(self) -> DataFrame:
+        """The counts of the port reports that have now come again."""
+        if self.feed is not PORT:
+            return self.ledger.limit(0)
+        earlier = self.ledger.where(F.col("micro_batch") < self.micro_batch)
+        return self._new(self.ledger).join(earlier, "doc_id", "left_semi")
+
+    def _new(self, staged: DataFrame) -> DataFrame:
+        return staged.where(F.col("micro_batch") == self.micro_batch)

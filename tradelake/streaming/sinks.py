@@ -70,8 +70,10 @@ def for_each_batch(
 
 
 def keep_batch(rows: DataFrame, lake: Lake, name: str, micro_batch: int) -> Table:
-    """Add a micro-batch's rows to the table `staging/<name>`. A batch that is run again replaces itself."""
-    tagged = rows.withColumn("micro_batch", F.lit(micro_batch))
-    table = lake.table(f"staging/{name}", schema_of(tagged), ("period", "micro_batch"))
-    table.replace_partitions(tagged)
-    return table
+    """Add a micro-batch's rows to the table `staging/<name>`. A batch that is run again replaces itself.
+
+    The rows are not shuffled. Each file is sorted by month, so a reader of some months skips the others.
+    """
+    schema = schema_of(rows)
+    lake.table(f"staging/{name}/micro_batch={micro_batch}", schema, ()).overwrite(rows.sortWithinPartitions("period"))
+    return lake.table(f"staging/{name}", f"{schema}, micro_batch int", ("micro_batch",))
