@@ -3,6 +3,7 @@
 import base64
 import math
 from collections import Counter
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,43 @@ def test_features_are_the_popular_rare_windows_of_each_text_alone(ranks):
     assert fingerprints._features(data, offsets, ranks).tolist() == expected
 
 
+def split_mix(value):
+    value = (value + 0x9E3779B97F4A7C15) % 2**64
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        value = (value ^ value >> shift) * factor % 2**64
+    return value ^ value >> 31
+
+
+def plain_filters(data, ranks):
+    """A text's chain of Bloom filters, each as the set of its bits."""
+
+    def bits(start):
+        quads = [int.from_bytes(data[at : at + 8], "little") for at in range(start, start + WINDOW_BYTES, 8)]
+        mixed = split_mix(sum(split_mix(quad) * (split_mix(number) | 1) for number, quad in enumerate(quads)))
+        return {mixed >> 11 * number & 2047 for number in range(5)}
+
+    return [set().union(*map(bits, starts)) for starts in batched(plain_features(data, ranks), 128)]
+
+
+def plain_likeness(one, other):
+    def found(own, theirs):
+        chance, shared = len(own) * len(theirs) / 2048, len(own & theirs)
+        is_noise = shared <= chance + 4 * math.sqrt(chance * (1 - max(len(own), len(theirs)) / 2048))
+        return 0 if is_noise else len(own) * (shared - chance) / (len(own) - chance)
+
+    best = [max(found(own, theirs) for theirs in far) for near, far in ((one, other), (other, one)) for own in near]
+    return min(sum(best) / sum(map(len, one + other)), 1)
+
+
+def test_filters_and_likeness_equal_plain_sets_of_bits(ranks):
+    texts = [TEXT[:9000], TEXT[2000:7000] + prose(7, 500), prose(8, 30)]
+    digests, chains = fingerprints._digests(pa.array(texts), ranks), [plain_filters(t.encode(), ranks) for t in texts]
+    for digest, chain in zip(digests, chains):
+        filters = (sum(1 << 2047 - bit for bit in bits).to_bytes(256) for bits in chain)
+        assert base64.b64decode(digest) == b"".join(filters)
+        assert fingerprints._likeness(digests[0], digest) == pytest.approx(plain_likeness(chains[0], chain))
+
+
 def test_equal_texts_have_equal_fingerprints_wherever_they_stand(spark, ranks):
     texts = [*ODD_TEXTS, TEXT, "x" * 100_000, prose(5, 200_000)]
     docs = documents(spark, texts + texts[::-1]).coalesce(1)

@@ -66,3 +66,19 @@ def test_the_mix_repeats_whole_rows_as_planned(spark, texts):
     copies = by_id(mixing_plan(docs, (3, 1)), "copies")
     assert Counter(rows(mix(docs, (3, 1)))) == +Counter({row: copies[row[0]] for row in rows(docs)})
     assert sorted(filter(None, copies.values())) == ([1, 3] if any(texts) else [])
+
+
+def test_rounding_equals_pivoting_one_pair_at_a_time(spark):
+    sizes = [1 + number * 7 % 23 for number in range(50)]
+    dice = dict(rows(spark.range(len(sizes)).selectExpr("id", "shiftrightunsigned(xxhash64(0, 0, id), 11)")))
+    held, *others = sorted(range(len(sizes)), key=lambda doc_id: (sizes[doc_id], doc_id), reverse=True)
+    mass = [size * 0.375 for size in sizes]
+    for new in others:
+        both = mass[held] + mass[new]
+        held_gain, new_gain = (min(sizes[one], both) - mass[one] for one in (held, new))
+        taker, giver = (held, new) if dice[new] / 2**53 * (held_gain + new_gain) < new_gain else (new, held)
+        mass[taker] = min(sizes[taker], both)
+        mass[giver] = both - mass[taker]
+        held = giver if mass[taker] == sizes[taker] else taker
+    plan = mixing_plan(documents(spark, ["w " * size for size in sizes], source=["s"] * 50), [1], share=0.375)
+    assert by_id(plan, "copies") == {doc_id: int(2 * mass[doc_id] >= size) for doc_id, size in enumerate(sizes)}

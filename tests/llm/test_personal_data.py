@@ -47,6 +47,14 @@ def test_patterns_discover_identifiers_over_two_generations_and_nothing_else(spa
     assert [len(spans) for spans in found[4:]] == [0] * 20 + [1] * 56
 
 
+def test_a_pattern_scores_its_seeds_against_unknown_and_ordinary_fillers(spark):
+    seeds, unknown, ordinary = 24, 6, 3
+    fillers = [f"user{n}@example.org" for n in range(seeds)] + [f"PG7712{n}" for n in range(unknown)]
+    texts = [f"reach {filler}" for filler in fillers + ["out"] * ordinary]
+    (span,) = by_id(find_personal_data(documents(spark, texts)), "spans")[seeds]
+    assert span["kind"] == "email" and abs(span["confidence"] - seeds / (seeds + unknown / 5 + ordinary + 1)) < 1e-9
+
+
 def test_the_given_documents_keep_all_validated_spans(spark, folder):
     texts, results = given(folder, "documents", "doc_id", "text"), rows(queries.personal_data(spark, folder))
     assert len(results) == len(texts)

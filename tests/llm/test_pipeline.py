@@ -20,7 +20,7 @@ def write_inputs(spark, folder, texts, toxic=()):
 
 def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = [prose(number, 50) + " snargle blort, snargle" * (number < 20) for number in range(100)]
-    texts += [texts[50], f"{texts[51]}\nits own line", texts[52].upper(), *ODD_TEXTS]
+    texts += [texts[50], f"{texts[51]}\nits own line", texts[52].upper(), "long" * 500_000, *ODD_TEXTS]
     write_inputs(spark, tmp_path, texts, toxic=range(20))
     results = [spark.read.parquet(f"{tmp_path}/documents.parquet")]
     for _, stage in corpus_pipeline.STAGES:

@@ -1,6 +1,7 @@
 """The tagger against enumeration, and toxicity scores on held-out documents. The insults here are made up."""
 
 import random
+import zlib
 from itertools import product
 
 import numpy as np
@@ -68,6 +69,25 @@ def test_without_both_classes_all_texts_score_alike(spark, marks):
     assert 0 < score < 1
 
 
+def test_a_score_right_at_the_threshold_is_toxic(spark, model):
+    docs = documents(spark, ["you snargle"])
+    ((score,),) = rows(score_toxicity(docs, model), "score")
+    verdicts = [rows(score_toxicity(docs, model, limit), "predicted") for limit in (score, score + 1e-12)]
+    assert verdicts == [[(1,)], [(0,)]]
+
+
+def test_held_out_labels_change_no_score(spark, tmp_path):
+    texts = [prose(number, 30) + " snargle blort" * (number % 4 == 0) for number in range(120)]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+
+    def scores(flipped):
+        marks = [(at, int((at % 4 == 0) != (zlib.crc32(b"%d" % at) % 3 == flipped))) for at in range(len(texts))]
+        labels(spark, *marks).write.parquet(f"{tmp_path}/labels.parquet", "overwrite")
+        return rows(queries.toxicity_scores(spark, str(tmp_path)), "doc_id", "score")
+
+    assert scores(flipped=None) == scores(flipped=1) != scores(flipped=0)
+
+
 def test_held_out_documents_are_classified_well(spark, folder):
     toxic, scored = given(folder, "labels", "doc_id", "toxic"), queries.toxicity_scores(spark, folder).collect()
     assert len(scored) == len(given(folder, "documents", "doc_id", "text"))

@@ -1,7 +1,8 @@
 """Operators that turn a corpus of documents into training data for language models.
 
 Unless a function says otherwise, `docs` is a DataFrame with an integer `doc_id` and a string `text`. Other
-columns may have any name: they are ignored, or kept as they are where a function returns documents.
+columns may have any name: they are ignored, or kept as they are where a function returns documents. An empty
+table gives an empty result with the usual columns, and a text may be of any length that one task can hold.
 
 The rest of the library does not depend on this package.
 """

@@ -34,7 +34,8 @@ _N_LOG_N = np.rint(64 * np.arange(WINDOW_BYTES + 1) * np.log2(np.arange(WINDOW_B
 def entropy_ranks(docs: DataFrame) -> np.ndarray:
     """The rank of each entropy class, 0 for the rarest, counted over all windows of every `text`.
 
-    Fingerprints can be compared only if they were made with the same ranks, so keep these with them.
+    Fingerprints can be compared only if they were made with the same ranks, so keep these with them. Null texts
+    have no windows, repeated rows count each time, and other columns are ignored. An empty table still gives ranks.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

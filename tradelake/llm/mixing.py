@@ -32,7 +32,7 @@ def mixing_plan(
     excess goes to the other sources by weight.
 
     A null or blank text has size 0 and gets no copy. Rows with the same id count as one document, and rows
-    without an id take no part.
+    without an id take no part. An empty table gives no rows, and other columns are ignored whatever their names.
     """
     if not weights or min(weights) <= 0:
         raise ValueError("Weights must be positive.")

@@ -32,7 +32,8 @@ def near_duplicate_groups(
     `coordinates`; a pair right at the threshold fails to with a chance of `miss_rate` at most.
 
     A null or blank text has an empty set and is linked with nothing. Rows with the same id count as one
-    document, and rows without an id take no part.
+    document, and rows without an id take no part. An empty table gives no rows, and other columns are ignored
+    whatever their names.
     """
     texts = ids_and_texts(one_row_per_id(docs))
     min_matches = match_threshold(coordinates, min_percent / 100, miss_rate)

@@ -135,7 +135,10 @@ def search(
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.95) -> DataFrame:
-    """Index `vectors`, calibrate for `recall` and `search`. Both tables have `vec_id` and `embedding`."""
+    """Index `vectors`, calibrate for `recall` and `search`. Both tables have `vec_id` and `embedding`.
+
+    Other columns are ignored whatever their names. If either table is empty, there are no rows.
+    """
     index = build_index(vectors)
     return search(index, queries, k, calibrate(index, queries, k, recall))
 

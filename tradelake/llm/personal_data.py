@@ -49,7 +49,7 @@ def find_personal_data(docs: DataFrame, min_confidence: float = 0.7, min_support
     hashes and offsets, never the identifiers themselves.
 
     A null or empty text has no spans. Rows with the same id count as one document, and rows without an id take
-    no part.
+    no part. An empty table gives no rows, and other columns are ignored whatever their names.
     """
     texts = ids_and_texts(one_row_per_id(docs))
     found = texts.mapInArrow(lambda batches: map(_mentions, arrays.pieces(batches, _PIECE_BYTES)), _MENTIONS)

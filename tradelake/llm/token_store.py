@@ -43,6 +43,7 @@ def write_tokens(
 
     The files' names and the rows in each ascend by `doc_id`. The tokenizer adds no special tokens, so a null or
     empty text is only the end id. Rows with the same id count as one document, and rows without an id take no part.
+    An empty table gives a folder without rows, and other columns are ignored whatever their names.
     """
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(_Encoder(Path(tokenizer_file).read_text("utf-8")))

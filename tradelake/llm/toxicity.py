@@ -54,7 +54,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
     A span is a run of words that are each more likely toxic than not, as `start` and exclusive `end` in code
     points, with its highest `probability`. Every row gives one row, also if it is repeated or its id is null.
-    A null or empty text has no spans and the score of a text without any sign of toxicity.
+    A null or empty text has no spans and the score of a text without any sign of toxicity. An empty table gives no
+    rows, and other columns are ignored whatever their names.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
