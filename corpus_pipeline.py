@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the input folder. All but the last
 return the columns that they were given. A null text counts as empty, rows with the same id count as one document
-from the second stage on, and rows without an id go no further than the first.
+from the second stage on, and rows without an id go no further than the first. Further columns may have any name, texts
+are taken whole however long they are, and an empty table passes every stage as an empty table.
 """
 
 from __future__ import annotations
@@ -28,7 +29,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group of similar lines. A document that loses all it said goes."""
+    """Keep the first of each group of similar lines. A document that loses all it said goes.
+
+    Of a near copy only the lines that are its own remain. Those resemble nothing, so the next stage keeps them.
+    """
     removed = unused_name(docs, "n_removed")
     kept = dedup_lines(docs, count_as=removed).where((F.col(removed) == 0) | F.col("text").rlike(r"\S"))
     if "n_chars" in docs.columns:
