@@ -39,6 +39,8 @@ PACK_BYTES = 2**20
 # An area with more outsiders than this is a crowd. Either way of treating it gives the same links.
 CROWD = 256
 _FOLLOWERS_PER_SALT = 200
+# Comparing fewer pairs than this takes less time than starting a Python task.
+_MIN_PAIRS_PER_TASK = 100
 # Lists up to this length are too many and too small for tiles. Each member is compared with the few others directly.
 _SHORT_LIST = 16
 
@@ -135,7 +137,8 @@ def _confirmed(sets: DataFrame, pairs: DataFrame, rule: LinkRule) -> DataFrame:
     anchors = pairs.select("peer", "salt").distinct().join(sets.toDF("peer", "peer_keys", "peer_text"), "peer")
     matching = F.size(F.array_intersect("keys", "peer_keys")) >= rule.min_matches
     candidates = pairs.join(sets, "node").join(anchors, ["peer", "salt"]).where(matching)
-    return candidates.select("node", "peer", "text", "peer_text").mapInArrow(confirm, "node long, peer long")
+    texts = candidates.select("node", "peer", "text", "peer_text").coalesce(pairs.count() // _MIN_PAIRS_PER_TASK + 1)
+    return texts.mapInArrow(confirm, "node long, peer long")
 
 
 def _undecided(postings: DataFrame, roots: DataFrame) -> DataFrame:
