@@ -8,6 +8,8 @@ labels, turns a document's highest marginals into its score.
 
 from __future__ import annotations
 
+import ctypes
+import platform
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -46,7 +48,9 @@ def fit_toxicity(
     Null labels are ignored, an id that is labelled both ways is toxic, and near copies count once. Without
     examples of both classes, every text gets the same score.
     """
-    return _fit(*_sample(docs, labels, max_documents, max_chars))
+    model = _fit(*_sample(docs, labels, max_documents, max_chars))
+    _return_freed_memory()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
@@ -72,6 +76,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
     return scored.select("doc_id", "score", (F.col("score") >= threshold).cast("int").alias("predicted"), "spans")
 
 
+def _return_freed_memory() -> None:
+    """Otherwise the allocators keep the fit's working memory, some 100 MB, for the rest of a long job."""
+    pa.default_memory_pool().release_unused()
+    if platform.libc_ver()[0] == "glibc":
+        ctypes.CDLL(None).malloc_trim(0)
+
+
 def _sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_chars: int) -> tuple[pa.Table, float]:
     """The bounded sample of `text` and `toxic` in random order, and the toxic share of all labelled documents."""
     labels = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
