@@ -10,7 +10,9 @@ from tests.helpers import frame, rows
 from tests.llm import brute_force
 from tests.llm.corpus import given, with_clashing_columns, with_odd_ids
 from tradelake.llm import queries
-from tradelake.llm.neighbours import build_index, calibrate, in_blocks, nearest_neighbours, search
+from tradelake.llm.kmeans_tree import KMeansTree
+from tradelake.llm.neighbours import calibrate, nearest_neighbours, search
+from tradelake.llm.tree_index import CROWDED, build_index, in_blocks, usable_vectors, visited_leaves
 
 
 def table(spark, vectors):
@@ -51,10 +53,48 @@ def test_visiting_all_leaves_is_exact_across_shards_blocks_and_a_third_of_copies
     points[::3] = points[0]
     vectors = dict(enumerate(points.tolist()))
     index = build_index(stored := table(spark, vectors), sample_values=7 * 200, branching=4, leaf_size=8)
-    result = search(index, stored.where("vec_id % 10 = 0"), 5, len(index.counts), shard_rows=50, block_queries=30)
+    result = search(index, stored.where("vec_id % 10 = 0"), 5, index.leaves.count(), shard_rows=50, block_queries=30)
     assert index.counts.sum() == 900 and recall(result, vectors, 5) == (90, 1.0)
 
 
+def clustered(count):
+    """Unit vectors in groups of about 20, which in turn lie around eight far-apart centres."""
+    draw = np.random.default_rng(3)
+    groups = draw.normal(size=(8, 16))[draw.integers(8, size=count // 20)] + draw.normal(0, 0.4, (count // 20, 16))
+    points = groups[draw.integers(len(groups), size=count)] + draw.normal(0, 0.05, (count, 16))
+    return dict(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+
+
+def test_leaves_stay_bounded_and_scans_grow_slowly_far_beyond_the_sample(spark):
+    scanned = []
+    for count in (4000, 32_000):
+        stored = table(spark, vectors := clustered(count))
+        index, asked = build_index(stored, sample_values=16 * 200, leaf_size=16), stored.where("vec_id % 100 = 0")
+        sizes = dict(rows(index.leaves, "leaf", "size"))
+        assert sizes == dict(rows(index.rows.groupBy("leaf").count())) and sum(sizes.values()) == count
+        assert max(sizes.values()) <= CROWDED * 16 < index.counts.max()
+
+        visits = calibrate(index, stored.where("vec_id % 20 = 1"), k=10)
+        answered, share = recall(search(index, asked, 10, visits), vectors, 10)
+        assert answered == count // 100 and share >= 0.9
+        visited = visited_leaves(index, usable_vectors(asked), visits, 10)
+        scanned.append(visited.groupBy().sum("size").first()[0] / answered)
+    assert len(index.tiers) > 1 and scanned[1] < 3 * scanned[0]
+
+
+def test_one_visit_still_gives_k_rows_from_tiny_leaves_of_subtrees(spark):
+    stored = table(spark, vectors := clustered(400))
+    index = build_index(stored, sample_values=16 * 40, leaf_size=3)
+    assert index.tiers and recall(search(index, stored.where("vec_id % 10 = 0"), 50, 1), vectors, 50)[0] == 40
+
+
+def test_a_tree_is_the_same_after_it_was_stored():
+    tree = KMeansTree.fit(np.random.default_rng(4).normal(size=(300, 5)), branching=3, leaf_size=4)
+    stored = KMeansTree.of_row(tree.as_row(), 0)
+    assert stored.children == tree.children
+    assert np.array_equal(stored.centres, tree.centres) and np.array_equal(stored.reach, tree.reach)
+
+
 def test_a_shard_is_repeated_only_as_often_as_its_own_visitors_need(spark):
     filed = frame(spark, "vec_id long, shard long", (0, 0), (1, 1), (2, 2))
     visits = [*((query_id, 0) for query_id in range(300)), (7, 1)]

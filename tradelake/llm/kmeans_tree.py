@@ -8,13 +8,17 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+
+TREE_COLUMNS = "centres array<double>, reach array<double>, fanout array<long>"
 
 
 @dataclass(frozen=True)
 class KMeansTree:
     """Nodes are numbered level by level from the root, 0. A leaf has an empty range of `children`.
 
-    `reach` is by how much a node's best vector is expected to beat its centre, for a query of length 1.
+    `reach` is by how much a node's best vector is expected to beat its centre: for a query of length 1 along the
+    centre, and for one across it. The two differ widely, since vectors of equal length spread only across.
     """
 
     centres: np.ndarray
@@ -28,13 +32,28 @@ class KMeansTree:
         while len(children) < len(members):
             points = sample[rows := members[len(children)]]
             centres.append(points.mean(axis=0))
-            reach.append(np.sqrt(points.var(axis=0).mean() * 2 * np.log(len(points))))
+            reach.append(_reach(points, centres[-1]))
             cluster = _kmeans(points, min(branching, math.ceil(len(points) / leaf_size)), random)
             parts = [rows[cluster == number] for number in np.unique(cluster)]
             children.append(range(len(members), len(members) + len(parts)) if len(parts) > 1 else range(0))
             members += parts[: len(children[-1])]
         return cls(np.array(centres), np.array(reach), children)
 
+    @classmethod
+    def of_row(cls, trees: pa.Table, row: int) -> KMeansTree:
+        centres, reach, fanout = (trees[name][row].values.to_numpy() for name in ("centres", "reach", "fanout"))
+        ends = 1 + np.cumsum(fanout)
+        return cls(centres.reshape(len(fanout), -1), reach.reshape(-1, 2), list(map(range, ends - fanout, ends)))
+
+    def as_row(self) -> pa.Table:
+        """The tree as a table of one row with the `TREE_COLUMNS`."""
+        fanout = [len(below) for below in self.children]
+        return pa.table({"centres": [self.centres.ravel()], "reach": [self.reach.ravel()], "fanout": [fanout]})
+
+    def by_node(self, nodes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The `sizes` of some `nodes` as one number for every node."""
+        return np.bincount(nodes, sizes, len(self.children)).astype(np.int64)
+
     def leaves_of(self, vectors: np.ndarray) -> np.ndarray:
         """The leaf that each vector reaches by always going to the nearest child."""
         leaves, pending = np.zeros(len(vectors), np.int64), [(0, np.arange(len(vectors)))]
@@ -46,17 +65,46 @@ class KMeansTree:
                 pending += [(below[number], rows[nearest == number]) for number in np.unique(nearest)]
         return leaves
 
-    def best_bins(self, query: np.ndarray) -> Iterator[int]:
-        """All leaves, lazily, always going on from the most promising branch that was passed so far."""
-        length, queue = np.linalg.norm(query), [(0.0, 0)]
+    def promises(self, queries: np.ndarray) -> np.ndarray:
+        """The best score that each query can expect under each node."""
+        scores, lengths = queries @ self.centres.T, np.linalg.norm(self.centres, axis=1)
+        along = scores / np.where(lengths > 0, lengths, 1)
+        across = np.sqrt(np.maximum((queries**2).sum(axis=1, keepdims=True) - along**2, 0))
+        return scores + np.hypot(along * self.reach[:, 0], across * self.reach[:, 1])
+
+    def best_bins(self, promises: np.ndarray) -> Iterator[int]:
+        """All leaves, lazily, always going on from the most promising branch that one query has passed so far."""
+        priorities, queue = (-promises).tolist(), [(0.0, 0)]
         while queue:
             _, node = heapq.heappop(queue)
             if not (below := self.children[node]):
                 yield node
-                continue
-            part = slice(below.start, below.stop)
-            for entry in zip((-self.centres[part] @ query - length * self.reach[part]).tolist(), below):
-                heapq.heappush(queue, entry)
+            for child in below:
+                heapq.heappush(queue, (priorities[child], child))
+
+    def visit(self, queries: np.ndarray, sizes: np.ndarray, visits: int, k: int) -> tuple[np.ndarray, ...]:
+        """Query number, leaf and promise of each query's first `visits` bins, or enough for more than `k` vectors.
+
+        Leaves that hold nothing by `sizes` do not count.
+        """
+        promises, held, paths = self.promises(queries), sizes.tolist(), []
+        for promised in promises:
+            path, seen = [], 0
+            for leaf in filter(held.__getitem__, self.best_bins(promised)):
+                path.append(leaf)
+                seen += held[leaf]
+                if len(path) >= visits and seen > k:
+                    break
+            paths.append(np.array(path, np.int64))
+        askers, leaves = np.repeat(np.arange(len(paths)), [len(path) for path in paths]), np.concatenate(paths)
+        return askers, leaves, promises[askers, leaves]
+
+
+def _reach(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
+    """The expected maximum of as many normal deviates as there are points, along their centre and across it."""
+    along = (points @ centre / (np.linalg.norm(centre) or 1)).var()
+    across = max(points.var(axis=0).sum() - along, 0) / max(len(centre) - 1, 1)
+    return np.sqrt(np.array([along, across]) * 2 * np.log(len(points)))
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
-"""Approximate nearest neighbours by inner product, over a hierarchical k-means tree.
+"""Approximate nearest neighbours by inner product, over the hierarchical k-means tree of `tree_index`.
 
-The tree is fitted on a bounded sample and every vector is filed under one of its leaves. Leaves are packed into
-shards of bounded size, and a crowded leaf is spread over several. Each query walks the tree best bin first and
-is sent to the shards of the leaves it visits. How many leaves it visits is calibrated against brute force.
+Leaves are packed into shards of bounded size, and a leaf of many copies is spread over several. Each query walks the
+tree best bin first and is sent to the shards of the leaves it visits. How many leaves it visits is calibrated against
+brute force.
 """
 
 from __future__ import annotations
@@ -10,97 +10,70 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm import arrays
-from tradelake.llm.documents import join_side, one_row_per_id, settle
-from tradelake.llm.kmeans_tree import KMeansTree
+from tradelake.llm.documents import join_side, settle
+from tradelake.llm.tree_index import (
+    BLOCK_QUERIES,
+    SHARD_ROWS,
+    Index,
+    build_index,
+    in_shards,
+    usable_vectors,
+    visited_leaves,
+    with_visitors,
+)
 
 _log = logging.getLogger(__name__)
 _HITS = "query_id long, vec_id long, leaf long, score double"
-_ROUTES = "vec_id long, vector array<double>, shard long, leaves array<long>"
 _ARROW_HITS = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "leaf": pa.int64(), "score": pa.float64()})
 _SCORES_AT_ONCE = 2**21
 
 
-@dataclass(frozen=True)
-class Index:
-    """The tree, the stored `rows` (`vec_id`, `vector`, `leaf`), and how many of them each node holds itself."""
-
-    tree: Broadcast[KMeansTree]
-    rows: DataFrame
-    counts: np.ndarray
-
-
-def usable_vectors(vectors: DataFrame) -> DataFrame:
-    """`vec_id` and the `embedding` as a `vector` of doubles.
-
-    Vectors that are null, empty or zero, or that hold a null or non-finite number, take no part, nor do rows
-    without an id. Rows with the same id count once.
-    """
-    rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>").alias("vector"))
-    usable = F.forall("vector", lambda x: F.abs(x) < math.inf) & F.exists("vector", lambda x: x != 0)
-    return one_row_per_id(rows.where(usable), "vec_id")
-
-
-def build_index(vectors: DataFrame, sample_values: int = 4_000_000, branching: int = 32, leaf_size: int = 32) -> Index:
-    """File all `usable_vectors` in a tree fitted on a random sample of at most `sample_values` numbers.
-
-    Shorter vectors count as padded with zeros.
-    """
-    rows = usable_vectors(vectors)
-    width, total = rows.agg(F.coalesce(F.max(F.size("vector")), F.lit(1)), F.count("*")).first()
-    size = max(sample_values // width, 1)
-    drawn = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / 2.0**53
-    sample = rows.where(drawn * total < 2 * size + 20).orderBy(drawn, "vec_id").limit(size).toArrow()
-    points = _matrix(sample["vector"], width) if len(sample) else np.zeros((1, width))
-    tree = vectors.sparkSession.sparkContext.broadcast(KMeansTree.fit(points, branching, leaf_size))
-
-    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("leaf", pa.array(tree.value.leaves_of(_matrix(batch["vector"], width))))
-
-    rows = settle(rows.mapInArrow(file, "vec_id long, vector array<double>, leaf long"))
-    counts, filled = np.zeros(len(tree.value.children), np.int64), rows.groupBy("leaf").count().toArrow()
-    counts[filled["leaf"].to_numpy()] = filled["count"].to_numpy()
-    return Index(tree, rows, counts)
-
-
 def calibrate(index: Index, queries: DataFrame, k: int, recall: float = 0.95, probes: int = 256) -> int:
     """How many leaves a query must visit: widened until `recall` is reached with two standard errors to spare.
 
     Recall is measured for a random sample of at most `probes` queries, against brute force over all vectors.
     """
     sample = usable_vectors(queries).orderBy(F.xxhash64("vec_id", F.lit(1)), "vec_id").limit(probes).toArrow()
-    width = index.tree.value.centres.shape[1]
+    spark, width = queries.sparkSession, index.width
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (hits for batch in batches for hits in _best(batch, sample, width, k))
 
-    truth = _ranked(index.rows.mapInArrow(scan, _HITS), k).toArrow()
-    asked_by, true_leaves, depths = truth["query_id"].to_numpy(), truth["leaf"].to_numpy(), []
-    for query_id, query in zip(sample["vec_id"].to_pylist(), _matrix(sample["vector"], width)):
-        if len(wanted := true_leaves[asked_by == query_id]):
-            depth = {leaf: place for place, leaf in enumerate(index.tree.value.best_bins(query))}
-            depths.append(np.array([depth[leaf] for leaf in wanted]))
-    visits = 1
-    while depths:
-        found = np.array([np.mean(depth < visits) for depth in depths])
-        if found.mean() - 2 * found.std() / math.sqrt(len(found)) >= min(recall, 1.0):
-            _log.info("Recall is %.3f with %d of %d leaves.", found.mean(), visits, np.count_nonzero(index.counts))
-            break
+    def falls_short(found: list[float]) -> bool:
+        return np.mean(found) - 2 * np.std(found) / math.sqrt(len(found)) < min(recall, 1.0)
+
+    # At most `probes` times `k` rows.
+    nearest = _ranked(index.rows.mapInArrow(scan, _HITS), k).select(F.col("query_id").alias("vec_id"), "leaf")
+    truth = index.leaves.select("leaf", F.col("path")[0].alias("top")).join(F.broadcast(nearest), "leaf").toArrow()
+    if not len(truth):
+        return 1
+
+    # The top alone tells the least that can do. Only from there on do the probes travel through the subtrees.
+    depths, visits = _depths_in_top(index, sample, truth), 1
+    while falls_short(found := [np.mean(depth < visits) for depth in depths]):
         visits = math.ceil(visits * 1.1)
+    if index.tiers:
+        asked, wanted = spark.createDataFrame(sample), spark.createDataFrame(truth)
+        while falls_short(found := _shares_found(wanted, visited_leaves(index, asked, visits, k))):
+            visits = math.ceil(visits * (2 if np.mean(found) < 0.9 * recall else 1.4))
+    _log.info("Recall is %.3f with %d leaves for each query.", np.mean(found), visits)
     return visits
 
 
 def search(
-    index: Index, queries: DataFrame, k: int, visits: int, shard_rows: int = 8192, block_queries: int = 2048
+    index: Index,
+    queries: DataFrame,
+    k: int,
+    visits: int,
+    shard_rows: int = SHARD_ROWS,
+    block_queries: int = BLOCK_QUERIES,
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` best vectors in its best `visits` leaves.
 
@@ -108,30 +81,22 @@ def search(
     vector with its own id. It visits more leaves if it has not yet seen `k` others, so it gets `k` rows or all
     there are. A task holds up to a few times `shard_rows` vectors, and about `block_queries` queries.
     """
-    tree, counts, width = index.tree, index.counts, index.tree.value.centres.shape[1]
-    # A small index is cut finer, so that every core gets a shard.
-    shard_rows = min(shard_rows, counts.sum() // queries.sparkSession.sparkContext.defaultParallelism + 1)
-    first_shard = arrays.offsets_of(counts)[:-1] // shard_rows
-    shards = np.where(counts > shard_rows, counts // shard_rows, counts > 0)
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sizes = counts.tolist()
-        for batch in (whole.slice(start, 256) for whole in batches for start in range(0, len(whole), 256)):
-            paths = [_visit(tree.value, sizes, query, visits, k) for query in _matrix(batch["vector"], width)]
-            yield _by_shard(batch, paths, first_shard, shards)
+    asked, width = settle(usable_vectors(queries)), index.width
 
     def scan(vectors: pa.Table, visitors: pa.Table) -> pa.Table:
         hits = _best(vectors.sort_by("leaf"), visitors, width, k) if len(vectors) else []
         return pa.Table.from_batches(hits, _ARROW_HITS)
 
-    # One row per node of the tree, which the sample bounds.
-    places = pa.table({"leaf": np.arange(len(counts)), "first_shard": first_shard, "shards": np.maximum(shards, 1)})
-    filed = index.rows.join(F.broadcast(queries.sparkSession.createDataFrame(places)), "leaf").select(
-        *index.rows.columns, (F.col("first_shard") + F.pmod(F.xxhash64("vec_id"), "shards")).alias("shard")
-    )
-    filed, routed = in_blocks(filed, settle(usable_vectors(queries).mapInArrow(route, _ROUTES)), block_queries)
-    hits = filed.groupBy("shard", "block").cogroup(routed.groupBy("shard", "block")).applyInArrow(scan, _HITS)
-    return _ranked(hits, k).select("query_id", "rank", "vec_id", "score")
+    # A small index is cut finer, so that every core gets a shard.
+    shard_rows = min(shard_rows, int(index.counts.sum()) // queries.sparkSession.sparkContext.defaultParallelism + 1)
+    shards = F.greatest(F.floor(F.col("size") / shard_rows), F.lit(1)).alias("shards")
+    places = join_side(in_shards(index.leaves, shard_rows).select("leaf", "shard", shards))
+    own_shard = F.col("shard") + F.pmod(F.xxhash64("vec_id"), "shards")
+    every_shard = F.explode(F.sequence("shard", F.col("shard") + F.col("shards") - 1))
+    filed = index.rows.join(places, "leaf").select(*index.rows.columns, own_shard.alias("shard"))
+    bins = visited_leaves(index, asked, visits, k).join(places, "leaf")
+    met = with_visitors(filed, bins.select("vec_id", "leaf", every_shard.alias("shard")), asked, block_queries)
+    return _ranked(met.applyInArrow(scan, _HITS), k).select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: float = 0.95) -> DataFrame:
@@ -143,61 +108,35 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int, recall: f
     return search(index, queries, k, calibrate(index, queries, k, recall))
 
 
-def in_blocks(filed: DataFrame, routed: DataFrame, block_queries: int) -> tuple[DataFrame, DataFrame]:
-    """Add `block` to the `filed` vectors and the `routed` queries, which both have a `vec_id` and a `shard`.
-
-    A shard's visitors are cut into blocks of about `block_queries`, and its vectors are repeated for each. So the
-    shuffle follows the visits: a popular shard is shared among tasks, and one without visitors is left out.
-    """
-    blocks = join_side(routed.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks")))
-    every_block = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    own_block = F.pmod(F.xxhash64("vec_id"), "blocks")
-    return (
-        filed.join(blocks, "shard").withColumn("block", every_block).drop("blocks"),
-        routed.join(blocks, "shard").withColumn("block", own_block).drop("blocks"),
-    )
-
-
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return hits.withColumn("rank", rank).where(F.col("rank") <= k)
 
 
-def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
-    """The vectors as rows of `width` numbers, padded with zeros or cut where the index has nothing to match."""
-    values, offsets = arrays.flat(vectors)
-    lengths, matrix = np.minimum(np.diff(offsets), width), np.zeros((len(vectors), width))
-    matrix[np.arange(width) < lengths[:, None]] = values[arrays.ranges(offsets[:-1], lengths)]
-    return matrix
-
-
-def _visit(tree: KMeansTree, counts: list[int], query: np.ndarray, visits: int, k: int) -> list[int]:
-    leaves, seen = [], 0
-    for leaf in tree.best_bins(query):
-        leaves.append(leaf)
-        seen += counts[leaf]
-        if len(leaves) >= visits and seen > k:
-            break
-    return leaves
+def _depths_in_top(index: Index, probes: pa.Table, truth: pa.Table) -> list[np.ndarray]:
+    """For each probe, how many bins of the top it visits before that of each true neighbour."""
+    tree, asked_by, tops, depths = index.tree.value, truth["vec_id"].to_numpy(), truth["top"].to_numpy(), []
+    promises = tree.promises(arrays.padded(probes["vector"], index.width))
+    for probe_id, promised in zip(probes["vec_id"].to_pylist(), promises):
+        if len(wanted := tops[asked_by == probe_id]):
+            order = np.fromiter(tree.best_bins(promised), np.int64)
+            order = order[index.counts[order] > 0]
+            depths.append(tree.by_node(order, np.arange(len(order)))[wanted])
+    return depths
 
 
-def _by_shard(queries: pa.RecordBatch, paths: list[list[int]], first: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
-    """One row for each query and shard, with the `leaves` to scan there."""
-    leaves, asker = np.concatenate(paths), np.repeat(np.arange(len(paths)), [len(path) for path in paths])
-    shard = arrays.ranges(first[leaves], shards[leaves])
-    leaves, asker = np.repeat(leaves, shards[leaves]), np.repeat(asker, shards[leaves])
-    order = np.lexsort((shard, asker))
-    starts = np.flatnonzero(arrays.run_starts(asker[order]) | arrays.run_starts(shard[order]))
-    routed = queries.take(asker[order[starts]]).append_column("shard", pa.array(shard[order[starts]]))
-    return routed.append_column("leaves", arrays.as_lists(leaves[order], np.append(starts, len(order))))
+def _shares_found(truth: DataFrame, visited: DataFrame) -> list[float]:
+    """For each probe, the share of its true neighbours that lie in a leaf which it visits."""
+    by_probe = truth.join(visited, ["vec_id", "leaf"], "left").groupBy("vec_id")
+    return [share for _, share in by_probe.agg(F.count("size") / F.count("*")).collect()]
 
 
 def _best(rows: pa.Table | pa.RecordBatch, queries: pa.Table, width: int, k: int) -> Iterator[pa.RecordBatch]:
     """Each query's best `k` of the rows. If the queries name `leaves`, only those count; the rows are then by leaf."""
-    vectors, ids, leaf = _matrix(rows["vector"], width), rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
+    vectors, ids, leaf = arrays.padded(rows["vector"], width), rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
     step, longest = max(_SCORES_AT_ONCE // len(vectors), 1), np.linalg.norm(vectors, axis=1).max()
     for block in (queries.slice(start, step) for start in range(0, len(queries), step)):
-        asked, asker = _matrix(block["vector"], width), block["vec_id"].to_numpy()
+        asked, asker = arrays.padded(block["vector"], width), block["vec_id"].to_numpy()
         routed = "leaves" in block.column_names
         rough = _leaf_scores(asked, block["leaves"], vectors, leaf) if routed else asked @ vectors.T
         rough[asker[:, None] == ids] = -np.inf
