@@ -12,7 +12,7 @@ from tests.llm.corpus import given, with_clashing_columns, with_odd_ids
 from tradelake.llm import queries
 from tradelake.llm.kmeans_tree import KMeansTree
 from tradelake.llm.neighbours import calibrate, nearest_neighbours, search
-from tradelake.llm.tree_index import CROWDED, build_index, in_blocks, usable_vectors, visited_leaves
+from tradelake.llm.tree_index import CROWDED, build_index, in_blocks, usable_vectors, with_bins
 
 
 def table(spark, vectors):
@@ -77,7 +77,7 @@ def test_leaves_stay_bounded_and_scans_grow_slowly_far_beyond_the_sample(spark):
         visits = calibrate(index, stored.where("vec_id % 20 = 1"), k=10)
         answered, share = recall(search(index, asked, 10, visits), vectors, 10)
         assert answered == count // 100 and share >= 0.9
-        visited = visited_leaves(index, usable_vectors(asked), visits, 10)
+        visited = with_bins(index, usable_vectors(asked), visits, 10).selectExpr("inline(bins)")
         scanned.append(visited.groupBy().sum("size").first()[0] / answered)
     assert len(index.tiers) > 1 and scanned[1] < 3 * scanned[0]
 

@@ -17,16 +17,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm import arrays
-from tradelake.llm.documents import join_side, settle
+from tradelake.llm.documents import join_side
 from tradelake.llm.tree_index import (
     BLOCK_QUERIES,
     SHARD_ROWS,
     Index,
     build_index,
-    in_shards,
+    by_shard,
+    flat_bins,
+    in_pairs,
     usable_vectors,
-    visited_leaves,
-    with_visitors,
+    with_bins,
 )
 
 _log = logging.getLogger(__name__)
@@ -49,9 +50,7 @@ def calibrate(index: Index, queries: DataFrame, k: int, recall: float = 0.95, pr
     def falls_short(found: list[float]) -> bool:
         return np.mean(found) - 2 * np.std(found) / math.sqrt(len(found)) < min(recall, 1.0)
 
-    # At most `probes` times `k` rows.
-    nearest = _ranked(index.rows.mapInArrow(scan, _HITS), k).select(F.col("query_id").alias("vec_id"), "leaf")
-    truth = index.leaves.select("leaf", F.col("path")[0].alias("top")).join(F.broadcast(nearest), "leaf").toArrow()
+    truth = _ranked(index.rows.mapInArrow(scan, _HITS), k).toArrow()
     if not len(truth):
         return 1
 
@@ -61,7 +60,7 @@ def calibrate(index: Index, queries: DataFrame, k: int, recall: float = 0.95, pr
         visits = math.ceil(visits * 1.1)
     if index.tiers:
         asked, wanted = spark.createDataFrame(sample), spark.createDataFrame(truth)
-        while falls_short(found := _shares_found(wanted, visited_leaves(index, asked, visits, k))):
+        while falls_short(found := _shares_found(wanted, with_bins(index, asked, visits, k))):
             visits = math.ceil(visits * (2 if np.mean(found) < 0.9 * recall else 1.4))
     _log.info("Recall is %.3f with %d leaves for each query.", np.mean(found), visits)
     return visits
@@ -81,7 +80,7 @@ def search(
     vector with its own id. It visits more leaves if it has not yet seen `k` others, so it gets `k` rows or all
     there are. A task holds up to a few times `shard_rows` vectors, and about `block_queries` queries.
     """
-    asked, width = settle(usable_vectors(queries)), index.width
+    width = index.width
 
     def scan(vectors: pa.Table, visitors: pa.Table) -> pa.Table:
         hits = _best(vectors.sort_by("leaf"), visitors, width, k) if len(vectors) else []
@@ -89,13 +88,13 @@ def search(
 
     # A small index is cut finer, so that every core gets a shard.
     shard_rows = min(shard_rows, int(index.counts.sum()) // queries.sparkSession.sparkContext.defaultParallelism + 1)
-    shards = F.greatest(F.floor(F.col("size") / shard_rows), F.lit(1)).alias("shards")
-    places = join_side(in_shards(index.leaves, shard_rows).select("leaf", "shard", shards))
-    own_shard = F.col("shard") + F.pmod(F.xxhash64("vec_id"), "shards")
-    every_shard = F.explode(F.sequence("shard", F.col("shard") + F.col("shards") - 1))
-    filed = index.rows.join(places, "leaf").select(*index.rows.columns, own_shard.alias("shard"))
-    bins = visited_leaves(index, asked, visits, k).join(places, "leaf")
-    met = with_visitors(filed, bins.select("vec_id", "leaf", every_shard.alias("shard")), asked, block_queries)
+    # Only a leaf of copies can be large enough to fill several shards.
+    fills = F.floor(F.col("size") / shard_rows)
+    large = join_side(index.leaves.where(fills > 1).select("leaf", fills.alias("fills")))
+    shard = F.floor(F.col("leaf") / shard_rows) + F.pmod(F.xxhash64("vec_id"), F.coalesce("fills", F.lit(1)))
+    filed = index.rows.join(large, "leaf", "left").select(*index.rows.columns, shard.alias("shard"))
+    routed = by_shard(with_bins(index, usable_vectors(queries), visits, k), shard_rows, spread=True)
+    met = in_pairs(filed, routed, block_queries)
     return _ranked(met.applyInArrow(scan, _HITS), k).select("query_id", "rank", "vec_id", "score")
 
 
@@ -115,7 +114,8 @@ def _ranked(hits: DataFrame, k: int) -> DataFrame:
 
 def _depths_in_top(index: Index, probes: pa.Table, truth: pa.Table) -> list[np.ndarray]:
     """For each probe, how many bins of the top it visits before that of each true neighbour."""
-    tree, asked_by, tops, depths = index.tree.value, truth["vec_id"].to_numpy(), truth["top"].to_numpy(), []
+    tree, asked_by, depths = index.tree.value, truth["query_id"].to_numpy(), []
+    tops = np.searchsorted(np.cumsum(index.counts), truth["leaf"].to_numpy(), "right")
     promises = tree.promises(arrays.padded(probes["vector"], index.width))
     for probe_id, promised in zip(probes["vec_id"].to_pylist(), promises):
         if len(wanted := tops[asked_by == probe_id]):
@@ -125,20 +125,20 @@ def _depths_in_top(index: Index, probes: pa.Table, truth: pa.Table) -> list[np.n
     return depths
 
 
-def _shares_found(truth: DataFrame, visited: DataFrame) -> list[float]:
-    """For each probe, the share of its true neighbours that lie in a leaf which it visits."""
-    by_probe = truth.join(visited, ["vec_id", "leaf"], "left").groupBy("vec_id")
-    return [share for _, share in by_probe.agg(F.count("size") / F.count("*")).collect()]
+def _shares_found(truth: DataFrame, probes: DataFrame) -> list[float]:
+    """For each probe, the share of its true neighbours that lie in one of its `bins`."""
+    by_probe = truth.join(probes.select(F.col("vec_id").alias("query_id"), "bins"), "query_id").groupBy("query_id")
+    is_found = F.array_contains("bins.leaf", F.col("leaf"))
+    return [share for _, share in by_probe.agg(F.avg(is_found.cast("int"))).collect()]
 
 
 def _best(rows: pa.Table | pa.RecordBatch, queries: pa.Table, width: int, k: int) -> Iterator[pa.RecordBatch]:
-    """Each query's best `k` of the rows. If the queries name `leaves`, only those count; the rows are then by leaf."""
+    """Each query's best `k` of the rows. If the queries have `bins`, only those count; the rows are then by leaf."""
     vectors, ids, leaf = arrays.padded(rows["vector"], width), rows["vec_id"].to_numpy(), rows["leaf"].to_numpy()
     step, longest = max(_SCORES_AT_ONCE // len(vectors), 1), np.linalg.norm(vectors, axis=1).max()
     for block in (queries.slice(start, step) for start in range(0, len(queries), step)):
         asked, asker = arrays.padded(block["vector"], width), block["vec_id"].to_numpy()
-        routed = "leaves" in block.column_names
-        rough = _leaf_scores(asked, block["leaves"], vectors, leaf) if routed else asked @ vectors.T
+        rough = _leaf_scores(asked, block, vectors, leaf) if "bins" in block.column_names else asked @ vectors.T
         rough[asker[:, None] == ids] = -np.inf
         # A matrix product rounds equal vectors differently, so all near the cut are scored again, one by one.
         cut = np.partition(rough, -min(k, len(ids)), axis=1)[:, -min(k, len(ids))]
@@ -153,13 +153,12 @@ def _best(rows: pa.Table | pa.RecordBatch, queries: pa.Table, width: int, k: int
         yield pa.record_batch([askers, ids[found], leaf[found], np.concatenate(scores)], _ARROW_HITS)
 
 
-def _leaf_scores(queries: np.ndarray, visited: pa.ChunkedArray, vectors: np.ndarray, leaf: np.ndarray) -> np.ndarray:
+def _leaf_scores(queries: np.ndarray, routed: pa.Table, vectors: np.ndarray, leaf: np.ndarray) -> np.ndarray:
     """Inner products of each leaf's vectors with the queries that visit it, and minus infinity elsewhere."""
-    scores, (leaves, offsets) = np.full((len(queries), len(vectors)), -np.inf), arrays.flat(visited)
+    scores, (askers, _, leaves, _) = np.full((len(queries), len(vectors)), -np.inf), flat_bins(routed)
     order = np.argsort(leaves)
-    askers = np.repeat(np.arange(len(queries)), np.diff(offsets))[order]
     numbers, firsts = np.unique(leaves[order], return_index=True)
     starts, ends = np.searchsorted(leaf, numbers), np.searchsorted(leaf, numbers, "right")
-    for start, end, visitors in zip(starts, ends, np.split(askers, firsts[1:])):
+    for start, end, visitors in zip(starts, ends, np.split(askers[order], firsts[1:])):
         scores[visitors, start:end] = queries[visitors] @ vectors[start:end].T
     return scores

@@ -3,6 +3,9 @@
 The top of the tree is fitted on a bounded sample and broadcast. A leaf that turns out crowded gets a subtree, fitted on
 an executor from a sample of that leaf alone, and so on, tier after tier. Subtrees are rows of a table and never reach
 the driver: a query travels to those below its most promising bins, and goes on best bin first there.
+
+A leaf is named by how many vectors come before it in the order of the tree. Neighbouring leaves thus have close
+names, and any task can tell a leaf's shard by a division.
 """
 
 from __future__ import annotations
@@ -14,12 +17,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Window
 from pyspark.sql import functions as F
 
 from tradelake.llm import arrays
-from tradelake.llm.documents import join_side, one_row_per_id, settle, with_total_before
+from tradelake.llm.documents import join_side, one_row_per_id, settle
 from tradelake.llm.kmeans_tree import TREE_COLUMNS, KMeansTree
 
 # A leaf is split if it holds more than this many times the intended size.
@@ -28,14 +32,14 @@ SHARD_ROWS = 8192
 BLOCK_QUERIES = 2048
 
 _Fit = Callable[[pa.Table], KMeansTree]
+_VISITORS = "vec_id long, vector array<double>, bins array<struct<promise: double, leaf: long, size: long>>"
 
 
 @dataclass(frozen=True)
 class Index:
     """The top `tree` with the `counts` of vectors under each of its leaves, and the `tiers` of subtrees below it.
 
-    `leaves` has the `leaf`, `size` and `path` of every leaf that holds vectors; a path names one node per tier.
-    `rows` has `vec_id`, `vector` and `leaf`.
+    `leaves` has the `leaf` and `size` of every leaf that holds vectors, and `rows` has `vec_id`, `vector` and `leaf`.
     """
 
     tree: Broadcast[KMeansTree]
@@ -79,59 +83,89 @@ def build_index(vectors: DataFrame, sample_values: int = 4_000_000, branching: i
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.append_column("leaf", pa.array(tree.value.leaves_of(arrays.padded(batch["vector"], width))))
+            yield batch.append_column("node", pa.array(tree.value.leaves_of(arrays.padded(batch["vector"], width))))
 
-    rows = settle(rows.mapInArrow(file, "vec_id long, vector array<double>, leaf long"))
+    filed = settle(rows.mapInArrow(file, "vec_id long, vector array<double>, node long"))
     # One row per leaf of the top, which the sample bounds.
-    filled = rows.groupBy("leaf").agg(F.count("*").alias("size")).toArrow()
-    counts = tree.value.by_node(filled["leaf"].to_numpy(), filled["size"].to_numpy())
-    top = Index(tree, counts, [], spark.createDataFrame(filled).withColumn("path", F.array("leaf")), rows)
+    nodes, sizes = (column.to_numpy() for column in filed.groupBy("node").count().toArrow().columns)
+    counts = tree.value.by_node(nodes, sizes)
+    leaves = spark.createDataFrame(pa.table({"node": nodes, "leaf": arrays.offsets_of(counts)[nodes], "size": sizes}))
+    rows = filed.join(F.broadcast(leaves), "node").select("vec_id", "vector", "leaf")
+    top = Index(tree, counts, [], leaves.drop("node"), rows)
     return _grown(top, fit, sample_rows, CROWDED * leaf_size)
 
 
-def visited_leaves(index: Index, queries: DataFrame, visits: int, k: int) -> DataFrame:
-    """`vec_id`, `leaf`, `size` and `promise` of the best `visits` leaves of each of some `usable_vectors`.
+def with_bins(index: Index, queries: DataFrame, visits: int, k: int) -> DataFrame:
+    """Add to some `usable_vectors` their `bins`: the `promise`, `leaf` and `size` of their best `visits` leaves.
 
     A query gets further leaves until they hold more than `k` vectors. In each tier, its bins that have a subtree
-    give way to the best leaves of that, and it keeps the most promising of old and new bins.
+    give way to the best leaves of that, and it keeps the most promising of old and new bins. Until the last tier it
+    keeps twice as many, because a branch that is dropped early can never be taken up again.
     """
     tree, counts, width = index.tree, index.counts, index.width
+    branches = 2 * visits if index.tiers else visits
 
-    def walk(part: KMeansTree, sizes: np.ndarray, askers: pa.Table | pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for block in (askers.slice(start, 256) for start in range(0, len(askers), 256)):
-            asker, node, promise = part.visit(arrays.padded(block["vector"], width), sizes, visits, k)
-            ids = block["vec_id"].to_numpy()[asker]
-            yield pa.record_batch({"vec_id": ids, "node": node, "size": sizes[node], "promise": promise})
+    def walk(part: KMeansTree, start: int, sizes: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, ...]:
+        askers, nodes, promises = part.visit(asked, sizes, branches, k)
+        return askers, promises, start + arrays.offsets_of(sizes)[nodes], sizes[nodes]
 
     def walk_top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (found for batch in batches for found in walk(tree.value, counts, batch))
+        for batch in _few_at_a_time(batches):
+            yield _visitors(batch, *walk(tree.value, 0, counts, arrays.padded(batch["vector"], width)))
 
     def walk_subtrees(subtrees: pa.Table, visitors: pa.Table) -> pa.Table:
-        (wanted, offsets), found = arrays.flat(visitors["leaves"]), []
-        askers = np.repeat(np.arange(len(visitors)), np.diff(offsets))
-        for row, leaf in enumerate(subtrees["leaf"].to_pylist()):
-            part = KMeansTree.of_row(subtrees, row)
-            sizes = part.by_node(*(column.to_numpy() for column in subtrees["filled"][row].values.flatten()))
-            for batch in walk(part, sizes, visitors.select(["vec_id", "vector"]).take(askers[wanted == leaf])):
-                found.append(batch.append_column("leaf", pa.repeat(leaf, len(batch))))
-        return pa.Table.from_batches(found)
-
-    schema = "vec_id long, node long, size long, promise double"
-    bins = queries.mapInArrow(walk_top, schema).withColumnRenamed("node", "leaf")
+        askers, _, leaves, _ = old = flat_bins(visitors)
+        asked, stays, new = arrays.padded(visitors["vector"], width), np.ones(len(leaves), bool), []
+        for row in range(len(subtrees)):
+            start = subtrees["leaf"][row].as_py()
+            if len(own := askers[leaves == start]):
+                part = KMeansTree.of_row(subtrees, row)
+                sizes = part.by_node(*(column.to_numpy() for column in subtrees["filled"][row].values.flatten()))
+                among_own, *bins = walk(part, start, sizes, asked[own])
+                new.append((own[among_own], *bins))
+                stays &= leaves != start
+        return _visitors(visitors, *map(np.concatenate, zip((column[stays] for column in old), *new)))
+
+    visitors = queries.mapInArrow(walk_top, _VISITORS)
     for tier in index.tiers:
-        bins, places = settle(bins), join_side(tier.select("leaf", "shard"))
-        met = with_visitors(tier, bins.join(places, "leaf"), queries)
-        deeper = _as_leaves(met.applyInArrow(walk_subtrees, f"{schema}, leaf long"))
-        bins = _most_promising(bins.join(places, "leaf", "anti").unionByName(deeper), visits, k)
-    return bins
+        subtrees = tier.withColumn("shard", F.floor(F.col("leaf") / SHARD_ROWS))
+        met = in_pairs(subtrees, by_shard(visitors, SHARD_ROWS, spread=False), BLOCK_QUERIES)
+        kept = visits if tier is index.tiers[-1] else branches
+        visitors = _most_promising(met.applyInArrow(walk_subtrees, _VISITORS), kept, k)
+    return visitors
+
+
+def flat_bins(visitors: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """The row number, promise, leaf and size of all `bins` of some queries."""
+    askers = np.repeat(np.arange(len(visitors)), pc.list_value_length(visitors["bins"]).to_numpy())
+    return askers, *(column.to_numpy() for column in pc.list_flatten(visitors["bins"]).flatten())
+
+
+def by_shard(visitors: DataFrame, shard_rows: int, spread: bool) -> DataFrame:
+    """One row for each query and `shard`, with its `bins` there.
+
+    A leaf lies in the shard where it starts. If large leaves are `spread`, it lies in as many as it can fill.
+    """
+
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _few_at_a_time(batches):
+            _, _, leaves, sizes = columns = flat_bins(batch)
+            shards = np.maximum(sizes // shard_rows, 1) if spread else np.ones_like(sizes)
+            shard = arrays.ranges(leaves // shard_rows, shards)
+            order = np.argsort(shard, kind="stable")
+            askers, *bins = (np.repeat(column, shards)[order] for column in columns)
+            is_first = arrays.run_starts(askers) | arrays.run_starts(shard[order])
+            routed = batch.drop_columns("bins").take(askers[is_first])
+            routed = _visitors(routed, np.cumsum(is_first) - 1, *bins)
+            yield routed.append_column("shard", pa.array(shard[order][is_first]))
 
+    return settle(visitors.mapInArrow(route, f"{_VISITORS}, shard long"))
 
-def with_visitors(
-    stored: DataFrame, bins: DataFrame, queries: DataFrame, block_queries: int = BLOCK_QUERIES
-) -> PandasCogroupedOps:
-    """Each `shard` of the `stored` rows with a block of the queries that have `bins` in it, and their `leaves`."""
-    routes = bins.groupBy("vec_id", "shard").agg(F.collect_list("leaf").alias("leaves"))
-    return _paired(*in_blocks(stored, settle(routes.join(queries, "vec_id")), block_queries))
+
+def in_pairs(filed: DataFrame, routed: DataFrame, block_queries: int) -> PandasCogroupedOps:
+    """Each shard of the `filed` rows together with each block of its `routed` visitors; see `in_blocks`."""
+    filed, routed = in_blocks(filed, routed, block_queries)
+    return filed.groupBy("shard", "block").cogroup(routed.groupBy("shard", "block"))
 
 
 def in_blocks(filed: DataFrame, routed: DataFrame, block_queries: int) -> tuple[DataFrame, DataFrame]:
@@ -149,12 +183,6 @@ def in_blocks(filed: DataFrame, routed: DataFrame, block_queries: int) -> tuple[
     )
 
 
-def in_shards(leaves: DataFrame, shard_rows: int) -> DataFrame:
-    """Add the `shard` where each leaf starts, if leaves are packed by `size` in the order of their `path`."""
-    packed = with_total_before(leaves, "shard", F.col("size"), F.col("path"))
-    return packed.withColumn("shard", F.floor(F.col("shard") / shard_rows))
-
-
 def _grown(top: Index, fit: _Fit, sample_rows: int, max_size: int) -> Index:
     """Add tiers until no crowded leaf can be split. A tier moves only the vectors of the leaves that it splits."""
     tiers, all_leaves, all_rows = [], [], []
@@ -168,14 +196,18 @@ def _grown(top: Index, fit: _Fit, sample_rows: int, max_size: int) -> Index:
         all_rows.append(rows.join(split, "leaf", "anti"))
 
         refiled = settle(_refiled(rows.join(split, "leaf", "semi"), subtrees, top.width))
-        sizes = refiled.groupBy("leaf", "node").agg(F.count("*").alias("size"))
+        sizes = settle(refiled.groupBy("leaf", "node").agg(F.count("*").alias("size")))
         filled = sizes.groupBy("leaf").agg(F.collect_list(F.struct("node", "size")).alias("filled"))
-        tiers.append(settle(in_shards(crowded, SHARD_ROWS).join(subtrees, "leaf").join(filled, "leaf")))
-
-        below = tiers[-1].select("leaf", "path", F.col("size").alias("whole"), F.inline("filled"))
-        below = _as_leaves(below.withColumn("path", F.array_append("path", F.col("node"))))
-        leaves, rows = below.drop("whole"), _as_leaves(refiled)
-        crowded = below.where(F.col("size").between(max_size + 1, F.col("whole") - 1)).drop("whole")
+        tiers.append(settle(subtrees.join(filled, "leaf")))
+
+        # These windows run over the leaves of one subtree, which its sample bounds.
+        siblings = Window.partitionBy("leaf")
+        start = F.col("leaf") + F.sum("size").over(siblings.orderBy("node")) - F.col("size")
+        below = sizes.withColumns({"start": start, "siblings": F.count("*").over(siblings)})
+        rows = refiled.join(join_side(below), ["leaf", "node"]).select("vec_id", "vector", F.col("start").alias("leaf"))
+        below = below.select(F.col("start").alias("leaf"), "size", "siblings")
+        leaves = below.drop("siblings")
+        crowded = below.where((F.col("size") > max_size) & (F.col("siblings") > 1))
     if not tiers:
         return top
     stored = (settle(reduce(DataFrame.unionByName, *parts)) for parts in ((all_leaves, leaves), (all_rows, rows)))
@@ -200,24 +232,31 @@ def _refiled(rows: DataFrame, subtrees: DataFrame, width: int) -> DataFrame:
         nodes = KMeansTree.of_row(subtree, 0).leaves_of(arrays.padded(members["vector"], width))
         return members.select(["vec_id", "vector", "leaf"]).append_column("node", pa.array(nodes))
 
-    sides = in_blocks(*(side.withColumn("shard", F.col("leaf")) for side in (subtrees, rows)), SHARD_ROWS)
-    return _paired(*sides).applyInArrow(file, "vec_id long, vector array<double>, leaf long, node long")
+    met = in_pairs(*(side.withColumn("shard", F.col("leaf")) for side in (subtrees, rows)), SHARD_ROWS)
+    return met.applyInArrow(file, "vec_id long, vector array<double>, leaf long, node long")
 
 
-def _most_promising(bins: DataFrame, visits: int, k: int) -> DataFrame:
-    in_turn = Window.partitionBy("vec_id").orderBy(F.desc("promise"), "leaf")
-    seen = F.sum("size").over(in_turn.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size")
-    is_kept = (F.row_number().over(in_turn) <= visits) | (seen <= k)
-    return bins.withColumn("is_kept", is_kept).where("is_kept").drop("is_kept")
+def _most_promising(parts: DataFrame, visits: int, k: int) -> DataFrame:
+    """One row per query, with the best `visits` of the bins in all its `parts`, or enough for more than `k` vectors."""
 
+    def is_kept(_: Column, place: Column) -> Column:
+        seen = F.aggregate(F.slice("bins.size", 1, place), F.lit(0).cast("long"), lambda total, size: total + size)
+        return (place < visits) | (place <= k) & (seen <= k)
 
-def _as_leaves(nodes: DataFrame) -> DataFrame:
-    """Turn a `node` of the subtree under a `leaf` into a `leaf` of its own."""
-    return nodes.withColumn("leaf", F.xxhash64("leaf", "node")).drop("node")
+    in_turn = F.sort_array(F.flatten(F.collect_list("bins")), asc=False)
+    whole = parts.groupBy("vec_id").agg(F.first("vector").alias("vector"), in_turn.alias("bins"))
+    return whole.withColumn("bins", F.filter("bins", is_kept))
 
 
-def _paired(filed: DataFrame, routed: DataFrame) -> PandasCogroupedOps:
-    return filed.groupBy("shard", "block").cogroup(routed.groupBy("shard", "block"))
+def _visitors(queries: pa.Table | pa.RecordBatch, askers: np.ndarray, *bins: np.ndarray) -> pa.Table | pa.RecordBatch:
+    """The reverse of `flat_bins`."""
+    order, offsets = np.argsort(askers, kind="stable"), arrays.offsets_of(np.bincount(askers, minlength=len(queries)))
+    structs = pa.StructArray.from_arrays([column[order] for column in bins], ["promise", "leaf", "size"])
+    return queries.select(["vec_id", "vector"]).append_column("bins", arrays.as_lists(structs, offsets))
+
+
+def _few_at_a_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, 256) for batch in batches for start in range(0, len(batch), 256))
 
 
 def _drawn(*salt: str) -> Column:
