@@ -1,17 +1,21 @@
 """The tagger against enumeration, and toxicity scores on held-out documents. The insults here are made up."""
 
+import math
 import random
 import zlib
-from itertools import product
+from collections import Counter
+from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.helpers import frame, rows
 from tests.llm.corpus import ODD_TEXTS, documents, given, prose, with_clashing_columns, with_odd_ids
-from tradelake.llm import queries
-from tradelake.llm.crf import FEATURE_SLOTS, Chains, Crf
+from tradelake.llm import queries, toxicity
+from tradelake.llm.crf import FEATURE_SLOTS, Chains, Crf, fit_crf
 from tradelake.llm.toxicity import fit_toxicity, score_toxicity
+from tradelake.llm.words import Words
 
 INSULTS = ["blorthead", "blortface", "snargle"]
 
@@ -43,6 +47,49 @@ def test_marginals_equal_a_sum_over_all_taggings(lengths):
     assert crf.marginals(chains) == pytest.approx(expected)
 
 
+def all_taggings(weights, transitions):
+    """Every tagging of one chain whose tokens have these weights, with its probability."""
+    odds = {
+        tags: math.exp(np.dot(tags, weights) + sum(transitions[step] for step in pairwise((0, *tags))))
+        for tags in product((0, 1), repeat=len(weights))
+    }
+    return {tags: each / sum(odds.values()) for tags, each in odds.items()}
+
+
+def test_the_fit_equals_plain_gradient_steps_over_all_taggings():
+    features, tags = np.array([[7, 8, 9, 8, 7, 7, 9]], np.uint32), np.array([0, 1, 1, 1, 0, 0, 1])
+    chains, texts = Chains(features, np.isin(range(7), (0, 3))), [slice(0, 3), slice(3, 7)]
+    # A parameter is named by its slot, or by a step from one tag to the next.
+    parameters, squares = Counter(dict.fromkeys([(0, 1), (1, 1)], math.log(5 / 4))), Counter()
+    for _ in range(5):
+        gradient = Counter()
+        for text in texts:
+            slots = chains.slots().T[text].tolist()
+            expected = all_taggings([sum(parameters[slot] for slot in own) for own in slots], parameters)
+            for tagging, share in [(tags[text].tolist(), 1), *((each, -share) for each, share in expected.items())]:
+                tagged = [slot for own, tag in zip(slots, tagging) if tag for slot in own]
+                for name in [*pairwise((0, *tagging)), *tagged]:
+                    gradient[name] += share
+        for name, slope in gradient.items():
+            squares[name] += slope**2
+            parameters[name] += (0.2 if isinstance(name, tuple) else 0.8) * slope / math.sqrt(1 + squares[name])
+    crf = fit_crf([(chains, tags == 1)], steps=5, rate=0.8)
+    fitted = {name: (crf.transitions if isinstance(name, tuple) else crf.weights)[name] for name in parameters}
+    assert fitted == pytest.approx(dict(parameters), abs=1e-5)
+
+
+def test_a_score_is_the_logistic_curve_of_the_three_highest_marginals(spark, model):
+    def plain_score(text):
+        chains, _ = toxicity._tokens(Words(pa.array([text])))
+        taggings = all_taggings(model.tagger.weights[chains.slots()].sum(axis=0), model.tagger.transitions)
+        marginals = sum(np.array(tags) * share for tags, share in taggings.items())
+        return 1 / (1 + math.exp(-model.calibration @ [1, sum(sorted(marginals)[-3:])]))
+
+    texts = ["fine", "you snargle", "a snargle and a blorthead", "snargle blortface so snargle very blorthead snargle"]
+    scores = [score for _, score in rows(score_toxicity(documents(spark, texts), model), "doc_id", "score")]
+    assert scores == pytest.approx(list(map(plain_score, texts)), abs=1e-5)
+
+
 def test_spans_point_at_the_insults_even_at_the_end_of_a_very_long_text(spark, model):
     clean = prose(1000, 100_000)
     texts = ["🙂 İyi, you SNARGLE blorthead! Such a blortface.", f"{clean} snargle a blortface b snargle", clean]
