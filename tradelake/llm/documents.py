@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Lock
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tradelake.execution import broadcast_if_small, scratch_folder, task_count
@@ -10,6 +14,10 @@ from tradelake.execution import broadcast_if_small, scratch_folder, task_count
 _MAX_BROADCAST_BYTES = 4 * 2**20
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# For each session with writes under way: how many there are, and what its setting was before the first.
+_writes: dict[SparkSession, tuple[int, str]] = {}
+_writes_lock = Lock()
+
 
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Only `doc_id` and `text`, with a null text as an empty one."""
@@ -42,12 +50,9 @@ def settle(rows: DataFrame) -> DataFrame:
     Otherwise those stay on the executors' disks until a garbage collection, and the steps of a job add up.
     """
     spark = rows.sparkSession
-    path, before = scratch_folder(spark, "corpus"), spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    path = scratch_folder(spark, "corpus")
+    with _releasing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -67,3 +72,20 @@ def with_total_before(rows: DataFrame, name: str, amount: Column, order: Column)
     so_far = Window.partitionBy(part).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col(offset) + F.sum(amount).over(so_far) - amount
     return parts.join(F.broadcast(offsets), part).withColumn(name, before).drop(part, offset)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """The setting belongs to the session and not to a thread, so only the last of overlapping writes restores it."""
+    with _writes_lock:
+        under_way, before = _writes.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+        _writes[spark] = under_way + 1, before
+    try:
+        yield
+    finally:
+        with _writes_lock:
+            if others := _writes.pop(spark)[0] - 1:
+                _writes[spark] = others, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
