@@ -16,7 +16,7 @@ from tradelake.sources import downloads, port_reports, workbooks
 from tradelake.sources.discovery import POSITION, Discovery, discover
 from tradelake.sources.inputs import DOCUMENT_TABLES, Landed, stack
 from tradelake.sources.lake import Lake, Run
-from tradelake.sources.paths import qualified
+from tradelake.sources.paths import make_folder, qualified
 
 IMPORTS = "imports"
 IMPORTS_SCHEMA = f"import_no int, downloads string, positions array<struct<{POSITION}>>"
@@ -27,7 +27,8 @@ class DownloadImport:
     """The four document tables and the port grid of a lake, stored by month and filled from downloaded files.
 
     A file's month is in its name, its fetch time is its modification time, and its source follows from its path;
-    see `downloads.list_documents`. The pages of one customs fetch must have the same modification time.
+    see `downloads.list_documents`. The pages of one customs fetch must have the same modification time. A source
+    without any file yet, as the crop survey may be, has an empty table.
     """
 
     lake: Lake
@@ -43,6 +44,8 @@ class DownloadImport:
         spark, run = self.lake.spark, Run()
         if port_sites is not None:
             revise_port_sites(self.lake, port_sites, run)
+        for name in (*DOCUMENT_TABLES.values(), "port_grid"):
+            make_folder(spark, self.lake.landed(name).path)
         source = qualified(spark, folder)
         own_last = F.max_by("positions", F.when(F.col("downloads") == source, F.col("import_no")))
         earlier, positions = self.lake.read_report(IMPORTS, IMPORTS_SCHEMA).agg(F.count("*"), own_last).first()

@@ -14,6 +14,12 @@ def folder_exists(spark: SparkSession, folder: str) -> bool:
     return file_system.exists(path)
 
 
+def make_folder(spark: SparkSession, folder: str) -> None:
+    """Create a folder and those above it, unless they exist."""
+    file_system, path = _resolve(spark, folder)
+    file_system.mkdirs(path)
+
+
 def is_file(spark: SparkSession, name: str) -> bool:
     file_system, path = _resolve(spark, name)
     return file_system.isFile(path)
