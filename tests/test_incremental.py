@@ -172,6 +172,45 @@ def test_an_import_that_dies_before_its_position_is_stored_adds_no_file_twice(la
     assert rows(job.inventory(), "period", "attempts") == [(MAR, 1)] * 2
 
 
+@pytest.fixture
+def half_imported(lake, download, monkeypatch):
+    """The download folder of a lake that has all of January, and one of the two pages of February's fetch."""
+    job, append = DownloadImport(lake), Table.append
+    job.run(download("a_2025_jan.json"))
+    for page in "bc":
+        folder = download(f"{page}_2025_fev.json", modified=1_800_000_000)
+    with monkeypatch.context() as patch, dying_at(Lake, "report", lambda _, name, *rest: name == extract.IMPORTS):
+        patch.setattr(Table, "append", lambda table, added: append(table, added.where("file_name < 'trade/c'")))
+        job.run(folder)
+    return folder
+
+
+def pages_by_month(lake):
+    """The customs pages that a job finds in the lake, whichever way it opens them."""
+    both = Inputs(lake.spark, lake.path("landed")).landed(), DownloadImport(lake).landed()
+    as_inputs, as_imported = (rows(one.documents["trade"].groupBy("period").count()) for one in both)
+    assert as_inputs == as_imported
+    return dict(as_inputs)
+
+
+def test_no_job_takes_the_pages_of_an_interrupted_import_for_a_whole_fetch(lake, half_imported):
+    assert lake.landed("trade_docs").read([FEB]).count() == 1
+    assert pages_by_month(lake) == {JAN: 1}
+    stored = data_files(lake.path("landed"))
+    DownloadImport(lake).run(half_imported)
+    assert pages_by_month(lake) == {JAN: 1, FEB: 2}
+    assert data_files(lake.path("landed")).items() > stored.items()
+
+
+def test_an_import_of_another_folder_first_finishes_the_interrupted_one(lake, half_imported, tmp_path):
+    page = tmp_path / "more downloads" / "trade" / "d_2025_mar.json"
+    page.parent.mkdir(parents=True)
+    page.write_text(json.dumps(trade_page(1)))
+    DownloadImport(lake).run(str(tmp_path / "more downloads"))
+    assert pages_by_month(lake) == {JAN: 1, FEB: 2, MAR: 1}
+    assert values(lake.landed("trade_docs").read(), "imported_in") == [1, 2, 2, 3]
+
+
 def test_a_flat_folder_is_listed_in_pages(spark, tmp_path):
     for number in range(2 * downloads.PAGE_ENTRIES + 1):
         (tmp_path / f"_{number}").touch()

@@ -16,6 +16,7 @@ from tradelake.sources import downloads, port_reports, workbooks
 from tradelake.sources.discovery import POSITION, Discovery, discover
 from tradelake.sources.inputs import DOCUMENT_TABLES, Landed, stack
 from tradelake.sources.lake import Lake, Run
+from tradelake.sources.open_import import OpenImport, open_import, set_open_import
 from tradelake.sources.paths import make_folder, qualified
 
 IMPORTS = "imports"
@@ -40,19 +41,18 @@ class DownloadImport:
         A file that cannot be decoded is kept as a document without content, so that its batch stays blocked.
         Reports get their ports from the lake's folder-to-port map. If `port_sites` differs from that, it is put
         in force first, also for the reports that are stored already.
+
+        Batch jobs see all documents of an import or none. The next import, of any folder, finishes one that died.
         """
         spark, run = self.lake.spark, Run()
         if port_sites is not None:
             revise_port_sites(self.lake, port_sites, run)
         for name in (*DOCUMENT_TABLES.values(), "port_grid"):
             make_folder(spark, self.lake.landed(name).path)
-        source = qualified(spark, folder)
-        own_last = F.max_by("positions", F.when(F.col("downloads") == source, F.col("import_no")))
-        earlier, positions = self.lake.read_report(IMPORTS, IMPORTS_SCHEMA).agg(F.count("*"), own_last).first()
-        found = discover(downloads.list_documents(spark, folder), [position.asDict() for position in positions or ()])
-        concurrently(spark, [partial(self._add_new, found, name, folder, earlier + 1) for name in found.months])
-        finished = {"import_no": earlier + 1, "downloads": source, "positions": found.positions}
-        self.lake.report(IMPORTS, small_frame(spark, [finished], IMPORTS_SCHEMA), run)
+        folder, unfinished = qualified(spark, folder), open_import(spark, self._inputs_folder)
+        if unfinished and unfinished.downloads != folder:
+            self._import(unfinished.downloads, run)
+        self._import(folder, run)
 
     def add_reports(self, files: DataFrame, import_no: int | None = None) -> None:
         """Decode and store the port reports among whole `files`, which must be new to the lake."""
@@ -67,6 +67,8 @@ class DownloadImport:
 
     def landed(self) -> Landed:
         documents = {source: self.lake.landed(name).read() for source, name in DOCUMENT_TABLES.items()}
+        if unfinished := open_import(self.lake.spark, self._inputs_folder):
+            documents = {source: unfinished.hide(rows) for source, rows in documents.items()}
         return Landed(documents, self.lake.landed("port_grid").read().drop("imported_in"))
 
     def inventory(self) -> DataFrame:
@@ -82,6 +84,22 @@ class DownloadImport:
         described = ("path", "source", "period", "fetched_at", "port_id", "imported_in")
         return documents.select(*described, "attempts", "rejects")
 
+    @property
+    def _inputs_folder(self) -> str:
+        return self.lake.path("landed")
+
+    def _import(self, folder: str, run: Run) -> None:
+        spark = self.lake.spark
+        own_last = F.max_by("positions", F.when(F.col("downloads") == folder, F.col("import_no")))
+        earlier, positions = self.lake.read_report(IMPORTS, IMPORTS_SCHEMA).agg(F.count("*"), own_last).first()
+        found = discover(downloads.list_documents(spark, folder), [position.asDict() for position in positions or ()])
+        number = earlier + 1
+        set_open_import(spark, self._inputs_folder, OpenImport(number, folder))
+        concurrently(spark, [partial(self._add_new, found, name, folder, number) for name in found.months])
+        finished = {"import_no": number, "downloads": folder, "positions": found.positions}
+        self.lake.report(IMPORTS, small_frame(spark, [finished], IMPORTS_SCHEMA), run)
+        set_open_import(spark, self._inputs_folder, None)
+
     def _add_new(self, found: Discovery, source: str, folder: str, import_no: int) -> None:
         name = DOCUMENT_TABLES[source]
         stored = self.lake.landed(name).read(found.months[source]).select("doc_id")

@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from tradelake import schemas
 from tradelake.execution import scratch_folder, spread
+from tradelake.sources.open_import import open_import
 from tradelake.sources.paths import is_file
 from tradelake.sources.tables import Table
 
@@ -92,7 +93,12 @@ class Inputs:
         return f"{self.folder.rstrip('/')}/{name}.parquet"
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(schemas.INPUTS[name]).parquet(self.path(name))
+        """All rows, but no document of an import that has not finished."""
+        schema, path = schemas.INPUTS[name], self.path(name)
+        if name in DOCUMENT_TABLES.values() and (unfinished := open_import(self.spark, self.folder)):
+            documents = self.spark.read.schema(f"{schema}, imported_in int").parquet(path)
+            return unfinished.hide(documents).drop("imported_in")
+        return self.spark.read.schema(schema).parquet(path)
 
     def stream(self, name: str) -> DataFrame:
         """The table as a stream of the files that are added to it."""
