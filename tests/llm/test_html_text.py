@@ -18,6 +18,7 @@ from tradelake.llm.html_text import article_text, dense_lines, extract_pages, sm
 
 ONE, TWO, OTHER = prose(1, 60), prose(2, 45), prose(3, 30)
 BODY, TEXT = f"<p>{ONE}</p><h2>More</h2><p>{TWO}</p><p>End.</p>", f"Title {ONE} More {TWO} End."
+REST = BODY.removeprefix(f"<p>{ONE}</p>")
 MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a>' for word in prose(4, 12).split()) + "</ul>"
 COMMENTS = "".join(f"<div><b>reader</b><p>{prose(number, 25)}</p></div>" for number in range(10, 22))
 SCRAPS = [" ", *"< > </ <![ <!-- <? &# p div a nav br script x = ' ; <div> <section> <h1> </div> <td>".split()]
@@ -46,6 +47,14 @@ LAYOUTS = {
     f'{BODY}<div class="kommentare"><p>Toll.</p></div><div class="komentarze"><p>Super.</p></div></div>',
     "filed under a topic": f'<header><h1>Site</h1></header><article class="category-social"><h2>Title</h2>{BODY}',
     "unclosed menu": f"<header><nav>{MENU}<main><h1>Title</h1>{BODY}</main>",
+    "lead and body": f'{MENU}<div><h1>Title</h1><div class="lead"><p>{ONE}</p></div><div class="body">{REST}</div>'
+    f"</div><p>All rights reserved.</p>{MENU}",
+    "boxes in main": f"{MENU}<main><div><h2>Title</h2><p>{ONE}</p></div><div>{REST}</div>{COMMENTS}</main>",
+    "boxes, then comments": f"<div><div><h1>Title</h1></div><div><p>{ONE}</p></div><div class='b'>{REST}</div>"
+    f"<div class='c'>{COMMENTS}</div></div>",
+    "boxes, then a menu": f"<main><div><h1>Title</h1><p>{ONE}</p></div><div>{REST}</div>{MENU}<div><p>{OTHER}</div>",
+    "a section on cookies": f'<article><h1>Title</h1><p>{ONE}</p><section id="cookies">{REST}</section>'
+    f'<section id="comments"><p>{OTHER}</p></section></article><section id="cookies"><p>{OTHER}</p></section>',
 }
 LABELS = "".join(f"<div><span><b>{prose(number, 2)}</b></span></div>" for number in range(30, 42))
 TEASERS = "".join(f"<p><i></i><b>{prose(number, 2)}</b> <span>{prose(-number, 3)}</span></p>" for number in range(60))
@@ -106,6 +115,23 @@ def test_references_are_decoded_once_and_inline_tags_add_no_space():
     assert article_text(page) == "fish & chips €5 &lt; here a b"
 
 
+def test_icons_pictures_and_unknown_elements_do_not_end_a_paragraph():
+    icon, picture = "<svg><path/><text>icon</text></svg>", "<picture><source><img></picture>"
+    page = f"{MENU}<div><p>{ONE} {icon} two <acronym>NGO</acronym>s {picture} un<x-mark>broken</x-mark></p></div>"
+    assert article_text(page) == f"{ONE} two NGOs unbroken"
+
+
+def test_an_introduction_outside_the_box_of_the_body_stays():
+    page = f"{MENU}<div><h1>Title</h1><p>{OTHER}</p><div>{f'<p>{ONE}</p>' * 3}</div></div>{MENU}"
+    assert article_text(page) == f"Title {OTHER} {ONE} {ONE} {ONE}"
+
+
+def test_loose_text_in_an_articles_dense_region_stays_unless_it_is_a_link():
+    loose = '<div class="math">E = mc²</div><p>Hence:</p>', '<div><a href="/">Buy now</a></div>'
+    page = f"<article><p>{ONE}</p>{loose[0]}<p>{TWO}</p>{loose[1]}<p>{OTHER}</p></article>{MENU}"
+    assert article_text(page) == f"{ONE} E = mc² Hence: {TWO} {OTHER}"
+
+
 def test_smoothing_bridges_a_short_line_but_not_a_menu():
     dense = dense_lines(np.array([0, 0, 1, 0, 0, 200, 2, 300, 0, 0, 0]))
     assert dense[5:8].all() and not dense[:4].any()

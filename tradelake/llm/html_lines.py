@@ -9,9 +9,11 @@ from html.parser import HTMLParser
 
 # Elements by their part in the page, as the HTML standard defines them.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_INLINE = frozenset(
-    "a abbr b bdi bdo big br button cite code data del dfn em font i img input ins kbd label mark math nobr q rp rt"
-    " ruby s samp script select small span strike strong style sub sup svg time tt u var wbr".split()
+# Any other element flows with the text around it, also one that the standard does not know.
+_BLOCKS = frozenset(
+    "address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure"
+    " footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li main menu nav ol p pre search section summary"
+    " table tbody td tfoot th thead title tr ul".split()
 )
 _UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
 _FURNITURE = frozenset("aside button dialog footer menu nav".split())
@@ -30,6 +32,8 @@ _FURNITURE_WORDS = frozenset(
     " toolbar widget anzeige kommentar kommentare werbung commentaire commentaires publicite anuncio comentario"
     " comentarios publicidad".split()
 )
+# Those of them that are ordinary topics too. The id of an article's section tends to repeat its heading.
+_TOPIC_WORDS = frozenset("consent cookies copyright menu navigation pagination search".split())
 # Words that say only where a box lies or what it is made of.
 _LAYOUT_WORDS = frozenset(
     "area articles bar block bottom box button buttons column container form global inner item items left links list"
@@ -107,14 +111,14 @@ class _LineParser(HTMLParser):
         self._link_chars = self._tags = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        nearest = self._open[-1] if tag in _INLINE else self._open[-1].block
-        if nearest.tag in _ENDED_BY.get(tag, ()) or (nearest.tag == "p" and tag not in _INLINE):
+        nearest = self._open[-1].block if tag in _BLOCKS else self._open[-1]
+        if nearest.tag in _ENDED_BY.get(tag, ()) or (nearest.tag == "p" and tag in _BLOCKS):
             self._close(nearest.tag)
         if tag in ("article", "main"):
             # Only a missing end tag leaves these open here.
             self._close("header")
             self._close("nav")
-        if tag not in _INLINE:
+        if tag in _BLOCKS:
             self._end_line()
         self._tags += 1
         if tag == "br":
@@ -149,10 +153,12 @@ class _LineParser(HTMLParser):
         element = Element(tag, attrs.get("class") or "", parent, first=len(self.lines))
         element.container = element if tag in _CONTAINERS else parent.container
         element.article = element if tag == "article" or attrs.get("itemprop") == "articleBody" else parent.article
-        element.block = parent.block if tag in _INLINE else element
+        element.block = element if tag in _BLOCKS else parent.block
         # The header of an article or section belongs to it, and the names in a listing only colour its code.
         is_inner = parent.article is not None or self._open_tags["main"] > 0 or self._open_tags["section"] > 0
         is_text = tag in _HEADINGS or tag in _WHOLES or self._open_tags["pre"] > 0 or self._open_tags["code"] > 0
+        if tag == "section" and is_inner and attrs.get("id") in _TOPIC_WORDS:
+            attrs = attrs | {"id": None}
         names = [] if is_text else _furniture_names(attrs, is_inner)
         is_named = any(words <= _FURNITURE_WORDS | _LAYOUT_WORDS for words in names)
         element.suspect = element if is_named or tag == "form" else parent.suspect
@@ -166,7 +172,7 @@ class _LineParser(HTMLParser):
         """Close the innermost open `tag` and all that is still open inside it. A stray end tag closes nothing."""
         remaining = self._open_tags[tag] - 1
         while self._open_tags[tag] > max(remaining, 0):
-            if self._open[-1].tag not in _INLINE:
+            if self._open[-1].tag in _BLOCKS:
                 self._end_line()
             element = self._open.pop()
             element.last = len(self.lines)

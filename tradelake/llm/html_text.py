@@ -3,7 +3,8 @@
 Every line gets its ratio of text to tags. The ratios are smoothed with a Gaussian kernel, and a threshold between their
 two clusters selects the dense regions. The article runs from the first to the last line of content in them, and also
 takes in the headings, lists and short paragraphs that continue it. Ratios cannot tell two dense texts apart, such as
-an article and its comments, so the element that holds most of the content limits its reach.
+an article and its comments, so it reaches only over the element that holds most of the content and the boxes of prose
+that run on from there.
 """
 
 from __future__ import annotations
@@ -63,7 +64,7 @@ def article_text(html: str) -> str:
     is_content = dense & (levels >= smoothed(ratios)[dense].min()) | (levels == levels.max())
     content = [number for number, counts in zip(numbers, is_content) if counts]
     home = _home(lines, content)
-    reach = _reach(home, lines, set(numbers))
+    reach = _reach(home, lines, set(numbers)).union(_running_on(home, lines, numbers, set(content)))
     bridged = {number for number, is_dense in zip(numbers, dense) if is_dense}
     kept = _article(lines, sorted(reach), reach.intersection(content), bridged, is_marked=home.article is not None)
     return " ".join(lines[number].text for number in kept)
@@ -136,7 +137,8 @@ def _article(lines: list[Line], reach: list[int], content: set[int], dense: set[
         line, block = lines[number], lines[number].block
         if number in menus or (block.hinted and block.container not in boxes):
             return False
-        return not line.is_bare or block in boxes or (_make(block) in makes and not line.is_link)
+        is_bridged = is_marked and first < number < last and number in dense
+        return not line.is_bare or block in boxes or ((is_bridged or _make(block) in makes) and not line.is_link)
 
     def adjoins(number: int) -> bool:
         line, box = lines[number], lines[number].block.container
@@ -181,6 +183,35 @@ def _reach(home: Element, lines: list[Line], numbers: set[int]) -> set[int]:
     return reach & numbers
 
 
+def _running_on(home: Element, lines: list[Line], numbers: list[int], content: set[int]) -> list[int]:
+    """The lines by which the content runs on, unbroken, into the boxes beside `home`, such as a lead or a quotation.
+
+    They must share a frame with it: <main>, or a box with the headline. Loose text, as in a comment's byline, or a
+    link between the boxes ends the run.
+    """
+    if home.article or not home.parent or home.tag in ("main", "td"):
+        return []
+    frame = home.parent.container
+    before = numbers[bisect_left(numbers, frame.first) : bisect_left(numbers, home.first)]
+    after = numbers[bisect_left(numbers, home.last) : bisect_left(numbers, frame.last)]
+    headlines = [at for at, number in enumerate(before) if lines[number].block.tag == "h1"]
+    has_own = any(line.block.tag == "h1" for line in lines[home.first : home.last])
+    if frame.tag != "main" and (has_own or not headlines or frame.tag in ("body", "")):
+        return []
+    boxes = {lines[number].block.container for number in content} - {line.block for line in lines if line.is_bare}
+    beside = (box for box in boxes if box.parent and box.parent.container is frame)
+    parts = {box for box in beside if not box.article and box.hinted <= home.hinted}
+
+    def goes_on(number: int) -> bool:
+        box = lines[number].block.container
+        return box in parts or (box is frame and not lines[number].is_link)
+
+    behind = list(takewhile(goes_on, after))
+    while behind and lines[behind[-1]].block.container is frame and behind[-1] not in content:
+        behind.pop()
+    return [*takewhile(goes_on, reversed(before[max(headlines, default=0) :])), *behind]
+
+
 def _other_parts(home: Element, lines: list[Line], start: int) -> list[int]:
     """If `home` may be one part of an article: the lines, from `start` on, of its like and of the blocks among them."""
     if not home.parent or home.tag == "td" or not (home.name or home.tag == "section" or home.last - home.first == 1):
