@@ -24,6 +24,7 @@ from tests.helpers import (
     trade_page,
     values,
 )
+from tradelake import cli
 from tradelake.plans import extract
 from tradelake.plans.audit import audit_facts
 from tradelake.plans.extract import DownloadImport
@@ -172,6 +173,13 @@ def test_an_import_that_dies_before_its_position_is_stored_adds_no_file_twice(la
     assert rows(job.inventory(), "period", "attempts") == [(MAR, 1)] * 2
 
 
+def test_a_job_takes_in_an_import_that_lacks_some_sources(lake, download):
+    assert cli.main(["decode", "--downloads", download("a_2025_jan.json"), "--lake", lake.root]) == 0
+    lake.crosswalks().add(crosswalk(lake.spark))
+    assert cli.main(["ingest", "--inputs", lake.path("landed"), "--lake", lake.root]) == 0
+    assert values(lake.silver("trade").read(), "period") == [JAN]
+
+
 @pytest.fixture
 def half_imported(lake, download, monkeypatch):
     """The download folder of a lake that has all of January, and one of the two pages of February's fetch."""
