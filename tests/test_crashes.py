@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import (
     FEB,
@@ -62,6 +63,50 @@ def test_a_replacement_shows_whole_although_its_month_is_half_written(spark, sto
     assert rows(spark.read.parquet(stored.path), "period", "key") == [(JAN, 5), (JAN, 6), (MAR, 7)]
 
 
+@pytest.fixture
+def large_months(spark):
+    """Two months that are moved into place, in several files each, and one that is copied."""
+    period = f"CASE WHEN id = 0 THEN DATE '{FEB}' WHEN id % 2 = 0 THEN DATE '{JAN}' ELSE DATE '{MAR}' END"
+    return spark.range(0, 200_000, numPartitions=2).selectExpr(f"{period} AS period", "hash(id) AS key")
+
+
+def digest(keys):
+    return rows(keys.groupBy("period").agg(F.count("*"), F.sum("key")))
+
+
+def test_large_months_are_written_only_once(spark, stored, large_months, monkeypatch):
+    copy, copied = tables.Table._replace, []
+
+    def counting(table, some, clustered):
+        copied.append(some.count())
+        copy(table, some, clustered)
+
+    monkeypatch.setattr(tables.Table, "_replace", counting)
+    for _ in range(2):
+        stored.replace_partitions(large_months, clustered=True)
+    assert copied == [1, 1]
+    assert digest(stored.read()) == digest(spark.read.parquet(stored.path)) == digest(large_months)
+
+
+@pytest.mark.parametrize(
+    "moment",
+    [
+        (tables.Table, "_empty", lambda table, month: month == str(MAR)),
+        (tables, "write_note", closes_a_note),
+        (tables, "move_file", lambda spark, name, new_name: "part-00001" in name),
+        (tables, "write_note", lambda spark, name, text: name.endswith("moving") and not text.strip()),
+    ],
+    ids=["while emptying", "before the first move", "between two moves", "after the last move"],
+)
+def test_large_months_show_whole_wherever_their_move_stops(spark, stored, large_months, moment):
+    with dying_at(*moment):
+        stored.replace_partitions(large_months, clustered=True)
+    expected = digest(large_months)
+    assert digest(stored.read()) == expected
+    stored.recover()
+    assert digest(stored.read()) == digest(spark.read.parquet(stored.path)) == expected
+
+
 def test_a_replacement_whose_note_was_cut_short_has_not_happened(spark, stored):
     with dying_at(tables, "write_note"):
         stored.replace_partitions(frame(spark, SCHEMA, (JAN, 5), (FEB, 6)))

@@ -29,14 +29,10 @@ def store_facts(
     Silver that is stored by month reaches the fact files without any shuffle. Other input is gathered by
     month where it is smallest, which for the origin fact is before its fan-out over the states.
     """
-
-    def by_month(rows: DataFrame) -> DataFrame:
-        return rows if silver.stored_by_month else rows.hint("rebalance", "period")
-
-    farm_moves = by_month(silver.port.join(crosswalk, "commodity", "left_semi"))
+    farm_moves = silver.by_month(silver.port.join(crosswalk, "commodity", "left_semi"))
     rows = {
-        "fact_port": by_month(facts.port_fact(silver, rates)),
-        "fact_trade": by_month(facts.trade_fact(silver, rates)),
+        "fact_port": silver.by_month(facts.port_fact(silver, rates)),
+        "fact_trade": silver.by_month(facts.trade_fact(silver, rates)),
         "fact_origin": facts.origin_fact(replace(silver, port=farm_moves), crosswalk, rates),
     }
     writes = [partial(lake.fact(name).replace_partitions, rows[name], covering, clustered=True) for name in names]

@@ -47,8 +47,10 @@ def revise(lake: Lake, silver: Silver, revised: DataFrame, run: Run) -> DataFram
     before = totals("old")
     if not affected.isEmpty():
         moved = silver.in_months(months)
-        reallocated = origin_fact(replace(moved, port=moved.port.join(affected, "commodity", "left_semi")), revised)
-        table.rewrite(table.read(months).join(affected, "commodity", "left_anti").unionByName(reallocated), months)
+        # The kept rows come from files of one month each, and the others are gathered before they fan out.
+        moves = moved.by_month(moved.port.join(affected, "commodity", "left_semi"))
+        kept = table.read(months).join(affected, "commodity", "left_anti")
+        table.rewrite(kept.unionByName(origin_fact(replace(moved, port=moves), revised)), months, clustered=True)
     if versions.differs(revised):
         versions.add(revised)
     lake.report("unmapped_commodities", unmapped(silver.port, revised), run)
