@@ -17,6 +17,7 @@ from tradelake import schemas
 from tradelake.functions.periods import MONTH_PATTERN, period_from_file_name
 from tradelake.sources.paths import arrow_uri
 from tradelake.sources.responses import UNREADABLE, inspect_responses
+from tradelake.sources.slices import rejoined, sliced
 
 _CSV_DIALECT = {"header": True, "escape": '"', "nullValue": "\\N"}
 _DOCUMENT_PATH = r"/([^/]+)/([0-9]{4}-[0-9]{2}-[0-9]{2})/doc(-?[0-9]+)\.json$"
@@ -62,13 +63,14 @@ def decode_files(files: DataFrame, decode: Callable[[bytes], object], result_typ
             return pa.nulls(1, arrow_type)
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in rejoined(batches, "content"):
             # Files swell when they are decoded, so only a few are held at a time.
             for part in pa.table(batch).to_batches(max_chunksize=64):
                 decoded = pa.concat_arrays([attempt(content) for content in part["content"].to_pylist()])
                 yield part.drop_columns("content").append_column("decoded", decoded)
 
-    return files.mapInArrow(decode_batches, files.drop("content").schema.toNullable().add("decoded", spark_type))
+    schema = files.drop("content").schema.toNullable().add("decoded", spark_type)
+    return sliced(files, "content").mapInArrow(decode_batches, schema)
 
 
 def write_files(files: DataFrame, folder: str) -> int:
