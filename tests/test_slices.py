@@ -6,8 +6,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, rows
-from tradelake.sources import files
+from tests.helpers import JAN, frame, rows
+from tradelake.sources import files, responses
 from tradelake.sources.slices import SLICE_BYTES, rejoined, sliced
 
 
@@ -46,3 +46,9 @@ def test_files_are_decoded_a_few_megabytes_at_a_time(spark, largest_batch):
     downloads = spark.range(0, 400, numPartitions=1).withColumn("content", F.lit(b"x" * 100_000))
     assert largest_batch(lambda: files.decode_files(downloads, len, "int")) < 8 * 2**20
     assert rows(files.decode_files(downloads, len, "int")) == [(number, 100_000) for number in range(400)]
+
+
+def test_responses_are_cut_a_few_megabytes_at_a_time(spark, largest_batch):
+    lineage = "id AS doc_id", f"DATE '{JAN}' AS period", f"TIMESTAMP_NTZ '{JAN}' AS fetched_at", "'page' AS file_name"
+    pages = spark.range(0, 4000, numPartitions=1).selectExpr(*lineage).withColumn("body", F.lit("{}" + " " * 10_000))
+    assert largest_batch(lambda: responses.record_packs(pages, "trade")) < 8 * 2**20

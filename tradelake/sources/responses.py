@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from tradelake.execution import task_count, with_computed
 from tradelake.functions.payloads import nan_to_null, parse_record
 from tradelake.sources import boundaries
+from tradelake.sources.slices import rejoined, sliced
 from tradelake.vocabulary import EXPORT, IMPORT
 
 # What a response turns out to be. A body that cannot be parsed is never taken for one without items.
@@ -87,13 +88,14 @@ def record_packs(documents: DataFrame, source: str) -> DataFrame:
     schema = StructType([*bodies.drop("body").schema.toNullable(), *from_arrow_type(_PACK)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in rejoined(batches, "body"):
             for rows, packs in _in_batches(batch["body"], source):
                 lineage = batch.drop_columns("body").take(rows).columns
                 yield pa.record_batch([*lineage, *pa.array(packs, _PACK).flatten()], schema.names)
 
     is_large = F.length("body") > LARGE_BODY
-    small, large = (bodies.where(some).mapInArrow(cut, schema) for some in (~is_large.eqNullSafe(True), is_large))
+    by_size = bodies.where(~is_large.eqNullSafe(True)), bodies.where(is_large)
+    small, large = (sliced(some, "body").mapInArrow(cut, schema) for some in by_size)
     return small.union(large.repartition(task_count(documents.sparkSession), "doc_id", "before"))
 
 
