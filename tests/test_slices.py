@@ -1,13 +1,16 @@
 """Documents reach Python whole, but only a few at a time. Their contents are made up for the tests."""
 
+import json
 import random
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import JAN, frame, rows
+from tests.helpers import JAN, crosswalk, doc, frame, landed, rows, table, trade_page
+from tradelake.plans import queries as plans
 from tradelake.sources import files, responses
+from tradelake.sources.inputs import DOCUMENT_TABLES
 from tradelake.sources.slices import SLICE_BYTES, rejoined, sliced
 
 
@@ -52,3 +55,18 @@ def test_responses_are_cut_a_few_megabytes_at_a_time(spark, largest_batch):
     lineage = "id AS doc_id", f"DATE '{JAN}' AS period", f"TIMESTAMP_NTZ '{JAN}' AS fetched_at", "'page' AS file_name"
     pages = spark.range(0, 4000, numPartitions=1).selectExpr(*lineage).withColumn("body", F.lit("{}" + " " * 10_000))
     assert largest_batch(lambda: responses.record_packs(pages, "trade")) < 8 * 2**20
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        plans.historical_backfill,
+    ],
+)
+def test_a_job_hands_no_long_page_to_python_in_one_batch(spark, tmp_path, largest_batch, query):
+    given = landed(spark, trade=[doc(1, json.dumps(trade_page(1)) + " " * 12_000_000)])
+    tables = {name: given.documents[source] for source, name in DOCUMENT_TABLES.items()}
+    tables |= dict(port_grid=given.port_grid, crosswalk=crosswalk(spark), trade_rows=table(spark, "trade_rows", {}))
+    for name, content in tables.items():
+        content.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert largest_batch(lambda: query(spark, str(tmp_path))) < 8 * 2**20
