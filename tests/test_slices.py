@@ -61,6 +61,7 @@ def test_responses_are_cut_a_few_megabytes_at_a_time(spark, largest_batch):
     "query",
     [
         plans.historical_backfill,
+        plans.merge_trade_months,
     ],
 )
 def test_a_job_hands_no_long_page_to_python_in_one_batch(spark, tmp_path, largest_batch, query):
