@@ -13,6 +13,7 @@ from tradelake.silver import queries as silver
 from tradelake.sources import files, responses
 from tradelake.sources.inputs import DOCUMENT_TABLES
 from tradelake.sources.slices import SLICE_BYTES, rejoined, sliced
+from tradelake.streaming import queries as streaming
 
 
 @pytest.fixture
@@ -64,6 +65,7 @@ def test_responses_are_cut_a_few_megabytes_at_a_time(spark, largest_batch):
         plans.historical_backfill,
         plans.merge_trade_months,
         silver.validate_trade_records,
+        streaming.stream_lake_ingest,
     ],
 )
 def test_a_job_hands_no_long_page_to_python_in_one_batch(spark, tmp_path, largest_batch, query):
