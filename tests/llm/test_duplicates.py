@@ -1,6 +1,7 @@
 """Near-duplicate documents and lines against a comparison of all pairs."""
 
 import random
+import re
 from functools import partial
 from string import ascii_lowercase
 
@@ -82,6 +83,18 @@ def test_fillings_of_a_template_are_not_compared_pair_by_pair(spark, monkeypatch
     assert removed == [(6000 + number, number) for number in range(40)] and sum(compared) < 2 * len(lines)
 
 
+def test_only_the_texts_to_compare_are_shuffled(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    posted = ((node, [0], prose(node % 50, 9)) for node in range(99))
+    sets = frame(session, "node long, keys array<long>, text string", *posted)
+    pairs = frame(session, "node long, peer long, salt long", (1, 51, 0), (2, 51, 0))
+    links = linking._confirmed(sets, pairs, LinkRule(partial(minhash.word_shingles, width=1), 1, 85))
+    links.explain()
+    shuffles = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", re.sub(r"#\d+L?", "", capsys.readouterr().out))
+    assert shuffles == ["peer, salt"] * 2 and rows(links) == [(1, 51)]
+
+
 def test_a_column_named_like_the_count_stays(spark):
     result = dedup_lines(documents(spark, ["a", "a"], N_removed=["x", "y"]))
     assert rows(result, "N_removed", "n_removed_") == [("x", 0), ("y", 1)]

@@ -86,7 +86,7 @@ def _remaining_links(
 
 def _crowd_links(sets: DataFrame, nodes: DataFrame, rule: LinkRule, pack_bytes: int) -> list[DataFrame]:
     placed = with_total_before(nodes, "before", F.col("weight"), F.struct("area", "home", "node"))
-    texts = placed.withColumn("piece", F.expr(f"before DIV {pack_bytes}")).join(sets, "node")
+    texts = _with_sets(placed.selectExpr("node", "root", f"before DIV {pack_bytes} AS piece"), sets)
     postings = rare_postings(texts, rule.shingles_of, rule.min_percent)
     short = postings.where(F.col("length") <= _SHORT_LIST).select("key", "node", "root")
     met = short.join(short.toDF("key", "peer", "peer_root"), "key").where("root < peer_root")
@@ -121,6 +121,11 @@ def _star_pairs(postings: DataFrame) -> DataFrame:
     return best.select("node", F.col("best.anchor").alias("peer"), salt.alias("salt"))
 
 
+def _with_sets(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Add the `keys` and `text` of each `node`. While these narrow rows can be broadcast, no text moves for that."""
+    return join_side(nodes).join(sets.select("node", "keys", "text"), "node")
+
+
 def _confirmed(sets: DataFrame, pairs: DataFrame, rule: LinkRule) -> DataFrame:
     """The pairs of `node` and `peer` that are links. A peer's text is sent once for each `salt`."""
     pairs = settle(pairs)
@@ -133,10 +138,10 @@ def _confirmed(sets: DataFrame, pairs: DataFrame, rule: LinkRule) -> DataFrame:
                 linked = [rule.similar(len(np.intersect1d(a, b, True)), len(a) + len(b)) for a, b in zip(own, theirs)]
                 yield piece.select(["node", "peer"]).filter(pa.array(linked))
 
-    sets = sets.select("node", "keys", "text")
-    anchors = pairs.select("peer", "salt").distinct().join(sets.toDF("peer", "peer_keys", "peer_text"), "peer")
+    anchors = _with_sets(pairs.selectExpr("peer AS node", "salt").distinct(), sets)
+    anchors = anchors.toDF("peer", "salt", "peer_keys", "peer_text")
     matching = F.size(F.array_intersect("keys", "peer_keys")) >= rule.min_matches
-    candidates = pairs.join(sets, "node").join(anchors, ["peer", "salt"]).where(matching)
+    candidates = _with_sets(pairs, sets).join(anchors, ["peer", "salt"]).where(matching)
     texts = candidates.select("node", "peer", "text", "peer_text").coalesce(pairs.count() // _MIN_PAIRS_PER_TASK + 1)
     return texts.mapInArrow(confirm, "node long, peer long")
 
@@ -189,7 +194,7 @@ def _tile_links(sets: DataFrame, undecided: DataFrame, members: DataFrame, rule:
     meetings = listed.where("outsider").select("key", F.col("pack").alias("other")).join(listed, "key")
     tiles = meetings.select(F.least("pack", "other").alias("left"), F.greatest("pack", "other").alias("right"))
     sides = tiles.distinct().withColumn("pack", F.explode(F.array_distinct(F.array("left", "right"))))
-    filled = sides.join(members.join(sets.select("node", "keys", "text"), "node"), "pack")
+    filled = sides.join(_with_sets(members, sets), "pack")
     return filled.groupBy("left", "right").applyInArrow(lambda tile: _merge_tile(tile, rule), "node long, peer long")
 
 
