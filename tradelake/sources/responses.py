@@ -1,14 +1,16 @@
 """From the responses of the three JSON sources to their records.
 
 One pass over a body checks its syntax and cuts out the text of each record. Only then are values parsed, a record at
-a time and inside the JVM, so nothing in one record can cost another.
+a time and inside the JVM, so nothing in one record can cost another. The pass reads a body as a stream, so the memory
+that it needs follows the longest record and not the longest body.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Iterator
-from itertools import batched
+import codecs
+import pickle
+from collections.abc import Iterable, Iterator, Sequence
+from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -19,7 +21,7 @@ from pyspark.sql.types import StructType
 from tradelake.execution import task_count, with_computed
 from tradelake.functions.payloads import nan_to_null, parse_record
 from tradelake.sources import boundaries
-from tradelake.sources.slices import rejoined, sliced
+from tradelake.sources.slices import pieces_of, sliced, streamed
 from tradelake.vocabulary import EXPORT, IMPORT
 
 # What a response turns out to be. A body that cannot be parsed is never taken for one without items.
@@ -30,6 +32,9 @@ LARGE_BODY = 2**23
 
 _PACK_CHARS = 2**18
 _BATCH_CHARS = 2**22
+_BATCH_PACKS = 2**12
+# Beyond this, the records of a body wait for its end on the executor's disk.
+_WAITING_BYTES = 2**20
 # The deepest array of records lies under a flow, 'data' and 'list'.
 _DEPTH = 3
 
@@ -47,27 +52,30 @@ _SUMMARY = pa.struct({"top_keys": pa.list_(pa.string()), "items": pa.int64()})
 
 
 class Response:
-    """The `text` of a body, its `top_keys`, and its `parts`: the arrays of quotes, of each flow or of each sheet.
+    """The `top_keys` of a body, and its `parts`: what `keep` makes of the array of quotes, of each flow or each sheet.
 
-    A body that is null, no UTF-8 or not one JSON object has None for keys. Only crop workbooks may hold bare NaN.
+    The body is given in pieces. One that is no UTF-8 or not one JSON object has None for keys. Only crop workbooks may
+    hold bare NaN.
     """
 
-    def __init__(self, body: bytes | None, source: str) -> None:
+    def __init__(self, body: Iterable[bytes], source: str, keep: boundaries.Keeper = boundaries.spans) -> None:
         try:
-            self.text = (body or b"").decode()
-            found = boundaries.outline(self.text, _DEPTH, allow_nan=source == "crop")
+            found = boundaries.outline(codecs.iterdecode(body, "utf-8"), _DEPTH, allow_nan=source == "crop", keep=keep)
+        except pa.ArrowException:
+            # Some of these are ValueErrors too, but a piece that fails to arrive says nothing about the body.
+            raise
         except ValueError:
             self.top_keys, self.parts = None, {}
         else:
-            self.top_keys = sorted(found)
-            self.parts = {name: part if isinstance(part, array) else () for name, part in _parts(found, source).items()}
+            self.top_keys, parts = sorted(found), _parts(found, source)
+            self.parts = {name: part if isinstance(part, Sequence) else () for name, part in parts.items()}
 
 
 def inspect_responses(documents: DataFrame, source: Column | str) -> DataFrame:
     """Add each body's `outcome` and, unless it is unreadable, its `top_keys` and its number of `items` of any type."""
 
     def summarize(bodies: pa.Array, sources: pa.Array) -> pa.Array:
-        responses = (Response(body.as_py(), name) for body, name in zip(bodies, sources.to_pylist()))
+        responses = (Response(pieces_of(body), name) for body, name in zip(bodies, sources.to_pylist()))
         summaries = ((one.top_keys, sum(map(len, one.parts.values())) // 3) for one in responses)
         return pa.array([None if keys is None else (keys, items) for keys, items in summaries], _SUMMARY)
 
@@ -88,10 +96,9 @@ def record_packs(documents: DataFrame, source: str) -> DataFrame:
     schema = StructType([*bodies.drop("body").schema.toNullable(), *from_arrow_type(_PACK)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in rejoined(batches, "body"):
-            for rows, packs in _in_batches(batch["body"], source):
-                lineage = batch.drop_columns("body").take(rows).columns
-                yield pa.record_batch([*lineage, *pa.array(packs, _PACK).flatten()], schema.names)
+        for rows, packs in _in_batches(streamed(batches, "body"), source):
+            lineage = [column.combine_chunks() for column in pa.Table.from_batches(rows).columns]
+            yield pa.record_batch([*lineage, *pa.array(packs, _PACK).flatten()], schema.names)
 
     is_large = F.length("body") > LARGE_BODY
     by_size = bodies.where(~is_large.eqNullSafe(True)), bodies.where(is_large)
@@ -135,29 +142,56 @@ def _parts(document: dict, source: str) -> dict:
     return {"value": document.get("value")}
 
 
-def _packs(response: Response, objects_only: bool) -> Iterator[tuple[tuple, int]]:
-    """The packs of one response, each with the length of its text."""
-    names, before = list(response.parts), 0
-    for part, spans in response.parts.items():
-        items, chars = [], 0
-        for item_no, (start, end, is_plain) in enumerate(batched(spans, 3), 1):
-            if (is_object := response.text[start] == "{") or not objects_only:
-                text = response.text[start:end]
-                items.append((item_no, text, boundaries.members(text) if is_object and not is_plain else None))
-                chars += end - start
-            if items and (chars >= _PACK_CHARS or 3 * item_no == len(spans)):
+def _in_packs(items: Iterator[boundaries.Item], objects_only: bool) -> Iterator[tuple[list[tuple], int]]:
+    """The records of an array, in lists with the length of their text: number, text, and whether to split it."""
+    records, chars = [], 0
+    for item_no, (_, text, is_plain) in enumerate(items, 1):
+        if (is_object := text[0] == "{") or not objects_only:
+            records.append((item_no, text, is_object and not is_plain))
+            chars += len(text)
+        if chars >= _PACK_CHARS:
+            yield records, chars
+            records, chars = [], 0
+    if records:
+        yield records, chars
+
+
+def _packs(body: Iterable[bytes], source: str) -> Iterator[tuple[tuple, int]]:
+    """The packs of one response, each with the length of its text.
+
+    Only the end of a body shows whether it is whole, which of its arrays count and in what order they are numbered.
+    Until then its records are put aside.
+    """
+    with SpooledTemporaryFile(_WAITING_BYTES) as waiting:
+
+        def put_aside(items: Iterator[boundaries.Item]) -> list[int]:
+            places = []
+            for pack in _in_packs(items, objects_only=source != "fx"):
+                places.append(waiting.tell())
+                pickle.dump(pack, waiting)
+            return places
+
+        response = Response(body, source, put_aside)
+        names, before = list(response.parts), 0
+        for part, places in response.parts.items():
+            for place in places:
+                waiting.seek(place)
+                records, chars = pickle.load(waiting)
+                items = [(number, text, boundaries.members(text) if split else None) for number, text, split in records]
                 yield (True, names, part, before, items), chars
-                before, items, chars = before + len(items), [], 0
+                before += len(items)
     if not before:
         yield (response.top_keys is not None, names, None, 0, None), 0
 
 
-def _in_batches(bodies: pa.Array, source: str) -> Iterator[tuple[list[int], list[tuple]]]:
-    """Packs of a bounded size in all, with the row that each comes from."""
+def _in_batches(
+    documents: Iterable[tuple[pa.RecordBatch, Iterable[bytes]]], source: str
+) -> Iterator[tuple[list[pa.RecordBatch], list[tuple]]]:
+    """Packs of a bounded size and number in all, with the row that each comes from."""
     rows, packs, size = [], [], 0
-    for row, body in enumerate(bodies):
-        for pack, chars in _packs(Response(body.as_py(), source), objects_only=source != "fx"):
-            if size >= _BATCH_CHARS:
+    for row, body in documents:
+        for pack, chars in _packs(body, source):
+            if size >= _BATCH_CHARS or len(packs) >= _BATCH_PACKS:
                 yield rows, packs
                 rows, packs, size = [], [], 0
             rows.append(row)

@@ -2,12 +2,14 @@
 
 Spark closes an Arrow batch at 10,000 rows or 64 MB, and a worker still holds one batch while it takes in the next.
 With a document in each row, only the second limit counts. So documents travel as rows of short slices, for which the
-first one does, and are put together again inside the same task.
+first one does. The same task puts them together again, or reads them as a stream and so never holds a whole one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 512
+PIECE_BYTES = 2**18
 
 _SLICES_LEFT = "slices_left"
 
@@ -50,3 +53,32 @@ def rejoined(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Reco
         begun = [batch[column][ends[-1] + 1 :]]
         values = pc.binary_join(values, pa.scalar(b"", batch[column].type))
         yield batch.drop_columns([column, _SLICES_LEFT]).take(ends).append_column(column, values)
+
+
+def streamed(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, Iterator[bytes]]]:
+    """The rows that were `sliced`, in their order: each without `column`, and beside it the pieces of that value.
+
+    Batches are taken in as the pieces are read. Those that are left unread are skipped on the way to the next row.
+    """
+    for _, stretches in groupby(_stretches(batches, column), itemgetter(0)):
+        _, row, first = next(stretches)
+        yield row, chain.from_iterable(map(pieces_of, chain([first], map(itemgetter(2), stretches))))
+
+
+def pieces_of(value: pa.BinaryScalar) -> Iterator[bytes]:
+    """The bytes of a value, copied out a piece at a time. Null has none."""
+    content = memoryview(value.as_buffer() if value.is_valid else b"")
+    return (content[start : start + PIECE_BYTES].tobytes() for start in range(0, len(content), PIECE_BYTES))
+
+
+def _stretches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, pa.RecordBatch, pa.BinaryScalar]]:
+    """What each batch holds of each row: the row's number, its other columns, and its slices joined."""
+    finished = 0
+    for batch in batches:
+        is_last = batch[_SLICES_LEFT].fill_null(0).to_numpy() == 0
+        starts = np.flatnonzero(np.append(True, is_last)[:-1])
+        slices = pa.ListArray.from_arrays(pa.array(np.append(starts, len(batch)), pa.int32()), batch[column])
+        rows = batch.drop_columns([column, _SLICES_LEFT]).take(starts)
+        for index, value in enumerate(pc.binary_join(slices, pa.scalar(b"", batch[column].type))):
+            yield finished + index, rows.slice(index, 1), value
+        finished += np.count_nonzero(is_last)
