@@ -126,6 +126,7 @@ def test_the_end_of_a_long_page_decides_which_records_count_and_their_numbers(sp
     ("query", "records"),
     [
         (plans.historical_backfill, "sum(trade_facts)"),
+        (plans.merge_trade_months, "sum(row_count)"),
     ],
 )
 def test_a_job_takes_in_a_long_page_with_less_memory_than_the_page(spark, tmp_path, python_peak, query, records):
