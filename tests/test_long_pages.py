@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tests.helpers import crosswalk, doc, documents, frame, fx_page, landed, record, rows, soy_report, table, values
 from tests.test_responses import TOKENS, VALUES, exports
 from tradelake.plans import queries as plans
+from tradelake.silver import queries as silver
 from tradelake.silver import trade
 from tradelake.sources import boundaries, slices
 from tradelake.sources.inputs import DOCUMENT_TABLES
@@ -127,6 +128,7 @@ def test_the_end_of_a_long_page_decides_which_records_count_and_their_numbers(sp
     [
         (plans.historical_backfill, "sum(trade_facts)"),
         (plans.merge_trade_months, "sum(row_count)"),
+        (silver.validate_trade_records, "count(DISTINCT row_no)"),
     ],
 )
 def test_a_job_takes_in_a_long_page_with_less_memory_than_the_page(spark, tmp_path, python_peak, query, records):
