@@ -17,8 +17,10 @@ from tradelake.plans import queries as plans
 from tradelake.silver import queries as silver
 from tradelake.silver import trade
 from tradelake.sources import boundaries, slices
-from tradelake.sources.inputs import DOCUMENT_TABLES
+from tradelake.sources.inputs import DOCUMENT_TABLES, stack
 from tradelake.sources.responses import Response
+from tradelake.streaming import queries as streaming
+from tradelake.streaming.ingest import LakeIngest
 
 LONG_TOKENS = ["-Infinity", '"\\ud83d\\ude00"', "1" * 40 + ".5E+10", '"' + "x" * 40, " " * 40]
 
@@ -129,6 +131,7 @@ def test_the_end_of_a_long_page_decides_which_records_count_and_their_numbers(sp
         (plans.historical_backfill, "sum(trade_facts)"),
         (plans.merge_trade_months, "sum(row_count)"),
         (silver.validate_trade_records, "count(DISTINCT row_no)"),
+        (streaming.stream_lake_ingest, "sum(trade_count)"),
     ],
 )
 def test_a_job_takes_in_a_long_page_with_less_memory_than_the_page(spark, tmp_path, python_peak, query, records):
@@ -140,3 +143,21 @@ def test_a_job_takes_in_a_long_page_with_less_memory_than_the_page(spark, tmp_pa
         content.write.parquet(f"{tmp_path}/{name}.parquet")
     assert values(query(spark, str(tmp_path)), F.expr(records)) == [64_000]
     assert python_peak() < 48 * 2**20 < len(page)
+
+
+def test_the_other_sources_of_a_micro_batch_do_not_each_read_its_customs_pages(spark, lake):
+    arrived = landed(spark, [soy_report(1)], [doc(1, fx_page(1))], [doc(1, exports(json.dumps(record())))])
+    reads, pages = spark.sparkContext.accumulator(0), arrived.documents["trade"]
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    tagged = stack(arrived.documents | {"trade": pages.mapInArrow(counted, pages.schema)})
+    # As with a real micro-batch, no filter can reach below this step.
+    micro_batch = tagged.mapInArrow(lambda batches: batches, tagged.schema)
+    LakeIngest(lake, lambda: arrived.port_grid, crosswalk(spark)).ingest(micro_batch, 0)
+    assert [lake.silver(source).read().count() for source in ("fx", "trade")] == [1, 1]
+    # For the receipt, to set the others apart, and for the small and the large bodies.
+    assert reads.value == 4

@@ -92,7 +92,7 @@ def record_packs(documents: DataFrame, source: str) -> DataFrame:
     without items, which tells whether it is `readable` and what `parts` it has. Only the packs of large bodies are
     shuffled. That takes a second scan, which costs far less than moving all bodies would.
     """
-    bodies = documents.select("doc_id", "period", "fetched_at", "file_name", F.col("body").cast("binary"))
+    bodies = documents.select("doc_id", "period", "fetched_at", "file_name", "body")
     schema = StructType([*bodies.drop("body").schema.toNullable(), *from_arrow_type(_PACK)])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -100,7 +100,8 @@ def record_packs(documents: DataFrame, source: str) -> DataFrame:
             lineage = [column.combine_chunks() for column in pa.Table.from_batches(rows).columns]
             yield pa.record_batch([*lineage, *pa.array(packs, _PACK).flatten()], schema.names)
 
-    is_large = F.length("body") > LARGE_BODY
+    # Unlike a cast to binary, this measures a body without copying it.
+    is_large = F.octet_length("body") > LARGE_BODY
     by_size = bodies.where(~is_large.eqNullSafe(True)), bodies.where(is_large)
     small, large = (sliced(some, "body").mapInArrow(cut, schema) for some in by_size)
     return small.union(large.repartition(task_count(documents.sparkSession), "doc_id", "before"))

@@ -15,7 +15,7 @@ from tradelake.execution import concurrently, in_background, materialize
 from tradelake.plans.build import Change, refresh_facts
 from tradelake.plans.publish import keep_evidence, log_verdicts
 from tradelake.silver.breakers import Judgement, Limits, batches_of, joined_batches
-from tradelake.silver.feeds import FEEDS, PORT, Feed
+from tradelake.silver.feeds import FEEDS, PORT, TRADE, Feed
 from tradelake.sources.inputs import Landed, stack
 from tradelake.sources.lake import Lake, Run
 from tradelake.sources.paths import folder_exists, read_note, write_note
@@ -64,8 +64,14 @@ class LakeIngest:
         is_retry, run = folder_exists(spark, note), Run(f"ingest batch {micro_batch}")
         write_note(spark, note, "")
 
+        # A filter does not reach the scans behind a micro-batch. Unless their documents are set apart, the other
+        # sources would each read the long customs pages too, and all at the same time.
+        others = documents.where(F.col("source") != TRADE.name)
+        if TRADE.name in touched and len(touched) > 1:
+            others = materialize(others)
+
         def take_in(feed: Feed) -> tuple[str, Change]:
-            own = documents.where(F.col("source") == feed.name)
+            own = (documents if feed is TRADE else others).where(F.col("source") == feed.name)
             arrival = self._stage(own, feed, touched[feed.name].months, micro_batch)
             start(partial(keep_evidence, arrival.unseen_lines(), feed, self.lake, run))
             judgement, changed = concurrently(spark, [arrival.judged, partial(arrival.changed_months, self.lake)])
