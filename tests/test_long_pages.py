@@ -145,6 +145,18 @@ def test_a_job_takes_in_a_long_page_with_less_memory_than_the_page(spark, tmp_pa
     assert python_peak() < 48 * 2**20 < len(page)
 
 
+def test_a_merge_holds_few_records_at_once_however_short_they_are(spark, tmp_path, python_peak):
+    arrived = landed(spark, trade=[doc(1, exports(json.dumps(record())))])
+    blank = documents(spark, doc(2, exports(*["{}"] * 300_000))).withColumn("period", F.add_months("period", 1))
+    tables = {name: arrived.documents[source] for source, name in DOCUMENT_TABLES.items()}
+    tables |= dict(port_grid=arrived.port_grid, trade_rows=table(spark, "trade_rows", {}))
+    for name, content in (tables | {"trade_docs": tables["trade_docs"].union(blank)}).items():
+        content.write.parquet(f"{tmp_path}/{name}.parquet")
+    assert values(plans.merge_trade_months(spark, str(tmp_path)).where("origin = 'landed'"), "row_count") == [1]
+    # Most of this is room for the modules that a new worker imports.
+    assert python_peak() < 40 * 2**20
+
+
 def test_the_other_sources_of_a_micro_batch_do_not_each_read_its_customs_pages(spark, lake):
     arrived = landed(spark, [soy_report(1)], [doc(1, fx_page(1))], [doc(1, exports(json.dumps(record())))])
     reads, pages = spark.sparkContext.accumulator(0), arrived.documents["trade"]

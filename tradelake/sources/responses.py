@@ -30,9 +30,11 @@ HAS_ITEMS, EMPTY, UNREADABLE = "has_items", "empty", "unreadable"
 # The records of a body of more bytes than this are dealt over all tasks.
 LARGE_BODY = 2**23
 
-_PACK_CHARS = 2**18
-_BATCH_CHARS = 2**22
-_BATCH_PACKS = 2**12
+# Packs and batches close at a size: the length of their text, plus what Python spends on each record and each pack.
+_PACK_SIZE = 2**18
+_BATCH_SIZE = 2**20
+_RECORD_OVERHEAD = 2**7
+_PACK_OVERHEAD = 2**11
 # Beyond this, the records of a body wait for its end on the executor's disk.
 _WAITING_BYTES = 2**20
 # The deepest array of records lies under a flow, 'data' and 'list'.
@@ -144,21 +146,21 @@ def _parts(document: dict, source: str) -> dict:
 
 
 def _in_packs(items: Iterator[boundaries.Item], objects_only: bool) -> Iterator[tuple[list[tuple], int]]:
-    """The records of an array, in lists with the length of their text: number, text, and whether to split it."""
-    records, chars = [], 0
+    """The records of an array, in lists with their size: number, text, and whether to split it."""
+    records, size = [], 0
     for item_no, (_, text, is_plain) in enumerate(items, 1):
         if (is_object := text[0] == "{") or not objects_only:
             records.append((item_no, text, is_object and not is_plain))
-            chars += len(text)
-        if chars >= _PACK_CHARS:
-            yield records, chars
-            records, chars = [], 0
+            size += len(text) + _RECORD_OVERHEAD
+        if size >= _PACK_SIZE:
+            yield records, size
+            records, size = [], 0
     if records:
-        yield records, chars
+        yield records, size
 
 
 def _packs(body: Iterable[bytes], source: str) -> Iterator[tuple[tuple, int]]:
-    """The packs of one response, each with the length of its text.
+    """The packs of one response, each with the size of its records.
 
     Only the end of a body shows whether it is whole, which of its arrays count and in what order they are numbered.
     Until then its records are put aside.
@@ -177,9 +179,9 @@ def _packs(body: Iterable[bytes], source: str) -> Iterator[tuple[tuple, int]]:
         for part, places in response.parts.items():
             for place in places:
                 waiting.seek(place)
-                records, chars = pickle.load(waiting)
+                records, size = pickle.load(waiting)
                 items = [(number, text, boundaries.members(text) if split else None) for number, text, split in records]
-                yield (True, names, part, before, items), chars
+                yield (True, names, part, before, items), size
                 before += len(items)
     if not before:
         yield (response.top_keys is not None, names, None, 0, None), 0
@@ -188,15 +190,15 @@ def _packs(body: Iterable[bytes], source: str) -> Iterator[tuple[tuple, int]]:
 def _in_batches(
     documents: Iterable[tuple[pa.RecordBatch, Iterable[bytes]]], source: str
 ) -> Iterator[tuple[list[pa.RecordBatch], list[tuple]]]:
-    """Packs of a bounded size and number in all, with the row that each comes from."""
+    """Packs of a bounded size in all, with the row that each comes from."""
     rows, packs, size = [], [], 0
     for row, body in documents:
-        for pack, chars in _packs(body, source):
-            if size >= _BATCH_CHARS or len(packs) >= _BATCH_PACKS:
+        for pack, pack_size in _packs(body, source):
+            if size >= _BATCH_SIZE:
                 yield rows, packs
                 rows, packs, size = [], [], 0
             rows.append(row)
             packs.append(pack)
-            size += chars
+            size += pack_size + _PACK_OVERHEAD
     if rows:
         yield rows, packs
