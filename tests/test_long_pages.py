@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.helpers import crosswalk, doc, documents, frame, fx_page, landed, record, rows, soy_report, table, values
-from tests.test_responses import TOKENS, VALUES, exports
+from tests.test_responses import TOKENS, VALUES, accepts, exports
 from tradelake.plans import queries as plans
 from tradelake.silver import queries as silver
 from tradelake.silver import trade
@@ -157,6 +157,45 @@ def test_a_merge_holds_few_records_at_once_however_short_they_are(spark, tmp_pat
     assert python_peak() < 40 * 2**20
 
 
+def test_validation_holds_nothing_long_that_is_no_record(spark, tmp_path, python_peak):
+    good, many = json.dumps(record()), ", ".join([json.dumps(record(note="x" * 2000))] * 12_000)
+    pages = [
+        exports(good, f"[{many}]", good),
+        exports(good, f'"{"x" * len(many)}"', good),
+        f'{{"earlier": [{{"list": [{many}]}}], {exports(good, good)[1:]}',
+    ]
+    given = documents(spark, *(doc(number, page) for number, page in enumerate(pages)))
+    given.write.parquet(f"{tmp_path}/trade_docs.parquet")
+    checked = silver.validate_trade_records(spark, str(tmp_path))
+    assert rows(checked, "doc_id", "row_no", "error_field") == [(page, no, None) for page in range(3) for no in (1, 2)]
+    assert python_peak() < 48 * 2**20
+
+
+@settings(max_examples=1500, deadline=None)
+@given(VALUES, st.lists(st.sampled_from(TOKENS + LONG_TOKENS), max_size=2), st.integers(0, 60), st.integers(1, 80))
+def test_skipped_values_are_checked_as_a_whole_parse_checks_them(value, inserted, place, size):
+    whole = json.dumps({"a": [value, value], "b": value})
+    text = whole[:place] + "".join(inserted) + whole[place:]
+    pieces = map("".join, batched(text, size))
+    expected = accepts(lambda body: json.loads(body, parse_constant=int), text)
+    assert accepts(lambda body: boundaries.outline(body, 3, wanted=lambda *_: False), pieces) == expected
+
+
+@pytest.mark.parametrize(
+    ("source", "layout", "texts"),
+    [
+        ("fx", '{"other": ITEMS, "value": ITEMS}', ['"a"', '{"b": 1}', "[{}]"]),
+        ("trade", '{"export": {"data": {"list": ITEMS}}, "other": 1, "import": {"data": ITEMS}}', ["", '{"b": 1}', ""]),
+        ("crop", '{"sheets": {"Soja": ITEMS, "": ITEMS}, "other": ITEMS}', ["", '{"b": 1}', ""]),
+    ],
+)
+def test_skipped_items_keep_their_places(source, layout, texts):
+    body = [layout.replace("ITEMS", '["a", {"b": 1}, [{}]]').encode()]
+    response = Response(body, source, lambda items: [text for _, text, _ in items], records_only=True)
+    assert response.parts == dict.fromkeys(Response(body, source).parts, texts)
+    assert "other" not in response.top_keys
+
+
 def test_the_other_sources_of_a_micro_batch_do_not_each_read_its_customs_pages(spark, lake):
     arrived = landed(spark, [soy_report(1)], [doc(1, fx_page(1))], [doc(1, exports(json.dumps(record())))])
     reads, pages = spark.sparkContext.accumulator(0), arrived.documents["trade"]

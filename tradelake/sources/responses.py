@@ -10,6 +10,7 @@ from __future__ import annotations
 import codecs
 import pickle
 from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 from tempfile import SpooledTemporaryFile
 
 import pyarrow as pa
@@ -57,12 +58,15 @@ class Response:
     """The `top_keys` of a body, and its `parts`: what `keep` makes of the array of quotes, of each flow or each sheet.
 
     The body is given in pieces. One that is no UTF-8 or not one JSON object has None for keys. Only crop workbooks may
-    hold bare NaN.
+    hold bare NaN. With `records_only`, other items come without their text and other keys are left out.
     """
 
-    def __init__(self, body: Iterable[bytes], source: str, keep: boundaries.Keeper = boundaries.spans) -> None:
+    def __init__(
+        self, body: Iterable[bytes], source: str, keep: boundaries.Keeper = boundaries.spans, records_only: bool = False
+    ) -> None:
+        text, wanted = codecs.iterdecode(body, "utf-8"), partial(_may_hold_records, source) if records_only else None
         try:
-            found = boundaries.outline(codecs.iterdecode(body, "utf-8"), _DEPTH, allow_nan=source == "crop", keep=keep)
+            found = boundaries.outline(text, _DEPTH, allow_nan=source == "crop", keep=keep, wanted=wanted)
         except pa.ArrowException:
             # Some of these are ValueErrors too, but a piece that fails to arrive says nothing about the body.
             raise
@@ -145,12 +149,24 @@ def _parts(document: dict, source: str) -> dict:
     return {"value": document.get("value")}
 
 
-def _in_packs(items: Iterator[boundaries.Item], objects_only: bool) -> Iterator[tuple[list[tuple], int]]:
+def _may_hold_records(source: str, path: boundaries.Path, first: str) -> bool:
+    """Whether a value that starts with `first` is a record, one of the `_parts`, or on the way to one."""
+    match source, *path:
+        case ("trade", flow) | ("trade", flow, "data") | ("trade", flow, "data", "list"):
+            return flow in (EXPORT, IMPORT)
+        case ("trade", _, "data", None) | ("trade", _, "data", "list", None) | ("crop", "sheets", _, None):
+            return first == "{"
+        case ("crop", "sheets") | ("crop", "sheets", str()) | ("fx", "value") | ("fx", "value", None):
+            return True
+    return False
+
+
+def _in_packs(items: Iterator[boundaries.Item]) -> Iterator[tuple[list[tuple], int]]:
     """The records of an array, in lists with their size: number, text, and whether to split it."""
     records, size = [], 0
     for item_no, (_, text, is_plain) in enumerate(items, 1):
-        if (is_object := text[0] == "{") or not objects_only:
-            records.append((item_no, text, is_object and not is_plain))
+        if text:
+            records.append((item_no, text, text[0] == "{" and not is_plain))
             size += len(text) + _RECORD_OVERHEAD
         if size >= _PACK_SIZE:
             yield records, size
@@ -169,12 +185,12 @@ def _packs(body: Iterable[bytes], source: str) -> Iterator[tuple[tuple, int]]:
 
         def put_aside(items: Iterator[boundaries.Item]) -> list[int]:
             places = []
-            for pack in _in_packs(items, objects_only=source != "fx"):
+            for pack in _in_packs(items):
                 places.append(waiting.tell())
                 pickle.dump(pack, waiting)
             return places
 
-        response = Response(body, source, put_aside)
+        response = Response(body, source, put_aside, records_only=True)
         names, before = list(response.parts), 0
         for part, places in response.parts.items():
             for place in places:
